@@ -86,15 +86,15 @@ def strip_chr(c: Column | str, anchored: bool = True) -> Column:
     return F.regexp_replace(_col(c), "^chr" if anchored else "chr", "")
 
 
-def json_number(c: Column | str, key: str) -> Column:
-    """A numeric entry of a map written as JSON with single or double quotes.
+def map_number(c: Column | str, key: str) -> Column:
+    """A numeric entry of a key/value map written as JSON with single or double quotes.
 
     A number or a quoted number becomes a double; a missing key, ``None``, a
-    non-number or an unreadable document gives null.
+    non-number or an unreadable document gives null. Only the one key is
+    extracted, so other odd entries of the map do not void it.
     """
-    text = F.regexp_replace(_col(c), "'", '"')
-    value = F.from_json(text, T.MapType(T.StringType(), T.StringType()))
-    return F.try_element_at(value, F.lit(key)).try_cast("double")
+    pattern = "[\"']" + key + "[\"']\\s*:\\s*[\"']?([^,}\"']*)"
+    return F.regexp_extract(_col(c), pattern, 1).try_cast("double")
 
 
 def is_never_answer(result: Column | str) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.plans import fusions
+from cohortkit.plans import fusions, matrices
 from cohortkit.sources.tables import StudyTables
 
 
@@ -29,3 +29,94 @@ def unregistered_fusion_samples(spark: SparkSession, tables_dir: str) -> DataFra
 def fusion_recurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many registered samples carry each fusion label."""
     return fusions.fusion_recurrence(fusion_profile(spark, tables_dir))
+
+
+def expression_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entrez-keyed expression cells from per-sample files, last value winning."""
+    t = StudyTables(spark, tables_dir)
+    return matrices.expression_profile(t.gene_measurements, t.lab_files, t.gene_dictionary)
+
+
+def copy_number_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entrez-keyed copy-number cells, unmapped genes kept with a null ID."""
+    t = StudyTables(spark, tables_dir)
+    return matrices.copy_number_profile(t.gene_measurements, t.lab_files, t.gene_dictionary)
+
+
+def copy_number_log2fc_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy-number cells of the LOG2FC value in each row's attribute map."""
+    t = StudyTables(spark, tables_dir)
+    return matrices.copy_number_profile(t.gene_measurements, t.lab_files, t.gene_dictionary,
+                                        log2fc=True)
+
+
+def expression_gene_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-gene summary of the expression profile."""
+    return matrices.gene_stats(expression_profile(spark, tables_dir), with_sd=True)
+
+
+def copy_number_gene_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-gene summary of the copy-number profile."""
+    return matrices.gene_stats(copy_number_profile(spark, tables_dir), with_sd=False)
+
+
+def expression_zscores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-gene z-scores of log expression."""
+    return matrices.expression_zscores(expression_profile(spark, tables_dir))
+
+
+def annotated_expression_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compendium matrix cells with Entrez IDs beside symbols."""
+    t = StudyTables(spark, tables_dir)
+    return matrices.annotated_matrix(t.gene_measurements, t.lab_files, t.gene_dictionary)
+
+
+def registered_expression_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contrast matrix cells restricted to crosswalk contrasts, with Entrez IDs."""
+    t = StudyTables(spark, tables_dir)
+    return matrices.registered_matrix(t.gene_measurements, t.lab_files, t.gene_dictionary,
+                                      t.patient_crosswalk)
+
+
+def gene_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct symbol/Entrez pairs of the dictionary with their sort position."""
+    return matrices.gene_map(StudyTables(spark, tables_dir).gene_dictionary)
+
+
+def synonym_resolved_gene_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gene names used in measurement files resolved through dictionary aliases."""
+    t = StudyTables(spark, tables_dir)
+    return matrices.synonym_resolved_gene_map(t.gene_measurements, t.gene_dictionary)
+
+
+def rsem_file_contrasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each RSEM file mapped to its tumor/normal contrast through its RNA ID."""
+    t = StudyTables(spark, tables_dir)
+    return matrices.rsem_file_contrasts(t.lab_files, t.patient_crosswalk)
+
+
+def rsem_gene_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gene-by-contrast expected counts summed over RSEM transcripts."""
+    t = StudyTables(spark, tables_dir)
+    return matrices.rsem_gene_counts(t.transcript_quant, t.lab_files, t.patient_crosswalk,
+                                     t.gene_dictionary)
+
+
+def rsem_merged_expression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """RSEM gene counts merged into the contrast matrix as a full outer join on Entrez ID.
+
+    Raises ``ValueError`` when a sample is present in both matrices.
+    """
+    t = StudyTables(spark, tables_dir)
+    args = (t.transcript_quant, t.lab_files, t.patient_crosswalk, t.gene_dictionary,
+            t.gene_measurements)
+    clash = matrices.shared_samples(*args).limit(1).collect()
+    if clash:
+        raise ValueError(f"sample {clash[0].sample_id} is present in both matrices")
+    return matrices.rsem_merged_expression(*args)
+
+
+def approx_expression_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of each gene's expression values."""
+    t = StudyTables(spark, tables_dir)
+    return matrices.expression_quantiles(t.gene_measurements, t.lab_files)

@@ -3,7 +3,7 @@
 import pytest
 
 from cohortkit import jobs
-from cohortkit.plans import fusions
+from cohortkit.plans import fusions, matrices
 from support import assert_same_rows
 
 CASES = [
@@ -11,6 +11,19 @@ CASES = [
     ("unregistered_fusion_samples", jobs.unregistered_fusion_samples,
      fusions.UNREGISTERED_FUSION_SAMPLES_SQL),
     ("fusion_recurrence", jobs.fusion_recurrence, fusions.FUSION_RECURRENCE_SQL),
+    ("expression_profile", jobs.expression_profile, matrices.EXPRESSION_PROFILE_SQL),
+    ("copy_number_profile", jobs.copy_number_profile, matrices.COPY_NUMBER_PROFILE_SQL),
+    ("copy_number_log2fc_profile", jobs.copy_number_log2fc_profile, matrices.COPY_NUMBER_LOG2FC_PROFILE_SQL),
+    ("expression_gene_stats", jobs.expression_gene_stats, matrices.EXPRESSION_GENE_STATS_SQL),
+    ("copy_number_gene_stats", jobs.copy_number_gene_stats, matrices.COPY_NUMBER_GENE_STATS_SQL),
+    ("expression_zscores", jobs.expression_zscores, matrices.EXPRESSION_ZSCORES_SQL),
+    ("annotated_expression_matrix", jobs.annotated_expression_matrix, matrices.ANNOTATED_EXPRESSION_MATRIX_SQL),
+    ("registered_expression_matrix", jobs.registered_expression_matrix, matrices.REGISTERED_EXPRESSION_MATRIX_SQL),
+    ("gene_map", jobs.gene_map, matrices.GENE_MAP_SQL),
+    ("synonym_resolved_gene_map", jobs.synonym_resolved_gene_map, matrices.SYNONYM_RESOLVED_GENE_MAP_SQL),
+    ("rsem_file_contrasts", jobs.rsem_file_contrasts, matrices.RSEM_FILE_CONTRASTS_SQL),
+    ("rsem_gene_counts", jobs.rsem_gene_counts, matrices.RSEM_GENE_COUNTS_SQL),
+    ("rsem_merged_expression", jobs.rsem_merged_expression, matrices.RSEM_MERGED_EXPRESSION_SQL),
 ]
 
 
