@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.plans import fusions, matrices
+from cohortkit.plans import clinical, fusions, matrices
 from cohortkit.sources.tables import StudyTables
 
 
@@ -120,3 +120,99 @@ def approx_expression_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
     """Approximate median and 90th percentile of each gene's expression values."""
     t = StudyTables(spark, tables_dir)
     return matrices.expression_quantiles(t.gene_measurements, t.lab_files)
+
+
+def refresh_sample_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upserted sample registry: cleaned new export rows replace old rows by sample ID."""
+    t = StudyTables(spark, tables_dir)
+    return clinical.refresh_registry(t.sample_exports)
+
+
+def curate_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patient table with smoking status and cause of death taken from lab tests."""
+    t = StudyTables(spark, tables_dir)
+    return clinical.curate_patients(t.patient_exports, t.timeline_events)
+
+
+def death_status_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deceased lab events whose patient is not recorded as deceased."""
+    t = StudyTables(spark, tables_dir)
+    return clinical.death_status_conflicts(t.patient_exports, t.timeline_events)
+
+
+def curate_lab_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lab-test timeline left after patient facts are moved to the patient table."""
+    t = StudyTables(spark, tables_dir)
+    return clinical.curate_lab_timeline(t.patient_exports, t.timeline_events)
+
+
+def treatment_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Treatment timeline with the dose split from the dosage text."""
+    t = StudyTables(spark, tables_dir)
+    return clinical.treatment_timeline(t.timeline_events)
+
+
+def compendium_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compendium patient table with derived, sanitized patient IDs."""
+    t = StudyTables(spark, tables_dir)
+    return clinical.compendium_patients(t.compendium_samples)
+
+
+def compendium_sample_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compendium sample table with cancer type and site."""
+    t = StudyTables(spark, tables_dir)
+    return clinical.compendium_sample_table(t.compendium_samples, t.cancer_types)
+
+
+def crosswalk_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crosswalk patients enriched with exported survival, gender and age."""
+    t = StudyTables(spark, tables_dir)
+    return clinical.crosswalk_patients(t.patient_crosswalk, t.patient_exports)
+
+
+def crosswalk_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contrast matrix columns mapped to patients through the crosswalk."""
+    t = StudyTables(spark, tables_dir)
+    return clinical.crosswalk_samples(t.lab_files, t.patient_crosswalk)
+
+
+def merge_clinical_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All labs' patient exports stacked."""
+    t = StudyTables(spark, tables_dir)
+    return clinical.merge_clinical_patients(t.patient_exports)
+
+
+def merge_clinical_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All labs' sample exports stacked, complete rows only."""
+    t = StudyTables(spark, tables_dir)
+    return clinical.merge_clinical_samples(t.sample_exports)
+
+
+def merge_timelines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All labs' timeline events stacked."""
+    t = StudyTables(spark, tables_dir)
+    return clinical.merge_timelines(t.timeline_events)
+
+
+def cross_lab_patient_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients whose exported attributes disagree between rows."""
+    t = StudyTables(spark, tables_dir)
+    return clinical.cross_lab_patient_conflicts(t.patient_exports)
+
+
+def patient_sample_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Samples without an exported patient and patients without a sample."""
+    t = StudyTables(spark, tables_dir)
+    return clinical.patient_sample_orphans(t.patient_exports, t.sample_exports)
+
+
+def timeline_orphan_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Timeline events whose patient has no exported row, per lab and type."""
+    t = StudyTables(spark, tables_dir)
+    return clinical.timeline_orphan_events(t.timeline_events, t.patient_exports)
+
+
+def registry_id_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null, over-long, repeated and conflicting sample IDs of the registry."""
+    t = StudyTables(spark, tables_dir)
+    return clinical.registry_id_audit(t.sample_exports)

@@ -3,7 +3,7 @@
 import pytest
 
 from cohortkit import jobs
-from cohortkit.plans import fusions, matrices
+from cohortkit.plans import clinical, fusions, matrices
 from support import assert_same_rows
 
 CASES = [
@@ -24,6 +24,22 @@ CASES = [
     ("rsem_file_contrasts", jobs.rsem_file_contrasts, matrices.RSEM_FILE_CONTRASTS_SQL),
     ("rsem_gene_counts", jobs.rsem_gene_counts, matrices.RSEM_GENE_COUNTS_SQL),
     ("rsem_merged_expression", jobs.rsem_merged_expression, matrices.RSEM_MERGED_EXPRESSION_SQL),
+    ("refresh_sample_registry", jobs.refresh_sample_registry, clinical.REFRESH_SAMPLE_REGISTRY_SQL),
+    ("curate_patients", jobs.curate_patients, clinical.CURATE_PATIENTS_SQL),
+    ("death_status_conflicts", jobs.death_status_conflicts, clinical.DEATH_STATUS_CONFLICTS_SQL),
+    ("curate_lab_timeline", jobs.curate_lab_timeline, clinical.CURATE_LAB_TIMELINE_SQL),
+    ("treatment_timeline", jobs.treatment_timeline, clinical.TREATMENT_TIMELINE_SQL),
+    ("compendium_patients", jobs.compendium_patients, clinical.COMPENDIUM_PATIENTS_SQL),
+    ("compendium_sample_table", jobs.compendium_sample_table, clinical.COMPENDIUM_SAMPLE_TABLE_SQL),
+    ("crosswalk_patients", jobs.crosswalk_patients, clinical.CROSSWALK_PATIENTS_SQL),
+    ("crosswalk_samples", jobs.crosswalk_samples, clinical.CROSSWALK_SAMPLES_SQL),
+    ("merge_clinical_patients", jobs.merge_clinical_patients, clinical.MERGE_CLINICAL_PATIENTS_SQL),
+    ("merge_clinical_samples", jobs.merge_clinical_samples, clinical.MERGE_CLINICAL_SAMPLES_SQL),
+    ("merge_timelines", jobs.merge_timelines, clinical.MERGE_TIMELINES_SQL),
+    ("cross_lab_patient_conflicts", jobs.cross_lab_patient_conflicts, clinical.CROSS_LAB_PATIENT_CONFLICTS_SQL),
+    ("patient_sample_orphans", jobs.patient_sample_orphans, clinical.PATIENT_SAMPLE_ORPHANS_SQL),
+    ("timeline_orphan_events", jobs.timeline_orphan_events, clinical.TIMELINE_ORPHAN_EVENTS_SQL),
+    ("registry_id_audit", jobs.registry_id_audit, clinical.REGISTRY_ID_AUDIT_SQL),
 ]
 
 
