@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.plans import clinical, fusions, matrices
-from cohortkit.sources.tables import StudyTables
+from cohortkit.plans import clinical, cohort, fusions, identity, manifests, matrices, mutations, quality
+from cohortkit.sources.tables import STUDY_TABLES, StudyTables
 
 
 def fusion_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -216,3 +216,171 @@ def registry_id_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null, over-long, repeated and conflicting sample IDs of the registry."""
     t = StudyTables(spark, tables_dir)
     return clinical.registry_id_audit(t.sample_exports)
+
+
+def merge_somatic_mutations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every somatic MAF row stacked with status and center stamped."""
+    t = StudyTables(spark, tables_dir)
+    return mutations.merge_somatic_mutations(t.lab_files, t.maf_rows)
+
+
+def maf_validation_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MAF files failing validation: a required column missing or no rows."""
+    t = StudyTables(spark, tables_dir)
+    return mutations.maf_validation_failures(t.lab_files, t.maf_rows)
+
+
+def merge_mutations_checked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validated somatic merge, one row per variant and sample."""
+    t = StudyTables(spark, tables_dir)
+    return mutations.merge_mutations_checked(t.lab_files, t.maf_rows)
+
+
+def merge_germline_mutations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validated germline merge relabelled to the matched normal."""
+    t = StudyTables(spark, tables_dir)
+    return mutations.merge_germline_mutations(t.lab_files, t.maf_rows)
+
+
+def merge_nonsynonymous_mutations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validated somatic merge restricted to non-synonymous classes."""
+    t = StudyTables(spark, tables_dir)
+    return mutations.merge_nonsynonymous_mutations(t.lab_files, t.maf_rows)
+
+
+def merge_mutations_known_genes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every MAF row of a known gene under one column order."""
+    t = StudyTables(spark, tables_dir)
+    return mutations.known_gene_rows(t.lab_files, t.maf_rows)
+
+
+def mutation_burden_per_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mutation counts per tumor sample over the validated merge."""
+    t = StudyTables(spark, tables_dir)
+    return mutations.mutation_burden(mutations.merge_mutations_checked(t.lab_files, t.maf_rows))
+
+
+def mutation_gene_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mutated samples per gene over the validated merge."""
+    t = StudyTables(spark, tables_dir)
+    return mutations.mutation_gene_frequency(mutations.merge_mutations_checked(t.lab_files, t.maf_rows))
+
+
+def variant_class_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mutation rows by lab, variant class and type."""
+    t = StudyTables(spark, tables_dir)
+    return mutations.variant_class_summary(mutations.merge_somatic_mutations(t.lab_files, t.maf_rows))
+
+
+def reannotate_mutations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gene and class re-picked from each row's effect list."""
+    t = StudyTables(spark, tables_dir)
+    return mutations.reannotate(t.maf_rows)
+
+
+def approx_mutated_samples_per_gene(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct mutated samples per gene."""
+    t = StudyTables(spark, tables_dir)
+    return mutations.approx_mutated_samples(t.maf_rows)
+
+
+def approx_top_mutated_genes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Genes holding at least one percent of all mutation rows."""
+    t = StudyTables(spark, tables_dir)
+    return mutations.top_mutated_genes(t.maf_rows)
+
+
+def vcf_paired_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manifest of paired tumor/normal VCFs."""
+    t = StudyTables(spark, tables_dir)
+    return manifests.paired_vcf_manifest(t.lab_files)
+
+
+def tumor_only_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manifest of tumor-only VCFs with the tumor column of each header."""
+    t = StudyTables(spark, tables_dir)
+    return manifests.tumor_only_manifest(t.lab_files)
+
+
+def contrast_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per contrast, its VCFs and the sample IDs of their headers."""
+    t = StudyTables(spark, tables_dir)
+    return manifests.contrast_manifest(t.patient_crosswalk, t.lab_files)
+
+
+def pending_conversions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paired-manifest VCFs without a converted MAF yet."""
+    t = StudyTables(spark, tables_dir)
+    return manifests.pending_conversions(manifests.paired_vcf_manifest(t.lab_files), t.lab_files)
+
+
+def conversion_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """VCF inputs and converted outputs per variant type."""
+    t = StudyTables(spark, tables_dir)
+    return manifests.conversion_summary(manifests.paired_vcf_manifest(t.lab_files), t.lab_files)
+
+
+def reconcile_sample_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registry with manifest normal and RNA samples registered under their tumor's patient."""
+    t = StudyTables(spark, tables_dir)
+    return cohort.reconcile_registry(t.sample_exports, manifests.paired_vcf_manifest(t.lab_files), manifests.contrast_manifest(t.patient_crosswalk, t.lab_files))
+
+
+def registry_missing_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """IDs named by manifests or matrices that the registry lacks."""
+    t = StudyTables(spark, tables_dir)
+    return cohort.missing_registry_ids(t.sample_exports, manifests.paired_vcf_manifest(t.lab_files), manifests.contrast_manifest(t.patient_crosswalk, t.lab_files), t.lab_files)
+
+
+def sample_data_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which data kinds exist for each registered sample."""
+    t = StudyTables(spark, tables_dir)
+    return cohort.sample_data_coverage(t.sample_exports, t.maf_rows, t.lab_files)
+
+
+def unregistered_data_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Samples named by data files that the registry lacks."""
+    t = StudyTables(spark, tables_dir)
+    return cohort.unregistered_data_samples(t.lab_files, t.sample_exports)
+
+
+def file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lab files per lab and kind: counts, bytes, header-only files, time span."""
+    t = StudyTables(spark, tables_dir)
+    return quality.file_inventory(t.lab_files, {n: t.table(n) for n in ('structural_calls', 'gene_measurements', 'transcript_quant', 'maf_rows')})
+
+
+def header_census(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Union of header names per kind of lab file."""
+    t = StudyTables(spark, tables_dir)
+    return quality.census(t.lab_files)
+
+
+def rejected_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lab files skipped by header-checked stacking."""
+    t = StudyTables(spark, tables_dir)
+    return quality.rejected_files(t.lab_files, t.structural_calls, t.gene_measurements)
+
+
+def duplicate_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact repeated rows per raw table."""
+    t = StudyTables(spark, tables_dir)
+    return quality.duplicate_rows({n: t.table(n) for n in STUDY_TABLES})
+
+
+def patient_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identity clusters of patient, sample, barcode and contrast IDs."""
+    t = StudyTables(spark, tables_dir)
+    return identity.identity_clusters(t.patient_crosswalk, t.sample_exports)
+
+
+def cohort_case_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which samples have each kind of data, with their order of first appearance."""
+    t = StudyTables(spark, tables_dir)
+    return cohort.case_lists(
+        mutations.merge_mutations_checked(t.lab_files, t.maf_rows, keep_source=True),
+        matrices.accepted_samples(t.gene_measurements, t.lab_files, "copy_number"),
+        matrices.accepted_samples(t.gene_measurements, t.lab_files, "expression"),
+        fusions.registered_fusion_calls(t.structural_calls, t.lab_files, t.sample_exports),
+        manifests.paired_vcf_manifest(t.lab_files),
+        manifests.contrast_manifest(t.patient_crosswalk, t.lab_files))

@@ -70,6 +70,13 @@ def fusion_profile(calls: DataFrame, lab_files: DataFrame, dictionary: DataFrame
     return out.distinct()
 
 
+def registered_fusion_calls(calls: DataFrame, lab_files: DataFrame,
+                            registry: DataFrame) -> DataFrame:
+    """Kept fusion calls of registered samples with their source path and line."""
+    kept = keep_registered(fusion_calls(calls, lab_files), registry, "sample_id")
+    return kept.select(F.col("sample_id").alias("tumor_sample_barcode"), "path", "line_no")
+
+
 def unregistered_fusion_samples(calls: DataFrame, lab_files: DataFrame,
                                 registry: DataFrame) -> DataFrame:
     """Distinct samples with kept fusion calls but no registry row."""
@@ -97,7 +104,7 @@ accepted AS (
   SELECT f.path, f.lab, split_part(f.file_name, '.', 1) AS sample_id
   FROM files f JOIN ref r ON f.lab = r.lab WHERE f.header = r.ref_header),
 calls AS (
-  SELECT a.sample_id, c.gene1, c.gene2, c.in_frame, c.sequence_type
+  SELECT a.sample_id, c.path, c.line_no, c.gene1, c.gene2, c.in_frame, c.sequence_type
   FROM structural_calls c JOIN accepted a USING (path)
   WHERE (a.lab = 'ORION' AND c.effect = 'rna_fusion') OR (a.lab = 'VEGA' AND c.effect = 'fusion'))
 """
@@ -131,3 +138,8 @@ SELECT fusion, count(DISTINCT tumor_sample_barcode) AS samples,
 FROM (""" + FUSION_PROFILE_SQL + """) p
 GROUP BY fusion
 """
+
+REGISTERED_FUSION_CALLS_SQL = "WITH " + _FUSION_CALLS_SQL + """
+SELECT sample_id AS tumor_sample_barcode, path, line_no FROM calls
+WHERE sample_id IN (SELECT sample_id FROM sample_exports WHERE sample_id IS NOT NULL)
+"""

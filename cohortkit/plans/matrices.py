@@ -242,7 +242,7 @@ def expression_quantiles(measurements: DataFrame, lab_files: DataFrame,
             .select("gene_name", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))
 
 
-def _accepted_sql(kind: str, rows_table: str = "gene_measurements") -> str:
+def accepted_files_sql(kind: str, rows_table: str = "gene_measurements") -> str:
     return f"""
 files AS (SELECT path, file_name, header FROM lab_files WHERE kind = '{kind}'),
 ref AS (SELECT first(header ORDER BY path) AS ref_header FROM files
@@ -254,7 +254,7 @@ accepted AS (SELECT f.path, split_part(f.file_name, '.', 1) AS sample_id
 def _profile_sql(kind: str, value: str, keep_unmapped: bool) -> str:
     genes_where = "" if keep_unmapped else "WHERE entrezgene_id IS NOT NULL"
     join = "LEFT JOIN" if keep_unmapped else "JOIN"
-    return "WITH " + _accepted_sql(kind) + f""",
+    return "WITH " + accepted_files_sql(kind) + f""",
 cells AS (
   SELECT m.gene_name, a.sample_id, {value} AS value,
          row_number() OVER (PARTITION BY m.gene_name, a.sample_id

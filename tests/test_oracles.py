@@ -3,7 +3,8 @@
 import pytest
 
 from cohortkit import jobs
-from cohortkit.plans import clinical, fusions, matrices
+from cohortkit.plans import clinical, cohort, fusions, identity, manifests, matrices, mutations, quality
+from cohortkit.sources.tables import STUDY_TABLES
 from support import assert_same_rows
 
 CASES = [
@@ -40,6 +41,31 @@ CASES = [
     ("patient_sample_orphans", jobs.patient_sample_orphans, clinical.PATIENT_SAMPLE_ORPHANS_SQL),
     ("timeline_orphan_events", jobs.timeline_orphan_events, clinical.TIMELINE_ORPHAN_EVENTS_SQL),
     ("registry_id_audit", jobs.registry_id_audit, clinical.REGISTRY_ID_AUDIT_SQL),
+    ("merge_somatic_mutations", jobs.merge_somatic_mutations, mutations.MERGE_SOMATIC_MUTATIONS_SQL),
+    ("maf_validation_failures", jobs.maf_validation_failures, mutations.MAF_VALIDATION_FAILURES_SQL),
+    ("merge_mutations_checked", jobs.merge_mutations_checked, mutations.MERGE_MUTATIONS_CHECKED_SQL),
+    ("merge_germline_mutations", jobs.merge_germline_mutations, mutations.MERGE_GERMLINE_MUTATIONS_SQL),
+    ("merge_nonsynonymous_mutations", jobs.merge_nonsynonymous_mutations, mutations.MERGE_NONSYNONYMOUS_MUTATIONS_SQL),
+    ("merge_mutations_known_genes", jobs.merge_mutations_known_genes, mutations.MERGE_MUTATIONS_KNOWN_GENES_SQL),
+    ("mutation_burden_per_sample", jobs.mutation_burden_per_sample, mutations.MUTATION_BURDEN_PER_SAMPLE_SQL),
+    ("mutation_gene_frequency", jobs.mutation_gene_frequency, mutations.MUTATION_GENE_FREQUENCY_SQL),
+    ("variant_class_summary", jobs.variant_class_summary, mutations.VARIANT_CLASS_SUMMARY_SQL),
+    ("reannotate_mutations", jobs.reannotate_mutations, mutations.REANNOTATE_MUTATIONS_SQL),
+    ("vcf_paired_manifest", jobs.vcf_paired_manifest, manifests.VCF_PAIRED_MANIFEST_SQL),
+    ("tumor_only_manifest", jobs.tumor_only_manifest, manifests.TUMOR_ONLY_MANIFEST_SQL),
+    ("contrast_manifest", jobs.contrast_manifest, manifests.CONTRAST_MANIFEST_SQL),
+    ("pending_conversions", jobs.pending_conversions, manifests.PENDING_CONVERSIONS_SQL),
+    ("conversion_summary", jobs.conversion_summary, manifests.CONVERSION_SUMMARY_SQL),
+    ("reconcile_sample_registry", jobs.reconcile_sample_registry, cohort.RECONCILE_SAMPLE_REGISTRY_SQL),
+    ("registry_missing_ids", jobs.registry_missing_ids, cohort.REGISTRY_MISSING_IDS_SQL),
+    ("sample_data_coverage", jobs.sample_data_coverage, cohort.SAMPLE_DATA_COVERAGE_SQL),
+    ("unregistered_data_samples", jobs.unregistered_data_samples, cohort.UNREGISTERED_DATA_SAMPLES_SQL),
+    ("cohort_case_lists", jobs.cohort_case_lists, cohort.COHORT_CASE_LISTS_SQL),
+    ("file_inventory", jobs.file_inventory, quality.FILE_INVENTORY_SQL),
+    ("header_census", jobs.header_census, quality.HEADER_CENSUS_SQL),
+    ("rejected_files", jobs.rejected_files, quality.REJECTED_FILES_SQL),
+    ("patient_identity_clusters", jobs.patient_identity_clusters, identity.PATIENT_IDENTITY_CLUSTERS_SQL),
+    ("duplicate_rows_report", jobs.duplicate_rows_report, quality.duplicate_rows_sql(list(STUDY_TABLES))),
 ]
 
 
