@@ -125,3 +125,11 @@ SELECT g.path, g.kind, g.lab, g.header
 FROM groups g JOIN ref r ON r.kind = g.kind AND r.grp IS NOT DISTINCT FROM g.grp
 WHERE g.header IS DISTINCT FROM r.ref_header
 """
+
+
+def _duplicate_rows_report_sql() -> str:
+    from cohortkit.sources.tables import STUDY_TABLES
+    return duplicate_rows_sql(list(STUDY_TABLES))
+
+
+DUPLICATE_ROWS_REPORT_SQL = _duplicate_rows_report_sql()
