@@ -384,3 +384,38 @@ def cohort_case_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
         fusions.registered_fusion_calls(t.structural_calls, t.lab_files, t.sample_exports),
         manifests.paired_vcf_manifest(t.lab_files),
         manifests.contrast_manifest(t.patient_crosswalk, t.lab_files))
+
+
+def _stream_folders(spark: SparkSession, name: str):
+    from cohortkit.session import new_work_dir
+    from cohortkit.streaming.jobs import StreamFolders
+    return StreamFolders(new_work_dir(spark, name))
+
+
+def streaming_sample_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest export row per sample, kept by a restartable stream over the exports."""
+    from cohortkit.streaming import jobs as streams
+    return streams.run_sample_registry(spark, f"{tables_dir}/sample_exports.parquet",
+                                       _stream_folders(spark, "sample_registry"))
+
+
+def streaming_smoking_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Never-smoker status per patient, kept by a restartable stream over lab events."""
+    from cohortkit.streaming import jobs as streams
+    return streams.run_smoking_status(spark, f"{tables_dir}/timeline_events.parquet",
+                                      _stream_folders(spark, "smoking_status"))
+
+
+def streaming_daily_event_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily loaded-event counts per lab and type, kept by a restartable stream."""
+    from cohortkit.streaming import jobs as streams
+    return streams.run_daily_event_loads(spark, f"{tables_dir}/timeline_events.parquet",
+                                         _stream_folders(spark, "daily_event_loads"))
+
+
+def streaming_mutation_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deduplicated somatic mutation table kept by a restartable stream over MAF rows."""
+    from cohortkit.streaming import jobs as streams
+    t = StudyTables(spark, tables_dir)
+    return streams.run_mutation_ingest(spark, f"{tables_dir}/maf_rows.parquet", t.lab_files,
+                                       _stream_folders(spark, "mutation_ingest"))
