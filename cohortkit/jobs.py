@@ -8,6 +8,7 @@ they call take and return DataFrames, so the same logic runs on any source.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortkit.plans import clinical, cohort, fusions, identity, manifests, matrices, mutations, quality
 from cohortkit.sources.tables import STUDY_TABLES, StudyTables
@@ -419,3 +420,29 @@ def streaming_mutation_ingest(spark: SparkSession, tables_dir: str) -> DataFrame
     t = StudyTables(spark, tables_dir)
     return streams.run_mutation_ingest(spark, f"{tables_dir}/maf_rows.parquet", t.lab_files,
                                        _stream_folders(spark, "mutation_ingest"))
+
+
+def export_study(spark: SparkSession, tables_dir: str, study_id: str = "cohort_study") -> DataFrame:
+    """Writes the whole study folder (data files, descriptors, case lists) under the
+    checkpoint root and returns its files with their line counts."""
+    from cohortkit.session import new_work_dir
+    from cohortkit.sinks.study import export_study as write_study
+    t = StudyTables(spark, tables_dir)
+    tables = {
+        "patients": clinical.curate_patients(t.patient_exports, t.timeline_events),
+        "samples": cohort.reconcile_registry(
+            clinical.refresh_registry(t.sample_exports).withColumn("batch", F.lit("new")),
+            manifests.paired_vcf_manifest(t.lab_files),
+            manifests.contrast_manifest(t.patient_crosswalk, t.lab_files)),
+        "lab_timeline": clinical.curate_lab_timeline(t.patient_exports, t.timeline_events),
+        "treatment_timeline": clinical.treatment_timeline(t.timeline_events),
+        "mutations": mutations.merge_mutations_checked(t.lab_files, t.maf_rows),
+        "maf_failures": mutations.maf_validation_failures(t.lab_files, t.maf_rows),
+        "fusions": fusions.fusion_profile(t.structural_calls, t.lab_files, t.gene_dictionary,
+                                          t.sample_exports),
+        "cna": matrices.copy_number_profile(t.gene_measurements, t.lab_files, t.gene_dictionary),
+        "expression": matrices.expression_profile(t.gene_measurements, t.lab_files,
+                                                  t.gene_dictionary),
+        "case_lists": cohort_case_lists(spark, tables_dir),
+    }
+    return write_study(spark, new_work_dir(spark, "study"), study_id, tables)
