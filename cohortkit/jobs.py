@@ -446,3 +446,20 @@ def export_study(spark: SparkSession, tables_dir: str, study_id: str = "cohort_s
         "case_lists": cohort_case_lists(spark, tables_dir),
     }
     return write_study(spark, new_work_dir(spark, "study"), study_id, tables)
+
+
+def expression_sample_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """KMeans clusters of compendium samples by their expression profiles."""
+    from cohortkit.plans import learning
+    t = StudyTables(spark, tables_dir)
+    cells = learning.compendium_cells(t.gene_measurements, t.lab_files)
+    return learning.cluster_samples(learning.sample_features(cells))
+
+
+def disease_from_expression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cancer type predicted from expression, trained on part of the compendium, scored on all."""
+    from cohortkit.plans import learning
+    t = StudyTables(spark, tables_dir)
+    cells = learning.compendium_cells(t.gene_measurements, t.lab_files)
+    labels = learning.compendium_labels(t.compendium_samples, t.cancer_types)
+    return learning.predict_cancer_type(learning.sample_features(cells), labels)
