@@ -82,3 +82,19 @@ def vcf_sample_file_id(line: Column | str, strip_list_chars: bool = False) -> Co
     value = F.regexp_extract(inner, r"(?:^|,)File=([^,]*)", 1)
     found = inner.rlike(r"(^|,)File=")
     return F.when(found, F.substring_index(value, ".", 1))
+
+
+def base_name(path: Column | str) -> Column:
+    """Last path component."""
+    return F.element_at(F.split(_col(path), "/"), -1)
+
+
+def parent_folder(path: Column | str) -> Column:
+    """Name of the folder directly holding the file; null for a bare name."""
+    parts = F.split(_col(path), "/")
+    return F.when(F.size(parts) >= 2, F.element_at(parts, -2))
+
+
+def without_gz(name: Column | str) -> Column:
+    """A file name without a trailing ``.gz``."""
+    return F.regexp_replace(_col(name), r"\.gz$", "")

@@ -463,3 +463,23 @@ def disease_from_expression(spark: SparkSession, tables_dir: str) -> DataFrame:
     cells = learning.compendium_cells(t.gene_measurements, t.lab_files)
     labels = learning.compendium_labels(t.compendium_samples, t.cancer_types)
     return learning.predict_cancer_type(learning.sample_features(cells), labels)
+
+
+def append_known_gene_mutations(spark: SparkSession, tables_dir: str, target: str,
+                                drop_all_effects: bool = False) -> int:
+    """Appends every MAF file's known-gene rows to ``target`` exactly once per file.
+
+    Columns follow the first appearance of the lower-cased header names across the
+    MAF files (path order). A rerun appends only files not appended before;
+    returns the number of files appended by this run.
+    """
+    from cohortkit.sinks.batches import append_new_files
+    t = StudyTables(spark, tables_dir)
+    order = [r.column_name for r in mutations.maf_column_order(t.lab_files)
+             .orderBy("first_seen").collect()]
+    columns = [c for c in order if c in mutations.MAF_COLUMNS]
+    columns += [c for c in mutations.MAF_COLUMNS if c not in columns]
+    rows = mutations.known_gene_rows(t.lab_files, t.maf_rows, keep_source=True)
+    return append_new_files(rows.select("path", "line_no", *columns), target,
+                            files=mutations.maf_files(t.lab_files).select("path"),
+                            drop_columns=["all_effects"] if drop_all_effects else [])

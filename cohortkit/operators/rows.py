@@ -54,3 +54,42 @@ def any_null(cols: Sequence[str]) -> Column:
     for c in cols:
         cond = cond | F.col(c).isNull()
     return cond
+
+
+def union_strict(dfs: Sequence[DataFrame]) -> tuple[DataFrame | None, list[int]]:
+    """Bag union of inputs whose column names equal the first input's, in the same order.
+
+    Returns the union and the indexes of the inputs skipped for a different header.
+    Only schemas are compared, so nothing is read to decide.
+    """
+    if not dfs:
+        return None, []
+    reference = dfs[0].columns
+    kept, rejected = dfs[0], []
+    for i, df in enumerate(dfs[1:], start=1):
+        if df.columns == reference:
+            kept = kept.unionByName(df)
+        else:
+            rejected.append(i)
+    return kept, rejected
+
+
+def union_positional(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Bag union by position; ``b``'s columns take ``a``'s names."""
+    return a.union(b.toDF(*a.columns))
+
+
+def slice_rows(df: DataFrame, order: Sequence[str], offset: int = 0,
+               limit: int | None = None) -> DataFrame:
+    """Rows ``offset`` to ``offset + limit`` in ``order`` (for example skipping leading rows)."""
+    out = df.orderBy(*order)
+    if offset:
+        out = out.offset(offset)
+    if limit is not None:
+        out = out.limit(limit)
+    return out
+
+
+def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Casts columns, giving null where a value does not convert."""
+    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})

@@ -173,3 +173,44 @@ def wide_matrix_cells(lines: DataFrame, heads: DataFrame, sep: str = "\t") -> Da
                         F.try_element_at("header", F.col("__i") + 2).alias("sample_column"),
                         F.when(~F.col("__v").isin(list(NULL_TOKENS) + ["NA"]), F.col("__v"))
                         .try_cast("double").alias("value"))
+
+
+def scan_clinical(spark: SparkSession, paths: str | Sequence[str],
+                  types: Mapping[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Clinical files with the five-row attribute header: (rows, attributes).
+
+    Row five names the columns; the four ``#`` rows above it give display name,
+    description, datatype and priority per column, returned as ``attributes``
+    (path, position, column, display_name, description, datatype, priority).
+    ``rows`` has every named column as text unless ``types`` says otherwise.
+    """
+    lines = read_lines(spark, paths)
+    heads = file_heads(lines)
+    names = heads.select("path", F.posexplode("header").alias("position", "column"))
+    meta = heads.select("path", F.transform("meta_lines", lambda l: F.split(F.regexp_replace(l, "^#", ""), "\t"))
+                        .alias("__rows"))
+    attributes = names.join(meta, "path", "left").select(
+        "path", "position", "column",
+        *[F.try_element_at(F.try_element_at("__rows", F.lit(i + 1)), F.col("position") + 1).alias(n)
+          for i, n in enumerate(["display_name", "description", "datatype", "priority"])])
+    columns = [r.column for r in names.select("column").distinct().collect()]
+    spec = {c: (types or {}).get(c, "string") for c in sorted(columns)}
+    return delimited_rows(lines, heads, spec), attributes
+
+
+def rows_with_names(lines: DataFrame, names: Sequence[str], sep: str = "\t",
+                    skip_lines: int = 0) -> DataFrame:
+    """Lines of headerless files, fields named by position from a separate name list.
+
+    Short rows are null-padded; fields beyond the names are dropped. The first
+    ``skip_lines`` lines of each file are skipped.
+    """
+    f = F.split(F.col("line"), _split_pattern(sep), -1)
+    return (lines.where(F.col("line_no") > skip_lines)
+            .select("path", "line_no", *[F.try_element_at(f, F.lit(i + 1)).alias(n)
+                                         for i, n in enumerate(names)]))
+
+
+def names_from_file(spark: SparkSession, path: str) -> list[str]:
+    """Column names listed one per line in a small sidecar file."""
+    return [r.line for r in read_lines(spark, path).orderBy("line_no").collect() if r.line != ""]
