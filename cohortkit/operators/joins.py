@@ -10,27 +10,48 @@ from pyspark.sql import functions as F
 # documents sit far below it; anything above is joined by shuffle instead.
 BROADCAST_ROW_LIMIT = 2_000_000
 
+# Largest chosen file list broadcast to the scans of the data tables. A path and
+# a few short columns are well under a kilobyte, so this stays within a few
+# gigabytes spread over a torrent broadcast.
+FILE_LIST_LIMIT = 5_000_000
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Marks ``df`` for broadcast only after checking that it holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when the
-    side turns out to be large; a large side keeps a shuffle join.
+    The side is cached before it is counted, so the join that follows reuses the
+    counted rows instead of computing them again. The count reads at most
+    ``max_rows + 1`` rows. A larger side is returned unmarked and is joined by
+    shuffle (or broadcast by adaptive execution if its measured size allows).
     """
+    df = df.cache()
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 
 
+def join_file_rows(rows: DataFrame, files: DataFrame, how: str = "inner",
+                   max_files: int = FILE_LIST_LIMIT) -> DataFrame:
+    """Joins a data table's rows to a chosen list of its files on ``path``.
+
+    The data table is the large side; the file list (one row per file) is
+    broadcast when it has at most ``max_files`` rows, so the rows are filtered
+    where they are read and never shuffled for this join.
+    """
+    return rows.join(bounded_broadcast(files, max_files), "path", how)
+
+
 def keep_registered(df: DataFrame, registry: DataFrame, col: str,
                     registry_col: str = "sample_id") -> DataFrame:
     """Rows of ``df`` whose ``col`` equals some registry ID (null matches nothing)."""
-    ids = registry.select(F.col(registry_col).alias("__rid")).where(F.col("__rid").isNotNull())
-    return df.join(ids, F.col(col) == F.col("__rid"), "left_semi")
+    ids = (registry.select(F.col(registry_col).alias("__rid")).where(F.col("__rid").isNotNull())
+           .distinct())
+    return df.join(bounded_broadcast(ids), F.col(col) == F.col("__rid"), "left_semi")
 
 
 def unregistered(df: DataFrame, registry: DataFrame, col: str,
                  registry_col: str = "sample_id") -> DataFrame:
     """Rows of ``df`` whose ``col`` equals no registry ID."""
-    ids = registry.select(F.col(registry_col).alias("__rid")).where(F.col("__rid").isNotNull())
-    return df.join(ids, F.col(col) == F.col("__rid"), "left_anti")
+    ids = (registry.select(F.col(registry_col).alias("__rid")).where(F.col("__rid").isNotNull())
+           .distinct())
+    return df.join(bounded_broadcast(ids), F.col(col) == F.col("__rid"), "left_anti")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.text import fusion_frame, fusion_label
 from cohortkit.operators.genes import attach_entrez, gene_pairs
-from cohortkit.operators.joins import keep_registered, unregistered
+from cohortkit.operators.joins import join_file_rows, keep_registered, unregistered
 from cohortkit.sources.lab_files import accepted_files
 
 # Which call effect counts as an RNA fusion in each lab's structural files.
@@ -40,7 +40,7 @@ def fusion_calls(calls: DataFrame, lab_files: DataFrame,
     keep = F.lit(False)
     for lab, effect in effects.items():
         keep = keep | ((F.col("lab") == lab) & (F.col("effect") == effect))
-    return calls.join(files.select("path", "lab", "sample_id"), "path").where(keep)
+    return join_file_rows(calls, files.select("path", "lab", "sample_id")).where(keep)
 
 
 def mirror_fusions(calls: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.ids import contrast_prefix, rna_id_from_filename, strip_numeric_x
 from cohortkit.functions.text import map_number
 from cohortkit.operators.genes import attach_entrez, gene_pairs, resolve_aliases, sorted_gene_map
-from cohortkit.operators.joins import bounded_broadcast
+from cohortkit.operators.joins import bounded_broadcast, join_file_rows
 from cohortkit.operators.rows import last_value
 from cohortkit.sources.lab_files import accepted_files, files_of_kind, vcf_role_ids
 
@@ -31,7 +31,7 @@ def per_sample_cells(measurements: DataFrame, lab_files: DataFrame, kind: str,
     from the row's attributes). Rows without a gene name are ignored.
     """
     files = accepted_files(lab_files, measurements, kind).select("path", "sample_id")
-    cells = measurements.join(files, "path").where(F.col("gene_name").isNotNull())
+    cells = join_file_rows(measurements, files).where(F.col("gene_name").isNotNull())
     if value is not None:
         cells = cells.withColumn("value", F.expr(value) if isinstance(value, str) else value)
     return last_value(cells, ["gene_name", "sample_id"], "value", ["path", "line_no"])
@@ -96,7 +96,7 @@ def expression_zscores(profile: DataFrame) -> DataFrame:
 def matrix_cells(measurements: DataFrame, lab_files: DataFrame, lab: str) -> DataFrame:
     """Cells of the wide matrix files of one lab, with their file's path."""
     files = files_of_kind(lab_files, "matrix").where(F.col("lab") == lab).select("path")
-    return measurements.join(files, "path")
+    return join_file_rows(measurements, files)
 
 
 def annotated_matrix(measurements: DataFrame, lab_files: DataFrame, dictionary: DataFrame,
@@ -167,8 +167,8 @@ def rsem_gene_counts(quant: DataFrame, lab_files: DataFrame, crosswalk: DataFram
                      dictionary: DataFrame) -> DataFrame:
     """Gene-by-contrast expected counts summed over transcripts, keyed by Entrez ID."""
     files = rsem_file_contrasts(lab_files, crosswalk).where(F.col("contrast_id").isNotNull())
-    rows = quant.select("path", "gene_id", "expected_count").join(
-        files.select("path", "contrast_id"), "path")
+    rows = join_file_rows(quant.select("path", "gene_id", "expected_count"),
+                          files.select("path", "contrast_id"))
     sums = rows.groupBy("gene_id", "contrast_id").agg(F.sum("expected_count").alias("expected_count"))
     keyed = attach_entrez(sums, gene_pairs(dictionary), "gene_id", keep_unmapped=False)
     return keyed.select("gene_id", "entrez_gene_id", F.col("contrast_id").alias("sample_id"),
@@ -235,7 +235,7 @@ def expression_quantiles(measurements: DataFrame, lab_files: DataFrame,
     mergeable sketch per gene, so no gene's values are ever sorted together.
     """
     files = files_of_kind(lab_files, "expression").select("path")
-    values = (measurements.join(files, "path")
+    values = (join_file_rows(measurements, files)
               .where(F.col("gene_name").isNotNull() & F.col("value").isNotNull()))
     q = F.percentile_approx("value", [0.5, 0.9], accuracy)
     return (values.groupBy("gene_name").agg(F.count("value").alias("n"), q.alias("q"))

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.operators.joins import join_file_rows
+
 from cohortkit.operators.rows import first_per_key
 from cohortkit.sources.lab_files import files_of_kind
 
@@ -76,7 +78,7 @@ def valid_maf_rows(lab_files: DataFrame, rows: DataFrame, suffix: str) -> DataFr
     """Rows of MAF files ending ``suffix`` that pass validation."""
     checked = validate_maf_files(maf_files(lab_files, suffix), rows)
     good = checked.where((F.size("missing") == 0) & ~F.col("empty")).select("path")
-    return rows.join(good, "path")
+    return join_file_rows(rows, good)
 
 
 def dedupe_variants(rows: DataFrame) -> DataFrame:
@@ -115,7 +117,7 @@ def merge_germline_mutations(lab_files: DataFrame, rows: DataFrame) -> DataFrame
 def merge_somatic_mutations(lab_files: DataFrame, rows: DataFrame) -> DataFrame:
     """Every somatic MAF row stacked, status set to Somatic and center to the file's lab."""
     files = maf_files(lab_files, SOMATIC_SUFFIX).select("path", F.col("lab").alias("__lab"))
-    return (rows.join(files, "path")
+    return (join_file_rows(rows, files)
             .withColumns({"mutation_status": F.lit("Somatic"), "center": F.col("__lab")})
             .select(*MAF_COLUMNS))
 
@@ -123,7 +125,7 @@ def merge_somatic_mutations(lab_files: DataFrame, rows: DataFrame) -> DataFrame:
 def known_gene_rows(lab_files: DataFrame, rows: DataFrame, keep_source: bool = False) -> DataFrame:
     """Rows of every MAF file whose gene is known (not null, not ``Unknown``)."""
     files = maf_files(lab_files).select("path")
-    kept = rows.join(files, "path").where(
+    kept = join_file_rows(rows, files).where(
         F.col("hugo_symbol").isNotNull() & (F.col("hugo_symbol") != "Unknown"))
     extra = ["path", "line_no"] if keep_source else []
     return kept.select(*MAF_COLUMNS, *extra)
