@@ -175,26 +175,37 @@ def variant_class_summary(somatic: DataFrame) -> DataFrame:
 def reannotate(rows: DataFrame) -> DataFrame:
     """Re-picks gene and class from each row's effect list, favouring the canonical transcript.
 
-    Entries are ``;``-separated, fields ``,``-separated: gene, class, protein change,
-    transcript, canonical flag, cDNA change. The chosen entry is the first flagged
-    ``YES``, else the first; empty fields give null. Rows without effects keep
-    their gene and class.
+    One row per (path, line_no). Entries are ``;``-separated and their fields
+    ``,``-separated: gene, class, protein change, transcript, canonical flag, cDNA
+    change. The chosen entry is the first whose flag is ``YES``, else the first
+    entry; empty fields give null. Rows without effects keep their gene and class.
+    Only the chosen entry is split: a regular expression finds it in the list.
     """
-    one = rows.dropDuplicates(["path", "line_no"])
-    entries = F.transform(F.split(F.col("all_effects"), ";"), lambda e: F.split(e, ","))
-    canonical = F.filter(entries, lambda f: F.try_element_at(f, F.lit(5)) == "YES")
-    chosen = F.coalesce(F.try_element_at(canonical, F.lit(1)), F.try_element_at(entries, F.lit(1)))
-    has_effects = F.col("all_effects").isNotNull() & (F.col("all_effects") != "")
+    effects = F.col("all_effects")
+    canonical = F.regexp_extract(effects, r"(?:^|;)((?:[^;,]*,){4}YES(?:,[^;]*)?)(?=;|$)", 1)
+    has_effects = effects.isNotNull() & (effects != "")
+    # The regular expression runs once per row in its own projection; the fields
+    # below read its result instead of repeating it in every branch.
+    found = rows.select("path", "line_no", "hugo_symbol", "variant_classification",
+                        has_effects.alias("__has"), canonical.alias("__canonical"),
+                        F.substring_index(effects, ";", 1).alias("__first"))
+    chosen = F.split(F.when(F.col("__canonical") != "", F.col("__canonical"))
+                     .otherwise(F.col("__first")), ",")
+    has_effects = F.col("__has")
 
     def field(i: int):
         return F.nullif(F.try_element_at(chosen, F.lit(i)), F.lit(""))
 
-    return one.select(
+    picked = found.select(
         "path", "line_no",
         F.when(has_effects, field(1)).otherwise(F.col("hugo_symbol")).alias("hugo_symbol"),
         F.when(has_effects, field(2)).otherwise(F.col("variant_classification"))
         .alias("variant_classification"),
         F.when(has_effects, field(4)).alias("transcript"))
+    # Rows with the same (path, line_no) are copies, so their picks agree: parse
+    # first, then a distinct over the narrow result (a hash aggregate on its
+    # columns) leaves one row per (path, line_no) without shuffling effect lists.
+    return picked.distinct()
 
 
 def approx_mutated_samples(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
