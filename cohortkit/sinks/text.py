@@ -71,8 +71,12 @@ def write_delimited(df: DataFrame, path: str, columns: Sequence[str] | None = No
     """Writes ``df`` as delimited lines, after optional header lines, sorted by ``order``."""
     columns = list(columns or df.columns)
     order = list(order or columns)
-    body = df.select(row_lines(df, columns, sep, null).alias("value"),
-                     F.struct(*[F.col(c) for c in order]).alias("ord"))
+    # Field texts are made once in their own projection; the line and the check
+    # for separators inside fields then read them instead of rebuilding them.
+    texts = df.select(*[field_text(df, c).alias(f"__t{i}") for i, c in enumerate(columns)],
+                      F.struct(*[F.col(c) for c in order]).alias("ord"))
+    names = [f"__t{i}" for i in range(len(columns))]
+    body = texts.select(row_lines(texts, names, sep, null).alias("value"), "ord")
     head = header_frame(df.sparkSession, header) if header else None
     write_lines(head, body, path, single_file)
 
