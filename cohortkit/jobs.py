@@ -483,3 +483,29 @@ def append_known_gene_mutations(spark: SparkSession, tables_dir: str, target: st
     return append_new_files(rows.select("path", "line_no", *columns), target,
                             files=mutations.maf_files(t.lab_files).select("path"),
                             drop_columns=["all_effects"] if drop_all_effects else [])
+
+
+def substitution_spectrum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tumor sample, SNV counts in the six pyrimidine-centred substitution classes."""
+    from cohortkit.plans import summaries
+    t = StudyTables(spark, tables_dir)
+    return summaries.substitution_spectrum(mutations.merge_mutations_checked(t.lab_files, t.maf_rows))
+
+
+def gene_alteration_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per gene and sample, non-synonymous mutation classes and fusion involvement."""
+    from cohortkit.plans import summaries
+    t = StudyTables(spark, tables_dir)
+    return summaries.gene_alterations(
+        mutations.merge_mutations_checked(t.lab_files, t.maf_rows),
+        fusions.fusion_profile(t.structural_calls, t.lab_files, t.gene_dictionary, t.sample_exports))
+
+
+def tumor_normal_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tumor/normal pairs stated by the VCF manifests and the merged mutations, with sources."""
+    from cohortkit.plans import summaries
+    t = StudyTables(spark, tables_dir)
+    return summaries.tumor_normal_pairs(
+        manifests.paired_vcf_manifest(t.lab_files),
+        manifests.contrast_manifest(t.patient_crosswalk, t.lab_files),
+        mutations.merge_mutations_checked(t.lab_files, t.maf_rows))

@@ -3,6 +3,7 @@
 import pytest
 
 from cohortkit import jobs
+from cohortkit.plans import summaries
 from cohortkit.plans import clinical, cohort, fusions, identity, manifests, matrices, mutations, quality
 from cohortkit.sources.tables import STUDY_TABLES
 from support import assert_same_rows
@@ -66,6 +67,9 @@ CASES = [
     ("rejected_files", jobs.rejected_files, quality.REJECTED_FILES_SQL),
     ("patient_identity_clusters", jobs.patient_identity_clusters, identity.PATIENT_IDENTITY_CLUSTERS_SQL),
     ("duplicate_rows_report", jobs.duplicate_rows_report, quality.duplicate_rows_sql(list(STUDY_TABLES))),
+    ("substitution_spectrum", jobs.substitution_spectrum, summaries.SUBSTITUTION_SPECTRUM_SQL),
+    ("gene_alteration_matrix", jobs.gene_alteration_matrix, summaries.GENE_ALTERATION_MATRIX_SQL),
+    ("tumor_normal_pairs", jobs.tumor_normal_pairs, summaries.TUMOR_NORMAL_PAIRS_SQL),
 ]
 
 
