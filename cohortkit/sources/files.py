@@ -92,9 +92,25 @@ def inventory(spark: SparkSession, root: str, sep: str = "\t",
     return files.join(heads.drop("header_line"), "path", "left")
 
 
+def split_fields(line: Column, sep: str, width: int | None = None) -> Column:
+    """Fields of a delimited line.
+
+    Without ``width`` the line is split on ``sep`` as is. With ``width`` the line
+    is parsed as CSV (double quotes protect separators inside a field) into at
+    most ``width`` fields.
+    """
+    if width is None:
+        return F.split(line, _split_pattern(sep), -1)
+    schema = ", ".join(f"c{i} string" for i in range(width))
+    parsed = F.from_csv(line, schema, {"sep": sep, "quote": '"', "mode": "PERMISSIVE"})
+    return F.array(*[parsed[f"c{i}"] for i in range(width)])
+
+
 def delimited_rows(lines: DataFrame, heads: DataFrame, columns: Mapping[str, str],
                    sep: str = "\t", comment: str = "#",
-                   null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
+                   null_tokens: Sequence[str] = NULL_TOKENS,
+                   aliases: Mapping[str, Sequence[str]] | None = None,
+                   quoted_width: int | None = None) -> DataFrame:
     """Data lines as typed columns, each field found by name in its own file's header.
 
     ``columns`` maps header names to Spark types (for example ``{"Start_Position":
@@ -103,12 +119,16 @@ def delimited_rows(lines: DataFrame, heads: DataFrame, columns: Mapping[str, str
     values that do not parse as the type become null. ``line_no`` counts from the
     header line (line 1), so the first data line is 2 whatever comments precede it.
     """
+    aliases = aliases or {}
     data = (lines.join(heads.select("path", "header", "header_line"), "path")
             .where((F.col("line_no") > F.col("header_line")) & ~F.col("line").startswith(comment))
-            .withColumn("__fields", F.split(F.col("line"), _split_pattern(sep), -1)))
+            .withColumn("__fields", split_fields(F.col("line"), sep, quoted_width)))
 
     def field(name: str, dtype: str) -> Column:
-        pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
+        names = [name, *aliases.get(name, ())]
+        pos = F.greatest(*[F.array_position(F.col("header"), F.lit(n)) for n in names]) \
+            if len(names) > 1 else F.array_position(F.col("header"), F.lit(name))
+        pos = pos.cast("int")
         raw = F.when(pos > 0, F.try_element_at(F.col("__fields"), pos))
         clean = F.when(~raw.isin(list(null_tokens)), raw)
         return (clean if dtype == "string" else clean.try_cast(dtype)).alias(name.lower())
