@@ -19,8 +19,6 @@ from cohortkit.plans.clinical import REGISTRY_COLUMNS, matrix_header_samples
 PAIRED_LAB = "ORION"
 CONTRAST_LAB = "VEGA"
 
-CASE_LIST_KINDS = ("sequenced", "cna", "rna_seq_mrna", "sv", "somatic", "germline")
-
 
 def reconcile_registry(samples: DataFrame, paired: DataFrame, contrasts: DataFrame) -> DataFrame:
     """Registry rows plus normal and RNA samples registered under their tumor's patient.

@@ -29,10 +29,6 @@ FUSION_EFFECTS = {"ORION": "rna_fusion", "VEGA": "fusion"}
 FUSION_CONSTANTS = {"center": "unknown", "dna_support": "no", "rna_support": "yes",
                     "method": "unknown"}
 
-FUSION_COLUMNS = ["hugo_symbol", "entrez_gene_id", "center", "tumor_sample_barcode", "fusion",
-                  "dna_support", "rna_support", "method", "frame", "fusion_status"]
-
-
 def fusion_calls(calls: DataFrame, lab_files: DataFrame,
                  effects: Mapping[str, str] = FUSION_EFFECTS) -> DataFrame:
     """Fusion calls of header-accepted structural files, tagged with lab and sample."""

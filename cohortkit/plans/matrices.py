@@ -20,9 +20,6 @@ from cohortkit.operators.joins import bounded_broadcast, join_file_rows
 from cohortkit.operators.rows import last_value
 from cohortkit.sources.lab_files import accepted_files, files_of_kind, vcf_role_ids
 
-PROFILE_COLUMNS = ["hugo_symbol", "entrez_gene_id", "sample_id", "value"]
-
-
 def per_sample_cells(measurements: DataFrame, lab_files: DataFrame, kind: str,
                      value: str | None = None) -> DataFrame:
     """Cells of header-accepted per-sample files of ``kind``: last line per gene and sample.

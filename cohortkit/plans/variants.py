@@ -15,18 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.functions.text import strip_chr
 from cohortkit.operators.rows import first_per_key
 
-CORE_MAF_COLUMNS = [
-    "hugo_symbol", "chromosome", "start_position", "end_position", "variant_classification",
-    "variant_type", "reference_allele", "tumor_seq_allele1", "tumor_seq_allele2",
-    "tumor_sample_barcode", "matched_norm_sample_barcode", "t_depth", "t_alt_count",
-]
-
-# Variant type by the length of equal-length substitutions.
-SUBSTITUTION_TYPES = {1: "SNP", 2: "DNP", 3: "TNP"}
-
-
 def vcf_sample_columns(lab_files: DataFrame) -> DataFrame:
     """Per VCF path, the sample column names of its ``#CHROM`` line."""
     chrom = F.try_element_at(F.filter("meta_lines", lambda l: l.startswith("#CHROM\t")), F.lit(1))
@@ -54,7 +45,7 @@ def genotypes(records: DataFrame, lab_files: DataFrame, manifest: DataFrame) ->
 
     return rows.select(
         "path", "line_no",
-        F.regexp_replace(F.element_at(f, 1), "^chr", "").alias("chromosome"),
+        strip_chr(F.element_at(f, 1)).alias("chromosome"),
         F.element_at(f, 2).try_cast("bigint").alias("pos"),
         F.element_at(f, 4).alias("ref"),
         F.split(F.element_at(f, 5), ",").alias("alts"),

@@ -137,14 +137,6 @@ def delimited_rows(lines: DataFrame, heads: DataFrame, columns: Mapping[str, str
     return data.select("path", line_no, *[field(n, t) for n, t in columns.items()])
 
 
-def strict_groups(heads: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
-    """Header-checked stacking: files accepted when their header equals their group's
-    first file (in path order) that has data lines."""
-    from cohortkit.sources.lab_files import header_checked
-    with_rows = heads.where(F.col("header_line").isNotNull())
-    return header_checked(heads, with_rows.select("path"), group_cols)
-
-
 # Column types of MAF files, by header name.
 MAF_FILE_COLUMNS = {
     "Hugo_Symbol": "string", "Entrez_Gene_Id": "bigint", "Center": "string",

@@ -91,3 +91,11 @@ def test_known_gene_append_job(spark, sf001, scratch):
     expected = jobs.merge_mutations_known_genes(spark, sf001)
     assert got.count() == expected.count()
     assert got.select(*expected.columns).exceptAll(expected).count() == 0
+
+
+def test_union_fill_by_name(spark):
+    from cohortkit.operators.rows import union_fill
+    a = spark.createDataFrame([(1, "x")], "k int, v string")
+    b = spark.createDataFrame([("y", 2, 5.0)], "v string, k int, extra double")
+    got = sorted(tuple(r) for r in union_fill([a, b]).select("k", "v", "extra").collect())
+    assert got == [(1, "x", None), (2, "y", 5.0)]
