@@ -77,7 +77,8 @@ def expression_zscores(profile: DataFrame) -> DataFrame:
 
     Null when the value is null, when ``value + 1`` is not positive, or when the
     sample standard deviation is zero or undefined. The per-gene statistics are a
-    grouped aggregate joined back, not a window, so cells are never sorted.
+    grouped aggregate broadcast back to the cells (bounded by the number of genes),
+    not a window, so cells are neither sorted nor shuffled for the join.
     """
     keys = ["hugo_symbol", "entrez_gene_id"]
     logged = profile.withColumn(
@@ -85,7 +86,7 @@ def expression_zscores(profile: DataFrame) -> DataFrame:
     stats = (logged.groupBy(*keys).agg(F.avg("x").alias("mu"), F.stddev_samp("x").alias("sd"))
              .withColumnsRenamed({k: f"__{k}" for k in keys}))
     on = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]
-    joined = logged.join(stats, on, "left")
+    joined = logged.join(bounded_broadcast(stats), on, "left")
     z = F.when(F.col("sd") != 0, (F.col("x") - F.col("mu")) / F.col("sd"))
     return joined.select(*keys, "sample_id", z.alias("zscore"))
 
@@ -187,14 +188,15 @@ def merge_matrices(old_cells: DataFrame, new_cells: DataFrame) -> DataFrame:
     identifies a matrix row), ``sample_id`` and ``value``. An ID with m old and n
     new rows yields m * n combined rows; each old cell therefore appears n times
     and each new cell m times (once when its ID is on one side only). Only the
-    per-ID row counts are shuffled and joined, never the row pairs themselves.
+    per-ID row counts (bounded by the number of genes, broadcast after a size check)
+    are joined to the cells, never the row pairs themselves.
     """
     def row_counts(cells: DataFrame, name: str) -> DataFrame:
         return cells.groupBy("entrez_gene_id").agg(F.countDistinct("row_key").alias(name))
 
     def repeated(cells: DataFrame, other_counts: DataFrame, name: str) -> DataFrame:
         times = F.greatest(F.coalesce(F.col(name), F.lit(0)), F.lit(1))
-        return (cells.join(other_counts, "entrez_gene_id", "left")
+        return (cells.join(bounded_broadcast(other_counts), "entrez_gene_id", "left")
                 .withColumn("__copy", F.explode(F.sequence(F.lit(1), times)))
                 .select("entrez_gene_id", "sample_id", "value"))
 
