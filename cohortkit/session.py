@@ -13,12 +13,32 @@ STUDY_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
 }
 
+# Bytes of input per shuffle partition when sizing a run.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> int:
+    """Initial shuffle partitions for a run reading ``input_bytes``.
+
+    One partition per ``partition_bytes`` of input keeps every shuffle block well
+    inside an executor's memory; adaptive execution then merges partitions that
+    turn out small and splits skewed ones.
+    """
+    return max(8, -(-input_bytes // partition_bytes))
+
 
 def build_session(master: str | None = None, app_name: str = "cohortkit",
-                  conf: dict[str, str] | None = None) -> SparkSession:
+                  conf: dict[str, str] | None = None,
+                  input_bytes: int | None = None) -> SparkSession:
+    """A session with the study settings; ``input_bytes`` sizes the shuffle partitions."""
     builder = SparkSession.builder.appName(app_name)
+    if input_bytes:
+        builder = builder.config("spark.sql.shuffle.partitions",
+                                 str(shuffle_partitions_for(input_bytes)))
     if master:
         builder = builder.master(master)
     for key, value in {**STUDY_CONF, **(conf or {})}.items():
