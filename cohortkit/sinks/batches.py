@@ -61,5 +61,5 @@ def appended_rows(spark: SparkSession, target: str) -> DataFrame:
 def write_per_sample(df: DataFrame, folder: str, sample_col: str = "sample_id",
                      sep: str = "\t") -> None:
     """One delimited copy of the rows of each sample, under ``<sample_col>=<id>`` folders."""
-    (df.repartition(sample_col).write.mode("overwrite").partitionBy(sample_col)
+    (df.repartition(sample_col).write.partitionBy(sample_col)
      .option("sep", sep).option("header", "true").csv(folder))

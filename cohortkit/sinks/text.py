@@ -62,7 +62,7 @@ def write_lines(header: DataFrame | None, body: DataFrame, path: str,
         out = head.unionByName(rest).orderBy("section", "pos", "ord").select("value")
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").text(path)
+    out.write.text(path)
 
 
 def write_delimited(df: DataFrame, path: str, columns: Sequence[str] | None = None,
@@ -86,7 +86,7 @@ def write_small_text(spark: SparkSession, path: str, text: str) -> None:
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    stream = fs.create(hpath, True)
+    stream = fs.create(hpath, False)
     try:
         stream.write(bytearray(text.encode("utf-8")))
     finally:

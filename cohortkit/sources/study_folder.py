@@ -125,4 +125,4 @@ def tables_from_folder(spark: SparkSession, root: str,
 def write_tables(tables: dict[str, DataFrame], tables_dir: str) -> None:
     """Writes each table as ``<tables_dir>/<name>.parquet`` so the study jobs can read it."""
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+        df.write.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

@@ -2,14 +2,16 @@
 
 Streams keep their per-key state in Spark's state store and emit, per
 micro-batch, the keys whose value changed (``update`` mode). The sink writes each
-micro-batch to its own ``_batch=<id>`` folder with overwrite, so a batch that
-is replayed after a failure replaces its own output instead of duplicating it.
+attempt of a micro-batch to a new ``_batch=<id>/_attempt=<uid>`` folder and never
+replaces files. A batch replayed after a failure leaves a second attempt with the
+same rows, and readers use one attempt per batch, so nothing is counted twice.
 The current table is the row of the highest batch for each key.
 """
 
 from __future__ import annotations
 
 import posixpath
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COLUMN = "_batch"
+ATTEMPT_COLUMN = "_attempt"
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -39,20 +42,76 @@ def table_stream(spark: SparkSession, path: str, files_per_trigger: int | None =
 
 
 def changelog_writer(target: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each micro-batch to ``target/_batch=<id>``."""
+    """A ``foreachBatch`` function writing each micro-batch attempt to its own folder."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/{BATCH_COLUMN}={batch_id}")
+        attempt = uuid.uuid4().hex
+        batch.write.parquet(f"{target}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}")
     return write
 
 
+def committed_log(spark: SparkSession, target: str) -> DataFrame:
+    """Changelog rows, one attempt per batch (the least attempt id of that batch)."""
+    log = spark.read.parquet(target)
+    chosen = log.groupBy(BATCH_COLUMN).agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
+    return log.join(F.broadcast(chosen), [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi")
+
+
+def _fs(spark: SparkSession, path: str):
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
+
+
+def newest_snapshot(spark: SparkSession, target: str) -> tuple[int, str] | None:
+    """Batch number and folder of the newest complete snapshot of a changelog, if any."""
+    fs, folder = _fs(spark, f"{target}_snapshots")
+    if not fs.exists(folder):
+        return None
+    done = {}
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(
+                spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            upto, _, uid = name[len("upto="):].partition(".")
+            done.setdefault(int(upto), status.getPath().toString())
+    if not done:
+        return None
+    newest = max(done)
+    return newest, done[newest]
+
+
 def latest_rows(spark: SparkSession, target: str, keys: Sequence[str],
                 columns: Sequence[str]) -> DataFrame:
-    """The current table of a changelog: per key, the row of its highest batch."""
-    log = spark.read.parquet(target)
+    """The current table of a changelog: per key, the row of its highest batch.
+
+    With a snapshot up to batch N, only batches after N are read (the batch number
+    is a partition column, so older folders are pruned, not scanned).
+    """
+    snap = newest_snapshot(spark, target)
+    log = committed_log(spark, target).select(*columns, BATCH_COLUMN)
+    if snap is not None:
+        upto, folder = snap
+        base = spark.read.parquet(folder).select(*columns).withColumn(BATCH_COLUMN, F.lit(upto))
+        log = base.unionByName(log.where(F.col(BATCH_COLUMN) > upto))
     row = F.max_by(F.struct(*[c for c in columns if c not in keys]), F.col(BATCH_COLUMN))
     return log.groupBy(*keys).agg(row.alias("__row")).select(*keys, "__row.*").select(*columns)
 
 
+def compact_changelog(spark: SparkSession, target: str, keys: Sequence[str],
+                      columns: Sequence[str]) -> int:
+    """Writes the current table as a snapshot up to the newest batch; returns that batch.
+
+    Later reads start from the snapshot. Nothing is deleted; older batch folders are
+    simply no longer read.
+    """
+    newest = spark.read.parquet(target).agg(F.max(BATCH_COLUMN)).first()[0]
+    snap = newest_snapshot(spark, target)
+    if newest is None or (snap is not None and snap[0] == newest):
+        return newest
+    current = latest_rows(spark, target, keys, columns)
+    current.write.parquet(f"{target}_snapshots/upto={newest}.{uuid.uuid4().hex}")
+    return newest
+
+
 def run_until_caught_up(queries: Sequence[StreamingQuery]) -> None:
     """Waits for ``availableNow`` queries to process everything present, then returns."""
     for q in queries:

@@ -98,3 +98,43 @@ def test_mutation_stream_quarantines_rows_of_failing_files(spark, sf001, scratch
 def test_stream_jobs_match_sql(spark, request, dataset, job, sql):
     tables_dir = request.getfixturevalue(dataset)
     assert_same_rows(job(spark, tables_dir), tables_dir, sql)
+
+
+def test_compacted_changelog_reads_the_same(spark, sf001, scratch):
+    from cohortkit.streaming.common import compact_changelog, newest_snapshot
+    staged = os.path.join(scratch, "staged")
+    incoming = os.path.join(scratch, "incoming")
+    os.makedirs(staged)
+    os.makedirs(incoming)
+    parts = _split(sf001, "sample_exports", staged, 3)
+    folders = streams.StreamFolders(os.path.join(scratch, "stream"))
+    os.link(parts[0], os.path.join(incoming, "a.parquet"))
+    streams.run_sample_registry(spark, incoming, folders)
+    upto = compact_changelog(spark, folders.table, ["sample_id"], streams.REGISTRY_STREAM_COLUMNS)
+    assert newest_snapshot(spark, folders.table)[0] == upto
+    for i, part in enumerate(parts[1:]):
+        os.link(part, os.path.join(incoming, f"b{i}.parquet"))
+    result = streams.run_sample_registry(spark, incoming, folders)
+    assert_same_rows(result, sf001, streams.STREAMING_SAMPLE_REGISTRY_SQL)
+    compact_changelog(spark, folders.table, ["sample_id"], streams.REGISTRY_STREAM_COLUMNS)
+    from cohortkit.streaming.common import latest_rows
+    again = latest_rows(spark, folders.table, ["sample_id"], streams.REGISTRY_STREAM_COLUMNS)
+    assert_same_rows(again, sf001, streams.STREAMING_SAMPLE_REGISTRY_SQL)
+
+
+def test_a_replayed_batch_is_read_once(spark, sf001, scratch):
+    from cohortkit.streaming.common import BATCH_COLUMN, committed_log
+    incoming = os.path.join(scratch, "incoming")
+    os.makedirs(incoming)
+    _split(sf001, "timeline_events", incoming, 1)
+    folders = streams.StreamFolders(os.path.join(scratch, "stream"))
+    first = streams.run_daily_event_loads(spark, incoming, folders)
+    before = bag(first.collect())
+    # A second attempt of batch 0, as left by a failure after the first attempt's write.
+    log = committed_log(spark, folders.table).where(f"{BATCH_COLUMN} = 0").drop(BATCH_COLUMN, "_attempt")
+    log.write.parquet(os.path.join(folders.table, f"{BATCH_COLUMN}=0", "_attempt=zzzz"))
+    from cohortkit.streaming.common import latest_rows
+    again = latest_rows(spark, folders.table, ["lab", "event_type", "load_day"],
+                        ["lab", "event_type", "load_day", "events", "patients"])
+    assert bag(again.collect()) == before
+    assert committed_log(spark, folders.table).count() == log.count()
