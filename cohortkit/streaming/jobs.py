@@ -196,3 +196,9 @@ SELECT hugo_symbol, chromosome, start_position, end_position, variant_classifica
        path, line_no
 FROM ranked WHERE rn = 1
 """
+
+
+def quarantined_rows(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """MAF rows set aside by the mutation stream because their file failed validation."""
+    from cohortkit.streaming.common import ATTEMPT_COLUMN, BATCH_COLUMN, committed_log
+    return committed_log(spark, folders.quarantine).drop(BATCH_COLUMN, ATTEMPT_COLUMN)

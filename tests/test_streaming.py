@@ -65,7 +65,7 @@ def test_mutation_stream_restarts_and_ignores_reingested_rows(spark, sf001, scra
     os.link(parts[0], os.path.join(incoming, "again.parquet"))
     result = streams.run_mutation_ingest(spark, incoming, lab_files, folders)
     assert_same_rows(result, sf001, streams.STREAMING_MUTATION_INGEST_SQL)
-    assert spark.read.parquet(folders.quarantine).count() == 0
+    assert streams.quarantined_rows(spark, folders).count() == 0
 
 
 def test_mutation_stream_quarantines_rows_of_failing_files(spark, sf001, scratch):
@@ -84,7 +84,7 @@ def test_mutation_stream_quarantines_rows_of_failing_files(spark, sf001, scratch
     expected = mutations.merge_mutations_checked(lab_files, rows, keep_source=True).select(
         *streams.MUTATION_STREAM_COLUMNS)
     assert bag(got.collect()) == bag(expected.collect())
-    quarantined = spark.read.parquet(folders.quarantine)
+    quarantined = streams.quarantined_rows(spark, folders)
     assert quarantined.count() == rows.where(F.col("path") == target).count() > 0
 
 
