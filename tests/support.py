@@ -40,11 +40,34 @@ def bag(rows):
     return Counter(tuple(_norm(v) for v in r) for r in rows)
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _match_within_tolerance(only_got: Counter, only_expected: Counter) -> bool:
+    """Pairs rows that differ only in floating-point rounding."""
+    left = list(only_expected.elements())
+    for row in only_got.elements():
+        for i, other in enumerate(left):
+            if _close(row, other):
+                del left[i]
+                break
+        else:
+            return False
+    return not left
+
+
 def assert_same_rows(spark_df, tables_dir: str, sql: str):
     cols, expected = duckdb_rows(tables_dir, sql)
     assert [c.lower() for c in cols] == [c.lower() for c in spark_df.columns], (cols, spark_df.columns)
     got = spark_df.collect()
     g, e = bag(got), bag(expected)
+    if g != e and _match_within_tolerance(g - e, e - g):
+        return
     if g != e:
         missing = list((e - g).items())[:5]
         extra = list((g - e).items())[:5]
