@@ -509,3 +509,30 @@ def tumor_normal_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
         manifests.paired_vcf_manifest(t.lab_files),
         manifests.contrast_manifest(t.patient_crosswalk, t.lab_files),
         mutations.merge_mutations_checked(t.lab_files, t.maf_rows))
+
+
+def export_compendium_study(spark: SparkSession, tables_dir: str,
+                            study_id: str = "compendium") -> DataFrame:
+    """Writes the compendium study folder under the checkpoint root; returns its files."""
+    from cohortkit.session import new_work_dir
+    from cohortkit.sinks.study import export_compendium
+    t = StudyTables(spark, tables_dir)
+    return export_compendium(
+        spark, new_work_dir(spark, "compendium"), study_id,
+        clinical.compendium_patients(t.compendium_samples),
+        clinical.compendium_sample_table(t.compendium_samples, t.cancer_types),
+        matrices.annotated_matrix(t.gene_measurements, t.lab_files, t.gene_dictionary))
+
+
+def export_crosswalk_study(spark: SparkSession, tables_dir: str,
+                           study_id: str = "contrast_study") -> DataFrame:
+    """Writes the contrast-keyed study folder under the checkpoint root; returns its files."""
+    from cohortkit.session import new_work_dir
+    from cohortkit.sinks.study import export_crosswalk_study as write_study
+    t = StudyTables(spark, tables_dir)
+    return write_study(
+        spark, new_work_dir(spark, "contrast_study"), study_id,
+        clinical.crosswalk_patients(t.patient_crosswalk, t.patient_exports),
+        clinical.crosswalk_samples(t.lab_files, t.patient_crosswalk),
+        matrices.registered_matrix(t.gene_measurements, t.lab_files, t.gene_dictionary,
+                                   t.patient_crosswalk))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -108,7 +108,9 @@ def write_matrix(cells: DataFrame, path: str, id_cols: Sequence[str], id_names:
     ``row_key`` (default ``id_cols``) identifies a matrix row; ``id_cols`` are the
     leading columns written. The header lists ``id_names`` and the samples in
     sorted order. Each row is built from its cells as a position-indexed map, so a
-    missing cell becomes ``null`` without any full-width row being shuffled.
+    missing cell becomes ``null`` without any full-width row being shuffled. A
+    sample named twice in one row (a repeated column) is written once, with the
+    least of its value texts.
     """
     row_key = list(row_key or id_cols)
     spark = cells.sparkSession
@@ -116,8 +118,9 @@ def write_matrix(cells: DataFrame, path: str, id_cols: Sequence[str], id_names:
                .distinct().orderBy("sample_id").collect()]
     index = spark.createDataFrame(list(enumerate(samples)), "__pos int, sample_id string")
     text = field_text(cells, "value")
-    per_cell = cells.join(F.broadcast(index), "sample_id").select(
-        *row_key, "__pos", F.coalesce(text, F.lit(null)).alias("__text"))
+    per_cell = (cells.join(F.broadcast(index), "sample_id")
+                .select(*row_key, "__pos", F.coalesce(text, F.lit(null)).alias("__text"))
+                .groupBy(*row_key, "__pos").agg(F.min("__text").alias("__text")))
     rows = per_cell.groupBy(*row_key).agg(
         F.map_from_entries(F.collect_list(F.struct("__pos", "__text"))).alias("__cells"))
     width = len(samples)
@@ -221,3 +224,47 @@ def export_study(spark: SparkSession, folder: str, study_id: str,
     if "case_lists" in tables:
         write_case_lists(tables["case_lists"], study_id, folder)
     return study_manifest(spark, folder)
+
+
+def export_compendium(spark: SparkSession, folder: str, study_id: str, patients: DataFrame,
+                      samples: DataFrame, cells: DataFrame) -> DataFrame:
+    """The public compendium as a study: patients, samples, and the annotated matrix
+    with Hugo_Symbol and Entrez_Gene_Id first and its case list."""
+    write_small_text(spark, f"{folder}/meta_study.txt",
+                     f"type_of_cancer: mixed\ncancer_study_identifier: {study_id}\n"
+                     f"name: {study_id}\ndescription: Public expression compendium.\n")
+    write_clinical(patients, f"{folder}/data_clinical_patient.txt")
+    write_descriptor(spark, folder, study_id, "patient", "data_clinical_patient.txt")
+    write_clinical(samples, f"{folder}/data_clinical_sample.txt")
+    write_descriptor(spark, folder, study_id, "sample", "data_clinical_sample.txt")
+    write_matrix(cells, f"{folder}/data_expression.txt", ["hugo_symbol", "entrez_gene_id"],
+                 ["Hugo_Symbol", "Entrez_Gene_Id"], row_key=["line_no", "hugo_symbol", "entrez_gene_id"])
+    write_descriptor(spark, folder, study_id, "expression", "data_expression.txt")
+    members = cells.where(F.col("sample_id").isNotNull()).groupBy("sample_id").agg(
+        F.min("line_no").alias("__first")).select(
+        F.lit("rna_seq_mrna").alias("list_kind"), "sample_id",
+        F.row_number().over(Window.orderBy("__first", "sample_id")).alias("position"))
+    write_case_lists(members, study_id, folder)
+    return study_manifest(spark, folder)
+
+
+def export_crosswalk_study(spark: SparkSession, folder: str, study_id: str, patients: DataFrame,
+                           samples: DataFrame, cells: DataFrame) -> DataFrame:
+    """A contrast-keyed study: crosswalk patients and samples, and the registered matrix
+    keyed by Entrez ID with the case list of its kept samples."""
+    write_small_text(spark, f"{folder}/meta_study.txt",
+                     f"type_of_cancer: mixed\ncancer_study_identifier: {study_id}\n"
+                     f"name: {study_id}\ndescription: Contrast-keyed expression study.\n")
+    write_clinical(patients, f"{folder}/data_clinical_patient.txt")
+    write_descriptor(spark, folder, study_id, "patient", "data_clinical_patient.txt")
+    write_clinical(samples, f"{folder}/data_clinical_sample.txt")
+    write_descriptor(spark, folder, study_id, "sample", "data_clinical_sample.txt")
+    write_matrix(cells, f"{folder}/data_expression.txt", ["entrez_gene_id"], ["Entrez_Gene_Id"],
+                 row_key=["line_no", "hugo_symbol", "entrez_gene_id"])
+    write_descriptor(spark, folder, study_id, "expression", "data_expression.txt")
+    members = cells.where(F.col("sample_id").isNotNull()).groupBy("sample_id").agg(
+        F.min("line_no").alias("__first")).select(
+        F.lit("rna_seq_mrna").alias("list_kind"), "sample_id",
+        F.row_number().over(Window.orderBy("__first", "sample_id")).alias("position"))
+    write_case_lists(members, study_id, folder)
+    return study_manifest(spark, folder)

@@ -66,3 +66,16 @@ def test_export_study_writes_every_profile(spark, sf001):
         assert name in files, (name, sorted(files))
     mutations = jobs.merge_mutations_checked(spark, sf001).count()
     assert files["data_mutations.txt"] == mutations + 1
+
+
+def test_compendium_and_crosswalk_exports(spark, sf001):
+    comp = {r.file: r.rows for r in jobs.export_compendium_study(spark, sf001).collect()}
+    samples = jobs.annotated_expression_matrix(spark, sf001).select("sample_id").distinct().count()
+    for name in ("data_clinical_patient.txt", "data_clinical_sample.txt", "data_expression.txt",
+                 "meta_expression.txt", "case_lists/cases_rna_seq_mrna.txt"):
+        assert name in comp, name
+    assert comp["data_clinical_patient.txt"] == 5 + jobs.compendium_patients(spark, sf001).count()
+    assert samples > 0
+    cross = {r.file: r.rows for r in jobs.export_crosswalk_study(spark, sf001).collect()}
+    assert cross["data_clinical_sample.txt"] == 5 + jobs.crosswalk_samples(spark, sf001).count()
+    assert "case_lists/cases_rna_seq_mrna.txt" in cross
