@@ -536,3 +536,15 @@ def export_crosswalk_study(spark: SparkSession, tables_dir: str,
         clinical.crosswalk_samples(t.lab_files, t.patient_crosswalk),
         matrices.registered_matrix(t.gene_measurements, t.lab_files, t.gene_dictionary,
                                    t.patient_crosswalk))
+
+
+def export_merged_clinical(spark: SparkSession, tables_dir: str,
+                           study_id: str = "cohort_study") -> DataFrame:
+    """Writes the labs' stacked clinical and timeline files under the checkpoint root."""
+    from cohortkit.session import new_work_dir
+    from cohortkit.sinks.study import export_merged_clinical as write_merged
+    t = StudyTables(spark, tables_dir)
+    return write_merged(spark, new_work_dir(spark, "merged_clinical"), study_id,
+                        clinical.merge_clinical_patients(t.patient_exports),
+                        clinical.merge_clinical_samples(t.sample_exports),
+                        clinical.merge_timelines(t.timeline_events))

@@ -88,17 +88,21 @@ def clinical_header(attributes: Sequence[Attribute]) -> list[str]:
 
 
 def write_clinical(df: DataFrame, path: str, attributes: Sequence[Attribute] | None = None,
-                   null: str = "NA", order: Sequence[str] | None = None) -> None:
+                   null: str = "NA", order: Sequence[str] | None = None,
+                   trim_text: bool = False) -> None:
     """A clinical file: the five-row attribute header, then one line per row."""
     attributes = list(attributes or default_attributes(df))
-    write_delimited(df, path, header=clinical_header(attributes), null=null, order=order)
+    write_delimited(df, path, header=clinical_header(attributes), null=null, order=order,
+                    trim_text=trim_text)
 
 
 def write_table(df: DataFrame, path: str, header_names: Sequence[str] | None = None,
-                null: str = "", sep: str = "\t", order: Sequence[str] | None = None) -> None:
+                null: str = "", sep: str = "\t", order: Sequence[str] | None = None,
+                trim_text: bool = False) -> None:
     """A delimited table with a single header line (MAF, fusions, timelines, manifests)."""
     names = list(header_names or df.columns)
-    write_delimited(df, path, header=[sep.join(names)], sep=sep, null=null, order=order)
+    write_delimited(df, path, header=[sep.join(names)], sep=sep, null=null, order=order,
+                    trim_text=trim_text)
 
 
 def write_matrix(cells: DataFrame, path: str, id_cols: Sequence[str], id_names: Sequence[str],
@@ -268,3 +272,26 @@ def export_crosswalk_study(spark: SparkSession, folder: str, study_id: str, pati
         F.row_number().over(Window.orderBy("__first", "sample_id")).alias("position"))
     write_case_lists(members, study_id, folder)
     return study_manifest(spark, folder)
+
+
+def export_merged_clinical(spark: SparkSession, folder: str, study_id: str, patients: DataFrame,
+                           samples: DataFrame, timeline: DataFrame) -> DataFrame:
+    """The labs' stacked clinical files: patients and samples with the full five-row
+    header, and one timeline file per event type, each with its descriptor.
+
+    Exported text is trimmed at the ends, since lab exports pad some fields with
+    tabs that a tab-separated file cannot hold.
+    """
+    write_clinical(patients, f"{folder}/data_clinical_patient.txt", trim_text=True)
+    write_descriptor(spark, folder, study_id, "patient", "data_clinical_patient.txt")
+    write_clinical(samples, f"{folder}/data_clinical_sample.txt", trim_text=True)
+    write_descriptor(spark, folder, study_id, "sample", "data_clinical_sample.txt")
+    kinds = [r.event_type for r in timeline.select("event_type").distinct().collect()
+             if r.event_type is not None]
+    for kind in kinds:
+        data = f"data_timeline_{kind.lower()}.txt"
+        rows = timeline.where(F.col("event_type") == kind)
+        write_table(rows, f"{folder}/{data}", header_names=[c.upper() for c in rows.columns],
+                    trim_text=True)
+        write_descriptor(spark, folder, study_id, "timeline", data)
+    return study_manifest(spark, folder)

@@ -18,10 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def field_text(df: DataFrame, name: str) -> Column:
-    """Text of one field: numbers without a trailing ``.0``, arrays comma-joined."""
+def field_text(df: DataFrame, name: str, trim_text: bool = False) -> Column:
+    """Text of one field: numbers without a trailing ``.0``, arrays comma-joined.
+
+    With ``trim_text`` white space (tabs included) at the ends of text fields is removed.
+    """
     dtype = df.schema[name].dataType
     c = F.col(name)
+    if trim_text and isinstance(dtype, T.StringType):
+        return F.regexp_replace(c, r"^\s+|\s+$", "")
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         return F.regexp_replace(c.cast("string"), r"\.0$", "")
     if isinstance(dtype, T.ArrayType):
@@ -67,13 +72,18 @@ def write_lines(header: DataFrame | None, body: DataFrame, path: str,
 
 def write_delimited(df: DataFrame, path: str, columns: Sequence[str] | None = None,
                     header: Sequence[str] | None = None, sep: str = "\t", null: str = "",
-                    order: Sequence[str] | None = None, single_file: bool = False) -> None:
-    """Writes ``df`` as delimited lines, after optional header lines, sorted by ``order``."""
+                    order: Sequence[str] | None = None, single_file: bool = False,
+                    trim_text: bool = False) -> None:
+    """Writes ``df`` as delimited lines, after optional header lines, sorted by ``order``.
+
+    A separator or line break inside a field fails the job; ``trim_text`` first
+    removes white space at the ends of text fields (padded lab names, for example).
+    """
     columns = list(columns or df.columns)
     order = list(order or columns)
     # Field texts are made once in their own projection; the line and the check
     # for separators inside fields then read them instead of rebuilding them.
-    texts = df.select(*[field_text(df, c).alias(f"__t{i}") for i, c in enumerate(columns)],
+    texts = df.select(*[field_text(df, c, trim_text).alias(f"__t{i}") for i, c in enumerate(columns)],
                       F.struct(*[F.col(c) for c in order]).alias("ord"))
     names = [f"__t{i}" for i in range(len(columns))]
     body = texts.select(row_lines(texts, names, sep, null).alias("value"), "ord")

@@ -79,3 +79,13 @@ def test_compendium_and_crosswalk_exports(spark, sf001):
     cross = {r.file: r.rows for r in jobs.export_crosswalk_study(spark, sf001).collect()}
     assert cross["data_clinical_sample.txt"] == 5 + jobs.crosswalk_samples(spark, sf001).count()
     assert "case_lists/cases_rna_seq_mrna.txt" in cross
+
+
+def test_merged_clinical_export(spark, sf001):
+    files = {r.file: r.rows for r in jobs.export_merged_clinical(spark, sf001).collect()}
+    kinds = [r.event_type for r in spark.read.parquet(f"{sf001}/timeline_events.parquet")
+             .select("event_type").distinct().collect()]
+    for kind in kinds:
+        assert f"data_timeline_{kind.lower()}.txt" in files
+        assert f"meta_timeline_{kind.lower()}.txt" in files
+    assert files["data_clinical_patient.txt"] == 5 + jobs.merge_clinical_patients(spark, sf001).count()
