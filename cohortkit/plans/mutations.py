@@ -154,14 +154,22 @@ def mutation_burden(merged: DataFrame) -> DataFrame:
 
 
 def mutation_gene_frequency(merged: DataFrame) -> DataFrame:
-    """Per known gene: rows, mutated samples, non-synonymous samples and cohort fraction."""
+    """Per known gene: rows, mutated samples, non-synonymous samples and cohort fraction.
+
+    Two grouped stages instead of two distinct counts: rows are first reduced to
+    one row per (gene, sample) with its row count and a non-synonymous flag, then
+    summed per gene. Both stages combine map-side, so no row is copied per distinct
+    aggregate and a gene mutated in most samples is still reduced in every task.
+    """
     cohort = merged.select(F.countDistinct("tumor_sample_barcode")).scalar()
     genes = merged.where(F.col("hugo_symbol").isNotNull() & (F.col("hugo_symbol") != "Unknown"))
-    nonsyn_sample = F.when(is_nonsynonymous(), F.col("tumor_sample_barcode"))
-    return (genes.groupBy("hugo_symbol").agg(
-        F.count(F.lit(1)).alias("mutations"),
-        F.countDistinct("tumor_sample_barcode").alias("mutated_samples"),
-        F.countDistinct(nonsyn_sample).alias("nonsynonymous_samples"))
+    per_sample = genes.groupBy("hugo_symbol", "tumor_sample_barcode").agg(
+        F.count(F.lit(1)).alias("__rows"), F.bool_or(is_nonsynonymous()).alias("__nonsyn"))
+    barcode = F.col("tumor_sample_barcode").isNotNull()
+    return (per_sample.groupBy("hugo_symbol").agg(
+        F.sum("__rows").alias("mutations"),
+        F.count_if(barcode).alias("mutated_samples"),
+        F.count_if(barcode & F.col("__nonsyn")).alias("nonsynonymous_samples"))
         .withColumn("fraction", F.col("mutated_samples") / cohort))
 
 
