@@ -82,11 +82,17 @@ def unregistered_fusion_samples(calls: DataFrame, lab_files: DataFrame,
 
 
 def fusion_recurrence(profile: DataFrame) -> DataFrame:
-    """Per fusion label: distinct samples, and distinct samples with an in-frame row."""
-    in_frame = F.when(F.col("frame") == "in-frame", F.col("tumor_sample_barcode"))
-    return profile.groupBy("fusion").agg(
-        F.countDistinct("tumor_sample_barcode").alias("samples"),
-        F.countDistinct(in_frame).alias("in_frame_samples"))
+    """Per fusion label: distinct samples, and distinct samples with an in-frame row.
+
+    Grouped first per (label, sample), then per label, so neither distinct count
+    copies rows.
+    """
+    per_sample = profile.groupBy("fusion", "tumor_sample_barcode").agg(
+        F.bool_or(F.coalesce(F.col("frame") == "in-frame", F.lit(False))).alias("__in_frame"))
+    barcode = F.col("tumor_sample_barcode").isNotNull()
+    return per_sample.groupBy("fusion").agg(
+        F.count_if(barcode).alias("samples"),
+        F.count_if(barcode & F.col("__in_frame")).alias("in_frame_samples"))
 
 
 # DuckDB oracle over the raw tables, stating what fusion_profile returns.
