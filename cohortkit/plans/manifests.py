@@ -50,8 +50,19 @@ def tumor_only_manifest(lab_files: DataFrame, lab: str = "TARN") -> DataFrame:
                     F.col("chrom_sample").alias("vcf_tumor"), F.lit("somatic").alias("vcftype")))
 
 
+def report_contrasts(report_rows: DataFrame, column: str = "ContrastUUID") -> DataFrame:
+    """Contrast IDs of a lab report read with ``embedded_header_rows``."""
+    pos = F.array_position("header", F.lit(column)).cast("int")
+    return (report_rows.select(F.when(pos > 0, F.try_element_at("fields", pos)).alias("contrast_id"))
+            .where(F.col("contrast_id").isNotNull() & (F.col("contrast_id") != "")))
+
+
 def contrast_manifest(crosswalk: DataFrame, lab_files: DataFrame) -> DataFrame:
-    """Per contrast: its germline and somatic VCFs and the sample IDs of their headers."""
+    """Per contrast: its germline and somatic VCFs and the sample IDs of their headers.
+
+    ``crosswalk`` is any table with a ``contrast_id`` column: the ID crosswalk, or
+    the contrasts of a lab report (``report_contrasts``).
+    """
     contrasts = crosswalk.select("contrast_id").distinct()
     ids = vcf_role_ids(lab_files.select("path", "meta_lines")).drop("meta_lines")
     germ = (contrast_files(lab_files, crosswalk, "germ.vcf.gz")

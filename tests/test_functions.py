@@ -122,3 +122,22 @@ def test_embedded_header(spark, scratch):
     got = sorted((list(r.header), list(r.fields)) for r in rows.collect())
     assert got == [(["Patient", "ContrastUUID", "Tumor"], ["P1", "c-1", "T1"]),
                    (["Patient", "ContrastUUID", "Tumor"], ["P2", "c-2", "T2"])]
+
+
+def test_contrast_manifest_from_a_report(spark, sf001, scratch):
+    from cohortkit.plans import manifests
+    crosswalk = spark.read.parquet(f"{sf001}/patient_crosswalk.parquet")
+    ids = sorted(r.contrast_id for r in crosswalk.select("contrast_id").distinct().collect())
+    # A made-up report: preamble lines, then a pipe header naming the contrast column.
+    path = os.path.join(scratch, "report.txt")
+    with open(path, "w") as fh:
+        fh.write("Lab report\n\n")
+        fh.write("Patient|ContrastUUID|Note\n")
+        fh.write("".join(f"P{i}|{c}|x\n" for i, c in enumerate(ids)))
+        fh.write("P9||empty\n")
+    rows = files.embedded_header_rows(files.read_lines(spark, path), "ContrastUUID")
+    lab = spark.read.parquet(f"{sf001}/lab_files.parquet")
+    from_report = manifests.contrast_manifest(manifests.report_contrasts(rows), lab)
+    from_crosswalk = manifests.contrast_manifest(crosswalk, lab)
+    assert sorted(map(tuple, from_report.collect()), key=str) == \
+        sorted(map(tuple, from_crosswalk.collect()), key=str)
