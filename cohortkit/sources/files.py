@@ -9,7 +9,9 @@ and leading ``#`` lines, and row tables that keep each row's ``path`` and
 - Line numbers come from the scan itself. Within one input split the text
   reader's rows keep their order, so a line's number is its split's offset in
   the file plus its rank in the split. Only the small per-split table is
-  windowed; the lines are never sorted.
+  windowed, and it is broadcast back; the lines are never sorted or shuffled.
+- Per-file facts (offsets, headers) are joined to the lines by broadcast after a
+  size check, so a folder of many large files is read in one pass per step.
 - Files whose headers differ are stacked in one scan. Each data line is split
   and its fields are looked up by name in its own file's header, which is a
   union by name at row level: reordered, renamed or missing columns cannot
@@ -24,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.text import NULL_TOKENS
+from cohortkit.operators.joins import FILE_LIST_LIMIT, bounded_broadcast, join_file_rows
 
 
 def list_files(spark: SparkSession, root: str, name_glob: str | None = None,
@@ -47,7 +50,12 @@ def list_files(spark: SparkSession, root: str, name_glob: str | None = None,
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Every line of the given files (or folders) as (path, line_no, line), line_no from 1."""
     paths = [paths] if isinstance(paths, str) else list(paths)
-    raw = (spark.read.option("recursiveFileLookup", "true").text(paths)
+    scan = spark.read.option("recursiveFileLookup", "true").text(paths)
+    # Splits are at most the files plus the planned scan partitions; both come from
+    # planning, not from reading, so the offsets can be broadcast within the same
+    # query (they hold row ids of this scan and must not be cached apart from it).
+    splits_bound = len(scan.inputFiles()) + scan.rdd.getNumPartitions()
+    raw = (scan
            .select(F.col("_metadata.file_path").alias("path"),
                    F.col("_metadata.file_block_start").alias("__block"),
                    F.monotonically_increasing_id().alias("__id"),
@@ -56,7 +64,8 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
                                                F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy("path").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
-    return (raw.join(offsets, ["path", "__block"])
+    small = F.broadcast(offsets) if splits_bound <= FILE_LIST_LIMIT else offsets
+    return (raw.join(small, ["path", "__block"])
             .select("path", (F.col("__offset") + F.col("__id") - F.col("__first") + 1)
                     .alias("line_no"), "line"))
 
@@ -67,7 +76,7 @@ def file_heads(lines: DataFrame, sep: str = "\t", comment: str = "#") -> DataFra
     is_comment = F.col("line").startswith(comment)
     first_data = lines.where(~is_comment).groupBy("path").agg(
         F.min_by("line", "line_no").alias("__header"), F.min("line_no").alias("header_line"))
-    meta = (lines.where(is_comment).join(first_data, "path", "left")
+    meta = (lines.where(is_comment).join(bounded_broadcast(first_data, FILE_LIST_LIMIT), "path", "left")
             .where(F.col("header_line").isNull() | (F.col("line_no") < F.col("header_line")))
             .groupBy("path").agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("__m"))
             .select("path", F.transform("__m", lambda s: s["line"]).alias("meta_lines")))
@@ -120,7 +129,7 @@ def delimited_rows(lines: DataFrame, heads: DataFrame, columns: Mapping[str, str
     header line (line 1), so the first data line is 2 whatever comments precede it.
     """
     aliases = aliases or {}
-    data = (lines.join(heads.select("path", "header", "header_line"), "path")
+    data = (join_file_rows(lines, heads.select("path", "header", "header_line"))
             .where((F.col("line_no") > F.col("header_line")) & ~F.col("line").startswith(comment))
             .withColumn("__fields", split_fields(F.col("line"), sep, quoted_width)))
 
@@ -163,7 +172,7 @@ def embedded_header_rows(lines: DataFrame, marker: str, sep: str = "|") -> DataF
     header = (lines.where(F.col("line").contains(marker)).groupBy("path")
               .agg(F.min_by("line", "line_no").alias("__h"), F.min("line_no").alias("header_line")))
     pattern = _split_pattern(sep)
-    return (lines.join(header, "path").where(F.col("line_no") > F.col("header_line"))
+    return (join_file_rows(lines, header).where(F.col("line_no") > F.col("header_line"))
             .select("path", "line_no", F.split("__h", pattern, -1).alias("header"),
                     F.split("line", pattern, -1).alias("fields")))
 
@@ -175,7 +184,7 @@ def wide_matrix_cells(lines: DataFrame, heads: DataFrame, sep: str = "\t") -> Da
     Rows become cells with ``posexplode``, so a file with tens of thousands of
     columns never needs a pivot.
     """
-    data = (lines.join(heads.select("path", "header", "header_line"), "path")
+    data = (join_file_rows(lines, heads.select("path", "header", "header_line"))
             .where(F.col("line_no") > F.col("header_line"))
             .withColumn("__f", F.split("line", _split_pattern(sep), -1)))
     cells = data.select("path", (F.col("line_no") - F.col("header_line") + 1).alias("line_no"),

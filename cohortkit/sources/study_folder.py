@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.operators.joins import join_file_rows
 from cohortkit.sources.files import (
     MAF_FILE_COLUMNS, _split_pattern, delimited_rows, file_heads, list_files, read_lines,
     wide_matrix_cells)
@@ -73,7 +74,7 @@ def _rows(lines: DataFrame, heads: DataFrame, kind: FileKind,
     if kind.quoted:
         width = mine.agg(F.max(F.size("header"))).first()[0] or 1
     spec = {name: dtype for name, (_, dtype) in columns.items()}
-    rows = delimited_rows(lines.join(mine.select("path"), "path"), mine, spec, kind.sep,
+    rows = delimited_rows(join_file_rows(lines, mine.select("path")), mine, spec, kind.sep,
                           aliases=aliases, quoted_width=width)
     return rows.select("path", "line_no", *[F.col(f"`{name.lower()}`").alias(out)
                                             for name, (out, _) in columns.items()])
@@ -86,7 +87,7 @@ def tables_from_folder(spark: SparkSession, root: str,
     files = classify(list_files(spark, root), root, kinds)
     lines = read_lines(spark, root)
     heads = file_heads(lines).join(files.select("path", "kind"), "path")
-    first_lines = (lines.join(heads.select("path", "header_line"), "path")
+    first_lines = (join_file_rows(lines, heads.select("path", "header_line"))
                    .where(F.col("line_no") == F.col("header_line"))
                    .select("path", F.col("line").alias("header_text")))
     heads = heads.join(first_lines, "path", "left")
@@ -110,7 +111,7 @@ def tables_from_folder(spark: SparkSession, root: str,
         "copy_number": ("value", "double"), "attributes": ("attributes", "string")})
     matrix_heads = heads.where(F.col("kind") == "matrix").withColumn(
         "header", F.split("header_text", "\t", -1))
-    matrix = wide_matrix_cells(lines.join(matrix_heads.select("path"), "path"), matrix_heads)
+    matrix = wide_matrix_cells(join_file_rows(lines, matrix_heads.select("path")), matrix_heads)
     measurements = (expression.unionByName(copy_number, allowMissingColumns=True)
                     .unionByName(matrix, allowMissingColumns=True)
                     .select("path", "line_no", "gene_name", "chromosome", "value", "attributes",
