@@ -16,14 +16,37 @@ BROADCAST_ROW_LIMIT = 2_000_000
 FILE_LIST_LIMIT = 5_000_000
 
 
+# A side whose plan reads at most this many bytes of input (Catalyst's estimate,
+# from file sizes) is broadcast without being counted. Decoded rows can be one to
+# two orders of magnitude larger than the estimate, which still fits a broadcast.
+ESTIMATE_LIMIT_BYTES = 2 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of ``df``, or None when it cannot bound the rows.
+
+    Scans, filters, projections, aggregates and joins never estimate below the
+    bytes they read; generators (explode) can multiply rows beyond the estimate,
+    so plans with them get no estimate.
+    """
+    plan = df._jdf.queryExecution().optimizedPlan()
+    if "Generate" in plan.toString():
+        return None
+    return int(str(plan.stats().sizeInBytes()))
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Marks ``df`` for broadcast only after checking that it holds at most ``max_rows`` rows.
+    """Marks ``df`` for broadcast only after checking that it is small.
 
-    The side is cached before it is counted, so the join that follows reuses the
-    counted rows instead of computing them again. The count reads at most
-    ``max_rows + 1`` rows. A larger side is returned unmarked and is joined by
-    shuffle (or broadcast by adaptive execution if its measured size allows).
+    A plan that reads at most ``ESTIMATE_LIMIT_BYTES`` (by Catalyst's estimate)
+    is broadcast at once. Otherwise the side is cached and counted: the count
+    reads at most ``max_rows + 1`` rows, and the join that follows reuses the
+    cached rows. A larger side is returned unmarked and is joined by shuffle (or
+    broadcast by adaptive execution if its measured size allows).
     """
+    size = estimated_bytes(df)
+    if size is not None and size <= ESTIMATE_LIMIT_BYTES:
+        return F.broadcast(df)
     df = df.cache()
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
