@@ -106,15 +106,11 @@ def rsem_gene_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rsem_merged_expression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RSEM gene counts merged into the contrast matrix as a full outer join on Entrez ID.
 
-    Raises ``ValueError`` when a sample is present in both matrices.
+    The query fails when it runs if a sample is present in both matrices.
     """
     t = StudyTables(spark, tables_dir)
-    args = (t.transcript_quant, t.lab_files, t.patient_crosswalk, t.gene_dictionary,
-            t.gene_measurements)
-    clash = matrices.shared_samples(*args).limit(1).collect()
-    if clash:
-        raise ValueError(f"sample {clash[0].sample_id} is present in both matrices")
-    return matrices.rsem_merged_expression(*args)
+    return matrices.rsem_merged_expression(t.transcript_quant, t.lab_files, t.patient_crosswalk,
+                                           t.gene_dictionary, t.gene_measurements)
 
 
 def approx_expression_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

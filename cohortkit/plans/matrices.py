@@ -181,7 +181,8 @@ def contrast_matrix_cells(measurements: DataFrame, lab_files: DataFrame,
     return attach_entrez(cells, gene_pairs(dictionary), "gene_name", keep_unmapped=False)
 
 
-def merge_matrices(old_cells: DataFrame, new_cells: DataFrame) -> DataFrame:
+def merge_matrices(old_cells: DataFrame, new_cells: DataFrame,
+                   fail_on_shared: bool = False) -> DataFrame:
     """Full outer join of two long matrices on Entrez ID, expressed on cells.
 
     ``old_cells`` and ``new_cells`` carry ``entrez_gene_id``, ``row_key`` (what
@@ -190,6 +191,9 @@ def merge_matrices(old_cells: DataFrame, new_cells: DataFrame) -> DataFrame:
     and each new cell m times (once when its ID is on one side only). Only the
     per-ID row counts (bounded by the number of genes, broadcast after a size check)
     are joined to the cells, never the row pairs themselves.
+
+    With ``fail_on_shared`` a sample present in both inputs fails the query: the
+    overlap is a scalar subquery evaluated in the same run, not a separate pass.
     """
     def row_counts(cells: DataFrame, name: str) -> DataFrame:
         return cells.groupBy("entrez_gene_id").agg(F.countDistinct("row_key").alias(name))
@@ -202,27 +206,29 @@ def merge_matrices(old_cells: DataFrame, new_cells: DataFrame) -> DataFrame:
 
     old_n = row_counts(old_cells, "__n")
     new_n = row_counts(new_cells, "__n")
-    return repeated(old_cells, new_n, "__n").unionByName(repeated(new_cells, old_n, "__n"))
+    merged = repeated(old_cells, new_n, "__n").unionByName(repeated(new_cells, old_n, "__n"))
+    if not fail_on_shared:
+        return merged
+    shared = (old_cells.select("sample_id").distinct()
+              .join(new_cells.select("sample_id").distinct(), "sample_id", "left_semi")
+              .select(F.count(F.lit(1))).scalar())
+    failure = F.when(shared > 0, F.raise_error(F.lit("a sample is present in both matrices")))
+    return merged.withColumn("value", F.coalesce(failure.cast("double"), F.col("value")))
 
 
 def rsem_merged_expression(quant: DataFrame, lab_files: DataFrame, crosswalk: DataFrame,
                            dictionary: DataFrame, measurements: DataFrame) -> DataFrame:
-    """RSEM gene counts merged into the existing contrast matrix by Entrez ID."""
+    """RSEM gene counts merged into the existing contrast matrix by Entrez ID.
+
+    A sample present in both matrices fails the query.
+    """
     old = contrast_matrix_cells(measurements, lab_files, dictionary).select(
         "entrez_gene_id", F.struct("path", "line_no").alias("row_key"), "sample_id", "value")
     new = rsem_gene_counts(quant, lab_files, crosswalk, dictionary).select(
         "entrez_gene_id", F.struct(F.col("gene_id").alias("path"),
                                    F.lit(None).cast("bigint").alias("line_no")).alias("row_key"),
         "sample_id", F.col("expected_count").alias("value"))
-    return merge_matrices(old, new)
-
-
-def shared_samples(quant: DataFrame, lab_files: DataFrame, crosswalk: DataFrame,
-                   dictionary: DataFrame, measurements: DataFrame) -> DataFrame:
-    """Samples present in both matrices of a merge; a merge requires this to be empty."""
-    old = contrast_matrix_cells(measurements, lab_files, dictionary).select("sample_id").distinct()
-    new = rsem_gene_counts(quant, lab_files, crosswalk, dictionary).select("sample_id").distinct()
-    return old.join(new, "sample_id", "left_semi")
+    return merge_matrices(old, new, fail_on_shared=True)
 
 
 def expression_quantiles(measurements: DataFrame, lab_files: DataFrame,

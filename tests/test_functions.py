@@ -141,3 +141,18 @@ def test_contrast_manifest_from_a_report(spark, sf001, scratch):
     from_crosswalk = manifests.contrast_manifest(crosswalk, lab)
     assert sorted(map(tuple, from_report.collect()), key=str) == \
         sorted(map(tuple, from_crosswalk.collect()), key=str)
+
+
+def test_merge_fails_for_a_sample_in_both_matrices(spark):
+    import pytest
+    from cohortkit.plans import matrices
+    schema = ("entrez_gene_id long, row_key struct<path:string,line_no:long>, "
+              "sample_id string, value double")
+    old = spark.createDataFrame([(1, ("p", 2), "S1", 1.0), (1, ("p", 3), "S1", 2.0)], schema)
+    new = spark.createDataFrame([(1, ("g", None), "C1", 5.0), (2, ("h", None), "C1", 6.0)], schema)
+    merged = matrices.merge_matrices(old, new, fail_on_shared=True)
+    # ID 1 has two old rows and one new row: each old cell once, the new cell twice.
+    assert sorted(tuple(r) for r in merged.collect()) == [
+        (1, "C1", 5.0), (1, "C1", 5.0), (1, "S1", 1.0), (1, "S1", 2.0), (2, "C1", 6.0)]
+    with pytest.raises(Exception):
+        matrices.merge_matrices(old, old, fail_on_shared=True).collect()
