@@ -544,3 +544,30 @@ def export_merged_clinical(spark: SparkSession, tables_dir: str,
                         clinical.merge_clinical_patients(t.patient_exports),
                         clinical.merge_clinical_samples(t.sample_exports),
                         clinical.merge_timelines(t.timeline_events))
+
+
+def export_working_files(spark: SparkSession, tables_dir: str,
+                         study_id: str = "cohort_study") -> DataFrame:
+    """Writes manifests, variant tables, registries and per-sample RSEM copies under the
+    checkpoint root; returns the files with their line counts."""
+    from cohortkit.session import new_work_dir
+    from cohortkit.sinks.study import export_working_files as write_files
+    t = StudyTables(spark, tables_dir)
+    paired = manifests.paired_vcf_manifest(t.lab_files)
+    contrasts = manifests.contrast_manifest(t.patient_crosswalk, t.lab_files)
+    contrast_of_file = matrices.rsem_file_contrasts(t.lab_files, t.patient_crosswalk).where(
+        F.col("contrast_id").isNotNull()).select("path", F.col("contrast_id").alias("sample_id"))
+    tables = {
+        "paired_manifest": paired,
+        "contrast_manifest": contrasts,
+        "somatic_rows": mutations.merge_somatic_mutations(t.lab_files, t.maf_rows),
+        "nonsynonymous": mutations.merge_nonsynonymous_mutations(t.lab_files, t.maf_rows),
+        "germline": mutations.merge_germline_mutations(t.lab_files, t.maf_rows),
+        "maf_failures": mutations.maf_validation_failures(t.lab_files, t.maf_rows),
+        "rejected_files": quality.rejected_files(t.lab_files, t.structural_calls,
+                                                 t.gene_measurements).where("kind = 'structural'"),
+        "refreshed_registry": clinical.refresh_registry(t.sample_exports),
+        "reconciled_registry": cohort.reconcile_registry(t.sample_exports, paired, contrasts),
+        "rsem_rows": t.transcript_quant.join(contrast_of_file, "path").drop("path"),
+    }
+    return write_files(spark, new_work_dir(spark, "working_files"), study_id, tables)

@@ -295,3 +295,59 @@ def export_merged_clinical(spark: SparkSession, folder: str, study_id: str, pati
                     trim_text=True)
         write_descriptor(spark, folder, study_id, "timeline", data)
     return study_manifest(spark, folder)
+
+
+def case_list_members(df: DataFrame, kind: str, sample_col: str) -> DataFrame:
+    """(list_kind, sample_id, position) of the distinct non-null samples of a column."""
+    return (df.select(F.col(sample_col).alias("sample_id")).where(F.col("sample_id").isNotNull())
+            .distinct()
+            .select(F.lit(kind).alias("list_kind"), "sample_id",
+                    F.row_number().over(Window.partitionBy(F.lit(kind)).orderBy("sample_id"))
+                    .alias("position")))
+
+
+def export_working_files(spark: SparkSession, folder: str, study_id: str,
+                         tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Writes the assembly's working files beside the study and returns (file, rows).
+
+    Manifests as comma-separated text with a header; every somatic MAF row stacked
+    (empty for null); the validated non-synonymous MAF (``NA`` for null) with case
+    lists of its tumor and matched normal samples; the validated germline MAF with
+    its case list; MAF validation failures; header-rejected structural files; the
+    refreshed and reconciled registries with the clinical header; and one copy of
+    the RSEM rows per contrast.
+    """
+    spec = {
+        "paired_manifest": lambda df: write_table(df, f"{folder}/manifests/paired_manifest.csv", sep=","),
+        "contrast_manifest": lambda df: write_table(df, f"{folder}/manifests/contrast_manifest.csv",
+                                                    sep=","),
+        "somatic_rows": lambda df: write_table(df, f"{folder}/data_mutations_all_somatic.txt"),
+        "nonsynonymous": lambda df: write_table(df, f"{folder}/data_mutations_nonsynonymous.txt",
+                                                null="NA"),
+        "germline": lambda df: write_table(df, f"{folder}/data_mutations_germline.txt"),
+        "maf_failures": lambda df: write_table(df, f"{folder}/maf_validation_failures.txt"),
+        "rejected_files": lambda df: write_table(df, f"{folder}/rejected_structural_files.txt"),
+        "refreshed_registry": lambda df: write_clinical(
+            df, f"{folder}/registry/data_clinical_sample_refreshed.txt", trim_text=True),
+        "reconciled_registry": lambda df: write_clinical(
+            df, f"{folder}/registry/data_clinical_sample_reconciled.txt", trim_text=True),
+    }
+    for name, write in spec.items():
+        if name in tables:
+            write(tables[name])
+    lists = []
+    if "nonsynonymous" in tables:
+        lists += [case_list_members(tables["nonsynonymous"], "nonsynonymous_tumor", "tumor_sample_barcode"),
+                  case_list_members(tables["nonsynonymous"], "nonsynonymous_normal",
+                                    "matched_norm_sample_barcode")]
+    if "germline" in tables:
+        lists.append(case_list_members(tables["germline"], "germline", "tumor_sample_barcode"))
+    if lists:
+        members = lists[0]
+        for more in lists[1:]:
+            members = members.unionByName(more)
+        write_case_lists(members, study_id, folder)
+    if "rsem_rows" in tables:
+        from cohortkit.sinks.batches import write_per_sample
+        write_per_sample(tables["rsem_rows"], f"{folder}/rsem_per_sample")
+    return study_manifest(spark, folder)

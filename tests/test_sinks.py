@@ -89,3 +89,18 @@ def test_merged_clinical_export(spark, sf001):
         assert f"data_timeline_{kind.lower()}.txt" in files
         assert f"meta_timeline_{kind.lower()}.txt" in files
     assert files["data_clinical_patient.txt"] == 5 + jobs.merge_clinical_patients(spark, sf001).count()
+
+
+def test_working_files_export(spark, sf001):
+    files = {r.file: r.rows for r in jobs.export_working_files(spark, sf001).collect()}
+    assert files["manifests/paired_manifest.csv"] == 1 + jobs.vcf_paired_manifest(spark, sf001).count()
+    assert files["manifests/contrast_manifest.csv"] == 1 + jobs.contrast_manifest(spark, sf001).count()
+    assert files["data_mutations_all_somatic.txt"] == 1 + jobs.merge_somatic_mutations(spark, sf001).count()
+    assert files["data_mutations_nonsynonymous.txt"] == \
+        1 + jobs.merge_nonsynonymous_mutations(spark, sf001).count()
+    assert "case_lists/cases_nonsynonymous_tumor.txt" in files
+    assert "case_lists/cases_germline.txt" in files
+    assert files["registry/data_clinical_sample_refreshed.txt"] == \
+        5 + jobs.refresh_sample_registry(spark, sf001).count()
+    per_sample = [f for f in files if f.startswith("rsem_per_sample/")]
+    assert per_sample
