@@ -2,15 +2,15 @@
 
 Matrices stay long, one row per (gene, sample) cell, until they are written.
 Per-sample files are stacked after a header check. The "last row wins" rule for
-repeated genes is a grouped ``max_by`` over the (path, line_no) source order, and
-per-gene statistics are aggregates joined back to the cells. Both combine
-map-side, so a hot gene or sample never lands whole in one task. The gene
+repeated genes is a grouped ``max_by`` over the (path, line_no) source order; it
+combines map-side, so a hot gene or sample is reduced in every task. Per-gene
+z-scores use a window over each gene's cells, at most one per sample. The gene
 dictionary is bounded by the genome and is broadcast after a size check.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.ids import contrast_prefix, rna_id_from_filename, strip_numeric_x
@@ -76,19 +76,18 @@ def expression_zscores(profile: DataFrame) -> DataFrame:
     """Per-gene z-scores of ``log2(value + 1)`` over all samples of the profile.
 
     Null when the value is null, when ``value + 1`` is not positive, or when the
-    sample standard deviation is zero or undefined. The per-gene statistics are a
-    grouped aggregate broadcast back to the cells (bounded by the number of genes),
-    not a window, so cells are neither sorted nor shuffled for the join.
+    sample standard deviation is zero or undefined. The statistics are windows over
+    each gene's cells: the profile is computed once and shuffled once by gene, and
+    a window partition holds one gene's cells, at most one per sample.
     """
     keys = ["hugo_symbol", "entrez_gene_id"]
-    logged = profile.withColumn(
-        "x", F.when(F.col("value") + 1 > 0, F.log2(F.col("value") + 1)))
-    stats = (logged.groupBy(*keys).agg(F.avg("x").alias("mu"), F.stddev_samp("x").alias("sd"))
-             .withColumnsRenamed({k: f"__{k}" for k in keys}))
-    on = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]
-    joined = logged.join(bounded_broadcast(stats), on, "left")
+    gene = Window.partitionBy(*keys)
+    x = F.when(F.col("value") + 1 > 0, F.log2(F.col("value") + 1))
+    logged = profile.select(*keys, "sample_id", x.alias("x"))
+    stats = logged.select(*keys, "sample_id", "x", F.avg("x").over(gene).alias("mu"),
+                          F.stddev_samp("x").over(gene).alias("sd"))
     z = F.when(F.col("sd") != 0, (F.col("x") - F.col("mu")) / F.col("sd"))
-    return joined.select(*keys, "sample_id", z.alias("zscore"))
+    return stats.select(*keys, "sample_id", z.alias("zscore"))
 
 
 def matrix_cells(measurements: DataFrame, lab_files: DataFrame, lab: str) -> DataFrame:
