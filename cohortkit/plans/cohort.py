@@ -71,17 +71,21 @@ def case_lists(sequenced: DataFrame, cna_files: DataFrame, rna_files: DataFrame,
                          F.col(path).alias("path"),
                          (F.col(line) if line else F.lit(0)).cast("bigint").alias("line_no"))
 
-    contrast_somatic = contrasts.select("tumor_id", F.col("somatic").alias("path"))
-    contrast_germline = contrasts.select("normal_id", F.col("germline").alias("path"))
+    def entry(kind: str, sample: str, path: str):
+        return F.struct(F.lit(kind).alias("list_kind"), F.col(sample).alias("sample_id"),
+                        F.col(path).alias("path"), F.lit(0).cast("bigint").alias("line_no"))
+
+    def roles(df: DataFrame, somatic: tuple[str, str], germline: tuple[str, str]) -> DataFrame:
+        # Both lists from one pass over a manifest: one row per (role, sample, file).
+        return df.select(F.inline(F.array(entry("somatic", *somatic), entry("germline", *germline))))
+
     parts = [
         src(sequenced, "sequenced", "tumor_sample_barcode", "path", "line_no"),
         src(cna_files, "cna", "sample_id", "path"),
         src(rna_files, "rna_seq_mrna", "sample_id", "path"),
         src(fusions, "sv", "tumor_sample_barcode", "path", "line_no"),
-        src(paired, "somatic", "tumor", "filename"),
-        src(contrast_somatic, "somatic", "tumor_id", "path"),
-        src(paired, "germline", "normal", "filename"),
-        src(contrast_germline, "germline", "normal_id", "path"),
+        roles(paired, ("tumor", "filename"), ("normal", "filename")),
+        roles(contrasts, ("tumor_id", "somatic"), ("normal_id", "germline")),
     ]
     rows = parts[0]
     for p in parts[1:]:
