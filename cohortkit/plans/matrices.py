@@ -187,32 +187,29 @@ def merge_matrices(old_cells: DataFrame, new_cells: DataFrame,
     ``old_cells`` and ``new_cells`` carry ``entrez_gene_id``, ``row_key`` (what
     identifies a matrix row), ``sample_id`` and ``value``. An ID with m old and n
     new rows yields m * n combined rows; each old cell therefore appears n times
-    and each new cell m times (once when its ID is on one side only). Only the
-    per-ID row counts (bounded by the number of genes, broadcast after a size check)
-    are joined to the cells, never the row pairs themselves.
-
-    With ``fail_on_shared`` a sample present in both inputs fails the query: the
-    overlap is a scalar subquery evaluated in the same run, not a separate pass.
+    and each new cell m times (once when its ID is on one side only). Both inputs
+    are read once: their cells are stacked with a side flag, and a window per ID
+    (holding that gene's cells) counts each side's rows, so no row pairs are
+    formed. With ``fail_on_shared`` a sample present in both inputs fails the
+    query, found by a window per sample over the same stacked cells.
     """
-    def row_counts(cells: DataFrame, name: str) -> DataFrame:
-        return cells.groupBy("entrez_gene_id").agg(F.countDistinct("row_key").alias(name))
-
-    def repeated(cells: DataFrame, other_counts: DataFrame, name: str) -> DataFrame:
-        times = F.greatest(F.coalesce(F.col(name), F.lit(0)), F.lit(1))
-        return (cells.join(bounded_broadcast(other_counts), "entrez_gene_id", "left")
-                .withColumn("__copy", F.explode(F.sequence(F.lit(1), times)))
-                .select("entrez_gene_id", "sample_id", "value"))
-
-    old_n = row_counts(old_cells, "__n")
-    new_n = row_counts(new_cells, "__n")
-    merged = repeated(old_cells, new_n, "__n").unionByName(repeated(new_cells, old_n, "__n"))
-    if not fail_on_shared:
-        return merged
-    shared = (old_cells.select("sample_id").distinct()
-              .join(new_cells.select("sample_id").distinct(), "sample_id", "left_semi")
-              .select(F.count(F.lit(1))).scalar())
-    failure = F.when(shared > 0, F.raise_error(F.lit("a sample is present in both matrices")))
-    return merged.withColumn("value", F.coalesce(failure.cast("double"), F.col("value")))
+    cols = ["entrez_gene_id", "row_key", "sample_id", "value"]
+    both = (old_cells.select(*cols).withColumn("__side", F.lit(0))
+            .unionByName(new_cells.select(*cols).withColumn("__side", F.lit(1))))
+    if fail_on_shared:
+        sides = F.size(F.collect_set("__side").over(Window.partitionBy("sample_id")))
+        failure = F.when(F.col("sample_id").isNotNull() & (sides > 1),
+                         F.raise_error(F.lit("a sample is present in both matrices")))
+        both = both.withColumn("value", F.coalesce(failure.cast("double"), F.col("value")))
+    gene = Window.partitionBy("entrez_gene_id")
+    side = F.col("__side")
+    old_rows = F.size(F.collect_set(F.when(side == 0, F.col("row_key"))).over(gene))
+    new_rows = F.size(F.collect_set(F.when(side == 1, F.col("row_key"))).over(gene))
+    other = F.when(side == 0, new_rows).otherwise(old_rows)
+    times = F.when(F.col("entrez_gene_id").isNull(), F.lit(1)).otherwise(F.greatest(other, F.lit(1)))
+    return (both.withColumn("__times", times)
+            .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__times"))))
+            .select("entrez_gene_id", "sample_id", "value"))
 
 
 def rsem_merged_expression(quant: DataFrame, lab_files: DataFrame, crosswalk: DataFrame,
