@@ -55,3 +55,13 @@ def test_jobs_run_on_tables(spark, sf001):
     predictions = jobs.disease_from_expression(spark, sf001)
     matrix_samples = jobs.annotated_expression_matrix(spark, sf001).select("sample_id").distinct().count()
     assert predictions.count() == matrix_samples
+
+
+def test_empty_inputs_give_empty_or_unknown_results(spark):
+    cells = spark.createDataFrame([], "sample_id string, gene_name string, value double")
+    features = learning.sample_features(cells)
+    assert learning.cluster_samples(features).count() == 0
+    one, _ = _made_up_cells(spark, groups=1, per_group=3, genes=4)
+    labels = spark.createDataFrame([], "sample_id string, cancer_type string")
+    out = learning.predict_cancer_type(learning.sample_features(one), labels).collect()
+    assert len(out) == 3 and all(r.predicted_type is None for r in out)
