@@ -21,6 +21,10 @@ from cohortkit.plans.mutations import SOMATIC_SUFFIX, VARIANT_KEY, maf_files, va
 from cohortkit.streaming.common import (
     latest_rows, run_until_caught_up, start_append_stream, start_update_stream, table_stream)
 
+# Files read per micro-batch while a stream catches up with a backlog, so one
+# batch never holds the whole backlog.
+FILES_PER_TRIGGER = 1000
+
 REGISTRY_STREAM_COLUMNS = ["sample_id", "patient_id", "sample_type", "tissue_site",
                            "somatic_status", "lab", "exported_at"]
 MUTATION_STREAM_COLUMNS = ["hugo_symbol", "chromosome", "start_position", "end_position",
@@ -64,7 +68,7 @@ def registry_updates(exports: DataFrame) -> DataFrame:
 
 
 def run_sample_registry(spark: SparkSession, exports_path: str, folders: StreamFolders,
-                        files_per_trigger: int | None = None) -> DataFrame:
+                        files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     updates = registry_updates(table_stream(spark, exports_path, files_per_trigger))
     run_until_caught_up([start_update_stream(updates, folders.table, folders.checkpoint)])
     return latest_rows(spark, folders.table, ["sample_id"], REGISTRY_STREAM_COLUMNS)
@@ -82,7 +86,7 @@ def smoking_updates(events: DataFrame) -> DataFrame:
 
 
 def run_smoking_status(spark: SparkSession, events_path: str, folders: StreamFolders,
-                       files_per_trigger: int | None = None) -> DataFrame:
+                       files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     updates = smoking_updates(table_stream(spark, events_path, files_per_trigger))
     run_until_caught_up([start_update_stream(updates, folders.table, folders.checkpoint)])
     return latest_rows(spark, folders.table, ["patient_id"], ["patient_id", "answers", "never_smoked"])
@@ -101,7 +105,7 @@ def daily_load_updates(events: DataFrame) -> DataFrame:
 
 
 def run_daily_event_loads(spark: SparkSession, events_path: str, folders: StreamFolders,
-                          files_per_trigger: int | None = None) -> DataFrame:
+                          files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     updates = daily_load_updates(table_stream(spark, events_path, files_per_trigger))
     run_until_caught_up([start_update_stream(updates, folders.table, folders.checkpoint)])
     return latest_rows(spark, folders.table, ["lab", "event_type", "load_day"],
@@ -129,7 +133,7 @@ def mutation_updates(rows: DataFrame, checks: DataFrame) -> DataFrame:
 
 
 def run_mutation_ingest(spark: SparkSession, maf_path: str, lab_files: DataFrame,
-                        folders: StreamFolders, files_per_trigger: int | None = None) -> DataFrame:
+                        folders: StreamFolders, files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """Ingests MAF rows into the deduplicated somatic table; rows of failing files are quarantined."""
     checks = somatic_file_checks(lab_files)
     stream = table_stream(spark, maf_path, files_per_trigger)
