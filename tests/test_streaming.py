@@ -138,3 +138,15 @@ def test_a_replayed_batch_is_read_once(spark, sf001, scratch):
                         ["lab", "event_type", "load_day", "events", "patients"])
     assert bag(again.collect()) == before
     assert committed_log(spark, folders.table).count() == log.count()
+
+
+@pytest.mark.parametrize("table,run,sql", CASES, ids=["registry", "smoking", "daily_loads"])
+def test_one_file_per_micro_batch(spark, sf001, scratch, table, run, sql):
+    incoming = os.path.join(scratch, "incoming")
+    os.makedirs(incoming)
+    _split(sf001, table, incoming, 4)
+    folders = streams.StreamFolders(os.path.join(scratch, "stream"))
+    result = run(spark, incoming, folders, files_per_trigger=1)
+    assert_same_rows(result, sf001, sql)
+    batches = {r[0] for r in spark.read.parquet(folders.table).select("_batch").distinct().collect()}
+    assert len(batches) == 4
