@@ -8,7 +8,9 @@ from pyspark.sql import SparkSession
 
 # Settings every study job relies on: UTC for calendar days of timestamps,
 # adaptive execution for runtime join choice, partition coalescing and skew splits.
+# The web UI is off; pass {"spark.ui.enabled": "true"} in ``conf`` to have it.
 STUDY_CONF = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
