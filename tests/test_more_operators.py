@@ -99,3 +99,12 @@ def test_union_fill_by_name(spark):
     b = spark.createDataFrame([("y", 2, 5.0)], "v string, k int, extra double")
     got = sorted(tuple(r) for r in union_fill([a, b]).select("k", "v", "extra").collect())
     assert got == [(1, "x", None), (2, "y", 5.0)]
+
+
+def test_command_line_runner(spark, sf001, scratch):
+    from cohortkit import jobs
+    from cohortkit.__main__ import job_names, main
+    assert "fusion_profile" in job_names() and "append_known_gene_mutations" not in job_names()
+    out = os.path.join(scratch, "fusions")
+    assert main(["fusion_profile", sf001, out]) == 0
+    assert spark.read.parquet(out).count() == jobs.fusion_profile(spark, sf001).count()
