@@ -19,12 +19,17 @@ from cohortkit.functions.text import clean_tokens, is_never_answer
 from cohortkit.plans.clinical import MAX_SAMPLE_ID_LENGTH, SMOKING_TEST
 from cohortkit.plans.mutations import SOMATIC_SUFFIX, VARIANT_KEY, maf_files, validate_maf_files
 from cohortkit.streaming.common import (
-    latest_rows, run_until_caught_up, start_append_stream, start_update_stream, table_stream)
+    compact_when_due, latest_rows, run_until_caught_up, start_append_stream, start_update_stream,
+    table_stream)
 
 # Files read per micro-batch while a stream catches up with a backlog, so one
 # batch never holds the whole backlog.
 FILES_PER_TRIGGER = 1000
 
+# A changelog gets a snapshot once this many batches were written after the last
+# one, so reading the current table stays proportional to recent batches.
+COMPACT_EVERY = 100
+
 REGISTRY_STREAM_COLUMNS = ["sample_id", "patient_id", "sample_type", "tissue_site",
                            "somatic_status", "lab", "exported_at"]
 MUTATION_STREAM_COLUMNS = ["hugo_symbol", "chromosome", "start_position", "end_position",
@@ -71,6 +76,7 @@ def run_sample_registry(spark: SparkSession, exports_path: str, folders: StreamF
                         files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     updates = registry_updates(table_stream(spark, exports_path, files_per_trigger))
     run_until_caught_up([start_update_stream(updates, folders.table, folders.checkpoint)])
+    compact_when_due(spark, folders.table, ["sample_id"], REGISTRY_STREAM_COLUMNS, COMPACT_EVERY)
     return latest_rows(spark, folders.table, ["sample_id"], REGISTRY_STREAM_COLUMNS)
 
 
@@ -89,7 +95,9 @@ def run_smoking_status(spark: SparkSession, events_path: str, folders: StreamFol
                        files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     updates = smoking_updates(table_stream(spark, events_path, files_per_trigger))
     run_until_caught_up([start_update_stream(updates, folders.table, folders.checkpoint)])
-    return latest_rows(spark, folders.table, ["patient_id"], ["patient_id", "answers", "never_smoked"])
+    columns = ["patient_id", "answers", "never_smoked"]
+    compact_when_due(spark, folders.table, ["patient_id"], columns, COMPACT_EVERY)
+    return latest_rows(spark, folders.table, ["patient_id"], columns)
 
 
 def load_day(ts: str):
@@ -108,8 +116,9 @@ def run_daily_event_loads(spark: SparkSession, events_path: str, folders: Stream
                           files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     updates = daily_load_updates(table_stream(spark, events_path, files_per_trigger))
     run_until_caught_up([start_update_stream(updates, folders.table, folders.checkpoint)])
-    return latest_rows(spark, folders.table, ["lab", "event_type", "load_day"],
-                       ["lab", "event_type", "load_day", "events", "patients"])
+    keys = ["lab", "event_type", "load_day"]
+    compact_when_due(spark, folders.table, keys, [*keys, "events", "patients"], COMPACT_EVERY)
+    return latest_rows(spark, folders.table, keys, [*keys, "events", "patients"])
 
 
 def somatic_file_checks(lab_files: DataFrame) -> DataFrame:
@@ -141,6 +150,7 @@ def run_mutation_ingest(spark: SparkSession, maf_path: str, lab_files: DataFrame
     bad = stream.join(checks.where(~F.col("__valid")).select("path"), "path")
     quarantined = start_append_stream(bad, folders.quarantine, folders.quarantine_checkpoint)
     run_until_caught_up([merged, quarantined])
+    compact_when_due(spark, folders.table, VARIANT_KEY, MUTATION_STREAM_COLUMNS, COMPACT_EVERY)
     return latest_rows(spark, folders.table, VARIANT_KEY, MUTATION_STREAM_COLUMNS)
 
 

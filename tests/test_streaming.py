@@ -150,3 +150,17 @@ def test_one_file_per_micro_batch(spark, sf001, scratch, table, run, sql):
     assert_same_rows(result, sf001, sql)
     batches = {r[0] for r in spark.read.parquet(folders.table).select("_batch").distinct().collect()}
     assert len(batches) == 4
+
+
+def test_snapshot_is_taken_when_due(spark, sf001, scratch):
+    from cohortkit.streaming.common import compact_when_due, newest_snapshot
+    incoming = os.path.join(scratch, "incoming")
+    os.makedirs(incoming)
+    _split(sf001, "sample_exports", incoming, 3)
+    folders = streams.StreamFolders(os.path.join(scratch, "stream"))
+    streams.run_sample_registry(spark, incoming, folders, files_per_trigger=1)
+    assert newest_snapshot(spark, folders.table) is None
+    compact_when_due(spark, folders.table, ["sample_id"], streams.REGISTRY_STREAM_COLUMNS, every=3)
+    assert newest_snapshot(spark, folders.table)[0] == 2
+    again = streams.run_sample_registry(spark, incoming, folders)
+    assert_same_rows(again, sf001, streams.STREAMING_SAMPLE_REGISTRY_SQL)
