@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.text import clean_tokens, is_never_answer
+from cohortkit.operators.joins import join_file_rows
 from cohortkit.plans.clinical import MAX_SAMPLE_ID_LENGTH, SMOKING_TEST
 from cohortkit.plans.mutations import SOMATIC_SUFFIX, VARIANT_KEY, maf_files, validate_maf_files
 from cohortkit.streaming.common import (
@@ -133,7 +134,7 @@ def somatic_file_checks(lab_files: DataFrame) -> DataFrame:
 
 def mutation_updates(rows: DataFrame, checks: DataFrame) -> DataFrame:
     """Per variant and sample, the validated row with the least (path, line_no)."""
-    valid = rows.join(checks.where("__valid").select("path"), "path")
+    valid = join_file_rows(rows, checks.where("__valid").select("path"))
     rest = [c for c in MUTATION_STREAM_COLUMNS if c not in VARIANT_KEY and c != "mutation_status"]
     picked = F.min_by(F.struct(*rest), F.struct("path", "line_no"))
     return (valid.groupBy(*VARIANT_KEY).agg(picked.alias("__row"))
@@ -147,7 +148,7 @@ def run_mutation_ingest(spark: SparkSession, maf_path: str, lab_files: DataFrame
     checks = somatic_file_checks(lab_files)
     stream = table_stream(spark, maf_path, files_per_trigger)
     merged = start_update_stream(mutation_updates(stream, checks), folders.table, folders.checkpoint)
-    bad = stream.join(checks.where(~F.col("__valid")).select("path"), "path")
+    bad = join_file_rows(stream, checks.where(~F.col("__valid")).select("path"))
     quarantined = start_append_stream(bad, folders.quarantine, folders.quarantine_checkpoint)
     run_until_caught_up([merged, quarantined])
     compact_when_due(spark, folders.table, VARIANT_KEY, MUTATION_STREAM_COLUMNS, COMPACT_EVERY)
