@@ -111,7 +111,7 @@ def registered_matrix(measurements: DataFrame, lab_files: DataFrame, dictionary:
     cells = matrix_cells(measurements, lab_files, lab).withColumn(
         "sample_id", strip_numeric_x("sample_column"))
     known = crosswalk.select(contrast_prefix("contrast_id").alias("__prefix")).distinct()
-    cells = cells.join(known, F.col("sample_id") == F.col("__prefix"), "left_semi")
+    cells = cells.join(bounded_broadcast(known), F.col("sample_id") == F.col("__prefix"), "left_semi")
     keyed = attach_entrez(cells, gene_pairs(dictionary), "gene_name", keep_unmapped=True)
     return keyed.select(F.col("gene_name").alias("hugo_symbol"), "entrez_gene_id", "line_no",
                         "sample_id", "value")

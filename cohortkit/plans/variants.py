@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.text import strip_chr
+from cohortkit.operators.joins import join_file_rows
 from cohortkit.operators.rows import first_per_key
 
 def vcf_sample_columns(lab_files: DataFrame) -> DataFrame:
@@ -35,9 +36,8 @@ def genotypes(records: DataFrame, lab_files: DataFrame, manifest: DataFrame) ->
     """
     cols = vcf_sample_columns(lab_files)
     f = F.split(F.col("line"), "\t")
-    rows = (records.where(~F.col("line").startswith("#"))
-            .join(manifest.withColumnRenamed("filename", "path"), "path")
-            .join(cols, "path"))
+    files = manifest.withColumnRenamed("filename", "path").join(cols, "path")
+    rows = join_file_rows(records.where(~F.col("line").startswith("#")), files)
 
     def sample_field(column: str) -> Column:
         pos = F.array_position("sample_names", F.col(column)).cast("int")
