@@ -116,9 +116,11 @@ def compact_when_due(spark: SparkSession, target: str, keys: Sequence[str],
                      columns: Sequence[str], every: int) -> None:
     """Takes a snapshot once ``every`` batches have been written since the last one."""
     newest = spark.read.parquet(target).agg(F.max(BATCH_COLUMN)).first()[0]
+    if newest is None:
+        return
     snap = newest_snapshot(spark, target)
     since = newest + 1 if snap is None else newest - snap[0]
-    if newest is not None and since >= every:
+    if since >= every:
         compact_changelog(spark, target, keys, columns)
 
 
