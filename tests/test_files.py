@@ -105,3 +105,19 @@ def test_wide_matrix_cells(spark, scratch):
     cells = files.wide_matrix_cells(lines, files.file_heads(lines))
     got = sorted((r.gene_name, r.sample_column, r.value) for r in cells.collect())
     assert got == [("G1", "S1", 1.0), ("G1", "S2", None), ("G2", "S1", None), ("G2", "S2", 3.5)]
+
+
+def test_line_numbers_in_gzipped_files(spark, scratch):
+    import gzip
+    # A made-up gzipped VCF: meta lines, the column line, then records.
+    path = os.path.join(scratch, "x_som.vcf.gz")
+    body = ["##fileformat=VCFv4.2", "#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO\tFORMAT\tS1"]
+    body += [f"1\t{100 + i}\t.\tA\tG\t.\tPASS\t.\tGT\t0/1" for i in range(3000)]
+    with gzip.open(path, "wt") as fh:
+        fh.write("\n".join(body) + "\n")
+    lines = files.read_lines(spark, path)
+    got = {r.line_no: r.line for r in lines.collect()}
+    assert len(got) == len(body)
+    assert all(got[i + 1] == line for i, line in enumerate(body))
+    heads = files.file_heads(lines).collect()
+    assert list(heads[0].meta_lines) == body[:2]
