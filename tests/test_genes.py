@@ -35,3 +35,14 @@ def test_resolve_aliases(spark):
                  for r in resolve_aliases(names, _dictionary(spark)).collect())
     # GC is a current symbol, so it is not resolved even though it is also an alias.
     assert got == [("AMB", "GA", 1), ("AMB", "GA", 2), ("AMB", "GB", 0), ("NOPE", "", 0)]
+
+
+def test_files_containing_matches_brute_force(spark):
+    from cohortkit.plans.matrices import files_containing
+    names = ["BC1_abc123_som.vcf.gz", "abcabc_germ.vcf.gz", "x.vcf", "ab", ""]
+    ids = ["abc", "abc123", "c1", "zz", "", "b"]
+    files = spark.createDataFrame([(f"/p/{n}", n) for n in names], "path string, file_name string")
+    contrasts = spark.createDataFrame([(i,) for i in ids], "contrast_id string")
+    got = {(r.file_name, r.contrast_id) for r in files_containing(files, contrasts, "contrast_id").collect()}
+    expected = {(n, i) for n in names for i in ids if i in n}
+    assert got == expected
