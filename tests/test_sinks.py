@@ -104,3 +104,20 @@ def test_working_files_export(spark, sf001):
         5 + jobs.refresh_sample_registry(spark, sf001).count()
     per_sample = [f for f in files if f.startswith("rsem_per_sample/")]
     assert per_sample
+
+
+def test_large_table_keeps_header_first_and_rows_in_order(spark, scratch):
+    from pyspark.sql import functions as F
+    df = spark.range(20000).select(F.col("id").alias("n"), (F.col("id") % 7).cast("string").alias("k"))
+    out = os.path.join(scratch, "big.txt")
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        study.write_table(df.repartition(9), out, order=["n"])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    lines = _read_parts(out)
+    assert len(glob.glob(os.path.join(out, "part-*"))) > 1
+    assert lines[0] == "n\tk"
+    assert [int(line.split("\t")[0]) for line in lines[1:]] == list(range(20000))
