@@ -15,9 +15,12 @@ from cohortkit.session import new_work_dir
 
 # Shingles found in this many texts or more are looked at last, the most frequent at the
 # very end. Which ones are known to be common changes the work, never the result.
-COMMON_TEXTS = 16
+COMMON_TEXTS = 4
 COMMON_SHINGLES = 500_000
 
+# Groups that share a prefix shingle are paired up to this number, and chained beyond it.
+PAIRED_GROUPS = 48
+
 # Shingle hashes that one task counts at a time, and that it compares at a time.
 COUNTED_HASHES = 4_000_000
 COMPARED_HASHES = 2_000_000
@@ -102,6 +105,34 @@ def signed_documents(docs: DataFrame, width: int, percent: int, common: np.ndarr
             .withColumn("group", F.xxhash64("size", "prefix")))
 
 
+def possible_links(signed: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) between groups that connect all groups with similar members.
+
+    Where few groups share a prefix shingle, they are paired. Two prefixes hold all of the
+    rarer shingles of one of their sets, so the number of shingles they share bounds the
+    sets' overlap, and most chance pairs drop out. Where many groups share a shingle they are
+    chained in order of size instead, which connects all that may be similar.
+    """
+    groups = signed.where("size > 0").dropDuplicates(["group"])
+    lists = Window.partitionBy("shingle")
+    earlier = F.collect_list(F.struct("size", "group")).over(
+        lists.orderBy("size", "group").rowsBetween(1 - PAIRED_GROUPS, -1))
+    many = F.col("sharing") > PAIRED_GROUPS
+    shared = (groups.select(F.explode("prefix").alias("shingle"), "size", "group")
+              .withColumns({"sharing": F.count("*").over(lists), "earlier": earlier})
+              .where("sharing > 1")
+              .select("size", F.col("group").alias("a"), many.alias("chained"),
+                      F.explode(F.when(many, F.slice("earlier", -1, 1)).otherwise(F.col("earlier")))
+                      .alias("other"))
+              .where(100 * F.col("other.size") >= percent * F.col("size")))
+    overlap = F.ceil(percent * (F.col("size") + F.col("smaller")) / (100 + percent) - 1e-9)
+    unseen = F.ceil(percent * F.col("size") / 100) - 1
+    return (shared.groupBy("a", F.col("other.group").alias("b"))
+            .agg(F.count("*").alias("shingles"), F.max("chained").alias("chained"),
+                 F.max("size").alias("size"), F.max("other.size").alias("smaller"))
+            .where(F.col("chained") | (F.col("shingles") + unseen >= overlap)).select("a", "b"))
+
+
 def linked_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect all sets of which a chain of similar pairs exists.
 
@@ -141,9 +172,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 
     Two documents link if their shared shingles are at least ``percent`` of all their
     shingles. Documents with the same number of shingles and the same prefix form one group
-    (``signed_documents``). Groups that share a prefix shingle and whose sizes allow a link
-    are chained in order of size, which connects all possible partners without pairing them.
-    The members of each chained component are then compared by their whole sets, in blocks
+    (``signed_documents``). Groups that share prefix shingles are connected as far as their
+    members may be similar (``possible_links``), without pairing the members of large lists.
+    The members of each connected component are then compared by their whole sets, in blocks
     of bounded size. Returns ``doc_id, size, component_id`` for every row; the component is
     the least ``doc_id`` in it. Texts without words link with nothing; rows without a
     ``doc_id`` take part and keep a null component if no other row of it has one.
@@ -155,15 +186,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     sets = (signed.where("size > 0").groupBy("set_key", "size", "group")
             .agg(F.min("doc_id").alias("doc_id")))
 
-    # Chains of groups by size, for every shingle that stands in several prefixes.
-    groups = signed.where("size > 0").dropDuplicates(["group"])
-    chained = groups.select(F.explode("prefix").alias("shingle"), "size", "group")
-    previous = F.lag(F.struct("size", "group")).over(
-        Window.partitionBy("shingle").orderBy("size", "group"))
-    edges = (chained.withColumn("previous", previous)
-             .where(100 * F.col("previous.size") >= percent * F.col("size"))
-             .select(F.col("group").alias("a"), F.col("previous.group").alias("b")))
-    chains = edge_components(edges)
+    chains = edge_components(possible_links(signed, percent))
     candidates = (sets.join(chains, sets["group"] == chains["node"], "left")
                   .select("set_key", "doc_id", "size",
                           F.coalesce("label", "group").alias("chain")))

@@ -20,6 +20,11 @@ RUN_WORDS = 8
 # Words outside the main text that one suffix array covers.
 STREAM_WORDS = 1_000_000
 
+# A host with more pages is spread over tasks. Of such hosts there are at most so many, since
+# the limit grows with the number of all pages.
+HOST_PAGES = 2000
+MOST_SPLIT_HOSTS = 1000
+
 MAIN, OPEN, BESIDE = 0, 1, 2
 
 _MARKUP = re.compile(
@@ -151,7 +156,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Returns ``page_id, url, text, n_chars, n_repeated``, one row per page row;
     ``n_repeated`` counts the repeated words found outside main text.
     """
-    parts = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    url = F.col("url").cast("string")
+    hosts = pages.groupBy(host_and_path(url)[0].alias("host")).count()
+    limit = max(HOST_PAGES, pages.count() // MOST_SPLIT_HOSTS)
+    large = hosts.where(F.col("count") > limit).collect()
+    names, sizes = (F.array(*map(F.lit, column)) for column in
+                    ([row["host"] for row in large] or [""], [row["count"] for row in large] or [0]))
+    place = F.array_position(names, F.col("host")).cast("int")
+    part = F.when(place > 0, F.pmod(F.xxhash64("page_id", "url"), F.ceil(F.get(sizes, place - 1) / limit)))
 
     def split(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [page_blocks(source or "") for source in batch.column("html").to_pylist()]
@@ -163,18 +175,18 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, host, size = [], None, 0
         for batch in batches:
-            for row in zip(*(batch.column(k).to_pylist() for k in range(5))):
-                if held and (row[2] != host or size > STREAM_WORDS):
+            for row in zip(*(batch.column(k).to_pylist() for k in range(6))):
+                if held and ((row[2], row[5]) != host or size > STREAM_WORDS):
                     yield result(held)
                     held, size = [], 0
                 held.append(row)
-                host = row[2]
+                host = row[2], row[5]
                 size += sum(t.count(" ") + 1 for r, t in zip(row[3], row[4]) if r != MAIN)
         if held:
             yield result(held)
 
     def result(held: list[tuple]) -> pa.RecordBatch:
-        texts = _cleaned([row[3:] for row in held])
+        texts = _cleaned([row[3:5] for row in held])
         return pa.record_batch(
             [pa.array([row[0] for row in held], pa.int64()),
              pa.array([row[1] for row in held], pa.string()),
@@ -183,13 +195,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
              pa.array([number for _, number in texts], pa.int64())],
             ["page_id", "url", "text", "n_chars", "n_repeated"])
 
-    url = F.col("url").cast("string")
     return (pages.select(F.col("page_id").cast("long"), url.alias("url"),
                          host_and_path(url)[0].alias("host"), F.col("html").cast("string"))
             .mapInArrow(per_batch(split, "html"), "page_id long, url string, host string, "
                         "roles array<int>, texts array<string>")
-            .repartitionByRange(parts, "host", F.xxhash64("page_id", "url"))
-            .sortWithinPartitions("host")
+            .withColumn("part", F.coalesce(part, F.lit(0)))
+            .repartition("host", "part").sortWithinPartitions("host", "part")
             .mapInArrow(clean, "page_id long, url string, text string, n_chars long, n_repeated long"))
 
 
