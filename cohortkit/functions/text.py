@@ -90,11 +90,14 @@ def map_number(c: Column | str, key: str) -> Column:
     """A numeric entry of a key/value map written as JSON with single or double quotes.
 
     A number or a quoted number becomes a double; a missing key, ``None``, a
-    non-number or an unreadable document gives null. Only the one key is
-    extracted, so other odd entries of the map do not void it.
+    non-number or a document that is not a well-formed map gives null.
     """
-    pattern = "[\"']" + key + "[\"']\\s*:\\s*[\"']?([^,}\"']*)"
-    return F.regexp_extract(_col(c), pattern, 1).try_cast("double")
+    entry = r"""("[^"]*"|'[^']*')\s*:\s*("[^"]*"|'[^']*'|[^\s,{}"']+)"""
+    well_formed = _col(c).rlike(rf"^\s*\{{\s*({entry}(\s*,\s*{entry})*)?\s*\}}\s*$")
+    number = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
+    value = rf"""["']{key}["']\s*:\s*(?:({number})|"\s*({number})\s*"|'\s*({number})\s*')\s*[,}}]"""
+    found = F.concat(*[F.regexp_extract(_col(c), value, k) for k in (1, 2, 3)])
+    return F.when(well_formed, found.try_cast("double"))
 
 
 def is_never_answer(result: Column | str) -> Column:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortkit.operators.joins import bounded_broadcast
 
 
 def gene_pairs(dictionary: DataFrame) -> DataFrame:
@@ -29,7 +28,7 @@ def attach_entrez(df: DataFrame, pairs: DataFrame, symbol_col: str = "hugo_symbo
     right = pairs.select(F.col("hugo_symbol").alias("__sym"), "entrez_gene_id")
     if not keep_unmapped:
         right = right.where(F.col("entrez_gene_id").isNotNull())
-    joined = df.join(bounded_broadcast(right), F.col(symbol_col) == F.col("__sym"),
+    joined = df.join(right, F.col(symbol_col) == F.col("__sym"),
                      "left" if keep_unmapped else "inner")
     return joined.drop("__sym")
 
@@ -53,7 +52,7 @@ def resolve_aliases(names: DataFrame, dictionary: DataFrame) -> DataFrame:
     """
     symbols = dictionary.select(F.col("hgnc_symbol").alias("gene_name")).distinct()
     unknown = (names.select("gene_name").where(F.col("gene_name").isNotNull()).distinct()
-               .join(bounded_broadcast(symbols), "gene_name", "left_anti"))
+               .join(symbols, "gene_name", "left_anti"))
     aliases = (dictionary
                .where(F.col("external_synonym").isNotNull())
                .select(F.col("external_synonym").alias("gene_name"),
@@ -63,6 +62,6 @@ def resolve_aliases(names: DataFrame, dictionary: DataFrame) -> DataFrame:
            .select(F.col("hgnc_symbol").alias("resolved_symbol"),
                    F.col("entrezgene_id").alias("entrez_gene_id"))
            .distinct())
-    resolved = unknown.join(bounded_broadcast(aliases), "gene_name", "left")
-    return (resolved.join(bounded_broadcast(ids), "resolved_symbol", "left")
+    resolved = unknown.join(aliases, "gene_name", "left")
+    return (resolved.join(ids, "resolved_symbol", "left")
             .select("gene_name", "resolved_symbol", "entrez_gene_id"))

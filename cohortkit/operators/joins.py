@@ -1,67 +1,18 @@
-"""Join helpers: size-checked broadcast and registry membership tests."""
+"""Join helpers: rows of chosen files, and registry membership tests."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a dimension may have to be shipped to every executor.
-# Gene dictionaries (tens of thousands of symbols with aliases) and mapping
-# documents sit far below it; anything above is joined by shuffle instead.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-# Largest chosen file list broadcast to the scans of the data tables. A path and
-# a few short columns are well under a kilobyte, so this stays within a few
-# gigabytes spread over a torrent broadcast.
-FILE_LIST_LIMIT = 5_000_000
-
-
-# A side whose plan reads at most this many bytes of input (Catalyst's estimate,
-# from file sizes) is broadcast without being counted. Decoded rows can be one to
-# two orders of magnitude larger than the estimate, which still fits a broadcast.
-ESTIMATE_LIMIT_BYTES = 2 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of ``df``, or None when it cannot bound the rows.
-
-    Scans, filters, projections, aggregates and joins never estimate below the
-    bytes they read; generators (explode) can multiply rows beyond the estimate,
-    so plans with them get no estimate.
-    """
-    plan = df._jdf.queryExecution().optimizedPlan()
-    if "Generate" in plan.toString():
-        return None
-    return int(str(plan.stats().sizeInBytes()))
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Marks ``df`` for broadcast only after checking that it is small.
-
-    A plan that reads at most ``ESTIMATE_LIMIT_BYTES`` (by Catalyst's estimate)
-    is broadcast at once. Otherwise the side is cached and counted: the count
-    reads at most ``max_rows + 1`` rows, and the join that follows reuses the
-    cached rows. A larger side is returned unmarked and is joined by shuffle (or
-    broadcast by adaptive execution if its measured size allows).
-    """
-    size = estimated_bytes(df)
-    if size is not None and size <= ESTIMATE_LIMIT_BYTES:
-        return F.broadcast(df)
-    df = df.cache()
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def join_file_rows(rows: DataFrame, files: DataFrame, how: str = "inner",
-                   max_files: int = FILE_LIST_LIMIT) -> DataFrame:
+def join_file_rows(rows: DataFrame, files: DataFrame, how: str = "inner") -> DataFrame:
     """Joins a data table's rows to a chosen list of its files on ``path``.
 
-    The data table is the large side; the file list (one row per file) is
-    broadcast when it has at most ``max_files`` rows, so the rows are filtered
-    where they are read and never shuffled for this join.
+    Spark broadcasts the file list (one row per file) while it is below the session's
+    ``spark.sql.autoBroadcastJoinThreshold`` in bytes, so the rows are filtered where they
+    are read; a longer list is joined by shuffle.
     """
-    return rows.join(bounded_broadcast(files, max_files), "path", how)
+    return rows.join(files, "path", how)
 
 
 def keep_registered(df: DataFrame, registry: DataFrame, col: str,
@@ -69,7 +20,7 @@ def keep_registered(df: DataFrame, registry: DataFrame, col: str,
     """Rows of ``df`` whose ``col`` equals some registry ID (null matches nothing)."""
     ids = (registry.select(F.col(registry_col).alias("__rid")).where(F.col("__rid").isNotNull())
            .distinct())
-    return df.join(bounded_broadcast(ids), F.col(col) == F.col("__rid"), "left_semi")
+    return df.join(ids, F.col(col) == F.col("__rid"), "left_semi")
 
 
 def unregistered(df: DataFrame, registry: DataFrame, col: str,
@@ -77,4 +28,4 @@ def unregistered(df: DataFrame, registry: DataFrame, col: str,
     """Rows of ``df`` whose ``col`` equals no registry ID."""
     ids = (registry.select(F.col(registry_col).alias("__rid")).where(F.col("__rid").isNotNull())
            .distinct())
-    return df.join(bounded_broadcast(ids), F.col(col) == F.col("__rid"), "left_anti")
+    return df.join(ids, F.col(col) == F.col("__rid"), "left_anti")

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.operators.joins import bounded_broadcast
 from cohortkit.operators.rows import first_per_key
 
 # Width of the position bins that turn the range condition into an equi-join.
@@ -43,7 +42,7 @@ def lift_positions(variants: DataFrame, blocks: DataFrame, key: Sequence[str],
     v = variants.withColumn("__vbin", F.floor(F.col("start_position") / bin_size))
     inside = ((F.col("start_position") >= F.col("__start")) & (F.col("start_position") < F.col("__end"))
               & (F.col("end_position") >= F.col("__start")) & (F.col("end_position") < F.col("__end")))
-    hits = v.join(bounded_broadcast(b), (F.col("chromosome") == F.col("__chrom"))
+    hits = v.join(b, (F.col("chromosome") == F.col("__chrom"))
                   & (F.col("__vbin") == F.col("__bin")) & inside)
     forward = F.col("strand") == "+"
 

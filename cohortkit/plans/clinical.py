@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.ids import contrast_prefix, derive_patient_id, strip_numeric_x
 from cohortkit.functions.text import clean_tokens, dose, is_never_answer, null_if_token, title_case
-from cohortkit.operators.joins import bounded_broadcast
 from cohortkit.operators.rows import any_null, upsert
 
 REGISTRY_COLUMNS = ["patient_id", "sample_id", "sample_type", "tissue_site", "somatic_status", "lab"]
@@ -130,8 +129,8 @@ def compendium_patients(samples: DataFrame) -> DataFrame:
 
 def compendium_sample_table(samples: DataFrame, cancer_types: DataFrame) -> DataFrame:
     """One row per compendium sample with cancer type and site from the mapping document."""
-    types = bounded_broadcast(cancer_types.select(
-        F.col("cancer_subtypes").alias("__subtype"), "cancer_type", "tumor_site"))
+    types = cancer_types.select(
+        F.col("cancer_subtypes").alias("__subtype"), "cancer_type", "tumor_site")
     rows = compendium_patient_id(samples).join(types, F.col("disease") == F.col("__subtype"), "left")
     accession = null_if_token("dataset_accession", ("unavailable", ""))
     return rows.select(

@@ -23,7 +23,7 @@ def vcf_sample_columns(lab_files: DataFrame) -> DataFrame:
     """Per VCF path, the sample column names of its ``#CHROM`` line."""
     chrom = F.try_element_at(F.filter("meta_lines", lambda l: l.startswith("#CHROM\t")), F.lit(1))
     names = F.split(chrom, "\t")
-    return lab_files.select("path", F.slice(names, 10, 1 << 20).alias("sample_names")) \
+    return lab_files.select("path", F.slice(names, 10, F.greatest(F.size(names), F.lit(0))).alias("sample_names")) \
         .where(F.col("sample_names").isNotNull())
 
 

@@ -8,10 +8,12 @@ from pyspark.sql import SparkSession
 
 # Settings every study job relies on: UTC for calendar days of timestamps,
 # adaptive execution for runtime join choice, partition coalescing and skew splits.
+# Dimensions (genes, file lists, registries) are broadcast up to a fixed size in bytes.
 # The web UI is off; pass {"spark.ui.enabled": "true"} in ``conf`` to have it.
 STUDY_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -63,3 +65,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose write has finished, by the writer's success marker."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    system = marker.getFileSystem(spark._jsc.hadoopConfiguration())
+    root = pattern.split("*")[0].rsplit("/", 1)[0]
+    # Paths come back with the file system's name in front; they are given as they were asked for.
+    found = [str(status.getPath().getParent()) for status in system.globStatus(marker) or []]
+    return sorted(root + folder[folder.index(root.split(":", 1)[-1].lstrip("/")) + len(
+        root.split(":", 1)[-1].lstrip("/")):] for folder in found)

@@ -15,19 +15,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
+from cohortkit.session import finished_folders
 
 
 def appended_files(spark: SparkSession, target: str) -> DataFrame:
     """Paths whose rows are committed in ``target``."""
-    ledger = f"{target}/ledger"
-    if not _exists(spark, ledger):
+    finished = finished_folders(spark, f"{target}/ledger/batch=*")
+    if not finished:
         return spark.createDataFrame([], "path string")
-    return spark.read.parquet(ledger).select("path").distinct()
+    return spark.read.schema("path string").parquet(*finished).distinct()
 
 
 def append_new_files(rows: DataFrame, target: str, files: DataFrame | None = None,
@@ -53,9 +49,10 @@ def append_new_files(rows: DataFrame, target: str, files: DataFrame | None = Non
 
 
 def appended_rows(spark: SparkSession, target: str) -> DataFrame:
-    """The committed rows of ``target`` (batches with a ledger entry)."""
-    committed = spark.read.parquet(f"{target}/ledger").select("batch").distinct()
-    return spark.read.parquet(f"{target}/data").join(committed, "batch", "left_semi").drop("batch")
+    """The committed rows of ``target`` (batches whose ledger entry is complete)."""
+    data = [folder.replace(f"{target}/ledger/", f"{target}/data/")
+            for folder in finished_folders(spark, f"{target}/ledger/batch=*")]
+    return spark.read.parquet(*data)
 
 
 def write_per_sample(df: DataFrame, folder: str, sample_col: str = "sample_id",

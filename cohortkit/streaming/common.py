@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortkit.session import finished_folders
+
 BATCH_COLUMN = "_batch"
 ATTEMPT_COLUMN = "_attempt"
 
@@ -50,10 +52,18 @@ def changelog_writer(target: str) -> Callable[[DataFrame, int], None]:
 
 
 def committed_log(spark: SparkSession, target: str) -> DataFrame:
-    """Changelog rows, one attempt per batch (the least attempt id of that batch)."""
-    log = spark.read.parquet(target)
-    chosen = log.groupBy(BATCH_COLUMN).agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
-    return log.join(F.broadcast(chosen), [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi")
+    """Changelog rows, one finished attempt per batch (the least attempt id among those).
+
+    An attempt counts once its folder holds the writer's success marker, so what a stopped
+    attempt has left behind is never read.
+    """
+    finished: dict[str, str] = {}
+    for folder in finished_folders(spark, f"{target}/{BATCH_COLUMN}=*/{ATTEMPT_COLUMN}=*"):
+        batch = folder.rsplit("/", 2)[1]
+        finished[batch] = min(folder, finished.get(batch, folder))
+    if not finished:
+        return spark.read.parquet(target).limit(0)
+    return spark.read.option("basePath", target).parquet(*finished.values())
 
 
 def _fs(spark: SparkSession, path: str):

@@ -5,6 +5,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+# Python workers import the package by this path.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [
+    os.path.dirname(os.path.dirname(os.path.abspath(__file__))), os.environ.get("PYTHONPATH")]))
+
+
 @pytest.fixture(scope="session")
 def spark():
     work = tempfile.mkdtemp(prefix="cohortkit-tests-")
