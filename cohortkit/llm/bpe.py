@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.llm.arrays import gather, map_texts, read_file, shipped
-from cohortkit.llm.token_counts import PIECE, SYMBOL_BITS, merge_in_place
+from cohortkit.llm.token_counts import PIECE, SYMBOL_BITS, merge_in_place, merge_of
 from cohortkit.llm.words import WordIds
 
 # Pieces longer than this (runs without a break) are merged through a heap: a padded row
@@ -119,8 +119,7 @@ class Encoder:
 
     def __init__(self, rank_lines: bytes):
         self.table = MergeTable(rank_lines)
-        self.heap_pairs = {key: rank << SYMBOL_BITS | rank
-                           for key, rank in self.table.pairs.items()}
+        self.heap_pairs = {key: merge_of(rank, rank) for key, rank in self.table.pairs.items()}
 
     def __call__(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all strings end to end, and the number of ids of each."""
