@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.functions.text import strip_chr
 from cohortkit.plans import clinical, cohort, fusions, identity, manifests, matrices, mutations, quality
 from cohortkit.sources.tables import STUDY_TABLES, StudyTables
 
@@ -383,6 +384,25 @@ def cohort_case_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
         manifests.contrast_manifest(t.patient_crosswalk, t.lab_files))
 
 
+def convert_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MAF rows of every listed VCF with genes, classes and places in the newer genome build."""
+    from cohortkit.plans import variants
+    t = StudyTables(spark, tables_dir)
+    return variants.convert(t.table("vcf_records"),
+                            variants.conversion_manifest(t.lab_files, t.patient_crosswalk),
+                            t.table("variant_effects"), t.table("lift_blocks"))
+
+
+def lift_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each mutation row's position in the newer genome build, and whether it has one."""
+    from cohortkit.operators.ranges import lift_positions
+    t = StudyTables(spark, tables_dir)
+    rows = t.maf_rows.select("path", "line_no", strip_chr("chromosome").alias("chromosome"),
+                             "start_position", "end_position").distinct()
+    return (lift_positions(rows, t.table("lift_blocks"))
+            .withColumn("mapped", F.col("lifted_chromosome").isNotNull()))
+
+
 def _stream_folders(spark: SparkSession, name: str):
     from cohortkit.session import new_work_dir
     from cohortkit.streaming.jobs import StreamFolders

@@ -1,61 +1,46 @@
-"""Range joins of positions against intervals, and liftover through aligned blocks."""
+"""Moving positions between genome builds through aligned blocks."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.operators.rows import first_per_key
-
 # Width of the position bins that turn the range condition into an equi-join.
 BIN_SIZE = 1_000_000
 
 
-def binned_blocks(blocks: DataFrame, bin_size: int = BIN_SIZE) -> DataFrame:
-    """Blocks repeated once per bin they overlap, with a ``__bin`` column.
+def lift_positions(variants: DataFrame, blocks: DataFrame, bin_size: int = BIN_SIZE) -> DataFrame:
+    """Adds the place of (chromosome, start_position, end_position) in the target build.
 
-    Blocks cover source positions ``start <= pos < end``.
-    """
-    first = F.floor(F.col("start") / bin_size)
-    last = F.floor((F.col("end") - 1) / bin_size)
-    return blocks.withColumn("__bin", F.explode(F.sequence(first, last)))
-
-
-def lift_positions(variants: DataFrame, blocks: DataFrame, key: Sequence[str],
-                   bin_size: int = BIN_SIZE) -> tuple[DataFrame, DataFrame]:
-    """Moves (chromosome, start_position, end_position) through aligned blocks.
-
-    A variant maps when its start and end lie in one block; the lifted position on
-    a ``+`` block is ``target_start + (pos - start)`` and on a ``-`` block
-    ``target_start + (end - 1 - pos)`` (start and end swap so start <= end). With
-    several such blocks the one with the least (start, target_chromosome,
-    target_start) is used. The join is an equi-join on (chromosome, bin) plus the
-    range test; the block table is bounded by the genome and broadcast after a
-    size check, so the variants are never shuffled for it.
-    Returns (mapped, unmapped); ``key`` identifies a variant row.
+    A block covers ``block_start <= position < block_end``. A row maps when its start and end
+    lie in one block; with several such blocks the one that starts first is used. On a ``-``
+    block positions count backwards from the block's end, and start and end swap. Rows that
+    do not map, those without a position among them, get nulls. Blocks are gathered per
+    chromosome and bin, so each row meets one array of blocks in one join and comes out once.
+    Adds ``lifted_chromosome, lifted_start, lifted_end, lifted_strand``.
     """
-    b = binned_blocks(blocks, bin_size).select(
-        F.col("chromosome").alias("__chrom"), "__bin", F.col("start").alias("__start"),
-        F.col("end").alias("__end"), "target_chromosome", "target_start", "strand")
-    v = variants.withColumn("__vbin", F.floor(F.col("start_position") / bin_size))
-    inside = ((F.col("start_position") >= F.col("__start")) & (F.col("start_position") < F.col("__end"))
-              & (F.col("end_position") >= F.col("__start")) & (F.col("end_position") < F.col("__end")))
-    hits = v.join(b, (F.col("chromosome") == F.col("__chrom"))
-                  & (F.col("__vbin") == F.col("__bin")) & inside)
-    forward = F.col("strand") == "+"
-
-    def moved(pos: str):
-        return F.when(forward, F.col("target_start") + (F.col(pos) - F.col("__start"))) \
-            .otherwise(F.col("target_start") + (F.col("__end") - 1 - F.col(pos)))
-
-    lifted = hits.select(
-        *variants.columns,
-        F.struct("__start", "target_chromosome", "target_start").alias("__pick"),
-        F.col("target_chromosome").alias("lifted_chromosome"),
-        F.least(moved("start_position"), moved("end_position")).alias("lifted_start"),
-        F.greatest(moved("start_position"), moved("end_position")).alias("lifted_end"))
-    mapped = first_per_key(lifted, list(key), ["__pick"]).drop("__pick")
-    unmapped = variants.join(mapped.select(*key), list(key), "left_anti")
-    return mapped, unmapped
+    bins = F.sequence(F.floor(F.col("block_start") / bin_size),
+                      F.floor((F.col("block_end") - 1) / bin_size))
+    block = F.struct("block_start", "block_end", "target_chromosome", "target_start", "strand")
+    gathered = (blocks.where("block_start < block_end")
+                .select(F.col("chromosome").alias("__chromosome"), F.explode(bins).alias("__bin"),
+                        block.alias("__block"))
+                .groupBy("__chromosome", "__bin")
+                .agg(F.array_sort(F.collect_set("__block")).alias("__blocks")))
+    start, end = F.col("start_position"), F.col("end_position")
+    joined = variants.join(gathered, (F.col("chromosome") == F.col("__chromosome"))
+                           & (F.floor(start / bin_size) == F.col("__bin")), "left")
+    hit = F.get(F.filter("__blocks", lambda b: (b["block_start"] <= F.least(start, end))
+                         & (F.greatest(start, end) < b["block_end"])
+                         & end.isNotNull()), F.lit(0))
+
+    def moved(position: Column) -> Column:
+        return F.col("__hit.target_start") + F.when(
+            F.col("__hit.strand") == "-", F.col("__hit.block_end") - 1 - position).otherwise(
+            position - F.col("__hit.block_start"))
+
+    return joined.withColumn("__hit", hit).select(
+        *variants.columns, F.col("__hit.target_chromosome").alias("lifted_chromosome"),
+        F.least(moved(start), moved(end)).alias("lifted_start"),
+        F.greatest(moved(start), moved(end)).alias("lifted_end"),
+        F.col("__hit.strand").alias("lifted_strand"))

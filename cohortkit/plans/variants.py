@@ -1,131 +1,46 @@
-"""Variant conversion: VCF records to MAF rows, annotation from an effect table.
-
-A VCF's data lines are split once; the sample columns are matched to the
-manifest's tumor and normal names through the file's ``#CHROM`` line, and each
-alternate allele becomes one MAF row with the usual trimming of the shared
-anchor base (insertions and deletions get ``-`` for the empty allele). Genes and
-classes come from a precomputed per-transcript effect table, joined on
-(chromosome, position, reference, alternate), with the canonical transcript
-favoured and then the most severe effect. Finished samples are skipped by an
-anti-join with the MAF files already present.
+"""Variant conversion: VCF records to MAF rows with genes, classes and barcodes.
+
+The manifests say whose sample each VCF holds. Every alternate allele becomes one row, in
+MAF coordinates and without the bases it shares with the reference. Genes and classes come
+from a table of precomputed effects, from which the best one per variant is chosen before
+the join. Alleles that cannot be converted are returned too, with the reason.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.text import strip_chr
 from cohortkit.operators.joins import join_file_rows
-from cohortkit.operators.rows import first_per_key
-
-def vcf_sample_columns(lab_files: DataFrame) -> DataFrame:
-    """Per VCF path, the sample column names of its ``#CHROM`` line."""
-    chrom = F.try_element_at(F.filter("meta_lines", lambda l: l.startswith("#CHROM\t")), F.lit(1))
-    names = F.split(chrom, "\t")
-    return lab_files.select("path", F.slice(names, 10, F.greatest(F.size(names), F.lit(0))).alias("sample_names")) \
-        .where(F.col("sample_names").isNotNull())
-
-
-def genotypes(records: DataFrame, lab_files: DataFrame, manifest: DataFrame) -> DataFrame:
-    """VCF data lines with the tumor and normal sample fields picked and relabelled.
+from cohortkit.operators.ranges import lift_positions
+from cohortkit.plans.manifests import contrast_manifest, paired_vcf_manifest, tumor_only_manifest
 
-    ``records`` has (path, line_no, line); ``manifest`` has (filename, tumor,
-    normal, tumor_column, normal_column). The tumor field is the sample column named
-    ``tumor_column``; the normal field the one named ``normal_column``.
-    """
-    cols = vcf_sample_columns(lab_files)
-    f = F.split(F.col("line"), "\t")
-    files = manifest.withColumnRenamed("filename", "path").join(cols, "path")
-    rows = join_file_rows(records.where(~F.col("line").startswith("#")), files)
 
-    def sample_field(column: str) -> Column:
-        pos = F.array_position("sample_names", F.col(column)).cast("int")
-        return F.when(pos > 0, F.try_element_at(f, pos + 9))
+def conversion_manifest(lab_files: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Every VCF that can be converted, once: ``path, tumor, normal, vcftype``.
 
-    return rows.select(
-        "path", "line_no",
-        strip_chr(F.element_at(f, 1)).alias("chromosome"),
-        F.element_at(f, 2).try_cast("bigint").alias("pos"),
-        F.element_at(f, 4).alias("ref"),
-        F.split(F.element_at(f, 5), ",").alias("alts"),
-        F.split(F.try_element_at(f, F.lit(9)), ":").alias("format"),
-        F.split(sample_field("tumor_column"), ":").alias("tumor_gt"),
-        F.split(sample_field("normal_column"), ":").alias("normal_gt"),
-        F.col("tumor").alias("tumor_sample_barcode"),
-        F.col("normal").alias("matched_norm_sample_barcode"))
-
-
-def _format_value(fmt: Column, values: Column, key: str) -> Column:
-    pos = F.array_position(fmt, F.lit(key)).cast("int")
-    return F.when(pos > 0, F.try_element_at(values, pos))
-
-
-def variants_to_maf(gt: DataFrame) -> DataFrame:
-    """Core MAF rows, one per alternate allele, with trimmed alleles and MAF coordinates.
-
-    Equal-length alleles are substitutions at ``pos``; otherwise the shared first
-    base is dropped: an insertion spans (pos, pos + 1) with reference ``-``, a
-    deletion starts after the anchor with alternate ``-``. Depth and alternate count
-    come from the tumor's ``DP`` and ``AD`` fields when present.
+    Paired files come first, then the tumor-only lab's, then the contrasts'. A file listed
+    with several normals takes the first by name.
     """
-    rows = gt.select("*", F.posexplode("alts").alias("allele_index", "alt"))
-    ref, alt, pos = F.col("ref"), F.col("alt"), F.col("pos")
-    same = F.length(ref) == F.length(alt)
-    anchored = ~same & (F.substring(ref, 1, 1) == F.substring(alt, 1, 1))
-    t_ref = F.when(anchored, F.expr("substring(ref, 2)")).otherwise(ref)
-    t_alt = F.when(anchored, F.expr("substring(alt, 2)")).otherwise(alt)
-    t_ref = F.when(t_ref == "", F.lit("-")).otherwise(t_ref)
-    t_alt = F.when(t_alt == "", F.lit("-")).otherwise(t_alt)
-    start = F.when(anchored & (F.length(ref) > 1), pos + 1).otherwise(pos)
-    is_ins = t_ref == "-"
-    end = (F.when(is_ins, start + 1)
-           .otherwise(start + F.length(t_ref) - 1))
-    vtype = (F.when(is_ins, F.lit("INS")).when(t_alt == "-", F.lit("DEL"))
-             .when(same & (F.length(ref) == 1), F.lit("SNP"))
-             .when(same & (F.length(ref) == 2), F.lit("DNP"))
-             .when(same & (F.length(ref) == 3), F.lit("TNP"))
-             .when(same, F.lit("ONP")).otherwise(F.lit("INDEL")))
-    ad = F.split(_format_value(F.col("format"), F.col("tumor_gt"), "AD"), ",")
-    depth = _format_value(F.col("format"), F.col("tumor_gt"), "DP").try_cast("bigint")
-    alt_count = F.try_element_at(ad, F.col("allele_index") + 2).try_cast("bigint")
-    return rows.select(
-        "path", "line_no", F.lit(None).cast("string").alias("hugo_symbol"), "chromosome",
-        start.alias("start_position"), end.alias("end_position"),
-        F.lit(None).cast("string").alias("variant_classification"), vtype.alias("variant_type"),
-        t_ref.alias("reference_allele"), t_ref.alias("tumor_seq_allele1"),
-        t_alt.alias("tumor_seq_allele2"), "tumor_sample_barcode", "matched_norm_sample_barcode",
-        depth.alias("t_depth"), alt_count.alias("t_alt_count"))
+    contrasts = contrast_manifest(crosswalk, lab_files)
 
+    def listed(order: int, files: DataFrame, path: str, tumor: str, normal: Column, kind: Column) -> DataFrame:
+        return files.where(F.col(path).isNotNull()).select(
+            F.col(path).alias("path"), F.struct(
+                F.lit(order).alias("order"), normal.isNull().alias("alone"), normal.alias("normal"),
+                F.col(tumor).alias("tumor"), kind.alias("vcftype")).alias("file"))
 
-def annotate(maf: DataFrame, effects: DataFrame) -> DataFrame:
-    """Gene and class from the effect table; canonical transcripts first, then severity.
-
-    ``effects`` has (chromosome, position, ref, alt, transcript, hugo_symbol,
-    variant_class, severity, canonical). Rows without an effect keep their values.
-    The choice per row is a grouped ``min_by``, so the effect table is joined and
-    reduced without sorting.
-    """
-    e = effects.select(
-        F.col("chromosome").alias("__c"), F.col("position").alias("__p"),
-        F.col("ref").alias("__r"), F.col("alt").alias("__a"),
-        F.struct((~F.coalesce(F.col("canonical"), F.lit(False))).alias("not_canonical"),
-                 F.col("severity"), F.col("transcript")).alias("__rank"),
-        F.struct(F.col("hugo_symbol").alias("g"), F.col("variant_class").alias("k"),
-                 F.col("transcript").alias("t")).alias("__eff"))
-    on = ((F.col("chromosome") == F.col("__c")) & (F.col("start_position") == F.col("__p"))
-          & (F.col("reference_allele") == F.col("__r")) & (F.col("tumor_seq_allele2") == F.col("__a")))
-    key = ["path", "line_no", "tumor_seq_allele2"]
-    rest = [c for c in maf.columns if c not in key]
-    picked = (maf.join(e, on, "left").groupBy(*key)
-              .agg(F.first(F.struct(*rest)).alias("__m"), F.min_by("__eff", "__rank").alias("__best"))
-              .select(*key, "__m.*", "__best"))
-    return (picked
-            .withColumns({"hugo_symbol": F.coalesce(F.col("__best.g"), F.col("hugo_symbol")),
-                          "variant_classification": F.coalesce(F.col("__best.k"),
-                                                               F.col("variant_classification")),
-                          "transcript": F.col("__best.t")})
-            .select(*maf.columns, "transcript"))
+    normal = F.col("normal_id")
+    files = (listed(0, paired_vcf_manifest(lab_files), "filename", "tumor", F.col("normal"), F.col("vcftype"))
+             .unionAll(listed(1, tumor_only_manifest(lab_files), "filename", "sample_id",
+                              F.lit(None).cast("string"), F.col("vcftype")))
+             .unionAll(listed(2, contrasts, "somatic", "tumor_id", normal, F.lit("somatic")))
+             .unionAll(listed(2, contrasts, "germline", "tumor_id", normal, F.lit("germline"))))
+    return (files.groupBy("path").agg(F.min("file").alias("file"))
+            .select("path", "file.tumor", "file.normal", "file.vcftype"))
 
 
 def pending_inputs(manifest: DataFrame, done_files: DataFrame) -> DataFrame:
@@ -135,35 +50,99 @@ def pending_inputs(manifest: DataFrame, done_files: DataFrame) -> DataFrame:
     return manifest.join(done, target == F.col("__out"), "left_anti")
 
 
-def convert(records: DataFrame, lab_files: DataFrame, manifest: DataFrame, effects: DataFrame,
-            done_files: DataFrame | None = None) -> DataFrame:
-    """Converts the VCF records of a manifest to annotated MAF rows.
+def _shared(a: Column, b: Column, part) -> Column:
+    """How many characters two texts share at the end that ``part`` (left or right) cuts."""
+    lengths = F.sequence(F.lit(0), F.least(F.length(a), F.length(b)))
+    return F.size(F.filter(lengths, lambda n: part(a, n) == part(b, n))) - 1
 
-    With ``done_files`` (the MAF files already written) finished manifest rows are
-    skipped; without it every row is converted again, replacing earlier output.
-    """
-    todo = manifest if done_files is None else pending_inputs(manifest, done_files)
-    maf = variants_to_maf(genotypes(records, lab_files, todo))
-    return annotate(maf, effects)
 
+def variants_to_maf(records: DataFrame, manifest: DataFrame) -> DataFrame:
+    """MAF rows of the manifest's files, one per record and alternate allele.
 
-def effects_from_maf(maf_rows: DataFrame) -> DataFrame:
-    """An effect table from MAF rows' per-transcript effect lists.
-
-    Severity is the entry's rank in its list; an entry is canonical when its flag is
-    ``YES``.
+    The last sample column is the one whose variants the file holds. Alleles lose the bases
+    they share at the start, then those at the end; an empty one is written ``-``. An
+    insertion spans the bases on both sides of it. ``problem`` is null for good rows, else
+    ``no position``, ``no sequence`` (such as ``.``, ``*`` and ``<DEL>``), ``reference``
+    (equal to it) or ``not called`` (the genotype names other alleles only).
     """
-    entries = maf_rows.select(
-        "chromosome", F.col("start_position").alias("position"),
-        F.col("reference_allele").alias("ref"), F.col("tumor_seq_allele2").alias("alt"),
-        F.posexplode(F.split("all_effects", ";")).alias("severity", "entry"))
-    f = F.split("entry", ",")
-    out = entries.select(
-        "chromosome", "position", "ref", "alt",
-        F.nullif(F.try_element_at(f, F.lit(4)), F.lit("")).alias("transcript"),
-        F.nullif(F.try_element_at(f, F.lit(1)), F.lit("")).alias("hugo_symbol"),
-        F.nullif(F.try_element_at(f, F.lit(2)), F.lit("")).alias("variant_class"),
-        F.col("severity").cast("int").alias("severity"),
-        (F.try_element_at(f, F.lit(5)) == "YES").alias("canonical"))
-    return first_per_key(out, ["chromosome", "position", "ref", "alt", "transcript"],
-                         ["severity", "hugo_symbol", "variant_class", "canonical"])
+    narrow = join_file_rows(
+        records.select("path", "line_no", "chrom", "pos", "ref", "alt", "format",
+                       F.try_element_at("samples", F.lit(-1)).alias("sample")).distinct(), manifest)
+    keys, values = F.split("format", ":"), F.split("sample", ":")
+
+    def value(key: str) -> Column:
+        place = F.array_position(keys, F.lit(key)).cast("int")
+        return F.when(place > 0, F.get(values, place - 1))
+
+    rows = narrow.select(
+        "path", "line_no", "tumor", "normal", "vcftype", strip_chr("chrom").alias("chromosome"),
+        F.col("pos").cast("bigint").alias("pos"), F.upper("ref").alias("ref"), value("GT").alias("gt"),
+        F.split(value("AD"), ",").cast("array<bigint>").alias("ad"),
+        value("DP").try_cast("bigint").alias("dp"),
+        F.posexplode(F.split(F.upper("alt"), ",")).alias("allele", "alt"))
+    ref, alt, allele = F.col("ref"), F.col("alt"), F.col("allele") + 1
+    bases = r"^[ACGTN]+$"
+    called = F.regexp_extract_all("gt", F.lit(r"(\d+)"))
+    rows = (rows
+            .withColumn("called", called)
+            .withColumn("problem", F.when(F.col("pos").isNull(), "no position")
+                        .when(~F.coalesce(ref.rlike(bases) & alt.rlike(bases), F.lit(False)), "no sequence")
+                        .when(ref == alt, "reference")
+                        .when((F.size("called") > 0)
+                              & ~F.array_contains("called", allele.cast("string")), "not called"))
+            .withColumn("good", F.col("problem").isNull())
+            .withColumn("start", F.when(F.col("good"), _shared(ref, alt, F.left)).otherwise(0)))
+    rows = rows.withColumns({"ref": F.expr("substring(ref, start + 1)"), "alt": F.expr("substring(alt, start + 1)")})
+    rows = rows.withColumn("end", F.when(F.col("good"), _shared(ref, alt, F.right)).otherwise(0))
+    rows = rows.withColumns({name: F.expr(f"left({name}, length({name}) - end)") for name in ("ref", "alt")})
+    inserted, size = F.length(ref) == 0, F.length(ref)
+    first = F.col("pos") + F.col("start") - inserted.cast("int")
+    same = F.length(ref) == F.length(alt)
+    kind = (F.when(same, F.get(F.array(*map(F.lit, ("SNP", "DNP", "TNP"))), size - 1))
+            .when(F.length(ref) < F.length(alt), "INS").otherwise("DEL"))
+    written = {name: F.when(F.col(name) == "", "-").otherwise(F.col(name)) for name in ("ref", "alt")}
+    homozygous = (F.size(F.array_distinct("called")) == 1) & (F.size("called") > 1)
+    return rows.select(
+        "path", "line_no", "chromosome", first.alias("start_position"),
+        (first + F.when(inserted, 1).otherwise(size - 1)).alias("end_position"),
+        F.when(F.col("good"), F.coalesce(kind, F.lit("ONP"))).alias("variant_type"),
+        written["ref"].alias("reference_allele"),
+        F.when(F.coalesce(homozygous, F.lit(False)), written["alt"]).otherwise(written["ref"])
+        .alias("tumor_seq_allele1"),
+        written["alt"].alias("tumor_seq_allele2"), F.col("tumor").alias("tumor_sample_barcode"),
+        F.col("normal").alias("matched_norm_sample_barcode"), F.initcap("vcftype").alias("mutation_status"),
+        F.coalesce("dp", F.aggregate("ad", F.lit(0).cast("bigint"), lambda a, b: a + b)).alias("t_depth"),
+        F.get("ad", allele).alias("t_alt_count"), "problem")
+
+
+def annotate(maf: DataFrame, effects: DataFrame, preferred: Sequence[str] = ()) -> DataFrame:
+    """Adds ``hugo_symbol, variant_classification, transcript`` of each variant's best effect.
+
+    Preferred transcripts come first, then canonical ones, then the most severe effect (the
+    least ``severity``), then the transcript's name. The choice is made once per variant, so
+    the rows themselves are only joined. Variants without an effect get nulls.
+    """
+    rank = F.struct(~F.col("transcript").isin(list(preferred)), ~F.col("canonical"), "severity",
+                    "transcript", "hugo_symbol", "variant_class")
+    best = effects.groupBy(
+        "chromosome", "start_position", "reference_allele",
+        F.col("alternate_allele").alias("tumor_seq_allele2")).agg(
+        F.min_by(F.struct("hugo_symbol", "variant_class", "transcript"), rank).alias("__effect"))
+    key = ["chromosome", "start_position", "reference_allele", "tumor_seq_allele2"]
+    return maf.join(best, key, "left").select(
+        *maf.columns, "__effect.hugo_symbol",
+        F.col("__effect.variant_class").alias("variant_classification"), "__effect.transcript")
+
+
+def convert(records: DataFrame, manifest: DataFrame, effects: DataFrame, blocks: DataFrame | None = None,
+            done_files: DataFrame | None = None, preferred: Sequence[str] = ()) -> DataFrame:
+    """Converts the VCF records of a manifest's files to annotated MAF rows.
+
+    With ``done_files`` (MAF files already written) finished files are skipped; without it
+    every file is converted again, to replace earlier output. With ``blocks`` each row also
+    gets its place in the target build; alleles there read as on its forward strand if
+    ``lifted_strand`` is ``+``, else they are to be complemented.
+    """
+    todo = manifest if done_files is None else pending_inputs(manifest, done_files)
+    rows = annotate(variants_to_maf(records, todo), effects, preferred)
+    return rows if blocks is None else lift_positions(rows, blocks)

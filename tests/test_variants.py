@@ -1,64 +1,48 @@
-"""VCF record conversion on hand-made lines: substitutions, indels, multi-allelic sites, annotation."""
+"""VCF record conversion on records made up for the test."""
 
 from cohortkit.plans import variants
 
-
-def _inputs(spark):
-    lab_files = spark.createDataFrame(
-        [("/v/T1.somatic.vcf", ["##fileformat=VCFv4.2",
-                                "#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO\tFORMAT\tN1\tT1"])],
-        "path string, meta_lines array<string>")
-    manifest = spark.createDataFrame(
-        [("/v/T1.somatic.vcf", "T1", "N1", "somatic", "T1", "N1")],
-        "filename string, tumor string, normal string, vcftype string, tumor_column string, normal_column string")
-    lines = [
-        "chr1\t100\t.\tA\tG\t.\tPASS\t.\tGT:AD:DP\t0/0:10,0:10\t0/1:6,4:10",
-        "1\t200\t.\tAC\tTG\t.\tPASS\t.\tGT:AD:DP\t0/0:9,0:9\t0/1:5,4:9",
-        "1\t300\t.\tGTT\tG\t.\tPASS\t.\tGT:AD:DP\t0/0:9,0:9\t0/1:7,2:9",
-        "1\t400\t.\tC\tCAA,T\t.\tPASS\t.\tGT:AD:DP\t0/0:9,0,0:9\t1/2:3,4,2:9",
-    ]
-    records = spark.createDataFrame([("/v/T1.somatic.vcf", i + 1, l) for i, l in enumerate(lines)],
-                                    "path string, line_no long, line string")
-    return records, lab_files, manifest
-
-
-def test_variants_to_maf(spark):
-    records, lab_files, manifest = _inputs(spark)
-    maf = variants.variants_to_maf(variants.genotypes(records, lab_files, manifest))
-    got = sorted((r.chromosome, r.start_position, r.end_position, r.reference_allele,
-                  r.tumor_seq_allele2, r.variant_type, r.t_depth, r.t_alt_count,
-                  r.tumor_sample_barcode, r.matched_norm_sample_barcode) for r in maf.collect())
-    assert got == sorted([
-        ("1", 100, 100, "A", "G", "SNP", 10, 4, "T1", "N1"),
-        ("1", 200, 201, "AC", "TG", "DNP", 9, 4, "T1", "N1"),
-        ("1", 301, 302, "TT", "-", "DEL", 9, 2, "T1", "N1"),
-        ("1", 400, 401, "-", "AA", "INS", 9, 4, "T1", "N1"),
-        ("1", 400, 400, "C", "T", "SNP", 9, 2, "T1", "N1"),
-    ])
-
-
-def test_annotation_prefers_canonical_then_severity(spark):
-    records, lab_files, manifest = _inputs(spark)
-    effects = spark.createDataFrame(
-        [("1", 100, "A", "G", "TX2", "GENE2", "Silent", 0, False),
-         ("1", 100, "A", "G", "TX1", "GENE1", "Missense_Mutation", 3, True),
-         ("1", 400, "C", "T", "TX9", "GENE9", "Intron", 2, False),
-         ("1", 400, "C", "T", "TX8", "GENE8", "Splice_Site", 1, False)],
-        "chromosome string, position long, ref string, alt string, transcript string, "
-        "hugo_symbol string, variant_class string, severity int, canonical boolean")
-    out = variants.convert(records, lab_files, manifest, effects)
-    got = {(r.start_position, r.tumor_seq_allele2): (r.hugo_symbol, r.variant_classification, r.transcript)
-           for r in out.collect()}
-    assert got[(100, "G")] == ("GENE1", "Missense_Mutation", "TX1")
-    assert got[(400, "T")] == ("GENE8", "Splice_Site", "TX8")
-    assert got[(200, "TG")] == (None, None, None)
-
-
-def test_finished_samples_are_skipped(spark):
-    records, lab_files, manifest = _inputs(spark)
+RECORDS = "path string, line_no long, chrom string, pos long, ref string, alt string, format string, samples array<string>"
+EFFECTS = ("chromosome string, start_position long, reference_allele string, alternate_allele string, "
+           "transcript string, hugo_symbol string, variant_class string, severity int, canonical boolean")
+
+
+def converted(spark, cases, effects=(), **options):
+    records = spark.createDataFrame(
+        [("f", k, "chr1", 100, ref, alt, "GT:AD", ["0/0:9,0", f"{gt}:6,4,2"])
+         for k, (ref, alt, gt) in enumerate(cases)], RECORDS)
+    manifest = spark.createDataFrame([("f", "T1", "N1", "somatic")],
+                                     "path string, tumor string, normal string, vcftype string")
+    return variants.convert(records.union(records.limit(1)), manifest,
+                            spark.createDataFrame(list(effects), EFFECTS), **options)
+
+
+def test_alleles_lose_shared_bases(spark):
+    cases = {("A", "g", "0/1"): [(100, 100, "A", "G", "SNP", None)],
+             ("AC", "GC", "0/1"): [(100, 100, "A", "G", "SNP", None)],
+             ("AC", "TG", "./."): [(100, 101, "AC", "TG", "DNP", None)],
+             ("GTT", "G", "0|1"): [(101, 102, "TT", "-", "DEL", None)],
+             ("CTT", "CTTT", "1/1"): [(102, 103, "-", "T", "INS", None)],
+             ("GT", "AA,GAA", "1/2"): [(100, 101, "GT", "AA", "DNP", None), (101, 101, "T", "AA", "INS", None)],
+             ("A", "C,G", "0/2"): [(100, 100, "A", "C", None, "not called"), (100, 100, "A", "G", "SNP", None)]}
+    cases |= {("A", odd, "0/1"): [(100, 100, "A", odd, None, "no sequence")] for odd in (".", "*", "<DEL>")}
+    rows = converted(spark, cases).collect()
+    found = {k: sorted(((r.start_position, r.end_position, r.reference_allele, r.tumor_seq_allele2,
+                         r.variant_type, r.problem) for r in rows if r.line_no == k), key=str)
+             for k in range(len(cases))}
+    assert found == {k: sorted(rows, key=str) for k, rows in enumerate(cases.values())}
+    assert {(r.t_depth, r.t_alt_count) for r in rows} == {(12, 4), (12, 2)}
+
+
+def test_best_effect_and_finished_files(spark):
+    effects = [("1", 100, "A", "G", "X2", "G2", "Silent", 0, False), ("1", 100, "A", "G", "X1", "G1", "Intron", 3, True),
+               ("1", 100, "A", "T", "X9", "G9", "Intron", 2, False), ("1", 100, "A", "T", "X8", "G8", "Splice_Site", 1, False)]
+    cases = [("A", "G,T", "1/2"), ("A", "C", "0/1")]
+
+    def genes(**options):
+        return {r.tumor_seq_allele2: r.hugo_symbol for r in converted(spark, cases, effects, **options).collect()}
+
+    assert genes() == {"G": "G1", "T": "G8", "C": None}
+    assert genes(preferred=["X2", "X9"]) == {"G": "G2", "T": "G9", "C": None}
     done = spark.createDataFrame([("T1.somatic.maf",)], "file_name string")
-    effects = spark.createDataFrame([], "chromosome string, position long, ref string, alt string, "
-                                        "transcript string, hugo_symbol string, variant_class string, "
-                                        "severity int, canonical boolean")
-    assert variants.convert(records, lab_files, manifest, effects, done_files=done).count() == 0
-    assert variants.convert(records, lab_files, manifest, effects).count() == 5
+    assert genes(done_files=done) == {}
