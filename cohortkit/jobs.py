@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.text import strip_chr
-from cohortkit.plans import clinical, cohort, fusions, identity, manifests, matrices, mutations, quality
+from cohortkit.plans import clinical, cohort, fusions, identity, manifests, matrices, mutations, quality, text_files
 from cohortkit.sources.tables import STUDY_TABLES, StudyTables
 
 
@@ -384,6 +384,39 @@ def cohort_case_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
         manifests.contrast_manifest(t.patient_crosswalk, t.lab_files))
 
 
+def load_clinical_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patient, sample and timeline text files of all study folders as named values."""
+    return text_files.clinical_values(StudyTables(spark, tables_dir).table("text_lines"))
+
+
+def load_mapping_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compendium, crosswalk, cancer-type and gene text files as named values."""
+    return text_files.mapping_values(StudyTables(spark, tables_dir).table("text_lines"))
+
+
+def study_folder_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Problems of exported study folders that would stop their loading."""
+    return text_files.folder_problems(StudyTables(spark, tables_dir).table("text_lines"))
+
+
+def maf_merge_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The line each merged somatic mutation was taken from and the copies it replaced."""
+    t = StudyTables(spark, tables_dir)
+    return mutations.merge_lineage(t.lab_files, t.maf_rows, t.table("text_lines"))
+
+
+def case_list_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fields of every case-list file, the matched normals' line included."""
+    t = StudyTables(spark, tables_dir)
+    return cohort.case_list_fields(cohort_case_lists(spark, tables_dir),
+                                   mutations.merge_mutations_checked(t.lab_files, t.maf_rows))
+
+
+def treatment_lab_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lab values before and after the start of each treatment."""
+    return clinical.treatment_lab_changes(StudyTables(spark, tables_dir).timeline_events)
+
+
 def convert_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """MAF rows of every listed VCF with genes, classes and places in the newer genome build."""
     from cohortkit.plans import variants

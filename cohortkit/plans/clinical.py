@@ -224,6 +224,29 @@ def patient_sample_orphans(exports: DataFrame, samples: DataFrame) -> DataFrame:
     return lonely_samples.unionByName(lonely_patients)
 
 
+def treatment_lab_changes(events: DataFrame) -> DataFrame:
+    """Per treatment and lab test, the last result up to its start and the first one after.
+
+    Only results that are plain decimal numbers count; several of one day give their mean.
+    """
+    events = clean_tokens(events.select("patient_id", "event_type", "start_date", "agent", "test", "result"))
+    treatments = (events.where("event_type = 'TREATMENT' AND agent IS NOT NULL AND patient_id IS NOT NULL")
+                  .select("patient_id", "agent", F.col("start_date").alias("begun")).distinct())
+    results = (events.where((F.col("event_type") == "LAB_TEST") & F.col("test").isNotNull()
+                            & F.col("result").rlike(r"^-?[0-9]+(\.[0-9]+)?$"))
+               .select("patient_id", "test", "start_date", "result").distinct()
+               .groupBy("patient_id", "test", "start_date").agg(F.avg(F.col("result").cast("double")).alias("mean")))
+    earlier = F.col("start_date") <= F.col("begun")
+    day = F.struct(F.col("start_date").alias("day"), F.col("mean"))
+    return (treatments.join(results, "patient_id")
+            .groupBy("patient_id", "agent", F.col("begun").alias("start_date"), "test")
+            .agg(F.max(F.when(earlier, day)).alias("last"), F.min(F.when(~earlier, day)).alias("next"))
+            .where("last IS NOT NULL AND next IS NOT NULL")
+            .select("patient_id", "agent", "start_date", "test", F.col("last.day").alias("before_date"),
+                    F.col("last.mean").alias("before"), F.col("next.day").alias("after_date"),
+                    F.col("next.mean").alias("after")))
+
+
 def timeline_orphan_events(timeline: DataFrame, exports: DataFrame) -> DataFrame:
     """Per lab and event type, events whose patient has no exported row."""
     known = exports.select("patient_id").where(F.col("patient_id").isNotNull()).distinct()
@@ -463,3 +486,22 @@ UNION ALL SELECT 'two_patients', sample_id, rows FROM per_id WHERE patients > 1
 UNION ALL SELECT 'repeated_row', p.sample_id, p.rows FROM per_id p
   WHERE EXISTS (SELECT 1 FROM rep_ids r WHERE r.sample_id IS NOT DISTINCT FROM p.sample_id)
 """
+
+TREATMENT_LAB_CHANGES_SQL = """
+WITH t AS (
+  SELECT DISTINCT patient_id, agent, start_date AS begun FROM timeline_events
+  WHERE event_type = 'TREATMENT' AND agent NOT IN ('N/A', '', 'unavailable')),
+r AS (
+  SELECT patient_id, test, start_date AS day, avg(CAST(result AS DOUBLE)) AS mean
+  FROM (SELECT DISTINCT patient_id, test, start_date, result FROM timeline_events
+        WHERE event_type = 'LAB_TEST' AND test NOT IN ('N/A', '', 'unavailable')
+          AND regexp_full_match(result, '-?[0-9]+([.][0-9]+)?'))
+  GROUP BY ALL)
+SELECT patient_id, agent, begun AS start_date, test,
+       max(day) FILTER (WHERE day <= begun) AS before_date,
+       arg_max(mean, day) FILTER (WHERE day <= begun) AS before,
+       min(day) FILTER (WHERE day > begun) AS after_date,
+       arg_min(mean, day) FILTER (WHERE day > begun) AS after
+FROM t JOIN r USING (patient_id) GROUP BY patient_id, agent, begun, test
+HAVING before_date IS NOT NULL AND after_date IS NOT NULL
+"""

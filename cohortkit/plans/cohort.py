@@ -97,6 +97,28 @@ def case_lists(sequenced: DataFrame, cna_files: DataFrame, rna_files: DataFrame,
     return first.select("list_kind", "sample_id", F.row_number().over(w).cast("int").alias("position"))
 
 
+def case_list_fields(members: DataFrame, merged: DataFrame, study_id: str = "study") -> DataFrame:
+    """The fields of every case-list file: ``file_name, field, value, ids``.
+
+    The copy-number list names its category. The sequenced list has a second line with the
+    matched normals of the merged mutations. IDs are in byte order.
+    """
+    file_name = F.concat(F.lit("cases_"), F.col("list_kind"), F.lit(".txt"))
+    lists = members.groupBy("list_kind").agg(F.array_sort(F.collect_set("sample_id")).alias("ids"))
+    normals = merged.select(F.array_sort(F.collect_set("matched_norm_sample_barcode"))).scalar()
+    none, no_ids = F.lit(None).cast("string"), F.lit(None).cast("array<string>")
+
+    def field(name: str, value, ids):
+        return F.struct(F.lit(name).alias("field"), value.alias("value"), ids.alias("ids"))
+
+    return lists.select(file_name.alias("file_name"), F.inline(F.array_compact(F.array(
+        field("stable_id", F.concat(F.lit(f"{study_id}_"), F.col("list_kind")), no_ids),
+        F.when(F.col("list_kind") == "cna",
+               field("case_list_category", F.lit("all_cases_with_cna_data"), no_ids)),
+        field("case_list_ids", none, F.col("ids")),
+        F.when(F.col("list_kind") == "sequenced", field("germline_case_list_ids", none, normals))))))
+
+
 def sample_data_coverage(samples: DataFrame, maf_rows: DataFrame, lab_files: DataFrame) -> DataFrame:
     """For each registered sample, which data kinds exist for it."""
     ids = samples.select("sample_id").where(F.col("sample_id").isNotNull()).distinct()

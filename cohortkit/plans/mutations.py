@@ -98,6 +98,43 @@ def merge_mutations_checked(lab_files: DataFrame, rows: DataFrame,
     return merged.select(*MAF_COLUMNS, *(["path", "line_no"] if keep_source else []))
 
 
+def rerun_rows(lines: DataFrame) -> DataFrame:
+    """Rows of somatic MAF files delivered as text: source, and the columns of the variant key.
+
+    Line one names a file's columns in any case. Missing and empty fields are null, and so is
+    a position that is no whole number.
+    """
+    lines = lines.where(F.col("path").endswith(SOMATIC_SUFFIX))
+    heads = lines.where("line_no = 1").select("path", F.split(F.lower("line"), "\t", -1).alias("names"))
+    fields = F.split("line", "\t", -1)
+
+    def field(name: str):
+        place = F.array_position("names", F.lit(name)).cast("int")
+        return F.nullif(F.when(place > 0, F.get(fields, place - 1)), F.lit(""))
+
+    rows = join_file_rows(lines.where("line_no > 1"), heads).select(
+        "path", "line_no", *[field(name).alias(name) for name in VARIANT_KEY])
+    start = F.col("start_position")
+    return rows.withColumn("start_position", F.when(start.rlike(r"^[+-]?\d+$"), start.try_cast("bigint")))
+
+
+def merge_lineage(lab_files: DataFrame, rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Where each merged variant was taken from, and the copies that it replaced.
+
+    Covers the validated somatic files and the rerun files in ``lines``. The first line by
+    path and number is kept. ``loads`` counts input rows, lines loaded twice each time. Rows
+    are first counted per line, so repeated loads shrink before they are gathered.
+    """
+    key = [*VARIANT_KEY, "path", "line_no"]
+    first = valid_maf_rows(lab_files, rows, SOMATIC_SUFFIX).select(*key)
+    per_line = first.unionByName(rerun_rows(lines)).groupBy(*key).count()
+    sources = F.array_sort(F.collect_list(F.struct("path", "line_no")))
+    return (per_line.groupBy(*VARIANT_KEY).agg(sources.alias("sources"), F.sum("count").alias("loads"))
+            .select(*VARIANT_KEY, F.col("sources")[0]["path"].alias("kept_path"),
+                    F.col("sources")[0]["line_no"].alias("kept_line_no"),
+                    F.slice("sources", F.lit(2), F.size("sources")).alias("replaced"), "loads"))
+
+
 def merge_nonsynonymous_mutations(lab_files: DataFrame, rows: DataFrame,
                                   classes: Sequence[str] = NONSYNONYMOUS_CLASSES) -> DataFrame:
     """Validated somatic merge restricted to the given variant classes."""
@@ -346,3 +383,25 @@ FROM chosen
 MERGE_MUTATIONS_CHECKED_SOURCE_SQL = "WITH " + _checked_sql(SOMATIC_SUFFIX) + """
 SELECT tumor_sample_barcode, path, line_no FROM deduped
 """
+
+MERGE_LINEAGE_SQL = "WITH " + _checked_sql(SOMATIC_SUFFIX) + f""",
+heads AS (SELECT path, string_split(lower(line), chr(9)) AS names FROM text_lines
+          WHERE line_no = 1 AND ends_with(path, '{SOMATIC_SUFFIX}')),
+fields AS (SELECT path, line_no, names, string_split(line, chr(9)) AS f
+           FROM text_lines JOIN heads USING (path) WHERE line_no > 1),
+reruns AS (
+  SELECT {", ".join(f"nullif(f[list_position(names, '{c}')], '') AS {c}" for c in VARIANT_KEY)}, path, line_no
+  FROM fields),
+lines AS (
+  SELECT {", ".join(VARIANT_KEY)}, path, line_no FROM valid
+  UNION ALL SELECT chromosome, CASE WHEN regexp_full_match(start_position, '[+-]?[0-9]+')
+                                    THEN CAST(start_position AS BIGINT) END,
+                   tumor_sample_barcode, reference_allele, tumor_seq_allele2, path, line_no FROM reruns),
+gathered AS (
+  SELECT {", ".join(VARIANT_KEY)}, list_sort(list(DISTINCT {{'path': path, 'line_no': line_no}})) AS s,
+         count(*) AS loads
+  FROM lines GROUP BY ALL)
+SELECT {", ".join(VARIANT_KEY)}, s[1].path AS kept_path, s[1].line_no AS kept_line_no,
+       list_transform(s[2:], lambda x: [x.path, CAST(x.line_no AS VARCHAR)]) AS replaced, loads
+FROM gathered
+"""

@@ -1,6 +1,7 @@
 """Each job against a DuckDB statement of what it returns, on the small and odd tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortkit import jobs
 from cohortkit.plans import summaries
@@ -69,6 +70,7 @@ CASES = [
     ("duplicate_rows_report", jobs.duplicate_rows_report, quality.duplicate_rows_sql(list(STUDY_TABLES))),
     ("substitution_spectrum", jobs.substitution_spectrum, summaries.SUBSTITUTION_SPECTRUM_SQL),
     ("gene_alteration_matrix", jobs.gene_alteration_matrix, summaries.GENE_ALTERATION_MATRIX_SQL),
+    ("treatment_lab_changes", jobs.treatment_lab_changes, clinical.TREATMENT_LAB_CHANGES_SQL),
     ("tumor_normal_pairs", jobs.tumor_normal_pairs, summaries.TUMOR_NORMAL_PAIRS_SQL),
 ]
 
@@ -78,3 +80,11 @@ CASES = [
 def test_job_matches_sql(spark, request, dataset, name, job, sql):
     tables_dir = request.getfixturevalue(dataset)
     assert_same_rows(job(spark, tables_dir), tables_dir, sql)
+
+
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+def test_lineage_matches_sql(spark, request, dataset):
+    tables_dir = request.getfixturevalue(dataset)
+    found = jobs.maf_merge_lineage(spark, tables_dir)
+    pairs = F.transform("replaced", lambda x: F.array(x["path"], x["line_no"].cast("string")))
+    assert_same_rows(found.withColumn("replaced", pairs), tables_dir, mutations.MERGE_LINEAGE_SQL)
