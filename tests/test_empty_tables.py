@@ -20,7 +20,7 @@ JOBS = sorted(
 def empty_tables(sf001, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("empty"))
     con = duckdb.connect()
-    for name in STUDY_TABLES:
+    for name in [*STUDY_TABLES, "text_lines", "vcf_records", "variant_effects", "lift_blocks"]:
         con.execute(f"COPY (SELECT * FROM '{sf001}/{name}.parquet' LIMIT 0) "
                     f"TO '{folder}/{name}.parquet' (FORMAT parquet)")
     return folder
