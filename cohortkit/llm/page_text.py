@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,36 +41,92 @@ _INLINE_TAGS = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "
                 "sub", "sup", "time", "tt", "u", "var", "wbr"}
 _NEVER_CLOSED = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param",
                  "source", "track", "wbr"}
+_PAGE_TAGS = {"html", "head", "body"}
+
+# Start tags that end an open paragraph.
+_ENDS_PARAGRAPH = {"address", "article", "aside", "blockquote", "center", "details", "dialog", "dir",
+                   "div", "dl", "dd", "dt", "fieldset", "figcaption", "figure", "footer", "form", "h1",
+                   "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "li", "main", "menu", "nav",
+                   "ol", "p", "pre", "search", "section", "summary", "table", "ul"}
+# Elements that end an open one of their kind, unless it is outside the list or table they are in.
+_KINDS = {tag: (kind, around) for kind, around in [
+    ({"li"}, {"ul", "ol", "menu"}), ({"dt", "dd"}, {"dl"}), ({"td", "th"}, {"tr", "table"}),
+    ({"tr"}, {"table"}), ({"caption", "thead", "tbody", "tfoot"}, {"table"}), ({"a"}, {"table"}),
+    ({"h1", "h2", "h3", "h4", "h5", "h6"}, {"table"})] for tag in kind}
+
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
+_BESIDE_WORD = (
+    r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|complementary|consent|cookies?|disclaimer|"
+    r"footer|masthead|menu|modal|nav[a-z]*|newsletter|notice|popup|promo[a-z]*|related|share|sidebar|"
+    r"social|sponsor[a-z]*|subscribe|widget)")
+_PLAIN_WORD = (
+    r"(?:area|articles?|bar|block|bottom|box|buttons?|container|form|global|icons?|inner|item|left|"
+    r"links?|list|main|page|posts?|primary|right|secondary|section|site|slot|top|unit|wrap|wrapper|\d+)")
+# A whole name made of such words: "cookie-notice" or "site-footer", not "has-sidebar".
 _BESIDE_NAMES = re.compile(
-    r"(?:^|[\s\"'_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|cookies?|"
-    r"disclaimer|footer|masthead|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|share|"
-    r"sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s\"'_-])", re.IGNORECASE)
+    rf"(?:^|[\s\"'])(?:{_PLAIN_WORD}[_-]+)*{_BESIDE_WORD}(?:[_-]+(?:{_BESIDE_WORD}|{_PLAIN_WORD}))*"
+    r"(?=$|[\s\"'])", re.IGNORECASE)
 
 
-def _is_beside(tag: str, attributes: str, in_main: bool) -> bool:
-    if tag in _BESIDE_TAGS or tag == "header" and not in_main:
-        return True
-    return (tag not in _MAIN_TAGS and tag not in {"html", "body"} and "=" in attributes
-            and any(_BESIDE_NAMES.search(name) for name in _NAMED.findall(attributes)))
+def _inside(tag: str, attributes: str, around: tuple[int, bool]) -> tuple[int, bool]:
+    """The role of an element's text, and whether an article in it would be the page's own.
+
+    Names only hint at a role: layout wrappers carry them too. So an article or main element
+    in a named element or a form is main text again, unless its own name says otherwise or
+    it lies within another article, as comments and teasers do.
+    """
+    role, own = around
+    named = "=" in attributes and any(map(_BESIDE_NAMES.search, _NAMED.findall(attributes)))
+    if tag in _MAIN_TAGS:
+        return around if role == BESIDE and (named or not own) else (MAIN, own and tag == "main")
+    if tag in _BESIDE_TAGS or tag == "header" and role != MAIN:
+        return BESIDE, own and tag == "form"
+    return (BESIDE, own) if named else around
 
 
 def page_blocks(source: str) -> list[tuple[int, str]]:
     """The visible text of a page in order, cut where its role changes.
 
     ``MAIN`` is text inside an article or main element, ``BESIDE`` that of menus, page headers,
-    footers, sidebars, notices, adverts, forms and comments, ``OPEN`` all other. Unclosed
-    elements are allowed: an element that sets a role ends with its own end tag or the page.
+    footers, sidebars, notices, adverts, forms and comments, ``OPEN`` all other. Elements may
+    lack their end tag: paragraphs, list items, table cells and the like end at the next of
+    their kind, and all elements with the one around them. Only an article or main element
+    that holds main text goes on to its own end tag, whatever else is closed in it.
     """
     blocks: list[tuple[int, list[str]]] = []
-    main, beside, depth, place = 0, "", 0, 0
+    opened: list[tuple[str, str, tuple[int, bool]]] = []
+    number: Counter[str] = Counter()
+    place = 0
+
+    def state() -> tuple[int, bool]:
+        return opened[-1][2] if opened else (OPEN, True)
 
     def add(text: str) -> None:
-        role = BESIDE if beside else MAIN if main else OPEN
+        role = state()[0]
         if not blocks or blocks[-1][0] != role:
             blocks.append((role, []))
         blocks[-1][1].append(text)
 
+    def start(tag: str, attributes: str) -> None:
+        opened.append((tag, attributes, _inside(tag, attributes, state())))
+        number[tag] += 1
+
+    def end(tags: set[str], around: set[str] = frozenset()) -> None:
+        if not any(number[tag] for tag in tags):
+            return
+        for k in range(len(opened) - 1, -1, -1):
+            tag, _, (role, _) = opened[k]
+            if tag in tags:
+                ended = opened[k:]
+                del opened[k:]
+                number.subtract(one[0] for one in ended)
+                # Inline elements and forms may end while elements begun in them go on.
+                for later in ended[1:] if tag in _INLINE_TAGS or tag == "form" else []:
+                    start(*later[:2])
+                return
+            if tag in around or tag in _MAIN_TAGS and role == MAIN and not tags & _MAIN_TAGS:
+                return
+
     for mark in _MARKUP.finditer(source):
         if mark.start() > place:
             add(html.unescape(source[place:mark.start()]))
@@ -77,17 +134,16 @@ def page_blocks(source: str) -> list[tuple[int, str]]:
         closing, tag, attributes = mark.group(2), (mark.group(3) or "").lower(), mark.group(4)
         if tag and tag not in _INLINE_TAGS:
             add(" ")
-        if not tag or tag in _NEVER_CLOSED or attributes.endswith("/"):
+        if not closing and tag in _ENDS_PARAGRAPH:
+            end({"p"})
+        if not tag or tag in _NEVER_CLOSED or tag in _PAGE_TAGS or attributes.endswith("/"):
             continue
-        if beside:
-            depth += (-1 if closing else 1) if tag == beside else 0
-            beside = beside if depth else ""
-        elif closing:
-            main -= tag in _MAIN_TAGS and main > 0
-        elif _is_beside(tag, attributes, main > 0):
-            beside, depth = tag, 1
+        if closing:
+            end({tag})
         else:
-            main += tag in _MAIN_TAGS
+            if tag in _KINDS:
+                end(*_KINDS[tag])
+            start(tag, attributes)
     if place < len(source):
         add(html.unescape(source[place:]))
     texts = [(role, " ".join("".join(parts).split())) for role, parts in blocks]

@@ -218,3 +218,22 @@ def test_main_text_of_pages(spark):
                                   "page_id long, url string, html string, host string")
     found = {r.page_id: r.text for r in page_text.extract_main_text(frame).collect()}
     assert found == {1: "T&x a bc d e", 2: "First own text", 3: "Second own text", 4: "", 5: ""}
+
+
+@pytest.mark.parametrize("source, main", [
+    # Pages made up for the test.
+    ('<div class="content has-sidebar"><article>Own text</article></div>', "Own text"),
+    ('<div class="widget"><article>Own text</article></div>', "Own text"),
+    ('<form id="page"><main>Own text</main></form>', "Own text"),
+    ('<article>One <div class="market-share">two</div> three</article>', "One two three"),
+    ('<article><p class="notice">Old<p>One<ul><li class="share">Send<li>two</ul>three</article>',
+     "One two three"),
+    ('<article><dl><dt class="related">More<dd>one</dl>two</article>', "one two"),
+    ('<p class="notice">Old<article>One</div> two</article>', "One two"),
+    ('<article>One<div class="related"><article>Other</article></div></article>', "One"),
+    ('<main>One<div id="comments"><article class="comment">Nice</article></div></main>', "One"),
+    ('<article><a class="share">Send<div>it</a>one</div>two</article>', "one two"),
+])
+def test_names_and_missing_end_tags_keep_the_article(source, main):
+    found = [text for role, text in page_text.page_blocks(source) if role == page_text.MAIN]
+    assert " ".join(found) == main
