@@ -12,19 +12,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm.arrays import flat_text, per_batch, word_hashes, words
+from cohortkit.llm.arrays import flat_text, per_batch, windows, word_hashes, words
 from cohortkit.llm.url_rules import host_and_path
 
 # A run of this many words on two pages of a host is boilerplate.
 RUN_WORDS = 8
 
-# Words outside the main text that one suffix array covers.
-STREAM_WORDS = 1_000_000
-
-# A host with more pages is spread over tasks. Of such hosts there are at most so many, since
-# the limit grows with the number of all pages.
+# A host with more pages or more bytes of markup is split into parts of about this size. Its
+# repeated runs are counted over all parts first, so the split changes the work, never the result.
 HOST_PAGES = 2000
-MOST_SPLIT_HOSTS = 1000
+HOST_BYTES = 16 << 20
+
+# Words outside the main text that one suffix array covers in a part of a split host.
+STREAM_WORDS = 1_000_000
 
 MAIN, OPEN, BESIDE = 0, 1, 2
 
@@ -174,21 +174,46 @@ def repeated_words(stream: np.ndarray, page: np.ndarray) -> np.ndarray:
     group = np.cumsum(fresh) - 1
     several = np.bincount(group[1:], same & (page[order][1:] != page[order][:-1]),
                           minlength=len(order) and group[-1] + 1) > 0
-    starts = order[several[group]]
-    edges = np.zeros(len(stream) + 1, np.int64)
+    return _covered(order[several[group]], len(stream))
+
+
+def _covered(starts: np.ndarray, length: int) -> np.ndarray:
+    """Which of ``length`` words lie in a run that begins at one of ``starts``."""
+    edges = np.zeros(length + 1, np.int64)
     edges[starts] += 1
     np.subtract.at(edges, starts + RUN_WORDS, 1)
     return np.cumsum(edges[:-1]) > 0
 
 
-def _cleaned(pages: list[tuple[list[int], list[str]]]) -> list[tuple[str, int]]:
-    """The main text of each page of one host, and the number of its repeated words."""
+def _outside(pages: list[tuple[list[int], list[str]]]
+             ) -> tuple[list[tuple[int, int, str]], np.ndarray, np.ndarray, np.ndarray]:
+    """Texts outside main text with their page and block, the first word of each, and for all
+    their words the hash and the page."""
     outside = [(k, b, text) for k, (roles, texts) in enumerate(pages)
                for b, (role, text) in enumerate(zip(roles, texts)) if role != MAIN]
     data, offsets = flat_text(pa.array([text for _, _, text in outside], pa.string()))
     starts, ends, first = words(data, offsets)
     page = np.repeat(np.array([k for k, _, _ in outside], np.int64), np.diff(first))
-    covered = repeated_words(word_hashes(data, starts, ends), page)
+    return outside, first, word_hashes(data, starts, ends), page
+
+
+def _page_runs(stream: np.ndarray, page: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each run of ``RUN_WORDS`` within a page, and the run's first word."""
+    runs = windows(stream, RUN_WORDS)
+    whole = np.flatnonzero(page[:len(runs)] == page[len(page) - len(runs):])
+    return runs[whole].view(np.int64), whole
+
+
+def _cleaned(pages: list[tuple[list[int], list[str]]], repeats: np.ndarray) -> list[tuple[str, int]]:
+    """The main text of each page of one host, and the number of its repeated words.
+
+    ``repeats`` holds hashes of runs that are known to be on several pages of the host.
+    """
+    outside, first, stream, page = _outside(pages)
+    covered = repeated_words(stream, page)
+    if len(repeats):
+        runs, starts = _page_runs(stream, page)
+        covered |= _covered(starts[np.isin(runs, repeats)], len(stream))
     repeated = np.bincount(page[covered], minlength=len(pages))
     unique = {(k, b): b" ".join(w for w, again in zip(text.encode().split(), covered[i:j])
                                 if not again).decode()
@@ -201,48 +226,78 @@ def _cleaned(pages: list[tuple[list[int], list[str]]]) -> list[tuple[str, int]]:
     return found
 
 
+def _parsed(batch: pa.RecordBatch) -> list[tuple[list[int], list[str]]]:
+    """The roles and the texts of each page's blocks."""
+    found = [page_blocks(source or "") for source in batch.column("html").to_pylist()]
+    return [([role for role, _ in blocks], [text for _, text in blocks]) for blocks in found]
+
+
+def _repeats(pages: DataFrame) -> DataFrame:
+    """For each part of the hosts in ``pages``, its runs that several pages of the host share.
+
+    Returns ``part, repeats``, the runs as hashes. Only those outside main text count.
+    """
+    def runs_of(batch: pa.RecordBatch) -> pa.RecordBatch:
+        _, _, stream, page = _outside(_parsed(batch))
+        runs, starts = _page_runs(stream, page)
+        order = np.lexsort((runs, page[starts]))
+        runs, page = runs[order], page[starts][order]
+        fresh = np.append(True, (runs[1:] != runs[:-1]) | (page[1:] != page[:-1]))[:len(runs)]
+        rows = pa.array(page[fresh])
+        return pa.record_batch([batch.column("host_key").take(rows), batch.column("part").take(rows),
+                                pa.array(runs[fresh])], ["host_key", "part", "run"])
+
+    return (pages.select(F.xxhash64("host").alias("host_key"), "part", "html")
+            .mapInArrow(per_batch(runs_of, "html"), "host_key long, part long, run long")
+            .groupBy("host_key", "run").agg(F.count("*").alias("pages"), F.collect_set("part").alias("parts"))
+            .where("pages > 1").select("run", F.explode("parts").alias("part"))
+            .groupBy("part").agg(F.collect_list("run").alias("repeats")))
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """The main text of every page, white space reduced to single spaces.
 
     Markup settles what it can (``page_blocks``): text in an article or main element is the
     main text. On pages without one it is the text outside menus, footers and the like, less
-    every run of words that other pages of the host repeat. For that the hosts' pages are
-    brought together, large hosts over several tasks, and the words outside main text form
-    one stream per host and task with a suffix array over it. A null page has no text.
-    Returns ``page_id, url, text, n_chars, n_repeated``, one row per page row;
-    ``n_repeated`` counts the repeated words found outside main text.
+    every run of words that other pages of the host repeat. For that each host's pages are
+    brought together, and a suffix array over the words outside main text finds the runs. A
+    large host is split into parts, which also get the runs that they share with other parts.
+    A null page has no text. Returns ``page_id, url, text, n_chars, n_repeated``, one row per
+    page row; ``n_repeated`` counts the repeated words found outside main text.
     """
     url = F.col("url").cast("string")
-    hosts = pages.groupBy(host_and_path(url)[0].alias("host")).count()
-    limit = max(HOST_PAGES, pages.count() // MOST_SPLIT_HOSTS)
-    large = hosts.where(F.col("count") > limit).collect()
-    names, sizes = (F.array(*map(F.lit, column)) for column in
-                    ([row["host"] for row in large] or [""], [row["count"] for row in large] or [0]))
-    place = F.array_position(names, F.col("host")).cast("int")
-    part = F.when(place > 0, F.pmod(F.xxhash64("page_id", "url"), F.ceil(F.get(sizes, place - 1) / limit)))
+    source = pages.select(F.col("page_id").cast("long"), url.alias("url"), F.col("html").cast("string"),
+                          F.coalesce(host_and_path(url)[0], F.lit("")).alias("host"))
+    large = (source.groupBy("host")
+             .agg(F.greatest(F.ceil(F.count("*") / HOST_PAGES),
+                             F.ceil(F.sum(F.octet_length("html")) / HOST_BYTES)).alias("parts"))
+             .where("parts > 1"))
+    part = F.xxhash64("host", F.pmod(F.xxhash64("page_id", "url"), F.coalesce("parts", F.lit(1))))
 
     def split(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [page_blocks(source or "") for source in batch.column("html").to_pylist()]
-        roles = pa.array([[role for role, _ in blocks] for blocks in found], pa.list_(pa.int32()))
-        texts = pa.array([[text for _, text in blocks] for blocks in found], pa.list_(pa.string()))
-        return pa.record_batch([batch.column("page_id"), batch.column("url"), batch.column("host"),
-                                roles, texts], ["page_id", "url", "host", "roles", "texts"])
+        roles, texts = zip(*_parsed(batch))
+        return pa.record_batch([batch.column("page_id"), batch.column("url"), batch.column("part"),
+                                pa.array(roles, pa.list_(pa.int32())),
+                                pa.array(texts, pa.list_(pa.string()))],
+                               ["page_id", "url", "part", "roles", "texts"])
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, host, size = [], None, 0
+        held, part, size, repeats = [], None, 0, np.zeros(0, np.int64)
         for batch in batches:
             for row in zip(*(batch.column(k).to_pylist() for k in range(6))):
-                if held and ((row[2], row[5]) != host or size > STREAM_WORDS):
-                    yield result(held)
+                if held and (row[2] != part or len(repeats) and size > STREAM_WORDS):
+                    yield result(held, repeats)
                     held, size = [], 0
-                held.append(row)
-                host = row[2], row[5]
-                size += sum(t.count(" ") + 1 for r, t in zip(row[3], row[4]) if r != MAIN)
+                if row[2] != part:
+                    part, repeats = row[2], np.array(row[5] or [], np.int64)
+                if row[5] is None:
+                    held.append(row)
+                    size += sum(t.count(" ") + 1 for r, t in zip(row[3], row[4]) if r != MAIN)
         if held:
-            yield result(held)
+            yield result(held, repeats)
 
-    def result(held: list[tuple]) -> pa.RecordBatch:
-        texts = _cleaned([row[3:5] for row in held])
+    def result(held: list[tuple], repeats: np.ndarray) -> pa.RecordBatch:
+        texts = _cleaned([row[3:5] for row in held], repeats)
         return pa.record_batch(
             [pa.array([row[0] for row in held], pa.int64()),
              pa.array([row[1] for row in held], pa.string()),
@@ -251,12 +306,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
              pa.array([number for _, number in texts], pa.int64())],
             ["page_id", "url", "text", "n_chars", "n_repeated"])
 
-    return (pages.select(F.col("page_id").cast("long"), url.alias("url"),
-                         host_and_path(url)[0].alias("host"), F.col("html").cast("string"))
-            .mapInArrow(per_batch(split, "html"), "page_id long, url string, host string, "
+    repeats = _repeats(source.join(F.broadcast(large), "host").withColumn("part", part))
+    return (source.join(F.broadcast(large), "host", "left").select("page_id", "url", part.alias("part"), "html")
+            .mapInArrow(per_batch(split, "html"), "page_id long, url string, part long, "
                         "roles array<int>, texts array<string>")
-            .withColumn("part", F.coalesce(part, F.lit(0)))
-            .repartition("host", "part").sortWithinPartitions("host", "part")
+            .unionByName(repeats, allowMissingColumns=True)
+            .repartition("part").sortWithinPartitions("part", F.col("repeats").isNull())
             .mapInArrow(clean, "page_id long, url string, text string, n_chars long, n_repeated long"))
 
 

@@ -237,3 +237,15 @@ def test_main_text_of_pages(spark):
 def test_names_and_missing_end_tags_keep_the_article(source, main):
     found = [text for role, text in page_text.page_blocks(source) if role == page_text.MAIN]
     assert " ".join(found) == main
+
+
+def test_runs_that_two_pages_of_a_large_host_share_are_removed(spark):
+    # Pages made up for the test: each menu is on two of the host's many pages.
+    frame = spark.range(5000).select(
+        F.col("id").alias("page_id"), F.concat(F.lit("http://h.example/"), "id").alias("url"),
+        F.concat(F.lit("<div>"), F.concat_ws(" ", *(F.concat(F.lit(f"menu{k}of"), F.expr("id % 2500"))
+                                                    for k in range(9))),
+                 F.lit("</div><p>own"), "id", F.lit("</p>")).alias("html"))
+    found = page_text.extract_main_text(frame).collect()
+    assert sorted((r.page_id, r.text, r.n_repeated) for r in found) == [
+        (k, f"own{k}", 9) for k in range(5000)]
