@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import base64
+import heapq
 import os
 import zlib
+from collections import Counter, defaultdict
 from functools import lru_cache
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -23,9 +26,6 @@ SEPARATOR_ID = 0
 # sequence that is not full, so larger groups would gain next to nothing.
 PIECES_PER_GROUP = 50_000
 
-# The emptiest sequences that one round of the search tries to drain.
-DRAINED = 4
-
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
 
@@ -101,8 +101,38 @@ class Bins:
             by_room[room - length].append(chosen)
             rooms |= 1 << (room - length)
 
-    def improve(self, lengths: np.ndarray, rounds: int) -> None:
-        """Moves and exchanges pieces between underfull sequences until some are empty.
+    def exact_fit(self, lengths: np.ndarray) -> None:
+        """Fills one sequence after the other, longest piece first, to the last token if possible.
+
+        Once one or two of the remaining pieces fill a sequence exactly, they close it; until
+        then it takes the longest piece that fits. Of all such pairs of lengths the one with
+        most pieces left is used, so that no length runs out early.
+        """
+        by_length: list[list[int]] = [[] for _ in range(self.capacity + 1)]
+        for piece in np.argsort(-lengths, kind="stable").tolist()[::-1]:
+            by_length[lengths[piece]].append(piece)
+        number = np.array([len(pieces) for pieces in by_length])
+        left = sum(1 << n for n, pieces in enumerate(by_length) if pieces)  # lengths that remain
+        while left:
+            self.pieces.append([])
+            room = self.capacity
+            while fitting := left & ((2 << room) - 1):
+                length = fitting.bit_length() - 1
+                if self.pieces[-1] and length < room:
+                    pairs = np.minimum(number[:room + 1], number[room::-1])
+                    if room % 2 == 0:
+                        pairs[room // 2] //= 2
+                    most = int(np.argmax(pairs))
+                    length = max(most, room - most) if pairs[most] else length
+                self.pieces[-1].append(by_length[length].pop())
+                room -= length
+                number[length] -= 1
+                if not number[length]:
+                    left ^= 1 << length
+            self.filled.append(self.capacity - room)
+
+    def improve(self, lengths: np.ndarray) -> None:
+        """Moves and exchanges pieces between underfull sequences until no step is left.
 
         A move puts a piece into a fuller sequence. An exchange gives a fuller sequence one
         longer piece for one or for two shorter ones. Every step raises the sum of squared
@@ -110,50 +140,101 @@ class Bins:
         number of sequences equals the least possible one.
         """
         least = -(-int(lengths.sum()) // self.capacity)
-        for _ in range(rounds):
-            open_bins = sorted((b for b, f in enumerate(self.filled) if 0 < f < self.capacity),
-                               key=lambda b: -self.filled[b])
-            if sum(f > 0 for f in self.filled) <= least or len(open_bins) < 2:
-                return
+        changed = True
+        while changed and sum(f > 0 for f in self.filled) > least:
             changed = False
-            for giver in open_bins[:-DRAINED - 1:-1]:
-                for piece in sorted(self.pieces[giver], key=lambda p: -lengths[p]):
-                    changed |= any(self._raise_fill(piece, giver, taker, lengths)
-                                   for taker in open_bins
-                                   if taker != giver and self.filled[taker] < self.capacity
-                                   and self.filled[taker] >= self.filled[giver])
-            if not changed:
-                return
-
-    def _raise_fill(self, piece: int, giver: int, taker: int, lengths: np.ndarray) -> bool:
-        """Gives ``piece`` to ``taker``, if needed for one or two of its shorter pieces."""
-        room, length = self.capacity - self.filled[taker], int(lengths[piece])
-        back: list[int] | None = [] if length <= room else None
-        if back is None:
-            held = sorted(self.pieces[taker], key=lambda p: lengths[p])
-            fits = [p for p in held if length - room <= lengths[p] < length]
-            back = [fits[0]] if fits else None
-            for k, one in enumerate(held if back is None else []):
-                two = next((p for p in held[k + 1:]
-                            if length - room <= lengths[one] + lengths[p] < length), None)
-                if two is not None:
-                    back = [one, two]
-                    break
-        if back is None:
-            return False
-        gained = length - int(sum(lengths[p] for p in back))
-        self.pieces[giver] = [p for p in self.pieces[giver] if p != piece] + back
-        self.pieces[taker] = [p for p in self.pieces[taker] if p not in back] + [piece]
-        self.filled[giver] -= gained
-        self.filled[taker] += gained
-        return True
-
-
-def packed(lengths: np.ndarray, capacity: int, rounds: int = 20) -> tuple[np.ndarray, np.ndarray]:
+            givers = sorted((b for b, f in enumerate(self.filled) if 0 < f < self.capacity),
+                            key=lambda b: self.filled[b])
+            takers = Takers(self, lengths)
+            for giver in givers:
+                takers.add(giver)
+            for giver in givers:
+                takers.closed.add(giver)
+                waiting = sorted(self.pieces[giver], key=lambda p: -lengths[p])
+                while waiting and self.filled[giver] < self.capacity:
+                    piece = waiting.pop(0)
+                    back = takers.exchange(piece, giver)
+                    if back is not None:
+                        changed = True
+                        waiting = sorted(waiting + back, key=lambda p: -lengths[p])
+
+
+class Takers:
+    """Underfull sequences by what they can give back for a longer piece.
+
+    For each number of tokens that a sequence can give back with none, one or two of its
+    pieces, a heap holds the sequences by their room. Each step changes a sequence's room, so
+    an entry with another room is outdated.
+    """
+
+    def __init__(self, bins: Bins, lengths: np.ndarray):
+        self.bins, self.lengths = bins, lengths.tolist()
+        self.closed: set[int] = set()
+        self.heaps: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        # The longest piece that some sequence can take when it gives back so many tokens.
+        self.longest = np.zeros(bins.capacity + 1, np.int64)
+
+    def add(self, taker: int) -> None:
+        room = self.bins.capacity - self.bins.filled[taker]
+        if not room:
+            return
+        own = Counter(self.lengths[p] for p in self.bins.pieces[taker])
+        twice = {2 * length for length, number in own.items() if number > 1}
+        for given in {0, *own, *twice, *map(sum, combinations(own, 2))}:
+            heapq.heappush(self.heaps[given], (-room, taker))
+            if self.longest[given] < given + room:
+                self.longest[given] = given + room
+
+    def exchange(self, piece: int, giver: int) -> list[int] | None:
+        """Gives ``piece`` to the sequence that gives back least, and returns what that is."""
+        length = self.lengths[piece]
+        while True:
+            given = int(np.argmax(self.longest[:length] >= length))
+            if self.longest[given] < length:
+                return None
+            heap, filled = self.heaps[given], self.bins.filled
+            while heap and (heap[0][1] in self.closed
+                            or -heap[0][0] != self.bins.capacity - filled[heap[0][1]]):
+                heapq.heappop(heap)
+            self.longest[given] = given - heap[0][0] if heap else 0
+            if self.longest[given] >= length:
+                break
+        taker = heap[0][1]
+        back = self._pieces_of(taker, given)
+        self.bins.pieces[giver] = [p for p in self.bins.pieces[giver] if p != piece] + back
+        self.bins.pieces[taker] = [p for p in self.bins.pieces[taker] if p not in back] + [piece]
+        filled[giver] -= length - given
+        filled[taker] += length - given
+        self.add(taker)
+        return back
+
+    def _pieces_of(self, taker: int, given: int) -> list[int]:
+        """None, one or two pieces of a sequence with ``given`` tokens in all."""
+        seen: dict[int, int] = {}
+        for piece in self.bins.pieces[taker] if given else []:
+            length = self.lengths[piece]
+            if length == given:
+                return [piece]
+            seen.setdefault(length, piece)
+        for piece in self.bins.pieces[taker] if given else []:
+            other = seen.get(given - self.lengths[piece], piece)
+            if other != piece:
+                return [piece, other]
+        return []
+
+
+def packed(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """For each piece the number of its sequence (from 0) and its place in there."""
-    bins = Bins(capacity)
-    bins.best_fit(lengths)
-    bins.improve(lengths, rounds)
+    found, least = [], -(-int(lengths.sum()) // capacity)
+    for fill, improve in [(Bins.best_fit, False), (Bins.exact_fit, True), (Bins.best_fit, True)]:
+        bins = Bins(capacity)
+        fill(bins, lengths)
+        if improve:
+            bins.improve(lengths)
+        found.append((sum(f > 0 for f in bins.filled), bins))
+        if found[-1][0] <= least:
+            break
+    bins = min(found, key=lambda one: one[0])[1]
     sequence, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
     for number, pieces in enumerate(x for x in bins.pieces if x):
         sequence[pieces] = number
@@ -166,9 +247,9 @@ def pack_documents(docs: DataFrame, ranks_file: str, max_tokens: int = MAX_TOKEN
     """Packs all documents into few sequences of at most ``max_tokens`` tokens.
 
     Documents are tokenized where they are read; only lengths and checksums are shuffled,
-    into groups of about ``pieces_per_group``. Each group is packed longest piece first into
-    the fullest sequence with room, then improved by exchanges (``Bins.improve``). Adds
-    ``sequence_id`` and ``offset`` to the columns of ``token_pieces``. Repeated rows are
+    into groups of about ``pieces_per_group``. Each group is packed longest piece first, both
+    into the fullest sequence with room and by exact fits, and improved by exchanges until none
+    is left (``Bins.improve``); the packing with fewer sequences stays. Adds ``sequence_id`` and ``offset`` to the columns of ``token_pieces``. Repeated rows are
     packed as often as they occur; an empty table gives no sequence.
     """
     pieces = token_pieces(docs, ranks_file, max_tokens)

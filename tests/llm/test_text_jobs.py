@@ -77,6 +77,14 @@ def test_exchanges_drain_sequences_that_best_fit_leaves():
     assert np.bincount(sequence, lengths).max() <= 2048
 
 
+def test_large_groups_leave_few_needless_sequences():
+    import numpy as np
+    lengths = np.random.default_rng(0).integers(465, 901, 10_000)
+    sequence, _ = packing.packed(lengths, 2048)
+    assert np.bincount(sequence, lengths).max() <= 2048
+    assert sequence.max() + 1 <= 1.02 * lengths.sum() / 2048
+
+
 def test_encoding_equals_the_tokenizer_and_decodes_to_the_text(docs, empty):
     path = os.path.join(FOLDER, "byte_bpe_multi_50k.tiktoken")
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
