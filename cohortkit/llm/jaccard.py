@@ -70,8 +70,14 @@ def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
     return counts["shingle"].to_numpy(np.int64)[::-1].view(np.uint64)
 
 
+def named_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id, text, text_key``: with its text's hash a row is known even if its id repeats."""
+    text = F.col("text").cast("string")
+    return docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64(text).alias("text_key"))
+
+
 def signed_documents(docs: DataFrame, width: int, percent: int, common: np.ndarray) -> DataFrame:
-    """Each document's number of shingles, the hash of its set, and its prefix.
+    """Each document's text hash, number of shingles, the hash of its set, and its prefix.
 
     With all shingles in one global order, rare ones first, two sets of the wanted
     similarity share one of their first shingles; ``prefix`` holds as many as that takes.
@@ -94,14 +100,14 @@ def signed_documents(docs: DataFrame, width: int, percent: int, common: np.ndarr
         offsets = np.append(0, np.cumsum([len(p) for p in prefixes]))
         flat = np.concatenate([*prefixes, np.zeros(0, np.uint64)]).view(np.int64)
         return pa.record_batch(
-            [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
+            [batch.column(0), batch.column(2), pa.array([len(s) for s in sets], pa.int64()),
              pa.array(np.array(keys, np.uint64).view(np.int64)),
              pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))],
-            ["doc_id", "size", "set_key", "prefix"])
+            ["doc_id", "text_key", "size", "set_key", "prefix"])
 
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return (named_texts(docs)
             .mapInArrow(per_batch(sign, "text"),
-                        "doc_id long, size long, set_key long, prefix array<long>")
+                        "doc_id long, text_key long, size long, set_key long, prefix array<long>")
             .withColumn("group", F.xxhash64("size", "prefix")))
 
 
@@ -167,28 +173,23 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Puts documents into components linked by similar sets of word shingles.
+def _with_first(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``doc_id, size`` of every row and the ``first`` row of its component (``similar_documents``).
 
-    Two documents link if their shared shingles are at least ``percent`` of all their
-    shingles. Documents with the same number of shingles and the same prefix form one group
-    (``signed_documents``). Groups that share prefix shingles are connected as far as their
-    members may be similar (``possible_links``), without pairing the members of large lists.
-    The members of each connected component are then compared by their whole sets, in blocks
-    of bounded size. Returns ``doc_id, size, component_id`` for every row; the component is
-    the least ``doc_id`` in it. Texts without words link with nothing; rows without a
-    ``doc_id`` take part and keep a null component if no other row of it has one.
+    ``first`` names a row by ``doc_id`` and ``text_key``. It has the least ``doc_id``; a row
+    without one comes first only where no other has one.
     """
     spark = docs.sparkSession
     table = new_work_dir(spark, "shingle-prefixes")
     signed_documents(docs, width, percent, common_shingles(docs, width)).write.parquet(table)
     signed = spark.read.parquet(table)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
     sets = (signed.where("size > 0").groupBy("set_key", "size", "group")
-            .agg(F.min("doc_id").alias("doc_id")))
+            .agg(F.min(row).alias("row")))
 
     chains = edge_components(possible_links(signed, percent))
     candidates = (sets.join(chains, sets["group"] == chains["node"], "left")
-                  .select("set_key", "doc_id", "size",
+                  .select("set_key", "row", "size",
                           F.coalesce("label", "group").alias("chain")))
     blocks = (candidates.groupBy("chain")
               .agg(F.count("*").alias("sets"),
@@ -196,7 +197,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
               .where("sets > 1"))
     compared = (candidates.join(blocks, "chain")
                 .withColumn("own", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
-                .select("doc_id", "set_key", "chain", F.explode(F.transform(
+                .select("row", "set_key", "chain", F.explode(F.transform(
                     F.sequence(F.lit(0), F.col("blocks") - 1),
                     lambda k: F.struct(F.least("own", k).alias("i"), F.greatest("own", k).alias("j")))
                 ).alias("block")))
@@ -217,20 +218,38 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
             names = np.array(list(held), np.int64)[np.array(found)]
             yield pa.record_batch([pa.array(names[:, 0]), pa.array(names[:, 1])], ["a", "b"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    verified = (texts.join(compared, texts["doc_id"].eqNullSafe(compared["doc_id"]))
+    texts = named_texts(docs)
+    verified = (texts.join(compared, texts["doc_id"].eqNullSafe(compared["row.doc_id"])
+                           & (texts["text_key"] == compared["row.text_key"]))
                 .select("chain", "block.i", "block.j", "set_key", "text")
                 .repartition("chain", "i", "j").sortWithinPartitions("chain", "i", "j")
                 .mapInArrow(compare, "a long, b long"))
     labels = edge_components(verified)
-    component = F.coalesce("label", "set_key")
     members = sets.join(labels, sets["set_key"] == labels["node"], "left").select(
-        "set_key", "doc_id", component.alias("component"))
-    least = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = members.join(least, "component").select("set_key", "component_id")
-    return (signed.select("doc_id", "size", F.when(F.col("size") > 0, F.col("set_key")).alias("set_key"))
+        "set_key", "row", F.coalesce("label", "set_key").alias("component"))
+    least = members.groupBy("component").agg(F.min("row").alias("first"))
+    named = members.join(least, "component").select("set_key", "first")
+    return (signed.select("doc_id", "size", row.alias("own"),
+                          F.when(F.col("size") > 0, F.col("set_key")).alias("set_key"))
             .join(named, "set_key", "left")
-            .select("doc_id", "size", F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select("doc_id", "size", F.coalesce("first", "own").alias("first")))
+
+
+def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Puts documents into components linked by similar sets of word shingles.
+
+    Two documents link if their shared shingles are at least ``percent`` of all their
+    shingles. Documents with the same number of shingles and the same prefix form one group
+    (``signed_documents``). Groups that share prefix shingles are connected as far as their
+    members may be similar (``possible_links``), without pairing the members of large lists.
+    The members of each connected component are then compared by their whole sets, in blocks
+    of bounded size. Returns ``doc_id, size, component_id`` for every row; the component is
+    the least ``doc_id`` in it. Texts without words link with nothing; rows without a
+    ``doc_id`` take part and keep a null component if no other row of it has one. Rows that
+    repeat a ``doc_id`` with another text are documents of their own.
+    """
+    return _with_first(docs, width, percent).select(
+        "doc_id", "size", F.col("first.doc_id").alias("component_id"))
 
 
 def document_components(spark: SparkSession, tables: str) -> DataFrame:
@@ -242,11 +261,11 @@ def document_components(spark: SparkSession, tables: str) -> DataFrame:
 def one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Keeps one document of each component of ``similar_documents``, with all its columns.
 
-    That is the one with the least ``doc_id``; of rows that repeat this id, one stays. Rows
-    without a ``doc_id`` can't be told apart and all stay.
+    That is the one with the least ``doc_id``. Of rows that repeat both id and text, one stays;
+    rows that repeat only the id, or have none, are told apart by their text.
     """
-    first = (similar_documents(docs, width, percent).where("doc_id = component_id")
-             .select(F.col("doc_id").alias("kept_id")).distinct())
-    named = docs.where("doc_id is not null")
-    return (named.join(first, named["doc_id"].cast("long") == first["kept_id"], "left_semi")
-            .dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null")))
+    first = _with_first(docs, width, percent).select(
+        F.col("first.doc_id").alias("kept_id"), F.col("first.text_key").alias("kept_text")).distinct()
+    return (docs.join(first, docs["doc_id"].cast("long").eqNullSafe(first["kept_id"])
+                      & (F.xxhash64(docs["text"].cast("string")) == first["kept_text"]), "left_semi")
+            .dropDuplicates(["doc_id", "text"]))

@@ -130,6 +130,21 @@ def test_components_equal_all_pairs(docs, empty):
     assert kept.where("doc_id is not null").count() == len({c for d, _, c in expected if d is not None})
 
 
+def test_rows_with_repeated_or_missing_ids_are_told_apart_by_text(spark):
+    # Texts made up for the test; "near" differs from its pair in the last word.
+    texts = [" ".join(f"{name}{k}" for k in range(40)) for name in "abcdef"]
+    near = [text.rsplit(" ", 1)[0] + " changed" for text in texts]
+    rows = [(1, texts[0]), (1, texts[1]), (1, texts[2]), (2, near[0]), (3, near[1]), (4, near[2]),
+            (None, texts[3]), (None, texts[4]), (None, texts[5]), (7, near[3]), (8, near[4]), (None, near[5])]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted((tuple(r)[::2] for r in jaccard.similar_documents(frame).collect()), key=str)
+    assert found == sorted([(1, 1)] * 3 + [(2, 1), (3, 1), (4, 1), (7, 7), (8, 8), (None, 7), (None, 8),
+                                           (None, None), (None, None)], key=str)
+    kept = {tuple(r) for r in jaccard.one_of_each(frame).collect()}
+    assert len(kept) == 6
+    assert kept > {(1, texts[0]), (1, texts[1]), (1, texts[2]), (7, near[3]), (8, near[4])}
+
+
 def test_fingerprints_follow_the_next_document(docs, empty):
     rows = sorted(texts_of(docs), key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
     following = [text for _, text in rows[1:] + rows[:1]]
