@@ -105,18 +105,22 @@ def case_list_fields(members: DataFrame, merged: DataFrame, study_id: str = "stu
     """
     file_name = F.concat(F.lit("cases_"), F.col("list_kind"), F.lit(".txt"))
     lists = members.groupBy("list_kind").agg(F.array_sort(F.collect_set("sample_id")).alias("ids"))
-    normals = merged.select(F.array_sort(F.collect_set("matched_norm_sample_barcode"))).scalar()
+    normals = (merged.groupBy(F.lit("sequenced").alias("list_kind"))
+               .agg(F.array_sort(F.collect_set("matched_norm_sample_barcode")).alias("normals")))
     none, no_ids = F.lit(None).cast("string"), F.lit(None).cast("array<string>")
 
     def field(name: str, value, ids):
         return F.struct(F.lit(name).alias("field"), value.alias("value"), ids.alias("ids"))
 
+    lists = lists.join(normals, "list_kind", "left")
     return lists.select(file_name.alias("file_name"), F.inline(F.array_compact(F.array(
         field("stable_id", F.concat(F.lit(f"{study_id}_"), F.col("list_kind")), no_ids),
         F.when(F.col("list_kind") == "cna",
                field("case_list_category", F.lit("all_cases_with_cna_data"), no_ids)),
         field("case_list_ids", none, F.col("ids")),
-        F.when(F.col("list_kind") == "sequenced", field("germline_case_list_ids", none, normals))))))
+        F.when(F.col("list_kind") == "sequenced",
+               field("germline_case_list_ids", none,
+                     F.coalesce("normals", F.array().cast("array<string>"))))))))
 
 
 def sample_data_coverage(samples: DataFrame, maf_rows: DataFrame, lab_files: DataFrame) -> DataFrame:

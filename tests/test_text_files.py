@@ -54,3 +54,8 @@ def test_case_list_fields(spark):
         ("cases_cna.txt", "stable_id"): "study_cna", ("cases_cna.txt", "case_list_category"): "all_cases_with_cna_data",
         ("cases_cna.txt", "case_list_ids"): ["A", "B"], ("cases_sequenced.txt", "stable_id"): "study_sequenced",
         ("cases_sequenced.txt", "case_list_ids"): ["A"], ("cases_sequenced.txt", "germline_case_list_ids"): ["N1", "N2"]}
+    # The normals stay on the executors: no value of the plan is computed ahead of it.
+    plan = cohort.case_list_fields(members, merged)._jdf.queryExecution().optimizedPlan().toString()
+    assert "subquery" not in plan.lower()
+    found = cohort.case_list_fields(members, merged.limit(0)).where("field = 'germline_case_list_ids'").collect()
+    assert [r.ids for r in found] == [[]]
