@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +53,18 @@ def _windows(column: pa.Array, width: int) -> tuple[np.ndarray, ...]:
     return data, starts, ends, first, hashes[places], places
 
 
+def _packed(hashes: np.ndarray) -> bytes:
+    """Sorted hashes with all first bytes together, then all second ones and so on.
+
+    The upper bytes of sorted numbers hardly change, so the shuffle's compression takes them out.
+    """
+    return hashes.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64)[:, 0]
+
+
 def _earlier(windows: DataFrame) -> DataFrame:
     """For each part, the hashes of its windows that an earlier part has as well.
 
@@ -61,7 +74,7 @@ def _earlier(windows: DataFrame) -> DataFrame:
         parts = table.column("part").to_numpy()
         lists = table.column("hashes").to_pylist()
         order = np.argsort(parts, kind="stable")
-        hashes = np.concatenate([np.frombuffer(lists[k], np.uint64) for k in order])
+        hashes = np.concatenate([_unpacked(lists[k]) for k in order])
         part = np.repeat(parts[order], [len(lists[k]) // 8 for k in order])
         order = np.argsort(hashes, kind="stable")
         hashes, part = hashes[order], part[order]
@@ -72,7 +85,7 @@ def _earlier(windows: DataFrame) -> DataFrame:
         part, hashes = part[later], hashes[later]
         order = np.argsort(part, kind="stable")
         names, cuts = np.unique(part[order], return_index=True)
-        found = [x.tobytes() for x in np.split(hashes[order], cuts[1:])] if len(names) else []
+        found = [_packed(x) for x in np.split(hashes[order], cuts[1:])] if len(names) else []
         return pa.table({"part": pa.array(names, pa.int64()), "hashes": pa.array(found, pa.binary())})
 
     return windows.groupBy("range").applyInArrow(count, "part long, hashes binary")
@@ -85,7 +98,7 @@ def remove_repeats(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     other by ``doc_id`` (null first), rows with equal ids by text; a second row with the same
     id and text is a copy like any other. What counts is the input, not what is left of it.
 
-    The corpus is written in that order, in parts of some megabytes. Each part sends the
+    The corpus is written in that order, in compressed parts of some megabytes. Each part sends the
     rolling hashes of all its windows, each once, to tasks by ranges of the hash. There the
     windows are counted over all parts, and those that an earlier part has go back. Within a
     part the first of several equal windows is known by its place. A passage that a third of
@@ -97,58 +110,68 @@ def remove_repeats(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     ``removed``, the longest intervals of removed words as ``first`` and ``last`` word from 0.
     A null or empty text has no words. Other columns are ignored.
     """
-    spark = docs.sparkSession
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     size = docs.select(F.sum(F.octet_length(text))).first()[0] or 0
     count = 1 + size // PART_BYTES
     ranges = 1 + count // PARTS_PER_RANGE
-    ordered = new_work_dir(spark, "ordered-texts")
+    table = new_work_dir(docs.sparkSession, "ordered-texts")
     (docs.select(F.col("doc_id").cast("long"), text.alias("text"))
      .repartitionByRange(count, "doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", "text")
-     .select(F.spark_partition_id().cast("long").alias("part"),
-             F.monotonically_increasing_id().alias("place"), "doc_id", "text")
-     .write.option("compression", "zstd").parquet(ordered))
-    rows = spark.read.parquet(ordered)
+     .mapInArrow(_parts, "part long, texts binary").write.parquet(table))
+    parts = docs.sparkSession.read.parquet(table)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, part, size = [], None, 0
-        for batch in (piece for whole in batches for piece in slices(whole, "text")):
-            parts = batch.column("part").to_numpy()
-            cuts = [0, *np.flatnonzero(np.diff(parts)) + 1, len(parts)]
-            for start, end in zip(cuts, cuts[1:]):
-                if held and (parts[start] != part or size > PART_BYTES):
-                    yield dealt(part, held)
-                    held, size = [], 0
-                hashes = _windows(batch.column("text").slice(start, end - start), width)[4]
-                part, size = parts[start], size + hashes.nbytes
-                held.append(hashes)
-        if held:
-            yield dealt(part, held)
-
-    def dealt(part: int, held: list[np.ndarray]) -> pa.RecordBatch:
-        hashes = np.unique(np.concatenate(held))
-        # Ranges are even shares of the upper half of the hash, so they come in order.
-        numbers = (hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
-        names, cuts = np.unique(numbers, return_index=True)
-        found = [x.tobytes() for x in np.split(hashes, cuts[1:])] if len(names) else []
-        return pa.record_batch([pa.array(names.astype(np.int64)), pa.array(np.full(len(names), part)),
-                                pa.array(found, pa.binary())], ["range", "part", "hashes"])
-
-    windows = rows.select("part", "text").mapInArrow(send, "range long, part long, hashes binary")
+        for batch in batches:
+            for part, texts in zip(batch.column("part").to_pylist(), batch.column("texts")):
+                hashes = np.unique(_windows(_opened(texts).column("text"), width)[4])
+                # Ranges are even shares of the upper half of the hash, so they come in order.
+                numbers = (hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+                names, cuts = np.unique(numbers, return_index=True)
+                found = [_packed(x) for x in np.split(hashes, cuts[1:])] if len(names) else []
+                yield pa.record_batch(
+                    [pa.array(names.astype(np.int64)), pa.array([part] * len(names), pa.int64()),
+                     pa.array(found, pa.binary())], ["range", "part", "hashes"])
 
     def clean(texts: pa.Table, repeats: pa.Table) -> pa.Table:
-        texts = texts.sort_by("place").combine_chunks()
-        column = texts.column("text").combine_chunks() if len(texts) else pa.array([], pa.string())
-        known = np.frombuffer(b"".join(repeats.column("hashes").to_pylist()), np.uint64)
-        kept, removed, n_words = _cleaned(column, known, width)
-        return pa.table([texts.column("doc_id"), n_words, kept, removed],
+        held = _opened(texts.column("texts")[0])
+        known = np.concatenate([np.zeros(0, np.uint64), *map(_unpacked, repeats.column("hashes").to_pylist())])
+        kept, removed, n_words = _cleaned(held.column("text"), known, width)
+        return pa.table([held.column("doc_id"), n_words, kept, removed],
                         ["doc_id", "n_words", "kept", "removed"])
 
-    return (rows.groupBy("part").cogroup(_earlier(windows).groupBy("part"))
+    windows = parts.mapInArrow(send, "range long, part long, hashes binary")
+    return (parts.groupBy("part").cogroup(_earlier(windows).groupBy("part"))
             .applyInArrow(clean, "doc_id long, n_words long, kept string, "
                           "removed array<struct<first: long, last: long>>"))
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ordered documents in compressed parts of about ``PART_BYTES`` of text, numbered in order."""
+    held, size, part = [], 0, TaskContext.get().partitionId() << 32
+
+    def closed() -> pa.RecordBatch:
+        sink = pa.BufferOutputStream()
+        whole = pa.Table.from_batches(held).combine_chunks()
+        with pa.ipc.new_stream(sink, whole.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_table(whole)
+        return pa.record_batch([pa.array([part], pa.int64()), pa.array([sink.getvalue().to_pybytes()], pa.binary())],
+                               ["part", "texts"])
+
+    for batch in (piece for whole in batches for piece in slices(whole, "text")):
+        held.append(batch)
+        size += int(flat_text(batch.column("text"))[1][-1])
+        if size >= PART_BYTES:
+            yield closed()
+            held, size, part = [], 0, part + 1
+    if held:
+        yield closed()
+
+
+def _opened(texts: pa.Scalar) -> pa.RecordBatch:
+    """The documents of one part."""
+    return pa.ipc.open_stream(texts.as_buffer()).read_next_batch()
+
+
 def _cleaned(column: pa.Array, known: np.ndarray, width: int) -> tuple[pa.Array, pa.Array, pa.Array]:
     """What is left of each text, the intervals removed and the number of words before.
 
