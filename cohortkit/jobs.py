@@ -255,13 +255,15 @@ def merge_mutations_known_genes(spark: SparkSession, tables_dir: str) -> DataFra
 def mutation_burden_per_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mutation counts per tumor sample over the validated merge."""
     t = StudyTables(spark, tables_dir)
-    return mutations.mutation_burden(mutations.merge_mutations_checked(t.lab_files, t.maf_rows))
+    return mutations.mutation_burden(mutations.merge_mutations_checked(
+        t.lab_files, t.maf_rows, status=None, columns=["variant_classification", "variant_type"]))
 
 
 def mutation_gene_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mutated samples per gene over the validated merge."""
     t = StudyTables(spark, tables_dir)
-    return mutations.mutation_gene_frequency(mutations.merge_mutations_checked(t.lab_files, t.maf_rows))
+    return mutations.mutation_gene_frequency(mutations.merge_mutations_checked(
+        t.lab_files, t.maf_rows, status=None, columns=["hugo_symbol", "variant_classification"]))
 
 
 def variant_class_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -376,7 +378,7 @@ def cohort_case_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which samples have each kind of data, with their order of first appearance."""
     t = StudyTables(spark, tables_dir)
     return cohort.case_lists(
-        mutations.merge_mutations_checked(t.lab_files, t.maf_rows, keep_source=True),
+        mutations.valid_maf_rows(t.lab_files, t.maf_rows, mutations.SOMATIC_SUFFIX),
         matrices.accepted_samples(t.gene_measurements, t.lab_files, "copy_number"),
         matrices.accepted_samples(t.gene_measurements, t.lab_files, "expression"),
         fusions.registered_fusion_calls(t.structural_calls, t.lab_files, t.sample_exports),
@@ -408,8 +410,8 @@ def maf_merge_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def case_list_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fields of every case-list file, the matched normals' line included."""
     t = StudyTables(spark, tables_dir)
-    return cohort.case_list_fields(cohort_case_lists(spark, tables_dir),
-                                   mutations.merge_mutations_checked(t.lab_files, t.maf_rows))
+    return cohort.case_list_fields(cohort_case_lists(spark, tables_dir), mutations.merge_mutations_checked(
+        t.lab_files, t.maf_rows, status=None, columns=["matched_norm_sample_barcode"]))
 
 
 def treatment_lab_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -538,7 +540,8 @@ def substitution_spectrum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per tumor sample, SNV counts in the six pyrimidine-centred substitution classes."""
     from cohortkit.plans import summaries
     t = StudyTables(spark, tables_dir)
-    return summaries.substitution_spectrum(mutations.merge_mutations_checked(t.lab_files, t.maf_rows))
+    return summaries.substitution_spectrum(mutations.merge_mutations_checked(
+        t.lab_files, t.maf_rows, status=None, columns=[]))
 
 
 def gene_alteration_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -546,7 +549,8 @@ def gene_alteration_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     from cohortkit.plans import summaries
     t = StudyTables(spark, tables_dir)
     return summaries.gene_alterations(
-        mutations.merge_mutations_checked(t.lab_files, t.maf_rows),
+        mutations.merge_mutations_checked(t.lab_files, t.maf_rows, status=None,
+                                          columns=["hugo_symbol", "variant_classification"]),
         fusions.fusion_profile(t.structural_calls, t.lab_files, t.gene_dictionary, t.sample_exports))
 
 
@@ -557,7 +561,8 @@ def tumor_normal_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.tumor_normal_pairs(
         manifests.paired_vcf_manifest(t.lab_files),
         manifests.contrast_manifest(t.patient_crosswalk, t.lab_files),
-        mutations.merge_mutations_checked(t.lab_files, t.maf_rows))
+        mutations.merge_mutations_checked(t.lab_files, t.maf_rows, status=None,
+                                          columns=["matched_norm_sample_barcode"]))
 
 
 def export_compendium_study(spark: SparkSession, tables_dir: str,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -22,6 +22,25 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return df.groupBy(*keys).agg(picked.alias("__row")).select(*keys, "__row.*").select(*df.columns)
 
 
+def ranked(df: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:
+    """Adds each row's place within its group by ``order``, from 1, however large a group is.
+
+    Rows are dealt out by ranges of (group, order) and sorted there, so a group may span many
+    tasks. A row's place is its place within its task plus the group's rows in earlier ranges.
+    The ranges are written to the checkpoint folder, since both steps need the same ones.
+    """
+    place = F.monotonically_increasing_id()
+    dealt = (df.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+             .select("*", F.spark_partition_id().alias("__range"), place.alias("__place")).checkpoint())
+    counts = dealt.groupBy(group, "__range").agg(F.min("__place").alias("__first"), F.count("*").alias("__rows"))
+    # One row per group and range.
+    before = Window.partitionBy(group).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(group, "__range", (F.coalesce(F.sum("__rows").over(before), F.lit(0))
+                                              - F.col("__first") + 1).alias("__start"))
+    return (dealt.join(starts, [group, "__range"])
+            .select(*df.columns, (F.col("__start") + F.col("__place")).cast("int").alias(name)))
+
+
 def last_value(df: DataFrame, keys: Sequence[str], value: str, order: Sequence[str],
                alias: str | None = None) -> DataFrame:
     """The ``value`` of the last row per key by ``order``, even when that value is null."""

@@ -7,12 +7,13 @@ unions over sample IDs, never per-sample loops.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.ids import sample_from_filename
 from cohortkit.functions.text import clean_tokens, trim_spaces
 from cohortkit.operators.joins import unregistered
+from cohortkit.operators.rows import ranked
 from cohortkit.plans.clinical import REGISTRY_COLUMNS, matrix_header_samples
 
 # Labs whose manifests register new normal and RNA samples.
@@ -93,8 +94,8 @@ def case_lists(sequenced: DataFrame, cna_files: DataFrame, rna_files: DataFrame,
     first = (rows.where(F.col("sample_id").isNotNull())
              .groupBy("list_kind", "sample_id")
              .agg(F.min(F.struct(F.col("path"), F.col("line_no"))).alias("__first")))
-    w = Window.partitionBy("list_kind").orderBy("__first", "sample_id")
-    return first.select("list_kind", "sample_id", F.row_number().over(w).cast("int").alias("position"))
+    return (ranked(first, "list_kind", ["__first", "sample_id"], "position")
+            .select("list_kind", "sample_id", "position"))
 
 
 def case_list_fields(members: DataFrame, merged: DataFrame, study_id: str = "study") -> DataFrame:
@@ -104,23 +105,26 @@ def case_list_fields(members: DataFrame, merged: DataFrame, study_id: str = "stu
     matched normals of the merged mutations. IDs are in byte order.
     """
     file_name = F.concat(F.lit("cases_"), F.col("list_kind"), F.lit(".txt"))
-    lists = members.groupBy("list_kind").agg(F.array_sort(F.collect_set("sample_id")).alias("ids"))
-    normals = (merged.groupBy(F.lit("sequenced").alias("list_kind"))
-               .agg(F.array_sort(F.collect_set("matched_norm_sample_barcode")).alias("normals")))
+    # The normals are further members of the sequenced list, in a role of their own.
+    normals = merged.select(F.lit("sequenced").alias("list_kind"), F.lit(None).cast("string").alias("sample_id"),
+                            F.col("matched_norm_sample_barcode").alias("normal_id"))
+    lists = (members.select("list_kind", "sample_id", F.lit(None).cast("string").alias("normal_id"))
+             .unionAll(normals).groupBy("list_kind")
+             .agg(F.array_sort(F.collect_set("sample_id")).alias("ids"),
+                  F.array_sort(F.collect_set("normal_id")).alias("normals"))
+             .where(F.size("ids") > 0))
     none, no_ids = F.lit(None).cast("string"), F.lit(None).cast("array<string>")
 
     def field(name: str, value, ids):
         return F.struct(F.lit(name).alias("field"), value.alias("value"), ids.alias("ids"))
 
-    lists = lists.join(normals, "list_kind", "left")
     return lists.select(file_name.alias("file_name"), F.inline(F.array_compact(F.array(
         field("stable_id", F.concat(F.lit(f"{study_id}_"), F.col("list_kind")), no_ids),
         F.when(F.col("list_kind") == "cna",
                field("case_list_category", F.lit("all_cases_with_cna_data"), no_ids)),
         field("case_list_ids", none, F.col("ids")),
         F.when(F.col("list_kind") == "sequenced",
-               field("germline_case_list_ids", none,
-                     F.coalesce("normals", F.array().cast("array<string>"))))))))
+               field("germline_case_list_ids", none, F.col("normals")))))))
 
 
 def sample_data_coverage(samples: DataFrame, maf_rows: DataFrame, lab_files: DataFrame) -> DataFrame:

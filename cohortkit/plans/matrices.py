@@ -191,15 +191,15 @@ def merge_matrices(old_cells: DataFrame, new_cells: DataFrame,
     are read once: their cells are stacked with a side flag, and a window per ID
     (holding that gene's cells) counts each side's rows, so no row pairs are
     formed. With ``fail_on_shared`` a sample present in both inputs fails the
-    query, found by a window per sample over the same stacked cells.
+    query; only the two lists of distinct names are compared for that.
     """
     cols = ["entrez_gene_id", "row_key", "sample_id", "value"]
     both = (old_cells.select(*cols).withColumn("__side", F.lit(0))
             .unionByName(new_cells.select(*cols).withColumn("__side", F.lit(1))))
     if fail_on_shared:
-        sides = F.size(F.collect_set("__side").over(Window.partitionBy("sample_id")))
-        failure = F.when(F.col("sample_id").isNotNull() & (sides > 1),
-                         F.raise_error(F.lit("a sample is present in both matrices")))
+        names = [cells.select("sample_id").distinct() for cells in (old_cells, new_cells)]
+        shared = names[0].join(names[1], "sample_id", "left_semi").select(F.count("*")).scalar()
+        failure = F.when(shared > 0, F.raise_error(F.lit("a sample is present in both matrices")))
         both = both.withColumn("value", F.coalesce(failure.cast("double"), F.col("value")))
     gene = Window.partitionBy("entrez_gene_id")
     side = F.col("__side")

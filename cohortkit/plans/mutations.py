@@ -13,12 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.operators.joins import join_file_rows
-
 from cohortkit.operators.rows import first_per_key
+from cohortkit.plans.text_files import first_lines
 from cohortkit.sources.lab_files import files_of_kind
 
 MAF_COLUMNS = [
@@ -55,15 +55,18 @@ def maf_files(lab_files: DataFrame, suffix: str | None = None) -> DataFrame:
     return files
 
 
+def missing_columns(required: Sequence[str] = REQUIRED_MAF_COLUMNS) -> Column:
+    """The required names that a file's ``header`` lacks, in order."""
+    header = F.coalesce(F.col("header"), F.array().cast("array<string>"))
+    return F.filter(F.array(*[F.lit(c) for c in required]), lambda name: ~F.array_contains(header, name))
+
+
 def validate_maf_files(files: DataFrame, rows: DataFrame,
                        required: Sequence[str] = REQUIRED_MAF_COLUMNS) -> DataFrame:
     """Adds ``missing`` (required names absent from the header, in order) and ``empty``."""
-    header = F.coalesce(F.col("header"), F.array().cast("array<string>"))
-    missing = F.filter(F.array(*[F.lit(c) for c in required]),
-                       lambda name: ~F.array_contains(header, name))
     with_rows = rows.select("path").distinct().withColumn("__has_rows", F.lit(True))
     return (files.join(with_rows, "path", "left")
-            .withColumns({"missing": missing, "empty": F.col("__has_rows").isNull()})
+            .withColumns({"missing": missing_columns(required), "empty": F.col("__has_rows").isNull()})
             .drop("__has_rows"))
 
 
@@ -75,27 +78,37 @@ def maf_validation_failures(lab_files: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def valid_maf_rows(lab_files: DataFrame, rows: DataFrame, suffix: str) -> DataFrame:
-    """Rows of MAF files ending ``suffix`` that pass validation."""
-    checked = validate_maf_files(maf_files(lab_files, suffix), rows)
-    good = checked.where((F.size("missing") == 0) & ~F.col("empty")).select("path")
+    """Rows of MAF files ending ``suffix`` that pass validation.
+
+    Only the headers are checked: files without rows add none to the join.
+    """
+    good = maf_files(lab_files, suffix).where(F.size(missing_columns()) == 0).select("path")
     return join_file_rows(rows, good)
 
 
-def dedupe_variants(rows: DataFrame) -> DataFrame:
-    """One row per variant and sample (nulls equal): the first by path, then line_no."""
-    return first_per_key(rows, VARIANT_KEY, ["path", "line_no"])
+def dedupe_variants(rows: DataFrame, columns: Sequence[str] = MAF_COLUMNS) -> DataFrame:
+    """One row per variant and sample (nulls equal): the first by path, then line_no.
+
+    Only the key, the source and the wanted ``columns`` are read, sorted and shuffled: the
+    choice of a row packs all its columns into one value, which Spark can't prune by itself.
+    """
+    wanted = [c for c in rows.columns if c in {*VARIANT_KEY, *columns, "path", "line_no"}]
+    return first_per_key(rows.select(*wanted), VARIANT_KEY, ["path", "line_no"])
 
 
 def merge_mutations_checked(lab_files: DataFrame, rows: DataFrame,
-                            status: str | None = "Somatic", keep_source: bool = False) -> DataFrame:
+                            status: str | None = "Somatic", keep_source: bool = False,
+                            columns: Sequence[str] = MAF_COLUMNS) -> DataFrame:
     """Validated, deduplicated somatic merge; ``status`` overwrites mutation_status.
 
-    With ``keep_source`` the kept row's ``path`` and ``line_no`` are returned too.
+    With ``keep_source`` the kept row's ``path`` and ``line_no`` are returned too. Summaries
+    name the ``columns`` that they use beside the variant's key.
     """
-    merged = dedupe_variants(valid_maf_rows(lab_files, rows, SOMATIC_SUFFIX))
+    merged = dedupe_variants(valid_maf_rows(lab_files, rows, SOMATIC_SUFFIX), columns)
     if status is not None:
         merged = merged.withColumn("mutation_status", F.lit(status))
-    return merged.select(*MAF_COLUMNS, *(["path", "line_no"] if keep_source else []))
+    kept = [c for c in MAF_COLUMNS if c in {*VARIANT_KEY, *columns}]
+    return merged.select(*kept, *(["path", "line_no"] if keep_source else []))
 
 
 def rerun_rows(lines: DataFrame) -> DataFrame:
@@ -105,7 +118,7 @@ def rerun_rows(lines: DataFrame) -> DataFrame:
     a position that is no whole number.
     """
     lines = lines.where(F.col("path").endswith(SOMATIC_SUFFIX))
-    heads = lines.where("line_no = 1").select("path", F.split(F.lower("line"), "\t", -1).alias("names"))
+    heads = first_lines(lines).select("path", F.split(F.lower("head"), "\t", -1).alias("names"))
     fields = F.split("line", "\t", -1)
 
     def field(name: str):
@@ -136,9 +149,13 @@ def merge_lineage(lab_files: DataFrame, rows: DataFrame, lines: DataFrame) -> Da
 
 
 def merge_nonsynonymous_mutations(lab_files: DataFrame, rows: DataFrame,
-                                  classes: Sequence[str] = NONSYNONYMOUS_CLASSES) -> DataFrame:
-    """Validated somatic merge restricted to the given variant classes."""
-    merged = merge_mutations_checked(lab_files, rows, status=None)
+                                  classes: Sequence[str] = NONSYNONYMOUS_CLASSES,
+                                  columns: Sequence[str] = MAF_COLUMNS) -> DataFrame:
+    """Validated somatic merge restricted to the given variant classes.
+
+    ``columns`` as in ``merge_mutations_checked``, with ``variant_classification`` among them.
+    """
+    merged = merge_mutations_checked(lab_files, rows, status=None, columns=columns)
     return merged.where(F.col("variant_classification").isin(list(classes)))
 
 

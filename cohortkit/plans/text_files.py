@@ -35,6 +35,11 @@ def _tabs(line: str = "line") -> Column:
     return F.split(F.col(line), "\t", -1)
 
 
+def first_lines(lines: DataFrame, *keys: str) -> DataFrame:
+    """Line one of each file as ``head``; a file loaded twice has one first line all the same."""
+    return lines.where("line_no = 1").groupBy("path", *keys).agg(F.min("line").alias("head"))
+
+
 def _named_values(lines: DataFrame, heads: DataFrame, fields: Column, *extra: str) -> DataFrame:
     """One row per data line and name; ``heads`` has path, names, first (data line) and more."""
     rows = lines.join(heads, "path").where(F.col("line_no") >= F.col("first"))
@@ -58,11 +63,11 @@ def clinical_values(lines: DataFrame) -> DataFrame:
         F.max(F.when(F.col("line_no") == 5, _tabs())).alias("names"),
         F.max(F.when(F.col("line_no") == 3, F.split(F.regexp_replace("line", "^#", ""), "\t", -1)))
         .alias("types")).withColumn("first", F.lit(6)))
-    one = lines.where(~clinical & (F.col("line_no") == 1))
+    one = first_lines(lines.where(~clinical))
     others = one.where(extra).select(
-        F.regexp_replace("path", "/data_extra_header_", "/data_").alias("path"), _tabs().alias("others"))
-    names = F.when(F.col("others").isNull(), _tabs()).otherwise(
-        F.concat(F.slice(_tabs(), 1, OWN_TIMELINE_COLUMNS), "others"))
+        F.regexp_replace("path", "/data_extra_header_", "/data_").alias("path"), _tabs("head").alias("others"))
+    names = F.when(F.col("others").isNull(), _tabs("head")).otherwise(
+        F.concat(F.slice(_tabs("head"), 1, OWN_TIMELINE_COLUMNS), "others"))
     timeline = (one.where(~extra).join(others, "path", "left")
                 .select("path", F.transform(names, F.upper).alias("names"),
                         F.lit(None).cast("array<string>").alias("types"), F.lit(2).alias("first")))
@@ -82,10 +87,10 @@ def mapping_values(lines: DataFrame) -> DataFrame:
     name = base_name("path")
     lines = lines.where(F.col("path").rlike(r"^/inputs/[^/]+/[^/]+$")).withColumn("name", name)
 
-    def fields() -> Column:
+    def fields(line: str = "line") -> Column:
         found = F.lit(None).cast("array<string>")
         for file, (separator, _) in MAPPING_FILES.items():
-            cut = F.split("line", separator, -1)
+            cut = F.split(line, separator, -1)
             if file.endswith(".csv"):
                 cut = F.transform(cut, lambda x: F.when(
                     x.rlike('(?s)^".*"$'), F.replace(x.substr(F.lit(2), F.length(x) - 2),
@@ -93,9 +98,8 @@ def mapping_values(lines: DataFrame) -> DataFrame:
             found = F.when(F.col("name") == file, cut).otherwise(found)
         return found
 
-    own = (lines.where((F.col("line_no") == 1) & F.col("name").isin(
-        [file for file in MAPPING_FILES if file != "crosswalk.tsv"]))
-        .select("path", fields().alias("names"), F.lit(2).alias("first")))
+    own = (first_lines(lines.where(F.col("name").isin([f for f in MAPPING_FILES if f != "crosswalk.tsv"])), "name")
+           .select("path", fields("head").alias("names"), F.lit(2).alias("first")))
     listed = F.array_sort(F.collect_set(F.struct("line_no", F.substring_index("line", ",", 1).alias("name"))))
     beside = (lines.where(F.col("name") == "crosswalk_names.txt")
               .groupBy(F.regexp_replace("path", "_names.txt$", ".tsv").alias("path"))
@@ -134,7 +138,7 @@ def folder_problems(lines: DataFrame) -> DataFrame:
 
     sample_file = lines.where(F.col("name") == "data_clinical_sample.txt")
     place = sample_file.where(F.col("line_no") == 5).select(
-        "study", F.array_position(_tabs(), F.lit("SAMPLE_ID")).cast("int").alias("place"))
+        "study", F.array_position(_tabs(), F.lit("SAMPLE_ID")).cast("int").alias("place")).distinct()
     rows = (sample_file.where(F.col("line_no") > 5).join(place.where("place > 0"), "study")
             .select("study", "file", F.get(_tabs(), F.col("place") - 1).alias("item"))
             .where("item <> ''").groupBy("study", "file", "item").count())
