@@ -12,12 +12,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm.arrays import flat_text, per_batch, windows, word_hashes, words
+from cohortkit.llm.arrays import flat_text, mix, per_batch, windows, word_hashes, words
 from cohortkit.llm.url_rules import host_and_path
 
 # A run of this many words on two pages of a host is boilerplate.
 RUN_WORDS = 8
 
+# A page of which repeated runs take more than this share is another version of some page, such
+# as its print version, and keeps its text.
+VERSION_SHARE = 0.95
+
 # A host with more pages or more bytes of markup is split into parts of about this size. Its
 # repeated runs are counted over all parts first, so the split changes the work, never the result.
 HOST_PAGES = 2000
@@ -150,10 +154,11 @@ def page_blocks(source: str) -> list[tuple[int, str]]:
     return [(role, text) for role, text in texts if text]
 
 
-def repeated_words(stream: np.ndarray, page: np.ndarray) -> np.ndarray:
-    """Which words of a stream lie in a run of ``RUN_WORDS`` that several pages share.
+def repeated_words(stream: np.ndarray, page: np.ndarray, content: np.ndarray) -> np.ndarray:
+    """Which words of a stream lie in a run of ``RUN_WORDS`` that unlike pages share.
 
-    ``stream`` holds the words' hashes, page after page. Suffixes are sorted by their first
+    ``stream`` holds the words' hashes, page after page, and ``content`` a number for each
+    word that is the same on pages with equal words. Suffixes are sorted by their first
     one, two, four and more words; suffixes that agree on ``RUN_WORDS`` then stand together.
     """
     covered = np.zeros(len(stream), bool)
@@ -168,11 +173,11 @@ def repeated_words(stream: np.ndarray, page: np.ndarray) -> np.ndarray:
                          return_inverse=True)[1]
         length += step
     whole = np.flatnonzero(page[:count] == page[RUN_WORDS - 1:])
-    order = whole[np.lexsort((page[whole], rank[whole]))]
+    order = whole[np.lexsort((content[whole], rank[whole]))]
     same = rank[order][1:] == rank[order][:-1]
     fresh = np.append(True, ~same)
     group = np.cumsum(fresh) - 1
-    several = np.bincount(group[1:], same & (page[order][1:] != page[order][:-1]),
+    several = np.bincount(group[1:], same & (content[order][1:] != content[order][:-1]),
                           minlength=len(order) and group[-1] + 1) > 0
     return _covered(order[several[group]], len(stream))
 
@@ -197,6 +202,16 @@ def _outside(pages: list[tuple[list[int], list[str]]]
     return outside, first, word_hashes(data, starts, ends), page
 
 
+def _contents(stream: np.ndarray, page: np.ndarray) -> np.ndarray:
+    """For each word, a hash of all words of its page."""
+    if not len(stream):
+        return np.zeros(0, np.int64)
+    first = np.flatnonzero(np.append(True, page[1:] != page[:-1]))
+    place = np.arange(len(stream)) - np.repeat(first, np.diff(np.append(first, len(stream))))
+    whole = np.add.reduceat(mix(stream + mix(place.astype(np.uint64) + np.uint64(1))), first)
+    return np.repeat(whole, np.diff(np.append(first, len(stream)))).view(np.int64)
+
+
 def _page_runs(stream: np.ndarray, page: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each run of ``RUN_WORDS`` within a page, and the run's first word."""
     runs = windows(stream, RUN_WORDS)
@@ -210,11 +225,14 @@ def _cleaned(pages: list[tuple[list[int], list[str]]], repeats: np.ndarray) -> l
     ``repeats`` holds hashes of runs that are known to be on several pages of the host.
     """
     outside, first, stream, page = _outside(pages)
-    covered = repeated_words(stream, page)
+    covered = repeated_words(stream, page, _contents(stream, page))
     if len(repeats):
         runs, starts = _page_runs(stream, page)
         covered |= _covered(starts[np.isin(runs, repeats)], len(stream))
-    repeated = np.bincount(page[covered], minlength=len(pages))
+    repeated, sizes = (np.bincount(own, minlength=len(pages)) for own in (page[covered], page))
+    version = repeated > VERSION_SHARE * sizes
+    covered &= ~version[page]
+    repeated[version] = 0
     unique = {(k, b): b" ".join(w for w, again in zip(text.encode().split(), covered[i:j])
                                 if not again).decode()
               for (k, b, text), i, j in zip(outside, first, first[1:]) if pages[k][0][b] == OPEN}
@@ -233,7 +251,7 @@ def _parsed(batch: pa.RecordBatch) -> list[tuple[list[int], list[str]]]:
 
 
 def _repeats(pages: DataFrame) -> DataFrame:
-    """For each part of the hosts in ``pages``, its runs that several pages of the host share.
+    """For each part of the hosts in ``pages``, its runs that unlike pages of the host share.
 
     Returns ``part, repeats``, the runs as hashes. Only those outside main text count.
     """
@@ -241,16 +259,18 @@ def _repeats(pages: DataFrame) -> DataFrame:
         _, _, stream, page = _outside(_parsed(batch))
         runs, starts = _page_runs(stream, page)
         order = np.lexsort((runs, page[starts]))
-        runs, page = runs[order], page[starts][order]
+        runs, page, content = runs[order], page[starts][order], _contents(stream, page)[starts][order]
         fresh = np.append(True, (runs[1:] != runs[:-1]) | (page[1:] != page[:-1]))[:len(runs)]
         rows = pa.array(page[fresh])
         return pa.record_batch([batch.column("host_key").take(rows), batch.column("part").take(rows),
-                                pa.array(runs[fresh])], ["host_key", "part", "run"])
+                                pa.array(runs[fresh]), pa.array(content[fresh])],
+                               ["host_key", "part", "run", "content"])
 
     return (pages.select(F.xxhash64("host").alias("host_key"), "part", "html")
-            .mapInArrow(per_batch(runs_of, "html"), "host_key long, part long, run long")
-            .groupBy("host_key", "run").agg(F.count("*").alias("pages"), F.collect_set("part").alias("parts"))
-            .where("pages > 1").select("run", F.explode("parts").alias("part"))
+            .mapInArrow(per_batch(runs_of, "html"), "host_key long, part long, run long, content long")
+            .groupBy("host_key", "run").agg((F.min("content") < F.max("content")).alias("shared"),
+                                            F.collect_set("part").alias("parts"))
+            .where("shared").select("run", F.explode("parts").alias("part"))
             .groupBy("part").agg(F.collect_list("run").alias("repeats")))
 
 
@@ -259,7 +279,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Markup settles what it can (``page_blocks``): text in an article or main element is the
     main text. On pages without one it is the text outside menus, footers and the like, less
-    every run of words that other pages of the host repeat. For that each host's pages are
+    every run of words that other pages of the host repeat. Pages with equal words, such as
+    mirrors and repeated rows, count as one page there, and a page that consists almost wholly
+    of repeated runs keeps them: it is a version of another one. For that each host's pages are
     brought together, and a suffix array over the words outside main text finds the runs. A
     large host is split into parts, which also get the runs that they share with other parts.
     A null page has no text. Returns ``page_id, url, text, n_chars, n_repeated``, one row per
@@ -306,8 +328,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
              pa.array([number for _, number in texts], pa.int64())],
             ["page_id", "url", "text", "n_chars", "n_repeated"])
 
-    repeats = _repeats(source.join(F.broadcast(large), "host").withColumn("part", part))
-    return (source.join(F.broadcast(large), "host", "left").select("page_id", "url", part.alias("part"), "html")
+    repeats = _repeats(source.join(large, "host").withColumn("part", part))
+    return (source.join(large, "host", "left").select("page_id", "url", part.alias("part"), "html")
             .mapInArrow(per_batch(split, "html"), "page_id long, url string, part long, "
                         "roles array<int>, texts array<string>")
             .unionByName(repeats, allowMissingColumns=True)

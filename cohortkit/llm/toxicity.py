@@ -16,9 +16,6 @@ from cohortkit.session import new_work_dir
 # Labelled documents that the model is fitted on, chosen by the hash of their ids.
 LABELLED_ROWS = 12_000
 
-# Features (words and beginnings of words) that the model may know.
-KNOWN_FEATURES = 200_000
-
 # A feature needs this many toxic documents, and this share of toxic ones among its own.
 MIN_DOCUMENTS = 3
 MIN_SHARE = 0.4
@@ -195,17 +192,18 @@ def _training_texts(docs: DataFrame, labels: DataFrame, labelled_rows: int) -> D
         data, offsets = flat_text(batch.column(1))
         starts, ends, first = words(data, offsets, _IS_BREAK)
         hashes = word_hashes(data, starts, ends, lower=True)
-        least = [int(windows(own, min(3, len(own))).min()) >> 1 if len(own) else 0
-                 for own in (hashes[a:b] for a, b in zip(first, first[1:]))]
-        return pa.record_batch([*batch.columns, pa.array(least, pa.int64())],
-                               ["toxic", "text", "least"])
-
-    # Near copies mostly share their least run of three words; counted one by one, they would
-    # make every word of a copied toxic text look toxic.
+        runs = [windows(own, min(3, len(own))) for own in (hashes[a:b] for a, b in zip(first, first[1:]))]
+        ends = [[int(end(own)) >> 1 if len(own) else 0 for own in runs] for end in (np.min, np.max)]
+        return pa.record_batch([*batch.columns, *(pa.array(x, pa.int64()) for x in ends)],
+                               ["toxic", "text", "least", "greatest"])
+
+    # Near copies mostly share their least and their greatest run of three words; counted one by
+    # one, they would make every word of a copied toxic text look toxic. Other texts that have a
+    # phrase in common hardly share both.
     sample = (docs.select("doc_id", F.col("text").cast("string"))
               .join(F.broadcast(chosen), "doc_id").select("toxic", "text")
-              .mapInArrow(per_batch(sign, "text"), "toxic int, text string, least long")
-              .groupBy("toxic", "least").agg(F.min("text").alias("text")))
+              .mapInArrow(per_batch(sign, "text"), "toxic int, text string, least long, greatest long")
+              .groupBy("toxic", "least", "greatest").agg(F.min("text").alias("text")))
     table = new_work_dir(docs.sparkSession, "toxicity-sample")
     sample.select("toxic", "text").write.parquet(table)
     return docs.sparkSession.read.parquet(table)
@@ -235,14 +233,13 @@ def fit_model(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_
               ) -> tuple[Evidence, Chain]:
     """Learns toxic words and the chain over them from document labels (``toxic`` 0 or 1).
 
-    Uses at most ``labelled_rows`` labelled documents. A word counts as labelled toxic if its
+    Uses at most ``labelled_rows`` labelled documents, which also bound the words it knows. A word counts as labelled toxic if its
     document is toxic and the word, or a beginning of it, occurs mostly in other toxic ones.
     """
     texts = _training_texts(docs, labels, labelled_rows)
     sizes = dict(map(tuple, texts.groupBy("toxic").count().collect()))
     toxic = (_documents_per_feature(texts.where("toxic = 1"), None)
-             .where(F.col("texts") >= MIN_DOCUMENTS)
-             .orderBy(F.desc("texts"), "feature").limit(KNOWN_FEATURES).toPandas())
+             .where(F.col("texts") >= MIN_DOCUMENTS).toPandas())
     keys = toxic["feature"].to_numpy(np.int64).view(np.uint64)
     clean = dict(map(tuple, _documents_per_feature(texts.where("toxic = 0"), keys).collect()))
     clean = np.array([clean.get(k, 0) for k in toxic["feature"]], float)

@@ -272,3 +272,52 @@ def test_runs_that_two_pages_of_a_large_host_share_are_removed(spark):
     found = page_text.extract_main_text(frame).collect()
     assert sorted((r.page_id, r.text, r.n_repeated) for r in found) == [
         (k, f"own{k}", 9) for k in range(5000)]
+
+
+def test_copies_and_print_versions_of_a_page_keep_their_text(spark):
+    # Pages made up for the test.
+    menu = "<p>" + " ".join(f"menu{k}" for k in range(12)) + "</p>"
+    story, other = (" ".join(f"{name}{k}" for k in range(300)) for name in ("story", "other"))
+    sources = [f"{menu}<div>{story}</div>", f"{menu}<div>{story}</div>", f"{menu}<div>{other}</div>",
+               f"<div>Print {other}</div>", menu + "<p>short</p>"]
+    rows = [(k, f"http://h.example/{k}", source) for k, source in enumerate(sources)]
+    frame = spark.createDataFrame([*rows, rows[0]], "page_id long, url string, html string")
+    found = sorted((r.page_id, r.text) for r in page_text.extract_main_text(frame).collect())
+    words = " ".join(f"menu{k}" for k in range(12))
+    assert found == [(0, story), (0, story), (1, story), (2, f"{words} {other}"), (3, f"Print {other}"), (4, "short")]
+
+
+def test_repeated_runs_equal_brute_force():
+    import numpy as np
+    rng = np.random.default_rng(6)
+    size = page_text.RUN_WORDS
+    passage = rng.integers(0, 99, 12)
+    pages = [np.concatenate([rng.integers(0, 99, 9), passage[:size - 1 + k % 6], rng.integers(0, 99, 5)])
+             for k in range(8)]
+    pages += [pages[0], np.arange(200, 220), np.arange(200, 220)]
+    expected = [np.zeros(len(own), bool) for own in pages]
+    for own, mark in zip(pages, expected):
+        for start in range(len(own) - size + 1):
+            run = own[start:start + size].tolist()
+            mark[start:start + size] |= any(
+                run == other[k:k + size].tolist() for other in pages if other.tolist() != own.tolist()
+                for k in range(len(other) - size + 1))
+    stream, page = np.concatenate(pages).astype(np.uint64), np.repeat(np.arange(len(pages)), [len(p) for p in pages])
+    found = page_text.repeated_words(stream, page, page_text._contents(stream, page))
+    assert found.tolist() == np.concatenate(expected).tolist() and found.any() and not found.all()
+
+
+def test_marginals_equal_a_sum_over_all_taggings():
+    import itertools
+    import numpy as np
+    weights = np.linspace(-1.0, 3.0, len(toxicity.LEVELS) + 1)
+    chain = toxicity.Chain(weights, enter=-1.5, stay=0.5)
+    words = [0, 3, 1, 0, 0, 5, 0]  # each word's level; 0 stands for no evidence
+    total, toxic = 0.0, np.zeros(len(words))
+    for tags in itertools.product((0, 1), repeat=len(words)):
+        weight = np.exp(sum(weights[level] + (0.5 if before else -1.5)
+                            for level, tag, before in zip(words, tags, (0, *tags)) if tag))
+        total += weight
+        toxic += weight * np.array(tags)
+    found = chain.marginals(np.array([3, 1, 5]), np.array([1, 0, 2]), np.array([3]), np.array([1]))
+    assert found == pytest.approx((toxic / total)[[1, 2, 5]], abs=1e-12)
