@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm.arrays import flat_text, mix, per_batch, windows, word_hashes, words
 from cohortkit.llm.url_rules import host_and_path
+from cohortkit.session import new_work_dir
 
 # A run of this many words on two pages of a host is boilerplate.
 RUN_WORDS = 8
@@ -294,6 +295,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
              .agg(F.greatest(F.ceil(F.count("*") / HOST_PAGES),
                              F.ceil(F.sum(F.octet_length("html")) / HOST_BYTES)).alias("parts"))
              .where("parts > 1"))
+    # Written, so that Spark knows the list's size: it is sent to all tasks only if it is short.
+    table = new_work_dir(pages.sparkSession, "large-hosts")
+    large.write.parquet(table)
+    large = pages.sparkSession.read.parquet(table)
     part = F.xxhash64("host", F.pmod(F.xxhash64("page_id", "url"), F.coalesce("parts", F.lit(1))))
 
     def split(batch: pa.RecordBatch) -> pa.RecordBatch:
