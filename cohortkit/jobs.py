@@ -495,6 +495,9 @@ def export_study(spark: SparkSession, tables_dir: str, study_id: str = "cohort_s
         "expression": matrices.expression_profile(t.gene_measurements, t.lab_files,
                                                   t.gene_dictionary),
         "case_lists": cohort_case_lists(spark, tables_dir),
+        "normals": mutations.merge_mutations_checked(
+            t.lab_files, t.maf_rows, status=None, columns=["matched_norm_sample_barcode"])
+        .select(F.col("matched_norm_sample_barcode").alias("sample_id")),
     }
     return write_study(spark, new_work_dir(spark, "study"), study_id, tables)
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,9 +51,10 @@ def header_frame(spark: SparkSession, lines: Sequence[str]) -> DataFrame:
 
 
 def write_lines(header: DataFrame | None, body: DataFrame, path: str,
-                single_file: bool = False) -> None:
+                single_file: bool = False) -> int:
     """Writes header rows, then body rows ordered by ``ord``, as text under ``path``.
 
+    Returns the number of lines, counted while they are written.
     ``header`` has (pos, value); ``body`` has ``value`` and an orderable ``ord``.
     """
     if header is None:
@@ -67,15 +68,18 @@ def write_lines(header: DataFrame | None, body: DataFrame, path: str,
         out = head.unionByName(rest).orderBy("section", "pos", "ord").select("value")
     if single_file:
         out = out.coalesce(1)
-    out.write.text(path)
+    written = Observation()
+    out.observe(written, F.count(F.lit(1)).alias("lines")).write.text(path)
+    return written.get["lines"]
 
 
 def write_delimited(df: DataFrame, path: str, columns: Sequence[str] | None = None,
                     header: Sequence[str] | None = None, sep: str = "\t", null: str = "",
                     order: Sequence[str] | None = None, single_file: bool = False,
-                    trim_text: bool = False) -> None:
+                    trim_text: bool = False) -> int:
     """Writes ``df`` as delimited lines, after optional header lines, sorted by ``order``.
 
+    Returns the number of lines.
     A separator or line break inside a field fails the job; ``trim_text`` first
     removes white space at the ends of text fields (padded lab names, for example).
     """
@@ -88,7 +92,7 @@ def write_delimited(df: DataFrame, path: str, columns: Sequence[str] | None = No
     names = [f"__t{i}" for i in range(len(columns))]
     body = texts.select(row_lines(texts, names, sep, null).alias("value"), "ord")
     head = header_frame(df.sparkSession, header) if header else None
-    write_lines(head, body, path, single_file)
+    return write_lines(head, body, path, single_file)
 
 
 def write_small_text(spark: SparkSession, path: str, text: str) -> None:

@@ -55,7 +55,25 @@ def test_case_lists(spark, scratch):
     assert lines == ["cancer_study_identifier: st", "stable_id: st_cna",
                      "case_list_name: Samples with copy-number data",
                      "case_list_description: Samples with copy-number data.",
-                     "case_list_ids: S2\tS1"]
+                     "case_list_category: all_cases_with_cna_data", "case_list_ids: S2\tS1"]
+
+
+def test_sequenced_case_list_has_a_second_line_with_the_normals(spark, scratch):
+    members = spark.createDataFrame([("sequenced", "S2", 1), ("sequenced", "S1", 2)],
+                                    "list_kind string, sample_id string, position int")
+    normals = spark.createDataFrame([("N2",), ("N1",), (None,), ("N2",)], "sample_id string")
+    assert study.write_case_lists(members, "st", scratch, normals) == {"case_lists/cases_sequenced.txt": 6}
+    lines = _read_parts(os.path.join(scratch, "case_lists", "cases_sequenced.txt"))
+    assert lines[4:] == ["case_list_ids: S2\tS1", "germline_case_list_ids: N1\tN2"]
+
+
+def test_repeated_matrix_columns_keep_all_values(spark, scratch):
+    cells = spark.createDataFrame(
+        [("G1", "S2", 2.0), ("G1", "S2", 1.0), ("G1", "S4", 5.0), ("G2", "S2", 7.0), ("G2", "S1", None),
+         ("G3", "S3", 0.5), ("G3", None, 9.0)], "gene string, sample_id string, value double")
+    assert study.write_matrix(cells, os.path.join(scratch, "wide.txt"), ["gene"], ["Gene"]) == 4
+    assert _read_parts(os.path.join(scratch, "wide.txt")) == [
+        "Gene\tS1\tS2\tS2\tS3\tS4", "G1\tNA\t1\t2\tNA\t5", "G2\tNA\t7\tNA\tNA\tNA", "G3\tNA\tNA\tNA\t0.5\tNA"]
 
 
 def test_export_study_writes_every_profile(spark, sf001):
