@@ -7,11 +7,14 @@ they call take and return DataFrames, so the same logic runs on any source.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.text import strip_chr
-from cohortkit.plans import clinical, cohort, fusions, identity, manifests, matrices, mutations, quality, text_files
+from cohortkit.plans import (
+    associations, clinical, cohort, fusions, germline, identity, manifests, matrices, mutations, quality, text_files)
 from cohortkit.sources.tables import STUDY_TABLES, StudyTables
 
 
@@ -428,6 +431,27 @@ def convert_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
                             t.table("variant_effects"), t.table("lift_blocks"))
 
 
+def write_converted_variants(spark: SparkSession, tables_dir: str, folder: str,
+                             samples: Sequence[str] | None = None) -> None:
+    """Converts VCFs to MAF rows under one folder per tumor sample and kind of variants.
+
+    Samples and kinds that ``folder`` has already are skipped. With ``samples`` exactly those
+    tumors are converted, and replace their earlier rows; all others stay untouched.
+    """
+    from cohortkit.plans import variants
+    from cohortkit.sinks.batches import replace_partitions, written_partitions
+    t = StudyTables(spark, tables_dir)
+    keys = ["tumor", "vcftype"]
+    manifest = variants.conversion_manifest(t.lab_files, t.patient_crosswalk)
+    if samples is not None:
+        todo = manifest.where(F.col("tumor").isin(list(samples)))
+    else:
+        todo = manifest.join(written_partitions(spark, folder, keys), keys, "left_anti")
+    rows = variants.convert(t.table("vcf_records"), todo, t.table("variant_effects"), t.table("lift_blocks"))
+    replace_partitions(rows.withColumns({"tumor": F.col("tumor_sample_barcode"),
+                                         "vcftype": F.lower("mutation_status")}), folder, keys)
+
+
 def lift_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each mutation row's position in the newer genome build, and whether it has one."""
     from cohortkit.operators.ranges import lift_positions
@@ -632,3 +656,42 @@ def export_working_files(spark: SparkSession, tables_dir: str,
         "rsem_rows": t.transcript_quant.join(contrast_of_file, "path").drop("path"),
     }
     return write_files(spark, new_work_dir(spark, "working_files"), study_id, tables)
+
+
+def gene_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-rank test of survival with and without a mutation in each gene."""
+    t = StudyTables(spark, tables_dir)
+    merged = mutations.merge_mutations_checked(t.lab_files, t.maf_rows, status=None,
+                                               columns=["hugo_symbol", "variant_classification"])
+    return associations.gene_survival(merged, t.sample_exports, t.patient_exports)
+
+
+def mutation_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which frequently mutated genes are mutated together or exclude each other."""
+    t = StudyTables(spark, tables_dir)
+    return associations.mutation_cooccurrence(mutations.merge_mutations_checked(
+        t.lab_files, t.maf_rows, status=None, columns=["hugo_symbol", "variant_classification"]))
+
+
+def copy_number_expression_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank correlation of each gene's expression with its copy number."""
+    t = StudyTables(spark, tables_dir)
+    return associations.rank_correlation(*(matrices.per_sample_cells(t.gene_measurements, t.lab_files, kind)
+                                           for kind in ("copy_number", "expression")))
+
+
+def _germline_files(t: StudyTables) -> DataFrame:
+    return germline.germline_files(manifests.paired_vcf_manifest(t.lab_files),
+                                   manifests.contrast_manifest(t.patient_crosswalk, t.lab_files))
+
+
+def germline_identity_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Germline files whose variants contradict the normals that the manifests name."""
+    t = StudyTables(spark, tables_dir)
+    return germline.identity_conflicts(t.table("vcf_records"), _germline_files(t))
+
+
+def germline_variant_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the cohort's normals carry each germline variant."""
+    t = StudyTables(spark, tables_dir)
+    return germline.variant_frequencies(t.table("vcf_records"), _germline_files(t))

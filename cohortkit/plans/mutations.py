@@ -298,7 +298,8 @@ _REQUIRED = ", ".join(f"'{c}'" for c in REQUIRED_MAF_COLUMNS)
 _NONSYN = ", ".join(f"'{c}'" for c in NONSYNONYMOUS_CLASSES)
 
 
-def _checked_sql(suffix: str) -> str:
+def checked_merge_sql(suffix: str) -> str:
+    """Common table expressions of the validated merge; ``deduped`` has its rows."""
     return f"""
 checked AS (
   SELECT f.path,
@@ -325,15 +326,15 @@ FROM lab_files f WHERE f.kind = 'maf'
        OR f.path NOT IN (SELECT path FROM maf_rows))
 """
 
-MERGE_MUTATIONS_CHECKED_SQL = "WITH " + _checked_sql(SOMATIC_SUFFIX) + f"""
+MERGE_MUTATIONS_CHECKED_SQL = "WITH " + checked_merge_sql(SOMATIC_SUFFIX) + f"""
 SELECT {_COLS.replace('mutation_status', "'Somatic' AS mutation_status")} FROM deduped
 """
 
-MERGE_NONSYNONYMOUS_MUTATIONS_SQL = "WITH " + _checked_sql(SOMATIC_SUFFIX) + f"""
+MERGE_NONSYNONYMOUS_MUTATIONS_SQL = "WITH " + checked_merge_sql(SOMATIC_SUFFIX) + f"""
 SELECT {_COLS} FROM deduped WHERE variant_classification IN ({_NONSYN})
 """
 
-MERGE_GERMLINE_MUTATIONS_SQL = "WITH " + _checked_sql(GERMLINE_SUFFIX) + f"""
+MERGE_GERMLINE_MUTATIONS_SQL = "WITH " + checked_merge_sql(GERMLINE_SUFFIX) + f"""
 SELECT {_COLS.replace('mutation_status', "'Germline' AS mutation_status")
         .replace('tumor_sample_barcode,', 'matched_norm_sample_barcode AS tumor_sample_barcode,', 1)}
 FROM deduped
@@ -397,11 +398,11 @@ SELECT path, line_no,
 FROM chosen
 """
 
-MERGE_MUTATIONS_CHECKED_SOURCE_SQL = "WITH " + _checked_sql(SOMATIC_SUFFIX) + """
+MERGE_MUTATIONS_CHECKED_SOURCE_SQL = "WITH " + checked_merge_sql(SOMATIC_SUFFIX) + """
 SELECT tumor_sample_barcode, path, line_no FROM deduped
 """
 
-MERGE_LINEAGE_SQL = "WITH " + _checked_sql(SOMATIC_SUFFIX) + f""",
+MERGE_LINEAGE_SQL = "WITH " + checked_merge_sql(SOMATIC_SUFFIX) + f""",
 heads AS (SELECT path, string_split(lower(line), chr(9)) AS names FROM text_lines
           WHERE line_no = 1 AND ends_with(path, '{SOMATIC_SUFFIX}')),
 fields AS (SELECT path, line_no, names, string_split(line, chr(9)) AS f

@@ -50,7 +50,7 @@ def pending_inputs(manifest: DataFrame, done_files: DataFrame) -> DataFrame:
     return manifest.join(done, target == F.col("__out"), "left_anti")
 
 
-def _shared(a: Column, b: Column, part) -> Column:
+def shared_bases(a: Column, b: Column, part) -> Column:
     """How many characters two texts share at the end that ``part`` (left or right) cuts."""
     lengths = F.sequence(F.lit(0), F.least(F.length(a), F.length(b)))
     return F.size(F.filter(lengths, lambda n: part(a, n) == part(b, n))) - 1
@@ -91,9 +91,9 @@ def variants_to_maf(records: DataFrame, manifest: DataFrame) -> DataFrame:
                         .when((F.size("called") > 0)
                               & ~F.array_contains("called", allele.cast("string")), "not called"))
             .withColumn("good", F.col("problem").isNull())
-            .withColumn("start", F.when(F.col("good"), _shared(ref, alt, F.left)).otherwise(0)))
+            .withColumn("start", F.when(F.col("good"), shared_bases(ref, alt, F.left)).otherwise(0)))
     rows = rows.withColumns({"ref": F.expr("substring(ref, start + 1)"), "alt": F.expr("substring(alt, start + 1)")})
-    rows = rows.withColumn("end", F.when(F.col("good"), _shared(ref, alt, F.right)).otherwise(0))
+    rows = rows.withColumn("end", F.when(F.col("good"), shared_bases(ref, alt, F.right)).otherwise(0))
     rows = rows.withColumns({name: F.expr(f"left({name}, length({name}) - end)") for name in ("ref", "alt")})
     inserted, size = F.length(ref) == 0, F.length(ref)
     first = F.col("pos") + F.col("start") - inserted.cast("int")

@@ -14,8 +14,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortkit.session import finished_folders
+from cohortkit.sinks.text import write_delimited
 
 
 def appended_files(spark: SparkSession, target: str) -> DataFrame:
@@ -48,11 +50,47 @@ def append_new_files(rows: DataFrame, target: str, files: DataFrame | None = Non
     return count
 
 
-def appended_rows(spark: SparkSession, target: str) -> DataFrame:
-    """The committed rows of ``target`` (batches whose ledger entry is complete)."""
+def appended_rows(spark: SparkSession, target: str, schema: StructType | str = "path string") -> DataFrame:
+    """The committed rows of ``target`` (batches whose ledger entry is complete).
+
+    Before the first commit the result is empty and has the columns of ``schema``.
+    """
     data = [folder.replace(f"{target}/ledger/", f"{target}/data/")
             for folder in finished_folders(spark, f"{target}/ledger/batch=*")]
-    return spark.read.parquet(*data)
+    return spark.read.parquet(*data) if data else spark.createDataFrame([], schema)
+
+
+def write_appended(spark: SparkSession, target: str, path: str, schema: StructType | str = "path string",
+                   null: str = "") -> int:
+    """All rows committed to ``target`` so far as one table of text under one header line.
+
+    Rows come in the order of their files and lines, which are not written themselves. Runs
+    that stopped half way leave no trace, however many batches there were. Returns the number
+    of lines.
+    """
+    rows = appended_rows(spark, target, schema)
+    columns = [c for c in rows.columns if c not in ("path", "line_no")]
+    order = [c for c in ("path", "line_no") if c in rows.columns]
+    return write_delimited(rows, path, columns, header=["\t".join(columns)], null=null, order=order)
+
+
+def replace_partitions(rows: DataFrame, folder: str, keys: Sequence[str]) -> None:
+    """Writes rows under one folder per value of ``keys``, replacing what those folders held.
+
+    Folders of other values stay as they are, so a second run for one sample changes that
+    sample only. New files take the old ones' place when the whole write has succeeded. A
+    value without rows keeps its old ones. Large folders are written by several tasks.
+    """
+    (rows.hint("rebalance", *keys).write.partitionBy(*keys).mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").parquet(folder))
+
+
+def written_partitions(spark: SparkSession, folder: str, keys: Sequence[str]) -> DataFrame:
+    """The values of ``keys`` that ``replace_partitions`` has written to ``folder``."""
+    schema = ", ".join(f"`{key}` string" for key in keys)
+    if not finished_folders(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder).select(*keys).distinct()
 
 
 def write_per_sample(df: DataFrame, folder: str, sample_col: str = "sample_id",

@@ -47,12 +47,17 @@ def list_files(spark: SparkSession, root: str, name_glob: str | None = None,
         F.element_at(parts, -2).alias("folder"), "size_bytes", "modified_at")
 
 
+def _plain_path(uri: Column) -> Column:
+    """A file's path as listings write it: blanks and the like are escaped in its URI."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Every line of the given files (or folders) as (path, line_no, line), line_no from 1."""
     paths = [paths] if isinstance(paths, str) else list(paths)
     scan = spark.read.option("recursiveFileLookup", "true").text(paths)
     raw = (scan
-           .select(F.col("_metadata.file_path").alias("path"),
+           .select(_plain_path(F.col("_metadata.file_path")).alias("path"),
                    F.col("_metadata.file_block_start").alias("__block"),
                    F.monotonically_increasing_id().alias("__id"),
                    F.col("value").alias("line")))
@@ -198,7 +203,8 @@ def scan_clinical(spark: SparkSession, paths: str | Sequence[str],
     Row five names the columns; the four ``#`` rows above it give display name,
     description, datatype and priority per column, returned as ``attributes``
     (path, position, column, display_name, description, datatype, priority).
-    ``rows`` has every named column as text unless ``types`` says otherwise.
+    ``rows`` has every named column as text unless ``types`` says otherwise; ``NA``, which the
+    writer puts for null, is null again.
     """
     lines = read_lines(spark, paths)
     heads = file_heads(lines)
@@ -211,7 +217,7 @@ def scan_clinical(spark: SparkSession, paths: str | Sequence[str],
           for i, n in enumerate(["display_name", "description", "datatype", "priority"])])
     columns = [r.column for r in names.select("column").distinct().collect()]
     spec = {c: (types or {}).get(c, "string") for c in sorted(columns)}
-    return delimited_rows(lines, heads, spec), attributes
+    return delimited_rows(lines, heads, spec, null_tokens=(*NULL_TOKENS, "NA")), attributes
 
 
 def rows_with_names(lines: DataFrame, names: Sequence[str], sep: str = "\t",

@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from cohortkit import jobs
 from cohortkit.functions.ids import base_name, parent_folder, without_gz
 from cohortkit.operators.rows import slice_rows, union_positional, union_strict
 from cohortkit.sinks import batches, study
@@ -108,3 +109,53 @@ def test_command_line_runner(spark, sf001, scratch):
     out = os.path.join(scratch, "fusions")
     assert main(["fusion_profile", sf001, out]) == 0
     assert spark.read.parquet(out).count() == jobs.fusion_profile(spark, sf001).count()
+
+
+def test_appended_batches_become_one_text_table(spark, scratch):
+    target, schema = os.path.join(scratch, "appended"), "path string, line_no long, hugo_symbol string, t_depth long"
+    assert batches.appended_rows(spark, target, schema).columns == ["path", "line_no", "hugo_symbol", "t_depth"]
+    assert batches.write_appended(spark, target, os.path.join(scratch, "none.maf"), schema) == 1
+    rows = spark.createDataFrame([("f2", 2, "C", 5), ("f1", 3, "B", None), ("f1", 2, "A", 7)], schema)
+    batches.append_new_files(rows.where("path = 'f1'"), target)
+    rows.write.parquet(os.path.join(target, "data", "batch=stopped"))
+    batches.append_new_files(rows, target)
+    assert batches.write_appended(spark, target, os.path.join(scratch, "all.maf")) == 4
+    lines = [line for part in sorted(glob.glob(os.path.join(scratch, "all.maf", "part-*")))
+             for line in open(part).read().splitlines()]
+    assert lines == ["hugo_symbol\tt_depth", "A\t7", "B\t", "C\t5"]
+
+
+def test_one_sample_is_replaced_and_the_others_stay(spark, scratch):
+    out = os.path.join(scratch, "converted")
+    assert batches.written_partitions(spark, out, ["sample"]).count() == 0
+    batches.replace_partitions(spark.createDataFrame([("007", 1), ("007", 2), ("B", 3)], "sample string, n int"), out, ["sample"])
+    before = glob.glob(os.path.join(out, "sample=B", "*"))
+    batches.replace_partitions(spark.createDataFrame([("007", 9)], "sample string, n int"), out, ["sample"])
+    assert glob.glob(os.path.join(out, "sample=B", "*")) == before
+    found = spark.read.schema("sample string, n int").parquet(out).collect()
+    assert sorted((r["sample"], r.n) for r in found) == [("007", 9), ("B", 3)]
+    assert {r["sample"] for r in batches.written_partitions(spark, out, ["sample"]).collect()} == {"007", "B"}
+
+
+def test_conversion_skips_finished_samples_and_replaces_named_ones(spark, sf001, scratch):
+    out = os.path.join(scratch, "converted")
+    jobs.write_converted_variants(spark, sf001, out)
+    files = set(glob.glob(os.path.join(out, "*", "*", "part-*")))
+    sample = sorted(files)[0].split("/tumor=")[1].split("/")[0]
+    jobs.write_converted_variants(spark, sf001, out, [sample])
+    changed = files ^ set(glob.glob(os.path.join(out, "*", "*", "part-*")))
+    assert changed and all(f"/tumor={sample}/" in file for file in changed)
+    assert spark.read.parquet(out).count() == jobs.convert_variants(spark, sf001).count()
+
+
+def test_files_with_odd_names_and_written_nulls(spark, scratch):
+    os.makedirs(os.path.join(scratch, "in"))
+    for name in ("S 2.somatic.maf", "a+b%20c.maf"):
+        with open(os.path.join(scratch, "in", name), "w") as file:
+            file.write("Hugo_Symbol\nTP53\n")
+    found = files.inventory(spark, os.path.join(scratch, "in")).collect()
+    assert {(r.file_name, tuple(r.header)) for r in found} == {
+        ("S 2.somatic.maf", ("Hugo_Symbol",)), ("a+b%20c.maf", ("Hugo_Symbol",))}
+    out = os.path.join(scratch, "data_clinical_patient.txt")
+    study.write_clinical(spark.createDataFrame([("P1", None)], "patient_id string, note string"), out)
+    assert [r.note for r in files.scan_clinical(spark, out)[0].collect()] == [None]

@@ -1,6 +1,6 @@
 """Readers and checks of study folders, on lines made up for the test."""
 
-from cohortkit.plans import cohort, text_files
+from cohortkit.plans import cohort, mutations, text_files
 
 
 def lines_of(spark, files):
@@ -59,3 +59,12 @@ def test_case_list_fields(spark):
     assert "subquery" not in plan.lower()
     found = cohort.case_list_fields(members, merged.limit(0)).where("field = 'germline_case_list_ids'").collect()
     assert [r.ids for r in found] == [[]]
+
+
+def test_loading_all_lines_twice_doubles_the_rows(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/text_lines.parquet")
+    twice = lines.unionAll(lines)
+    for values in (text_files.clinical_values, text_files.mapping_values, mutations.rerun_rows):
+        assert values(twice).count() == 2 * values(lines).count() > 0
+    heads = lines.unionAll(lines.where("line_no <= 5 and path like '%data_clinical_sample.txt'"))
+    assert text_files.folder_problems(heads).count() == text_files.folder_problems(lines).count()
