@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.text import strip_chr
+from cohortkit.operators.rows import upsert
 from cohortkit.plans import (
     associations, clinical, cohort, fusions, germline, identity, manifests, matrices, mutations, quality, text_files)
 from cohortkit.sources.tables import STUDY_TABLES, StudyTables
@@ -695,3 +696,45 @@ def germline_variant_frequencies(spark: SparkSession, tables_dir: str) -> DataFr
     """How many of the cohort's normals carry each germline variant."""
     t = StudyTables(spark, tables_dir)
     return germline.variant_frequencies(t.table("vcf_records"), _germline_files(t))
+
+
+def replace_resequenced_mutations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The merged mutations with all rows of resequenced samples replaced by their delivery."""
+    t = StudyTables(spark, tables_dir)
+    delivered, _ = mutations.delivered_mutations(t.table("text_lines"))
+    return upsert(delivered, mutations.merge_mutations_checked(t.lab_files, t.maf_rows), "tumor_sample_barcode")
+
+
+def store_mutations(spark: SparkSession, tables_dir: str, folder: str) -> None:
+    """Writes the merged mutations to ``folder``, the rows of each tumor sample in one folder."""
+    from cohortkit.sinks.batches import replace_partitions
+    rows = merge_mutations_checked(spark, tables_dir)
+    replace_partitions(rows.withColumn("sample", F.col("tumor_sample_barcode")), folder, ["sample"])
+
+
+def apply_deliveries(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+    """Replaces the delivered samples in stored mutations; returns the invalid deliveries.
+
+    Only the folders of delivered samples are written, so applying deliveries again changes
+    nothing. A valid delivery has at least one row for each sample that it replaces.
+    """
+    from cohortkit.sinks.batches import replace_partitions
+    delivered, invalid = mutations.delivered_mutations(StudyTables(spark, tables_dir).table("text_lines"))
+    replace_partitions(delivered.withColumn("sample", F.col("tumor_sample_barcode")), folder, ["sample"])
+    return invalid
+
+
+def patient_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One nested record per patient: survival, samples with genes and fusions, treatments."""
+    from cohortkit.plans import summaries
+    t = StudyTables(spark, tables_dir)
+    merged = mutations.merge_mutations_checked(t.lab_files, t.maf_rows, status=None,
+                                               columns=["hugo_symbol", "variant_classification"])
+    return summaries.patient_records(
+        t.patient_exports, t.sample_exports, t.timeline_events, associations.altered_genes(merged),
+        fusions.fusion_profile(t.structural_calls, t.lab_files, t.gene_dictionary, t.sample_exports))
+
+
+def write_patient_records(spark: SparkSession, tables_dir: str, folder: str) -> None:
+    """Writes one JSON document per patient, a line each."""
+    patient_records(spark, tables_dir).write.option("ignoreNullFields", "false").json(folder)

@@ -44,6 +44,8 @@ NONSYNONYMOUS_CLASSES = [
     "Nonsense_Mutation", "Nonstop_Mutation", "Splice_Site", "Translation_Start_Site",
 ]
 
+WHOLE_NUMBERS = {"entrez_gene_id", "start_position", "end_position", "t_depth", "t_alt_count"}
+
 SOMATIC_SUFFIX = ".somatic.maf"
 GERMLINE_SUFFIX = ".germline.maf"
 
@@ -131,6 +133,40 @@ def rerun_rows(lines: DataFrame) -> DataFrame:
     return rows.withColumn("start_position", F.when(start.rlike(r"^[+-]?\d+$"), start.try_cast("bigint")))
 
 
+def delivered_mutations(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of resequenced deliveries, one per variant and sample, and the invalid deliveries.
+
+    A delivery is a somatic MAF file in ``lines``; line one names its columns in any case.
+    It is invalid if it lacks a required column or has no rows (``path, missing, empty``). Of
+    several valid deliveries with the same sample, the one with the greatest path counts, and
+    in it the first line of each variant. Missing and empty fields are null, and so are whole
+    numbers that are none.
+    """
+    lines = lines.where(F.col("path").endswith(SOMATIC_SUFFIX))
+    heads = first_lines(lines).select("path", F.split(F.lower("head"), "\t", -1).alias("names"))
+    names = F.coalesce("names", F.array().cast("array<string>"))
+    missing = F.filter(F.array(*map(F.lit, REQUIRED_MAF_COLUMNS)), lambda name: ~F.array_contains(names, F.lower(name)))
+    filled = lines.where("line_no > 1").select("path", F.lit(False).alias("empty")).distinct()
+    checked = (lines.select("path").distinct().join(heads, "path", "left").join(filled, "path", "left")
+               .select("path", "names", missing.alias("missing"), F.coalesce("empty", F.lit(True)).alias("empty")))
+    valid = (F.size("missing") == 0) & ~F.col("empty")
+
+    fields = F.split("line", "\t", -1)
+
+    def field(name: str) -> Column:
+        place = F.array_position("names", F.lit(name)).cast("int")
+        value = F.nullif(F.when(place > 0, F.get(fields, place - 1)), F.lit(""))
+        whole = F.when(value.rlike(r"^[+-]?\d+$"), value.try_cast("bigint"))
+        return (whole if name in WHOLE_NUMBERS else value).alias(name)
+
+    rows = join_file_rows(lines.where("line_no > 1"), checked.where(valid).select("path", "names")).select(
+        "path", "line_no", *map(field, MAF_COLUMNS)).where("tumor_sample_barcode is not null")
+    newest = rows.groupBy("tumor_sample_barcode").agg(F.max("path").alias("path"))
+    kept = dedupe_variants(rows.join(newest, ["tumor_sample_barcode", "path"], "left_semi"))
+    return (kept.withColumn("mutation_status", F.lit("Somatic")).select(*MAF_COLUMNS),
+            checked.where(~valid).select("path", "missing", "empty"))
+
+
 def merge_lineage(lab_files: DataFrame, rows: DataFrame, lines: DataFrame) -> DataFrame:
     """Where each merged variant was taken from, and the copies that it replaced.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.functions.text import clean_tokens
 from cohortkit.plans.mutations import NONSYNONYMOUS_CLASSES, is_nonsynonymous
 
 # Complement of each base, used to put substitutions on the pyrimidine strand.
@@ -48,6 +49,39 @@ def gene_alterations(merged: DataFrame, fusions: DataFrame) -> DataFrame:
                  F.bool_or("fused").alias("fusion")))
 
 
+def patient_records(exports: DataFrame, samples: DataFrame, events: DataFrame, altered: DataFrame,
+                    fusions: DataFrame) -> DataFrame:
+    """One nested record per patient of the exports and the registry, for a patient's page.
+
+    ``altered`` has the mutated genes (``hugo_symbol, sample_id``) and ``fusions`` the fusion
+    table. Lists are sorted, nulls first, and empty where there is nothing. ``deceased`` is
+    null if no export knows. Returns ``patient_id, deceased, os_months, samples, treatments``.
+    """
+    exports, samples, events = (clean_tokens(df) for df in (exports, samples, events))
+    survival = exports.where("patient_id is not null").groupBy("patient_id").agg(
+        F.bool_or(F.col("os_status") == "DECEASED").alias("deceased"),
+        F.max(F.when(~F.isnan("os_months"), F.col("os_months"))).alias("os_months"))
+
+    def gathered(rows: DataFrame, key: str, *fields: str, name: str) -> DataFrame:
+        entry = F.struct(*fields) if len(fields) > 1 else F.col(fields[0])
+        return rows.groupBy(key).agg(F.sort_array(F.collect_set(entry)).alias(name))
+
+    genes = gathered(altered, "sample_id", "hugo_symbol", name="mutated_genes")
+    labels = gathered(fusions.withColumnRenamed("tumor_sample_barcode", "sample_id"), "sample_id", "fusion", name="fusions")
+    none = F.array().cast("array<string>")
+    registered = (samples.select("patient_id", "sample_id").where("patient_id is not null").distinct()
+                  .join(genes, "sample_id", "left").join(labels, "sample_id", "left")
+                  .withColumns({name: F.coalesce(name, none) for name in ("mutated_genes", "fusions")}))
+    # Patients whose registry rows all lack a sample ID stay, with an empty list.
+    entry = F.when(F.col("sample_id").isNotNull(), F.struct("sample_id", "mutated_genes", "fusions"))
+    own = registered.groupBy("patient_id").agg(F.sort_array(F.collect_list(entry)).alias("samples"))
+    treatments = gathered(events.where("event_type = 'TREATMENT'"), "patient_id", "start_date", "stop_date", "agent",
+                          name="treatments")
+    records = survival.join(own, "patient_id", "full").join(treatments, "patient_id", "left")
+    return records.select("patient_id", "deceased", "os_months", *[
+        F.coalesce(name, F.array().cast(records.schema[name].dataType)).alias(name) for name in ("samples", "treatments")])
+
+
 def tumor_normal_pairs(paired: DataFrame, contrasts: DataFrame, merged: DataFrame) -> DataFrame:
     """Tumor/normal sample pairs with the sources that state them, sorted by name."""
     pairs = (paired.select(F.col("tumor").alias("tumor_id"), F.col("normal").alias("normal_id"),

@@ -88,7 +88,8 @@ def replace_partitions(rows: DataFrame, folder: str, keys: Sequence[str]) -> Non
 def written_partitions(spark: SparkSession, folder: str, keys: Sequence[str]) -> DataFrame:
     """The values of ``keys`` that ``replace_partitions`` has written to ``folder``."""
     schema = ", ".join(f"`{key}` string" for key in keys)
-    if not finished_folders(spark, folder):
+    first = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{keys[0]}=*")
+    if not first.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(first):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(folder).select(*keys).distinct()
 

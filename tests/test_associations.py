@@ -1,11 +1,14 @@
 """Gene statistics and germline comparisons against definitions written out in SQL or by hand."""
 
+import glob
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from cohortkit import jobs
-from cohortkit.plans import associations, germline
-from support import assert_same_rows
+from cohortkit.plans import associations, germline, mutations, summaries
+from support import assert_same_rows, bag
 
 CASES = [(jobs.gene_survival, associations.GENE_SURVIVAL_SQL),
          (jobs.mutation_cooccurrence, associations.MUTATION_COOCCURRENCE_SQL),
@@ -85,3 +88,53 @@ def test_carriers_of_germline_variants(spark):
     files = spark.createDataFrame([("f", "N1"), ("g", "N2"), ("h", "N3"), ("none", "N4")], "path string, normal string")
     assert sorted(tuple(r) for r in germline.variant_frequencies(records, files).collect()) == [
         ("1", 11, "-", "T", 1, 1 / 3), ("1", 11, "A", "-", 2, 2 / 3)]
+
+
+def maf_line(sample, start, depth="9"):
+    """A line of a made-up delivery with the required columns and a depth."""
+    return "\t".join(["TP53", "1", str(start), str(start), "A", "G", "Silent", "SNP", sample, depth])
+
+
+def test_deliveries_replace_whole_samples(spark):
+    head = "\t".join([*(c.upper() for c in mutations.REQUIRED_MAF_COLUMNS[:5]), "Tumor_Seq_Allele2",
+                      *mutations.REQUIRED_MAF_COLUMNS[6:], "t_depth"])
+    deliveries = {"/a.somatic.maf": [head, maf_line("S1", 1), maf_line("S2", 2)],
+                  "/b.somatic.maf": [head, maf_line("S1", 5, "x"), maf_line("S1", 5, "8"), maf_line("S1", "?")],
+                  "/c.somatic.maf": ["Hugo_Symbol", "TP53"], "/d.somatic.maf": [head], "/e.txt": ["x", "y"]}
+    lines = spark.createDataFrame([(p, n, line) for p, own in deliveries.items() for n, line in enumerate(own, 1)],
+                                  "path string, line_no long, line string")
+    for loads in (lines, lines.unionAll(lines)):
+        rows, invalid = mutations.delivered_mutations(loads)
+        assert sorted(((r.tumor_sample_barcode, r.start_position, r.t_depth, r.center) for r in rows.collect()), key=str) == [
+            ("S1", 5, None, None), ("S1", None, 9, None), ("S2", 2, 9, None)]
+        assert sorted((r.path, len(r.missing), r.empty) for r in invalid.collect()) == [
+            ("/c.somatic.maf", 8, False), ("/d.somatic.maf", 0, True)]
+
+
+def test_stored_mutations_change_only_where_delivered(spark, sf001, scratch):
+    out = os.path.join(scratch, "mutations")
+    jobs.store_mutations(spark, sf001, out)
+    before = set(glob.glob(os.path.join(out, "*", "part-*")))
+    for _ in range(2):
+        jobs.apply_deliveries(spark, sf001, out).collect()
+        table = jobs.merge_mutations_checked(spark, sf001)
+        stored = spark.read.schema(table.schema).parquet(out).select(table.columns)
+        assert bag(stored.collect()) == bag(jobs.replace_resequenced_mutations(spark, sf001).collect())
+    assert before & set(glob.glob(os.path.join(out, "*", "part-*")))
+
+
+def test_patient_records(spark):
+    # Patients made up for the test.
+    exports = spark.createDataFrame([("p", "LIVING", 3.0), ("p", "N/A", float("nan")), ("q", "", None), ("N/A", "LIVING", 1.0)],
+                                    "patient_id string, os_status string, os_months double")
+    samples = spark.createDataFrame([("p", "S2"), ("p", "S1"), ("p", "S1"), ("r", None)], "patient_id string, sample_id string")
+    events = spark.createDataFrame([("p", "TREATMENT", 5, None, "b"), ("p", "TREATMENT", 5, None, "b"), ("p", "LAB_TEST", 1, 1, "x"),
+                                    ("p", "TREATMENT", 2, 9, "unavailable")],
+                                   "patient_id string, event_type string, start_date int, stop_date int, agent string")
+    genes = spark.createDataFrame([("TP53", "S1"), ("ALK", "S1")], "hugo_symbol string, sample_id string")
+    fusions = spark.createDataFrame([("S2", "A-B")], "tumor_sample_barcode string, fusion string")
+    found = {r.patient_id: r for r in summaries.patient_records(exports, samples, events, genes, fusions).collect()}
+    assert {k: (r.deceased, r.os_months) for k, r in found.items()} == {"p": (False, 3.0), "q": (None, None), "r": (None, None)}
+    assert [tuple(s) for s in found["p"].samples] == [("S1", ["ALK", "TP53"], []), ("S2", [], ["A-B"])]
+    assert [tuple(t) for t in found["p"].treatments] == [(2, 9, None), (5, None, "b")]
+    assert found["q"].samples == found["r"].samples == found["r"].treatments == []

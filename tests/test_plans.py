@@ -1,23 +1,19 @@
 """Plan properties and invariants of the jobs."""
 
-import inspect
-
 import pytest
 from pyspark.sql import functions as F
 
 from cohortkit import jobs
+from cohortkit.__main__ import job_names
 from cohortkit.plans import clinical, fusions
 from cohortkit.sources.lab_files import header_checked
 from support import bag
 
 # Jobs that start streams, fit models or write folders when called.
-SIDE_EFFECTS = {"export_study", "append_known_gene_mutations", "expression_sample_clusters",
-                "disease_from_expression", "patient_identity_clusters"}
+SIDE_EFFECTS = {"export_study", "expression_sample_clusters", "disease_from_expression",
+                "patient_identity_clusters"}
 BATCH_JOBS = sorted(
-    name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-    if fn.__module__ == jobs.__name__ and not name.startswith("_")
-    and not name.startswith("streaming_") and name not in SIDE_EFFECTS
-    and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"])
+    name for name in job_names() if not name.startswith("streaming_") and name not in SIDE_EFFECTS)
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
