@@ -1,20 +1,12 @@
 """Every job runs on tables that have their schemas but no rows."""
 
-import inspect
-import os
-
 import duckdb
 import pytest
 
 from cohortkit import jobs
+from cohortkit.__main__ import job_names
 from cohortkit.sources.tables import STUDY_TABLES
 
-JOBS = sorted(
-    name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-    if fn.__module__ == jobs.__name__ and not name.startswith("_")
-    and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]
-    and name != "append_known_gene_mutations")
-
 
 @pytest.fixture(scope="module")
 def empty_tables(sf001, tmp_path_factory):
@@ -26,7 +18,7 @@ def empty_tables(sf001, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", job_names())
 def test_job_runs_without_rows(spark, empty_tables, name):
     df = getattr(jobs, name)(spark, empty_tables)
     rows = df.collect()
