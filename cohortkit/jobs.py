@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from cohortkit.functions.text import strip_chr
 from cohortkit.operators.rows import upsert
 from cohortkit.plans import (
-    associations, clinical, cohort, fusions, germline, identity, manifests, matrices, mutations, quality, text_files)
+    associations, clinical, cohort, fusions, germline, identity, manifests, matrices, mutations, quality, similarity,
+    studies, text_files)
 from cohortkit.sources.tables import STUDY_TABLES, StudyTables
 
 
@@ -463,6 +464,16 @@ def lift_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
             .withColumn("mapped", F.col("lifted_chromosome").isNotNull()))
 
 
+def variant_lift_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Variant positions that do not return from the newer genome build, with the blocks at fault."""
+    from cohortkit.operators.ranges import round_trip_errors
+    t = StudyTables(spark, tables_dir)
+    positions = t.maf_rows.where("ncbi_build = 'GRCh37'").select(
+        strip_chr("chromosome").alias("chromosome"), F.col("start_position").cast("long").alias("position")).unionAll(
+        t.table("vcf_records").select(strip_chr("chrom"), F.col("pos").cast("long")))
+    return round_trip_errors(positions, t.table("lift_blocks"))
+
+
 def _stream_folders(spark: SparkSession, name: str):
     from cohortkit.session import new_work_dir
     from cohortkit.streaming.jobs import StreamFolders
@@ -527,6 +538,24 @@ def export_study(spark: SparkSession, tables_dir: str, study_id: str = "cohort_s
     return write_study(spark, new_work_dir(spark, "study"), study_id, tables)
 
 
+def merge_study_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients, samples, expression and copy number of all study folders as one study."""
+    return studies.merged_values(StudyTables(spark, tables_dir).table("text_lines"))
+
+
+def export_merged_studies(spark: SparkSession, tables_dir: str, study_id: str = "merged_study") -> DataFrame:
+    """Writes all study folders as one under the checkpoint root; returns its files.
+
+    Beside the data, timelines and case lists it holds ``study_conflicts.txt``, the values on
+    which the studies disagree.
+    """
+    from cohortkit.session import new_work_dir
+    from cohortkit.sinks.study import export_merged_studies as write_merged
+    lines = StudyTables(spark, tables_dir).table("text_lines")
+    return write_merged(spark, new_work_dir(spark, "merged_study"), study_id, studies.merged_values(lines),
+                        studies.timeline_tables(lines), studies.united_case_lists(lines))
+
+
 def expression_sample_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """KMeans clusters of compendium samples by their expression profiles."""
     from cohortkit.plans import learning
@@ -681,6 +710,14 @@ def copy_number_expression_correlation(spark: SparkSession, tables_dir: str) ->
                                            for kind in ("copy_number", "expression")))
 
 
+def similar_compendium_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten compendium samples whose expression is most similar to each lab tumor's."""
+    t = StudyTables(spark, tables_dir)
+    return similarity.similar_compendium_samples(
+        *(matrices.matrix_cells(t.gene_measurements, t.lab_files, lab) for lab in ("VEGA", "COMPENDIUM")),
+        t.compendium_samples)
+
+
 def _germline_files(t: StudyTables) -> DataFrame:
     return germline.germline_files(manifests.paired_vcf_manifest(t.lab_files),
                                    manifests.contrast_manifest(t.patient_crosswalk, t.lab_files))

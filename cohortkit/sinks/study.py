@@ -337,6 +337,33 @@ def case_list_members(df: DataFrame, kind: str, sample_col: str) -> DataFrame:
     return ranked(names, "list_kind", ["sample_id"], "position")
 
 
+def export_merged_studies(spark: SparkSession, folder: str, study_id: str, values: DataFrame,
+                          timelines: Mapping[str, DataFrame], members: DataFrame) -> DataFrame:
+    """One study from several: data files, timelines, case lists and ``study_conflicts.txt``.
+
+    ``values`` holds ``kind, id, attribute, value, versions``; it is written out once and read
+    for each file. Conflicts are the rows with more than one version.
+    """
+    out = StudyFolder(spark, folder, study_id)
+    out.study("Merged studies.")
+    values = values.checkpoint()
+    for kind, id_name in (("patient", "PATIENT_ID"), ("sample", "SAMPLE_ID")):
+        own = values.where(F.col("kind") == kind)
+        names = [r.attribute for r in own.select("attribute").distinct().orderBy("attribute").collect()]
+        if names:
+            wide = own.groupBy(F.col("id").alias(id_name)).pivot("attribute", names).agg(F.first("value"))
+            out.clinical(wide, f"data_clinical_{kind}.txt", kind)
+    for file, rows in timelines.items():
+        out.table(rows, file, "timeline", null="NA")
+    for kind, file, profile in (("expression", "data_expression.txt", "expression"),
+                                ("copy_number", "data_copynumber.txt", "cna")):
+        out.matrix(values.where(F.col("kind") == kind).withColumnRenamed("attribute", "sample_id"),
+                   file, profile, ["id"], ["Entrez_Gene_Id"], row_key=["id"])
+    out.case_lists(members)
+    out.table(values.where("versions > 1"), "study_conflicts.txt", order=["kind", "id", "attribute"])
+    return out.manifest()
+
+
 def export_working_files(spark: SparkSession, folder: str, study_id: str,
                          tables: Mapping[str, DataFrame]) -> DataFrame:
     """Writes the assembly's working files beside the study and returns (file, rows).

@@ -14,7 +14,7 @@ from cohortkit.sources.tables import STUDY_TABLES
 def duckdb_rows(tables_dir: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in [*STUDY_TABLES, "text_lines", "vcf_records"]:
+    for name in [*STUDY_TABLES, "text_lines", "vcf_records", "lift_blocks"]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
     rel = con.sql(sql)
     return rel.columns, rel.fetchall()

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortkit import jobs
-from cohortkit.plans import summaries
-from cohortkit.plans import clinical, cohort, fusions, identity, manifests, matrices, mutations, quality
+from cohortkit.operators import ranges
+from cohortkit.plans import (
+    clinical, cohort, fusions, identity, manifests, matrices, mutations, quality, similarity, studies, summaries)
 from cohortkit.sources.tables import STUDY_TABLES
 from support import assert_same_rows
 
@@ -72,6 +73,9 @@ CASES = [
     ("gene_alteration_matrix", jobs.gene_alteration_matrix, summaries.GENE_ALTERATION_MATRIX_SQL),
     ("treatment_lab_changes", jobs.treatment_lab_changes, clinical.TREATMENT_LAB_CHANGES_SQL),
     ("tumor_normal_pairs", jobs.tumor_normal_pairs, summaries.TUMOR_NORMAL_PAIRS_SQL),
+    ("merge_study_folders", jobs.merge_study_folders, studies.MERGED_VALUES_SQL),
+    ("variant_lift_round_trip", jobs.variant_lift_round_trip, ranges.ROUND_TRIP_ERRORS_SQL),
+    ("similar_compendium_samples", jobs.similar_compendium_samples, similarity.SIMILAR_COMPENDIUM_SAMPLES_SQL),
 ]
 
 
