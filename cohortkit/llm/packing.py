@@ -80,26 +80,14 @@ class Bins:
         self.pieces: list[list[int]] = []
         self.filled: list[int] = []
 
-    def best_fit(self, lengths: np.ndarray) -> None:
-        """Puts pieces, longest first, into the fullest sequence that still has room."""
-        by_room: list[list[int]] = [[] for _ in range(self.capacity + 1)]
-        rooms = 0  # bit r is set while a sequence has room for exactly r more tokens
-        for piece in np.argsort(-lengths, kind="stable").tolist():
-            length = int(lengths[piece])
-            fitting = rooms >> length
-            if fitting:
-                room = length + (fitting & -fitting).bit_length() - 1
-                chosen = by_room[room].pop()
-                if not by_room[room]:
-                    rooms ^= 1 << room
-            else:
-                room, chosen = self.capacity, len(self.pieces)
+    def in_order(self, lengths: np.ndarray) -> None:
+        """Puts pieces into one sequence after the other, each new one begun when a piece doesn't fit."""
+        for piece, length in enumerate(lengths.tolist()):
+            if not self.pieces or self.filled[-1] + length > self.capacity:
                 self.pieces.append([])
                 self.filled.append(0)
-            self.pieces[chosen].append(piece)
-            self.filled[chosen] += length
-            by_room[room - length].append(chosen)
-            rooms |= 1 << (room - length)
+            self.pieces[-1].append(piece)
+            self.filled[-1] += length
 
     def exact_fit(self, lengths: np.ndarray) -> None:
         """Fills one sequence after the other, longest piece first, to the last token if possible.
@@ -224,13 +212,16 @@ class Takers:
 
 
 def packed(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each piece the number of its sequence (from 0) and its place in there."""
+    """For each piece the number of its sequence (from 0) and its place in there.
+
+    The search starts from pieces in their given order. If that does not end at the least
+    possible number of sequences, it starts again from exact fits, and the better end stays.
+    """
     found, least = [], -(-int(lengths.sum()) // capacity)
-    for fill, improve in [(Bins.best_fit, False), (Bins.exact_fit, True), (Bins.best_fit, True)]:
+    for fill in (Bins.in_order, Bins.exact_fit):
         bins = Bins(capacity)
         fill(bins, lengths)
-        if improve:
-            bins.improve(lengths)
+        bins.improve(lengths)
         found.append((sum(f > 0 for f in bins.filled), bins))
         if found[-1][0] <= least:
             break
@@ -247,10 +238,10 @@ def pack_documents(docs: DataFrame, ranks_file: str, max_tokens: int = MAX_TOKEN
     """Packs all documents into few sequences of at most ``max_tokens`` tokens.
 
     Documents are tokenized where they are read; only lengths and checksums are shuffled,
-    into groups of about ``pieces_per_group``. Each group is packed longest piece first, both
-    into the fullest sequence with room and by exact fits, and improved by exchanges until none
-    is left (``Bins.improve``); the packing with fewer sequences stays. Adds ``sequence_id`` and ``offset`` to the columns of ``token_pieces``. Repeated rows are
-    packed as often as they occur; an empty table gives no sequence.
+    into groups of about ``pieces_per_group``. In each group sequences are filled in order, and
+    then emptied by moves and exchanges between them until none is left (``packed``). Adds
+    ``sequence_id`` and ``offset`` to the columns of ``token_pieces``. Repeated rows are packed
+    as often as they occur; an empty table gives no sequence.
     """
     pieces = token_pieces(docs, ranks_file, max_tokens)
     groups = max(1, round(docs.count() / pieces_per_group))

@@ -37,8 +37,8 @@ def candidate_keys(host: Column, path: Column, path_lengths: list[int]) -> Colum
     labels = F.split(host, r"\.")
     suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(
         F.slice(labels, k, F.size(labels)), "."))
-    prefixes = F.array_compact(F.array(*[
-        F.when(F.length(path) >= n, F.substring(path, 1, n)) for n in path_lengths]))
+    lengths = F.array(*map(F.lit, path_lengths)).cast("array<int>")
+    prefixes = F.transform(F.filter(lengths, lambda n: n <= F.length(path)), lambda n: path.substr(F.lit(1), n))
     keys = F.flatten(F.transform(suffixes, lambda s: F.transform(prefixes, lambda p: F.concat(s, p))))
     return F.array_sort(F.array_distinct(keys), lambda a, b: F.when(
         F.length(a) != F.length(b), F.length(b) - F.length(a)).when(a < b, -1).when(a > b, 1).otherwise(0))
@@ -53,12 +53,13 @@ class Cascade:
     number of filters that accept it in a row is odd.
     """
 
-    def __init__(self, universe: DataFrame, listed: list[str]):
-        """``universe`` has one column, ``key``, with all keys that will ever be asked for."""
+    def __init__(self, universe: DataFrame, listed: DataFrame):
+        """Both have one column, ``key``; ``universe`` holds all keys that will ever be asked for.
+
+        Listed keys that no one asks for take no room in the filters.
+        """
         self.levels: list[tuple[Column, int]] = []
-        names = F.array(*map(F.lit, listed)) if listed else F.array().cast("array<string>")
-        inside, outside = (universe.where(F.array_contains(names, F.col("key"))),
-                           universe.where(~F.array_contains(names, F.col("key"))))
+        inside, outside = universe.join(listed, "key", "left_semi"), universe.join(listed, "key", "left_anti")
         count = inside.count()
         while count:
             self.levels.append(self._filter(inside, count, len(self.levels)))
@@ -93,25 +94,28 @@ class Cascade:
         return answer
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], otherwise: str = "allow") -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") -> DataFrame:
     """Finds the rule that decides on each page's ``url``, and its verdict.
 
-    ``rules`` maps keys such as ``example.com/de/`` to ``allow`` or ``block``. A rule holds
+    ``rules`` has a ``rule`` such as ``example.com/de/`` and its ``verdict``, ``allow`` or
+    ``block``, in each row, and may be a long list; null rules are ignored. A rule holds
     for its host and all subdomains if the address's path starts with the rule's; the
     longest such rule decides. Addresses without one, null ones among them, get
     ``otherwise``. Each verdict's rules form a cascade over all keys that the pages can ask
     for, so a lookup is exact. Returns ``page_id, host, path, rule, verdict``, one row per
     page row.
     """
-    path_lengths = sorted({len(rule) - rule.index("/") for rule in rules})
+    rules = rules.where(F.col("rule").contains("/"))
+    path_lengths = sorted(n for n, in rules.select(
+        F.length("rule") - F.instr("rule", "/") + 1).distinct().collect())
     host, path = host_and_path(F.col("url").cast("string"))
     asked = (pages.select(F.col("page_id").cast("long"), host.alias("host"), path.alias("path"))
              .withColumn("keys", candidate_keys(F.col("host"), F.col("path"), path_lengths)))
     keys_table = new_work_dir(pages.sparkSession, "url-keys")
     asked.select(F.explode("keys").alias("key")).distinct().write.parquet(keys_table)
     universe = pages.sparkSession.read.parquet(keys_table)
-    cascades = {verdict: Cascade(universe, [r for r, v in rules.items() if v == verdict])
-                for verdict in sorted(set(rules.values()))}
+    cascades = {verdict: Cascade(universe, rules.where(F.col("verdict") == verdict).select(F.col("rule").alias("key")))
+                for verdict in ("allow", "block")}
     found = {verdict: F.filter("keys", cascade.holds) for verdict, cascade in cascades.items()}
     judged = asked.withColumns({f"by_{v}": F.get(x, F.lit(0)) for v, x in found.items()})
     longest = F.lit(None).cast("string")
@@ -127,4 +131,5 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], otherwise: str = "allow"
 
 def judged_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Every page's address with the rule that decides on it and the verdict."""
-    return judge_urls(spark.read.parquet(f"{tables}/pages.parquet"), RULES)
+    rules = spark.createDataFrame(list(RULES.items()), "rule string, verdict string")
+    return judge_urls(spark.read.parquet(f"{tables}/pages.parquet"), rules)

@@ -67,14 +67,17 @@ def test_packing_covers_every_token_once(docs, empty):
     assert packing.pack_documents(empty, ranks).count() == 0
 
 
-def test_exchanges_drain_sequences_that_best_fit_leaves():
+def test_exchanges_empty_sequences_down_to_the_least_number():
     import numpy as np
-    lengths = np.random.default_rng(1).integers(600, 1100, 400)
+    lengths = np.random.default_rng(1).integers(20, 700, 2000)
     bins = packing.Bins(2048)
-    bins.best_fit(lengths)
-    sequence, _ = packing.packed(lengths, 2048)
-    assert sequence.max() + 1 < len(bins.pieces)
-    assert np.bincount(sequence, lengths).max() <= 2048
+    bins.in_order(lengths)
+    least, begun = -(-int(lengths.sum()) // 2048), len(bins.pieces)
+    bins.improve(lengths)
+    assert begun > 1.1 * least and sum(filled > 0 for filled in bins.filled) == least
+    sequence, offset = packing.packed(lengths, 2048)
+    assert sequence.max() + 1 == least and (offset + lengths).max() <= 2048
+    assert [sorted(p) for p in bins.pieces if p] == [np.flatnonzero(sequence == n).tolist() for n in range(least)]
 
 
 def test_large_groups_leave_few_needless_sequences():
@@ -185,17 +188,19 @@ def test_url_rules(spark):
             "https://org/fr/x": ("org/fr/", "allow"), "http://a.net": (None, "allow"),
             "no scheme.net/": (None, "allow"), None: (None, "allow"), "": (None, "allow")}
     pages = spark.createDataFrame([(k, u, "x") for k, u in enumerate(urls)], "page_id long, url string, rule string")
-    found = {r.page_id: (r.rule, r.verdict) for r in url_rules.judge_urls(pages, url_rules.RULES).collect()}
+    rules = spark.createDataFrame([*url_rules.RULES.items(), (None, "block"), ("net/", "block")], "rule string, verdict string")
+    found = {r.page_id: (r.rule, r.verdict) for r in url_rules.judge_urls(pages, rules).collect()}
     assert found == dict(enumerate(urls.values()))
-    assert url_rules.judge_urls(pages.limit(0), url_rules.RULES).count() == 0
+    assert url_rules.judge_urls(pages.limit(0), rules).count() == 0
+    assert {r.verdict for r in url_rules.judge_urls(pages, rules.limit(0)).collect()} == {"allow"}
 
 
 def test_cascade_is_exact_for_many_keys(spark):
-    universe = spark.range(20_000).select(F.concat(F.lit("k"), "id").alias("key"))
-    listed = [f"k{i}" for i in range(0, 20_000, 40)]
-    cascade = url_rules.Cascade(universe, listed)
+    universe = spark.range(800_000).select("id", F.concat(F.lit("k"), "id").alias("key"))
+    cascade = url_rules.Cascade(universe.select("key"), universe.where("id % 4 = 0").select("key"))
     assert len(cascade.levels) > 1
-    assert {r.key for r in universe.where(cascade.holds(F.col("key"))).collect()} == set(listed)
+    wrong = universe.where(cascade.holds(F.col("key")) != (F.col("id") % 4 == 0))
+    assert wrong.count() == 0
 
 
 def test_quality_counts_and_rules(docs, spark):
