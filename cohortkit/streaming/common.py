@@ -23,6 +23,9 @@ from cohortkit.session import finished_folders
 BATCH_COLUMN = "_batch"
 ATTEMPT_COLUMN = "_attempt"
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
@@ -142,20 +145,40 @@ def run_until_caught_up(queries: Sequence[StreamingQuery]) -> None:
             raise q.exception()
 
 
+def create_log(rows: DataFrame, target: str) -> None:
+    """Gives a new changelog its columns, so that it can be read before its first batch."""
+    spark = rows.sparkSession
+    if not finished_folders(spark, f"{target}/{BATCH_COLUMN}=*/{ATTEMPT_COLUMN}=*"):
+        changelog_writer(target)(spark.createDataFrame([], rows.schema), -1)
+
+
 def start_update_stream(updates: DataFrame, target: str, checkpoint: str,
                         name: str | None = None) -> StreamingQuery:
-    """Starts a stateful stream that writes changed keys to a changelog at ``target``."""
+    """Starts a stateful stream that writes changed keys to a changelog at ``target``.
+
+    Its state lies in RocksDB, on the executors' disks, so it may outgrow their memory. A
+    stream that began with another state store keeps that one.
+    """
+    create_log(updates, target)
     writer = (updates.writeStream.outputMode("update")
               .foreachBatch(changelog_writer(target))
               .option("checkpointLocation", checkpoint)
               .trigger(availableNow=True))
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    # A stream copies the session's settings when it starts.
+    conf = updates.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        conf.set(STATE_STORE, before)
 
 
 def start_append_stream(rows: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
     """Starts a stateless stream that appends rows to a changelog at ``target``."""
+    create_log(rows, target)
     return (rows.writeStream.outputMode("append")
             .foreachBatch(changelog_writer(target))
             .option("checkpointLocation", checkpoint)

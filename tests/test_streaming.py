@@ -164,3 +164,14 @@ def test_snapshot_is_taken_when_due(spark, sf001, scratch):
     assert newest_snapshot(spark, folders.table)[0] == 2
     again = streams.run_sample_registry(spark, incoming, folders)
     assert_same_rows(again, sf001, streams.STREAMING_SAMPLE_REGISTRY_SQL)
+
+
+def test_new_log_is_readable_and_state_lies_on_disk(spark, sf001, scratch):
+    from pathlib import Path
+    from cohortkit.streaming.common import STATE_STORE, committed_log, create_log
+    create_log(spark.range(3), f"{scratch}/log")
+    assert committed_log(spark, f"{scratch}/log").select("id").collect() == []
+    before, folders = spark.conf.get(STATE_STORE), streams.StreamFolders(f"{scratch}/registry")
+    streams.run_sample_registry(spark, f"{sf001}/sample_exports.parquet", folders)
+    assert list(Path(folders.checkpoint, "state").rglob("*.zip")) or list(Path(folders.checkpoint, "state").rglob("*.changelog"))
+    assert spark.conf.get(STATE_STORE) == before
