@@ -9,14 +9,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortkit.llm.arrays import flat_text, per_batch, shipped, slices, windows, word_hashes, words
+from cohortkit.llm.arrays import (
+    flat_text, gather, mix, per_batch, shipped, slices, windows, word_hashes, words)
 from cohortkit.operators.graph import edge_components
 from cohortkit.session import new_work_dir
 
-# Shingles found in this many texts or more are looked at last, the most frequent at the
-# very end. Which ones are known to be common changes the work, never the result.
-COMMON_TEXTS = 4
-COMMON_SHINGLES = 500_000
+# Slots of the table that tells how frequent a shingle is, and the share of shingles met once
+# that is counted for it. Both change the work, never the result.
+LEVEL_SLOTS = 1 << 24
+COUNTED_SHARE = 16
 
 # Groups that share a prefix shingle are paired up to this number, and chained beyond it.
 PAIRED_GROUPS = 48
@@ -42,32 +43,44 @@ def shingle_sets(column: pa.Array, width: int) -> list[np.ndarray]:
     return found
 
 
-def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
-    """The hashes of frequent shingles, the rarest first; at most ``COMMON_SHINGLES``.
+def shingle_levels(docs: DataFrame, width: int) -> np.ndarray:
+    """How frequent shingles are: the logarithm of their number of texts, by slot.
 
-    Every task counts all shingles of its texts and passes on those it has met twice.
+    A shingle's slot is its hash modulo the table's length, and a slot has the level of its
+    most frequent shingle. The table has the same size for every corpus. A task counts the
+    shingles of its texts. It passes on all that it has met twice and, so that those spread
+    thinly over many tasks are found too, one of ``COUNTED_SHARE`` of the others, which
+    stands for as many texts.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         for batch in (part for whole in batches for part in slices(whole, "text")):
             held += shingle_sets(batch.column(0), width)
             if sum(map(len, held)) > COUNTED_HASHES:
-                yield repeated(held)
+                yield counted(held)
                 held = []
         if held:
-            yield repeated(held)
+            yield counted(held)
 
-    def repeated(held: list[np.ndarray]) -> pa.RecordBatch:
+    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
         found, texts = np.unique(np.concatenate(held), return_counts=True)
+        chosen = mix(found ^ mix(found.sum(keepdims=True))) % np.uint64(COUNTED_SHARE) == 0
+        texts[chosen & (texts == 1)] = COUNTED_SHARE
         return pa.record_batch([pa.array(found[texts > 1].view(np.int64)),
                                 pa.array(texts[texts > 1])], ["shingle", "texts"])
 
-    counts = (docs.select(F.col("text").cast("string"))
+    # A sum of one share is most often a single text, which says nothing.
+    levels = (docs.select(F.col("text").cast("string"))
               .mapInArrow(count, "shingle long, texts long")
               .groupBy("shingle").agg(F.sum("texts").alias("texts"))
-              .where(F.col("texts") >= COMMON_TEXTS)
-              .orderBy(F.desc("texts"), "shingle").limit(COMMON_SHINGLES).toPandas())
-    return counts["shingle"].to_numpy(np.int64)[::-1].view(np.uint64)
+              .where((F.col("texts") >= 4) & (F.col("texts") != COUNTED_SHARE))
+              .groupBy(F.col("shingle").bitwiseAND(F.lit(LEVEL_SLOTS - 1)).cast("int").alias("slot"))
+              .agg(F.max(F.log2("texts").cast("int")).alias("level"))
+              .select((F.col("slot") * 64 + F.col("level")).alias("entry")).toPandas())
+    entries = levels["entry"].to_numpy(np.int32)
+    table = np.zeros(LEVEL_SLOTS, np.uint8)
+    table[entries // 64] = entries % 64
+    return table
 
 
 def named_texts(docs: DataFrame) -> DataFrame:
@@ -76,27 +89,24 @@ def named_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64(text).alias("text_key"))
 
 
-def signed_documents(docs: DataFrame, width: int, percent: int, common: np.ndarray) -> DataFrame:
+def signed_documents(docs: DataFrame, width: int, percent: int, levels: np.ndarray) -> DataFrame:
     """Each document's text hash, number of shingles, the hash of its set, and its prefix.
 
     With all shingles in one global order, rare ones first, two sets of the wanted
     similarity share one of their first shingles; ``prefix`` holds as many as that takes.
     """
-    order = np.argsort(common)
-    shared = shipped(docs, (common[order], order))
+    shared = shipped(docs, levels)
 
     def sign(batch: pa.RecordBatch) -> pa.RecordBatch:
-        known, rank = shared.value
+        level = shared.value
         keys, prefixes = [], []
         sets = shingle_sets(batch.column(1), width)
         for own in sets:
             keys.append(np.bitwise_xor.reduce(own * np.uint64(0xD6E8FEB86659FD93)) ^ own.sum()
                         if len(own) else np.uint64(0))
             kept = len(own) - -(-percent * len(own) // 100) + 1 if len(own) else 0
-            place = np.minimum(np.searchsorted(known, own), max(0, len(known) - 1))
-            often = known[place] == own if len(known) else np.zeros(len(own), bool)
-            late = own[often][np.argsort(rank[place[often]], kind="stable")] if often.any() else own[:0]
-            prefixes.append(np.concatenate([own[~often][:kept], late])[:kept])
+            often = level[(own % np.uint64(len(level))).astype(np.int64)]
+            prefixes.append(own[np.argsort(often, kind="stable")[:kept]])
         offsets = np.append(0, np.cumsum([len(p) for p in prefixes]))
         flat = np.concatenate([*prefixes, np.zeros(0, np.uint64)]).view(np.int64)
         return pa.record_batch(
@@ -142,34 +152,58 @@ def possible_links(signed: DataFrame, percent: int) -> DataFrame:
 def linked_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect all sets of which a chain of similar pairs exists.
 
-    From each set the search goes on to all sets similar to it that it has not reached yet,
-    so every similar pair is either compared or known to be connected.
+    Shingles are ordered by their number of sets, and lists tell which sets have a shingle
+    among their first ones. From each set the search goes on to the similar sets in its lists
+    that it has not reached yet, so every similar pair is either compared or known to be
+    connected. Unlike sets meet in few lists, and copies leave the lists once reached.
     """
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
-    names, flat = np.unique(np.concatenate(sets), return_inverse=True)
-    marked = np.zeros(len(names) + 1, bool)
     starts = np.cumsum(sizes) - sizes
-    open_, links = np.arange(len(sets)), []
-    while len(open_):
-        queue, open_ = [int(open_[0])], open_[1:]
-        while queue and len(open_):
+    _, names, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    place = np.empty(len(times), np.int64)
+    place[np.argsort(times, kind="stable")] = np.arange(len(times))
+    flat = np.sort(np.repeat(np.arange(len(sets)) << 32, sizes) | place[names]) & 0xFFFFFFFF
+    least = -(-percent * sizes // 100)
+    kept = sizes - least + 1
+
+    heads, members = flat[gather(starts, kept)], np.repeat(np.arange(len(sets)), kept)
+    order = np.argsort(heads, kind="stable")
+    heads, members = heads[order], members[order]
+    listed = np.bincount(heads, minlength=len(times))
+    begin = np.cumsum(listed) - listed
+    open_, marked, links, passed = np.ones(len(sets), bool), np.zeros(len(times), bool), [], 0
+    for first in np.unique(members[listed[heads] > 1]).tolist():
+        queue = [first] if open_[first] else []
+        open_[first] = False
+        while queue:
             one = queue.pop()
             own = flat[starts[one]:starts[one] + sizes[one]]
+            found = members[gather(begin[own[:kept[one]]], listed[own[:kept[one]]])]
+            others = found[open_[found]]
+            passed += len(found) - len(others)
+            if passed > len(flat):
+                # Sets that were reached have taken up as much work as making new lists does.
+                left = open_[members]
+                heads, members, passed = heads[left], members[left], 0
+                listed = np.bincount(heads, minlength=len(times))
+                begin = np.cumsum(listed) - listed
+            if not len(others):
+                continue
+            others, shared = np.unique(others, return_counts=True)
+            # Beyond the first shingles, two sets share fewer than the larger one's ``least``.
+            wanted = -(-percent * (sizes[others] + sizes[one]) // (100 + percent))
+            others = others[shared + np.maximum(least[others], least[one]) - 1 >= wanted]
+            if not len(others):
+                continue
             marked[own] = True
-            if len(flat) > 2 * sizes[open_].sum() + sizes[queue].sum() + 1000:
-                # Most sets are connected already: keep only the others' shingles at hand.
-                kept = np.concatenate([open_, np.array(queue, np.int64)])
-                flat = np.concatenate([flat[starts[k]:starts[k] + sizes[k]] for k in kept])
-                starts[kept] = np.cumsum(sizes[kept]) - sizes[kept]
-            ordered = np.argsort(starts[open_], kind="stable")
-            open_ = open_[ordered]
-            total = np.append(0, np.cumsum(marked[flat]))
-            both = total[starts[open_] + sizes[open_]] - total[starts[open_]]
-            near = 100 * both >= percent * (sizes[open_] + sizes[one] - both)
+            lengths = sizes[others]
+            both = np.add.reduceat(marked[flat[gather(starts[others], lengths)]],
+                                   np.cumsum(lengths) - lengths, dtype=np.int64)
             marked[own] = False
-            links += [(one, int(k)) for k in open_[near]]
-            queue += open_[near].tolist()
-            open_ = open_[~near]
+            near = others[100 * both >= percent * (lengths + sizes[one] - both)].tolist()
+            open_[near] = False
+            links += [(one, other) for other in near]
+            queue += near
     return links
 
 
@@ -181,7 +215,7 @@ def _with_first(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """
     spark = docs.sparkSession
     table = new_work_dir(spark, "shingle-prefixes")
-    signed_documents(docs, width, percent, common_shingles(docs, width)).write.parquet(table)
+    signed_documents(docs, width, percent, shingle_levels(docs, width)).write.parquet(table)
     signed = spark.read.parquet(table)
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
     sets = (signed.where("size > 0").groupBy("set_key", "size", "group")
@@ -203,14 +237,14 @@ def _with_first(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 ).alias("block")))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, block = {}, None
+        held, block, hashes = {}, None, 0
         for batch in (part for whole in batches for part in slices(whole, "text")):
             keys = zip(*(batch.column(n).to_pylist() for n in ("chain", "i", "j", "set_key")))
             for (*found, set_key), own in zip(keys, shingle_sets(batch.column("text"), width)):
-                if found != block:
+                if found != block and hashes > COMPARED_HASHES // 2:
                     yield from links(held)
-                    held, block = {}, found
-                held[set_key] = own
+                    held, hashes = {}, 0
+                block, held[set_key], hashes = found, own, hashes + len(own)
         yield from links(held)
 
     def links(held: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:

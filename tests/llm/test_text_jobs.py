@@ -133,6 +133,44 @@ def test_components_equal_all_pairs(docs, empty):
     assert kept.where("doc_id is not null").count() == len({c for d, _, c in expected if d is not None})
 
 
+def components(names, links):
+    label = {n: n for n in names}
+    for a, b in links:
+        old, new = label[a], label[b]
+        label = {n: new if x == old else x for n, x in label.items()}
+    return {frozenset(n for n in names if label[n] == x) for x in label.values()}
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85, 100])
+def test_links_connect_the_same_sets_as_all_pairs(percent):
+    import numpy as np
+    rng = random.Random(percent)
+    for _ in range(40):
+        sets = []
+        for _ in range(rng.randint(2, 40)):
+            own = set(rng.choice(sets)) if sets and rng.random() < 0.6 else set(rng.sample(range(60), 30))
+            sets.append((own ^ set(rng.sample(range(60), rng.randint(0, 5)))) or {1})
+        pairs = [(i, j) for i in range(len(sets)) for j in range(i)
+                 if 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j])]
+        found = jaccard.linked_sets([np.array(sorted(s), np.uint64) for s in sets], percent)
+        assert components(range(len(sets)), found) == components(range(len(sets)), pairs)
+
+
+def test_phrases_that_all_texts_share_neither_link_nor_hide_links(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "PAIRED_GROUPS", 2)
+    monkeypatch.setattr(jaccard, "COMPARED_HASHES", 500)
+    rng = random.Random(5)
+    phrases = [" ".join(f"w{rng.randrange(900)}" for _ in range(12)) for _ in range(12)]
+    texts = [" ".join(rng.sample(phrases, 8)) for _ in range(60)]
+    texts += [text + " more" for text in texts[:20]] + [" ".join(phrases)] * 3
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    pairs = [(i, j) for i in range(len(sets)) for j in range(i)
+             if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in jaccard.similar_documents(rows).collect()}
+    assert found == {n: min(c) for c in components(range(len(texts)), pairs) for n in c}
+
+
 def test_rows_with_repeated_or_missing_ids_are_told_apart_by_text(spark):
     # Texts made up for the test; "near" differs from its pair in the last word.
     texts = [" ".join(f"{name}{k}" for k in range(40)) for name in "abcdef"]
