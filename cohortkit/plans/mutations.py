@@ -306,15 +306,17 @@ def reannotate(rows: DataFrame) -> DataFrame:
     return picked.distinct()
 
 
-def approx_mutated_samples(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per gene, a HyperLogLog++ estimate of its distinct mutated samples.
+def approx_mutated_samples(rows: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Per gene, a HyperLogLog estimate of its distinct mutated samples.
 
-    The sketch is built per task and merged, so a gene mutated in a huge number of
-    samples never needs its sample set in one place.
+    The sketch is built per task and merged, so a gene mutated in a huge number of samples
+    never needs its sample set in one place. A gene with few samples has a small sketch; no
+    sketch has more than ``2 ** sketch_bits`` registers (standard error 0.7 % at 14 bits).
     """
     return (rows.where(F.col("hugo_symbol").isNotNull())
             .groupBy("hugo_symbol")
-            .agg(F.approx_count_distinct("tumor_sample_barcode", rsd).alias("samples_estimate")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("tumor_sample_barcode", sketch_bits))
+                 .alias("samples_estimate")))
 
 
 def top_mutated_genes(rows: DataFrame, share: float = 0.01) -> DataFrame:
