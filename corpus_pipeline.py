@@ -43,7 +43,12 @@ STAGES = [("quality rules", keep_good), ("toxicity", keep_civil),
 
 
 def run(spark: SparkSession, tables: str) -> DataFrame:
-    """Applies all stages to ``documents``; each reads what the one before has written."""
+    """Applies all stages to ``documents``; each reads what the one before has written.
+
+    Documents with a null, empty or very short text fail the quality rules. Of equal rows one
+    stays; rows that repeat only a ``doc_id`` count as documents of their own. Without labels
+    nothing is learned, so no text is rejected as toxic. Empty tables give an empty result.
+    """
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     for name, stage in STAGES:
         written = new_work_dir(spark, name.replace(" ", "-"))
