@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+from functools import reduce
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.text import strip_chr
@@ -19,49 +23,81 @@ def germline_files(paired: DataFrame, contrasts: DataFrame) -> DataFrame:
             .unionAll(contrasts.select("germline", "normal_id")).dropna().distinct())
 
 
+def likeness_keys(sets: DataFrame, percent: int) -> DataFrame:
+    """Keys of which any two alike sets have one in common: ``set, key``.
+
+    ``sets`` holds ``set, variants``, variants as 64-bit hashes. Alike sets differ in a limited
+    number of variants. Dealt into enough groups by their hashes, some group has two differences
+    at most, and of its eight parts the other six are equal. So a key names a group and six of
+    its parts with all that they hold. Strangers seldom agree in that many variants, however
+    common each of them is, and a set has keys in proportion to its size.
+    """
+    share = percent / 100
+    # Sizes of alike sets are at most one level apart; they meet on the higher level.
+    step = max(-math.log(share), 0.01) * (1 + 1e-9)
+    levels = F.floor(F.log(F.size("variants")) / step)
+    differences = F.exp((F.col("level") + 1) * step) * (2.000001 * (1 - share) / (1 + share))
+    # A zero in each group, so that groups without variants have keys too.
+    dealt = F.concat(F.transform("variants", lambda v: F.struct(F.pmod(v, "groups").alias("group"), v.alias("variant"))),
+                     F.transform(F.sequence(F.lit(0), F.col("groups") - 1),
+                                 lambda g: F.struct(g.alias("group"), F.lit(0).cast("bigint").alias("variant"))))
+    part = F.shiftrightunsigned("variant", 61)
+    parts = [F.col(f"part{i}") for i in range(8)]
+    groups = (sets.select("set", "variants", F.explode(F.array(levels, levels + 1)).alias("level"))
+              .withColumn("groups", F.floor(differences / 3) + 1)
+              .select("set", "level", F.inline(dealt))
+              .groupBy("set", "level", "group")
+              .agg(*[F.coalesce(F.bit_xor(F.when(part == i, F.col("variant"))), F.lit(0)).alias(f"part{i}")
+                     for i in range(8)])
+              .withColumn("whole", reduce(Column.bitwiseXOR, parts)))
+    keys = [F.xxhash64("level", "group", F.lit(8 * i + j), F.col("whole").bitwiseXOR(parts[i]).bitwiseXOR(parts[j]))
+            for i, j in combinations(range(8), 2)]
+    return groups.select("set", F.explode(F.array(*keys)).alias("key"))
+
+
 def identity_conflicts(records: DataFrame, files: DataFrame, percent: int = SAME_PERSON) -> DataFrame:
     """Pairs of germline files whose variants contradict their normals' names.
 
     Files of two normals with at least ``percent`` of their variants in common are reported
-    as ``same_person``, files of one normal with fewer as ``different_person``. Two files that
-    alike must share one of their rarest variants: all but ``percent`` of a file's variants,
-    and one more, taken from the rarest on. So only files that meet in an index of those
-    are compared, besides all files of one normal, and common variants never pair strangers.
+    as ``same_person``, files of one normal with fewer as ``different_person``. Files with equal
+    variants are compared as one set, and only sets that share one of their ``likeness_keys`` or
+    a normal are compared. Variants and sets go by 64-bit hashes.
     Returns ``path_a, path_b, normal_a, normal_b, conflict, shared, similarity``.
     """
-    variants = (records.join(files.select("path").distinct(), "path", "left_semi")
-                .select("path", F.struct(strip_chr("chrom").alias("chrom"), "pos", "ref", "alt").alias("variant"))
-                .distinct())
-    sizes = variants.groupBy("path").agg(F.count("*").alias("size"))
-    spread = variants.groupBy("variant").agg(F.count("*").alias("files")).where("files > 1")
-    own = Window.partitionBy("path")
-    # Variants of one file only come first in the order, though no other file can be found by them.
-    rare = (variants.join(sizes, "path").join(spread, "variant", "left")
-            .withColumn("place", F.row_number().over(own.orderBy(F.coalesce("files", F.lit(1)), "variant")))
-            .where(F.col("files").isNotNull()
-                   & (F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / F.lit(100)) + 1))
-            .select("variant", "path"))
+    fields = [strip_chr("chrom"), *map(F.col, ("pos", "ref", "alt"))]
+    variant = F.xxhash64(*[c for field in fields for c in (field, field.isNull())])
+    own = (records.join(files.select("path").distinct(), "path", "left_semi")
+           .groupBy("path").agg(F.sort_array(F.collect_set(variant)).alias("variants")))
+    held = files.join(own, "path").select(
+        "path", "normal", F.xxhash64("variants").alias("set"), F.size("variants").alias("size"), "variants").checkpoint()
+    sets = held.groupBy("set").agg(F.first("variants").alias("variants"))
 
     def pairs(rows: DataFrame, key: str) -> DataFrame:
-        return (rows.select(key, F.col("path").alias("path_a"))
-                .join(rows.select(key, F.col("path").alias("path_b")), key)
-                .where("path_a < path_b").select("path_a", "path_b"))
-
-    candidates = pairs(rare, "variant").unionAll(pairs(files, "normal")).distinct()
-    common = (candidates.join(variants.withColumnRenamed("path", "path_a"), "path_a")
-              .join(variants.withColumnRenamed("path", "path_b"), ["path_b", "variant"], "left_semi")
-              .groupBy("path_a", "path_b").agg(F.count("*").alias("common")))
-    facts = files.join(sizes, "path")
-    compared = candidates.join(common, ["path_a", "path_b"], "left")
-    for side in ("a", "b"):
-        compared = compared.join(facts.select(*[F.col(c).alias(f"{c}_{side}") for c in facts.columns]), f"path_{side}")
-    shared = F.coalesce("common", F.lit(0)).cast("bigint")
-    either = F.col("size_a") + F.col("size_b") - shared
-    same, alike = F.col("normal_a") == F.col("normal_b"), shared * 100 >= either * percent
-    return compared.where(same != alike).select(
+        return (rows.alias("a").join(rows.alias("b"), key).where("a.set < b.set")
+                .select(F.col("a.set").alias("set_a"), F.col("b.set").alias("set_b")))
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*[F.col(c).alias(f"{c}_{name}") for c in rows.columns])
+
+    candidates = pairs(likeness_keys(sets, percent), "key").unionAll(
+        pairs(held.select("normal", "set").distinct(), "normal")).distinct()
+    compared = candidates.join(side(sets, "a"), "set_a").join(side(sets, "b"), "set_b").select(
+        "set_a", "set_b", F.size(F.array_intersect("variants_a", "variants_b")).cast("bigint").alias("shared"),
+        (F.size("variants_a") + F.size("variants_b")).alias("sizes"))
+    either = F.col("sizes") - F.col("shared")
+    alike = F.col("shared") * 100 >= either * percent
+    # Each pair of sets both ways, as its files may stand in either order.
+    turned = F.inline(F.array(F.struct("set_a", "set_b"), F.struct(F.col("set_b").alias("set_a"), F.col("set_a").alias("set_b"))))
+    both = compared.select(turned, "shared", (F.col("shared") / either).alias("similarity"), alike.alias("alike"))
+    equal = held.select(F.col("set").alias("set_a"), F.col("set").alias("set_b"), F.col("size").cast("bigint").alias("shared"),
+                        F.lit(1.0).alias("similarity"), F.lit(True).alias("alike")).distinct()
+    names = held.select("path", "normal", "set")
+    first = both.unionAll(equal).join(side(names, "a"), "set_a")
+    found = (first.where("alike").join(side(names, "b"), "set_b").where("normal_a <> normal_b").unionByName(
+        first.where("not alike").join(side(names, "b").withColumn("normal_a", F.col("normal_b")), ["set_b", "normal_a"])))
+    return found.where("path_a < path_b").select(
         "path_a", "path_b", "normal_a", "normal_b",
-        F.when(same, "different_person").otherwise("same_person").alias("conflict"),
-        shared.alias("shared"), (shared / either).alias("similarity"))
+        F.when(F.col("alike"), "same_person").otherwise("different_person").alias("conflict"), "shared", "similarity")
 
 
 def variant_frequencies(records: DataFrame, files: DataFrame) -> DataFrame:

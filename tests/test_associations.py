@@ -2,6 +2,8 @@
 
 import glob
 import os
+from itertools import combinations
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -138,3 +140,31 @@ def test_patient_records(spark):
     assert [tuple(s) for s in found["p"].samples] == [("S1", ["ALK", "TP53"], []), ("S2", [], ["A-B"])]
     assert [tuple(t) for t in found["p"].treatments] == [(2, 9, None), (5, None, "b")]
     assert found["q"].samples == found["r"].samples == found["r"].treatments == []
+
+
+def test_conflicts_of_many_files_with_common_variants(spark):
+    # Files made up for the test: strangers share common variants, and some files repeat another's with changes.
+    random = Random(5)
+    own = {f"f{n:03}": set(random.sample(range(600), random.randint(3, 150))) for n in range(150)}
+    for n, name in enumerate(sorted(own)[:60]):
+        kept = {v for v in own[name] if random.random() < 0.86}
+        own[f"g{n:03}"] = kept | set(random.sample(range(600), len(own[name]) // 12)) or {1}
+    own["h"] = own["f007"]
+    normals = {name: f"N{n // 2}" for n, name in enumerate(sorted(own))}
+    records = spark.createDataFrame([(p, "1", v, "A", "C") for p, held in own.items() for v in held],
+                                    "path string, chrom string, pos long, ref string, alt string")
+    files = spark.createDataFrame(list(normals.items()), "path string, normal string")
+    for percent in (60, 80, 100):
+        expected = {(a, b) for a, b in combinations(sorted(own), 2)
+                    if (normals[a] == normals[b]) != (100 * len(own[a] & own[b]) >= percent * len(own[a] | own[b]))}
+        found = [(r.path_a, r.path_b) for r in germline.identity_conflicts(records, files, percent).collect()]
+        assert len(found) == len(set(found)) and set(found) == expected
+
+
+def test_strangers_with_common_variants_are_seldom_compared(spark):
+    random = Random(6)
+    sets = spark.createDataFrame([(n, random.sample(range(3000), 270)) for n in range(300)], "set long, numbers array<long>")
+    sets = sets.select("set", F.transform("numbers", lambda n: F.xxhash64(n)).alias("variants"))
+    keys = germline.likeness_keys(sets, 80).checkpoint()
+    met = keys.alias("a").join(keys.alias("b"), "key").where("a.set < b.set").select("a.set", "b.set").distinct()
+    assert met.count() < 300 * 299 / 2 / 50
