@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DatetimeType, IntegralType, StringType
 
 from cohortkit.sources.lab_files import header_census, header_checked, files_of_kind
 
@@ -24,11 +25,14 @@ def duplicate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table: rows, distinct rows over all columns (nulls equal) and repeats.
 
     Each table is grouped once on all of its columns; the group counts give both
-    numbers in one pass with map-side combining.
+    numbers in one pass. Rows seldom repeat, so they are dealt out by their columns before
+    they are grouped: a task then holds its share of the rows, not all that it reads.
     """
     parts = []
     for name, df in tables.items():
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+        # Equal numbers may have different bits, as 0.0 and -0.0; they and nested values don't deal.
+        keys = [f.name for f in df.schema.fields if isinstance(f.dataType, (StringType, IntegralType, DatetimeType))]
+        groups = (df.repartition(*keys) if keys else df).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
         parts.append(groups.agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("rows"),
                                 F.count(F.lit(1)).alias("distinct_rows"))
                      .select(F.lit(name).alias("table_name"), "rows", "distinct_rows"))
