@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.ids import strip_numeric_x
 
 # Samples of each side that one task compares at a time.
-BLOCK_SAMPLES = 64
+BLOCK_SAMPLES = 512
 
 # Pairs of samples with fewer genes in common are not compared.
 LEAST_GENES = 50
@@ -48,19 +48,32 @@ def centred_ranks(levels: np.ndarray, shared: np.ndarray) -> np.ndarray:
     return ranks * shared
 
 
-def rank_similarities(one: np.ndarray, others: np.ndarray, least_genes: int) -> np.ndarray:
-    """Rank correlation of one sample with each row of ``others`` over the genes that both have.
+def rank_similarities(some: np.ndarray, others: np.ndarray, least_genes: int) -> np.ndarray:
+    """Rank correlation of each row of ``some`` with each of ``others`` over the genes that both have.
 
-    NaN marks an absent gene, and in the result a pair that cannot be compared.
+    NaN marks an absent gene, and in the result a pair that cannot be compared. Levels are ranked
+    once for all samples with the same genes, and those samples are compared by one product.
     """
-    has = ~np.isnan(one)
-    one, others = one[has], others[:, has]
-    shared = ~np.isnan(others)
-    own = centred_ranks(one, shared)
-    ranks = np.concatenate([centred_ranks(row, marks[None]) for row, marks in zip(others, shared)])
-    spread = np.sqrt((own * own).sum(1)) * np.sqrt((ranks * ranks).sum(1))
-    counts = (shared.sum(1) >= least_genes) & (spread > 0)
-    return np.where(counts, (own * ranks).sum(1) / np.where(counts, spread, 1), np.nan)
+    found = np.full((len(some), len(others)), np.nan)
+    known = ~np.isnan(others)
+    own_genes, owner = np.unique(~np.isnan(some), axis=0, return_inverse=True)
+    for k, genes in enumerate(own_genes):
+        marks = known & genes
+        ranks = np.concatenate([centred_ranks(row, own[None]) for row, own in zip(others, marks)])
+        spread = np.sqrt((ranks * ranks).sum(1))
+        kinds, kind = np.unique(marks, axis=0, return_inverse=True)
+        members = np.flatnonzero(owner.ravel() == k)
+        # Ranks of so many samples at a time that they stay below 128 MB.
+        step = max(1, 2 ** 24 // kinds.size) if kinds.size else len(members)
+        for start in range(0, len(members), step):
+            rows = members[start:start + step]
+            own = np.stack([centred_ranks(some[row], kinds) for row in rows])
+            for j in np.flatnonzero(kinds.sum(1) >= least_genes):
+                columns = np.flatnonzero(kind.ravel() == j)
+                product = np.sqrt((own[:, j] * own[:, j]).sum(1))[:, None] * spread[columns]
+                found[np.ix_(rows, columns)] = np.where(
+                    product > 0, own[:, j] @ ranks[columns].T / np.where(product > 0, product, 1), np.nan)
+    return found
 
 
 def most_similar(queries: DataFrame, candidates: DataFrame, top: int = 10,
@@ -94,8 +107,7 @@ def most_similar(queries: DataFrame, candidates: DataFrame, top: int = 10,
 
             right = right.iloc[np.argsort([name.encode() for name in right["sample_id"]])]
             names, others = right["sample_id"].to_numpy(), table(right)
-            for sample, one in zip(left["sample_id"], table(left)):
-                near = np.round(rank_similarities(one, others, least_genes), 6)
+            for sample, near in zip(left["sample_id"], np.round(rank_similarities(table(left), others, least_genes), 6)):
                 best = np.argsort(-near, kind="stable")[:top]
                 found += [(sample, names[k], near[k]) for k in best if near[k] == near[k]]
         return pd.DataFrame(found, columns=["sample_id", "other_id", "similarity"])

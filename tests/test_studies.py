@@ -107,3 +107,14 @@ def test_most_similar_equals_brute_force(spark):
     for block_samples in (2, 64):
         found = similarity.most_similar(vectors("q"), vectors("c"), 3, 5, block_samples)
         assert set(map(tuple, found.collect())) == expected
+
+
+def test_samples_with_the_same_genes_are_ranked_once(monkeypatch):
+    calls, ranks = [], similarity.centred_ranks
+    monkeypatch.setattr(similarity, "centred_ranks", lambda *given: calls.append(1) or ranks(*given))
+    random = np.random.default_rng(4)
+    some, others = random.integers(0, 9, (20, 60)).astype(float), random.integers(0, 9, (30, 60)).astype(float)
+    found = similarity.rank_similarities(some, others, 50)
+    assert len(calls) == 20 + 30
+    one, other = ({g: v for g, v in enumerate(side[7])} for side in (some, others))
+    assert round(found[7, 7], 6) == _rank_correlation(one, other)
