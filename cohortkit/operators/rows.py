@@ -8,18 +8,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                  columns: Sequence[str] | None = None) -> DataFrame:
     """One row per key (nulls equal to nulls): the row with the least ``order`` tuple.
 
+    Returns ``columns``, by default all; others are not shuffled unless they give the order.
+
     Written as a grouped ``min_by`` rather than a ranking window so that Spark
     combines rows map-side before the shuffle; a hot key (one sample holding a
     large share of all rows) is reduced in every task instead of landing whole
     in one sort.
     """
-    rest = [c for c in df.columns if c not in keys]
+    columns = list(columns or df.columns)
+    rest = [c for c in columns if c not in keys]
+    if not rest:
+        return df.select(*keys).distinct().select(*columns)
     picked = F.min_by(F.struct(*[F.col(c) for c in rest]),
                       F.struct(*[F.col(c) for c in order]))
-    return df.groupBy(*keys).agg(picked.alias("__row")).select(*keys, "__row.*").select(*df.columns)
+    return df.groupBy(*keys).agg(picked.alias("__row")).select(*keys, "__row.*").select(*columns)
 
 
 def ranked(df: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:

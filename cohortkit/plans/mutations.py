@@ -88,14 +88,17 @@ def valid_maf_rows(lab_files: DataFrame, rows: DataFrame, suffix: str) -> DataFr
     return join_file_rows(rows, good)
 
 
-def dedupe_variants(rows: DataFrame, columns: Sequence[str] = MAF_COLUMNS) -> DataFrame:
+def dedupe_variants(rows: DataFrame, columns: Sequence[str] = MAF_COLUMNS, keep_source: bool = False) -> DataFrame:
     """One row per variant and sample (nulls equal): the first by path, then line_no.
 
+    With ``keep_source`` the row's ``path`` and ``line_no`` are returned too.
+
     Only the key, the source and the wanted ``columns`` are read, sorted and shuffled: the
     choice of a row packs all its columns into one value, which Spark can't prune by itself.
     """
-    wanted = [c for c in rows.columns if c in {*VARIANT_KEY, *columns, "path", "line_no"}]
-    return first_per_key(rows.select(*wanted), VARIANT_KEY, ["path", "line_no"])
+    source = ["path", "line_no"]
+    wanted = [c for c in rows.columns if c in {*VARIANT_KEY, *columns, *(source if keep_source else [])}]
+    return first_per_key(rows, VARIANT_KEY, source, wanted)
 
 
 def merge_mutations_checked(lab_files: DataFrame, rows: DataFrame,
@@ -106,7 +109,7 @@ def merge_mutations_checked(lab_files: DataFrame, rows: DataFrame,
     With ``keep_source`` the kept row's ``path`` and ``line_no`` are returned too. Summaries
     name the ``columns`` that they use beside the variant's key.
     """
-    merged = dedupe_variants(valid_maf_rows(lab_files, rows, SOMATIC_SUFFIX), columns)
+    merged = dedupe_variants(valid_maf_rows(lab_files, rows, SOMATIC_SUFFIX), columns, keep_source)
     if status is not None:
         merged = merged.withColumn("mutation_status", F.lit(status))
     kept = [c for c in MAF_COLUMNS if c in {*VARIANT_KEY, *columns}]
@@ -191,17 +194,24 @@ def merge_nonsynonymous_mutations(lab_files: DataFrame, rows: DataFrame,
 
     ``columns`` as in ``merge_mutations_checked``, with ``variant_classification`` among them.
     """
-    merged = merge_mutations_checked(lab_files, rows, status=None, columns=columns)
-    return merged.where(F.col("variant_classification").isin(list(classes)))
+    wanted = F.col("variant_classification").isin(list(classes))
+    # Other rows may be a variant's first, but only their key and source matter, so they carry no more.
+    rest = [c for c in MAF_COLUMNS if c not in {*VARIANT_KEY, "variant_classification"}]
+    slim = rows.withColumns({c: F.when(wanted, F.col(c)) for c in rest})
+    return merge_mutations_checked(lab_files, slim, status=None, columns=columns).where(wanted)
+
 
+def merge_germline_mutations(lab_files: DataFrame, rows: DataFrame,
+                             columns: Sequence[str] = MAF_COLUMNS) -> DataFrame:
+    """Validated germline merge relabelled to the matched normal sample.
 
-def merge_germline_mutations(lab_files: DataFrame, rows: DataFrame) -> DataFrame:
-    """Validated germline merge relabelled to the matched normal sample."""
-    merged = dedupe_variants(valid_maf_rows(lab_files, rows, GERMLINE_SUFFIX))
+    ``columns`` as in ``merge_mutations_checked``, with ``matched_norm_sample_barcode`` among them.
+    """
+    merged = dedupe_variants(valid_maf_rows(lab_files, rows, GERMLINE_SUFFIX), columns)
     return merged.withColumns({
         "mutation_status": F.lit("Germline"),
         "tumor_sample_barcode": F.col("matched_norm_sample_barcode"),
-    }).select(*MAF_COLUMNS)
+    }).select(*[c for c in MAF_COLUMNS if c in {*VARIANT_KEY, *columns}])
 
 
 def merge_somatic_mutations(lab_files: DataFrame, rows: DataFrame) -> DataFrame:

@@ -373,15 +373,16 @@ def export_working_files(spark: SparkSession, folder: str, study_id: str,
     lists of its tumor and matched normal samples; the validated germline MAF with
     its case list; MAF validation failures; header-rejected structural files; the
     refreshed and reconciled registries with the clinical header; and one copy of
-    the RSEM rows per contrast.
+    the RSEM rows per contrast. Mutations are stacked, not sorted. ``nonsynonymous_samples`` and ``germline_samples`` may
+    give the case lists' samples without the other columns.
     """
     out = StudyFolder(spark, folder, study_id)
     files = {
         "paired_manifest": ("manifests/paired_manifest.csv", {"sep": ","}),
         "contrast_manifest": ("manifests/contrast_manifest.csv", {"sep": ","}),
-        "somatic_rows": ("data_mutations_all_somatic.txt", {}),
-        "nonsynonymous": ("data_mutations_nonsynonymous.txt", {"null": "NA"}),
-        "germline": ("data_mutations_germline.txt", {}),
+        "somatic_rows": ("data_mutations_all_somatic.txt", {"order": []}),
+        "nonsynonymous": ("data_mutations_nonsynonymous.txt", {"null": "NA", "order": []}),
+        "germline": ("data_mutations_germline.txt", {"order": []}),
         "maf_failures": ("maf_validation_failures.txt", {}),
         "rejected_files": ("rejected_structural_files.txt", {}),
     }
@@ -393,11 +394,13 @@ def export_working_files(spark: SparkSession, folder: str, study_id: str,
             out.clinical(tables[f"{name}_registry"], f"registry/data_clinical_sample_{name}.txt", trim_text=True)
     lists = []
     if "nonsynonymous" in tables:
-        lists += [case_list_members(tables["nonsynonymous"], "nonsynonymous_tumor", "tumor_sample_barcode"),
-                  case_list_members(tables["nonsynonymous"], "nonsynonymous_normal",
-                                    "matched_norm_sample_barcode")]
+        samples = tables.get("nonsynonymous_samples", tables["nonsynonymous"]).select(
+            "tumor_sample_barcode", "matched_norm_sample_barcode").distinct().checkpoint()
+        lists += [case_list_members(samples, "nonsynonymous_tumor", "tumor_sample_barcode"),
+                  case_list_members(samples, "nonsynonymous_normal", "matched_norm_sample_barcode")]
     if "germline" in tables:
-        lists.append(case_list_members(tables["germline"], "germline", "tumor_sample_barcode"))
+        lists.append(case_list_members(tables.get("germline_samples", tables["germline"]), "germline",
+                                       "tumor_sample_barcode"))
     if lists:
         members = lists[0]
         for more in lists[1:]:

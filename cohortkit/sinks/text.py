@@ -11,7 +11,7 @@ writer task when a consumer needs exactly one file.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -51,21 +51,24 @@ def header_frame(spark: SparkSession, lines: Sequence[str]) -> DataFrame:
 
 
 def write_lines(header: DataFrame | None, body: DataFrame, path: str,
-                single_file: bool = False) -> int:
+                single_file: bool = False, line: Callable[[DataFrame], DataFrame] | None = None) -> int:
     """Writes header rows, then body rows ordered by ``ord``, as text under ``path``.
 
     Returns the number of lines, counted while they are written.
-    ``header`` has (pos, value); ``body`` has ``value`` and an orderable ``ord``.
+    ``header`` has (pos, value); ``body`` has ``value`` and an orderable ``ord``. With ``line``,
+    ``body`` has other columns instead of ``value``, from which ``line`` adds it after sorting.
+    Without ``ord`` the rows keep the order in which they come.
     """
+    line = line or (lambda rows: rows)
+    ordered = "ord" in body.columns
     if header is None:
-        out = body.orderBy("ord").select("value")
+        out = line(body.orderBy("ord") if ordered else body).select("value")
     else:
-        ord_type = body.schema["ord"].dataType
-        head = header.select(F.lit(0).alias("section"), "pos",
-                             F.lit(None).cast(ord_type).alias("ord"), "value")
-        rest = body.select(F.lit(1).alias("section"), F.lit(None).cast("int").alias("pos"),
-                           "ord", "value")
-        out = head.unionByName(rest).orderBy("section", "pos", "ord").select("value")
+        head = header.select(F.lit(0).alias("section"), "pos", F.col("value").alias("head"))
+        rest = body.select(F.lit(1).alias("section"), "*")
+        rows = head.unionByName(rest, allowMissingColumns=True)
+        out = line(rows.orderBy("section", "pos", "ord") if ordered else rows).select(
+            F.when(F.col("section") == 0, F.col("head")).otherwise(F.col("value")).alias("value"))
     if single_file:
         out = out.coalesce(1)
     written = Observation()
@@ -79,20 +82,31 @@ def write_delimited(df: DataFrame, path: str, columns: Sequence[str] | None = No
                     trim_text: bool = False) -> int:
     """Writes ``df`` as delimited lines, after optional header lines, sorted by ``order``.
 
-    Returns the number of lines.
+    By default rows are sorted by all columns; an empty ``order`` leaves them as they come,
+    without a shuffle. Returns the number of lines.
     A separator or line break inside a field fails the job; ``trim_text`` first
     removes white space at the ends of text fields (padded lab names, for example).
     """
     columns = list(columns or df.columns)
-    order = list(order or columns)
-    # Field texts are made once in their own projection; the line and the check
-    # for separators inside fields then read them instead of rebuilding them.
-    texts = df.select(*[field_text(df, c, trim_text).alias(f"__t{i}") for i, c in enumerate(columns)],
-                      F.struct(*[F.col(c) for c in order]).alias("ord"))
+    order = list(columns if order is None else order)
     names = [f"__t{i}" for i in range(len(columns))]
-    body = texts.select(row_lines(texts, names, sep, null).alias("value"), "ord")
+    place = {c: f"ord.__o{i}" for i, c in enumerate(order)}
+    others = [c for c in columns if c not in place]
+    place |= {c: f"__c{i}" for i, c in enumerate(others)}
+    # Each field is sorted and shuffled once, as it is; lines are made from sorted rows.
+    key = [F.struct(*[F.col(c).alias(place[c][4:]) for c in order]).alias("ord")] if order else []
+    body = df.select(*key, *[F.col(c).alias(place[c]) for c in others])
+
+    def line(rows: DataFrame) -> DataFrame:
+        kept = [c for c in ("section", "head") if c in rows.columns]
+        fields = rows.select(*kept, *[F.col(place[c]).alias(name) for c, name in zip(columns, names)])
+        # Field texts are made once in their own projection; the line and the check
+        # for separators inside fields then read them instead of rebuilding them.
+        texts = fields.select(*kept, *[field_text(fields, name, trim_text).alias(name) for name in names])
+        return texts.select(*kept, row_lines(texts, names, sep, null).alias("value"))
+
     head = header_frame(df.sparkSession, header) if header else None
-    return write_lines(head, body, path, single_file)
+    return write_lines(head, body, path, single_file, line)
 
 
 def write_small_text(spark: SparkSession, path: str, text: str) -> None:

@@ -139,3 +139,15 @@ def test_large_table_keeps_header_first_and_rows_in_order(spark, scratch):
     assert len(glob.glob(os.path.join(out, "part-*"))) > 1
     assert lines[0] == "n\tk"
     assert [int(line.split("\t")[0]) for line in lines[1:]] == list(range(20000))
+
+
+def test_rows_without_an_order_are_written_as_they_come(spark, tmp_path):
+    from cohortkit.sinks.text import write_delimited
+    rows = spark.createDataFrame([("b", 10, 1.5), ("a", 9, None), ("c", 11, 2.0)], "name string, n long, x double").coalesce(1)
+    expected = {"all": (None, ["a\t9\tNA", "b\t10\t1.5", "c\t11\t2"]), "n": (["n"], ["a\t9\tNA", "b\t10\t1.5", "c\t11\t2"]),
+                "none": ([], ["b\t10\t1.5", "a\t9\tNA", "c\t11\t2"])}
+    for name, (order, lines) in expected.items():
+        folder = tmp_path / name
+        assert write_delimited(rows, str(folder), header=["name\tn\tx"], null="NA", order=order) == 4
+        written = [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+        assert written == ["name\tn\tx", *lines]
