duplicate_rows_report: shuffle digests of rows, not rows

Symptom: the report shuffled five times as much as it read, since every row moved with all its columns.
Evidence: 440 MB were written to the shuffle for 90 MB of Parquet; mutation and transcript rows were 400 MB of it.
Fix: a row's texts and numbers are shuffled and grouped as one SHA-256 of 32 bytes; other columns still move as they are. Lengths and null marks are part of the digest, so rows that read alike stay distinct.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 449 -> 387 s, shuffle 4.68 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 403 -> 336 MB; at 6 GB of input CPU 1566 -> 1392 s, shuffle 28.26 -> 7.35 GB, spill 0.00 -> 0.00 GB, read 5.42 -> 5.42 GB, longest task 45 -> 46 s, peak JVM execution memory of a task 671 -> 470 MB; with hot keys, at 1 GB of input CPU 431 -> 440 s, shuffle 4.67 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DatetimeType, IntegralType, StringType
+from pyspark.sql.types import DoubleType, IntegralType, StringType
 
 from cohortkit.sources.lab_files import header_census, header_checked, files_of_kind
 
@@ -21,18 +21,36 @@ ROWS_TABLE_OF_KIND = {
 }
 
 
+def row_digest(texts: Sequence[Column], values: Sequence[Column]) -> Column:
+    """SHA-256 of a row's ``texts`` and of ``values`` that are written without commas, nulls marked.
+
+    The values and the lengths of the texts stand in front, so no two rows read alike. No two
+    inputs with the same SHA-256 are known.
+    """
+    front = [F.coalesce(c.cast("string"), F.lit("-")) for c in [*values, *map(F.octet_length, texts)]]
+    return F.unhex(F.sha2(F.concat_ws("", F.concat_ws(",", *front), F.lit(";"), *texts), 256))
+
+
 def duplicate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table: rows, distinct rows over all columns (nulls equal) and repeats.
 
-    Each table is grouped once on all of its columns; the group counts give both
-    numbers in one pass. Rows seldom repeat, so they are dealt out by their columns before
-    they are grouped: a task then holds its share of the rows, not all that it reads.
+    Each table is grouped once; the group counts give both numbers in one pass. Texts and
+    numbers are shuffled as one digest of 32 bytes, however wide a row is, and other columns as
+    they are. Rows seldom repeat, so they are dealt out by their digest before they are grouped:
+    a task then holds its share of the rows, not all that it reads.
     """
     parts = []
     for name, df in tables.items():
-        # Equal numbers may have different bits, as 0.0 and -0.0; they and nested values don't deal.
-        keys = [f.name for f in df.schema.fields if isinstance(f.dataType, (StringType, IntegralType, DatetimeType))]
-        groups = (df.repartition(*keys) if keys else df).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+        texts = [f.name for f in df.schema.fields if f.dataType == StringType()]
+        whole = [f.name for f in df.schema.fields if isinstance(f.dataType, IntegralType)]
+        levels = [f.name for f in df.schema.fields if f.dataType == DoubleType()]
+        rest = [c for c in df.columns if c not in {*texts, *whole, *levels}]
+        # Equal numbers may be written differently, as 0.0 and -0.0; adding 0.0 makes them one.
+        digest = row_digest([F.col(c) for c in texts],
+                            [*map(F.col, whole), *[F.col(c) + F.lit(0.0) for c in levels]])
+        rows = df if len(rest) == len(df.columns) else df.select(
+            digest.alias("__digest"), *rest).repartition("__digest")
+        groups = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("__n"))
         parts.append(groups.agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("rows"),
                                 F.count(F.lit(1)).alias("distinct_rows"))
                      .select(F.lit(name).alias("table_name"), "rows", "distinct_rows"))
