replace_resequenced_mutations: shuffle the merged rows once

Symptom: replacing the resequenced samples shuffled six times as much as the job read.
Evidence: of 409 MB written for 67 MB of Parquet, 209 MB dealt the mutation rows out by variant to drop copies, and 162 MB dealt the same rows out again by sample for the join with the delivered samples.
Fix: rows are dealt out once, by sample and one of 128 parts that follows from the position. That serves both steps and still spreads a hypermutated sample. The names of the delivered samples are repeated for each part instead, and nothing more is broadcast.
Effect: at 1 GB of input CPU 835 -> 738 s, shuffle 4.05 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 571 -> 294 MB; at 6 GB of input CPU 3965 -> 3484 s, shuffle 24.83 -> 12.75 GB, spill 1.45 -> 0.00 GB, read 4.47 -> 4.47 GB, longest task 161 -> 159 s, peak JVM execution memory of a task 910 -> 520 MB; with hot keys, at 1 GB of input CPU 864 -> 771 s, shuffle 4.03 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 27 -> 27 s, peak JVM execution memory of a task 571 -> 294 MB.

@@ -744,7 +744,8 @@ def replace_resequenced_mutations(spark: SparkSession, tables_dir: str) -> DataF
     """The merged mutations with all rows of resequenced samples replaced by their delivery."""
     t = StudyTables(spark, tables_dir)
     delivered, _ = mutations.delivered_mutations(t.table("text_lines"))
-    return upsert(delivered, mutations.merge_mutations_checked(t.lab_files, t.maf_rows), "tumor_sample_barcode")
+    merged = mutations.merge_mutations_checked(t.lab_files, t.maf_rows, parts=mutations.SAMPLE_PARTS)
+    return upsert(delivered, merged, "tumor_sample_barcode", parts=mutations.SAMPLE_PARTS)
 
 
 def store_mutations(spark: SparkSession, tables_dir: str, folder: str) -> None:

@@ -54,14 +54,22 @@ def last_value(df: DataFrame, keys: Sequence[str], value: str, order: Sequence[s
     return df.groupBy(*keys).agg(v.alias(alias or value))
 
 
-def upsert(new: DataFrame, old: DataFrame, key: str) -> DataFrame:
+def upsert(new: DataFrame, old: DataFrame, key: str, parts: int | None = None) -> DataFrame:
     """All ``new`` rows plus the ``old`` rows whose key equals no key of ``new``.
 
     Whole rows are replaced; old rows with a null key are kept since null never
     equals a key.
+
+    With ``parts``, ``old`` has a further column ``part`` of whole numbers from 0 to below it, and
+    is already dealt out by key and part. Its rows then stay where they are: the keys, which are
+    far narrower, are repeated for each part and brought to them.
     """
     new_keys = new.select(F.col(key).alias("__k")).where(F.col("__k").isNotNull()).distinct()
-    survivors = old.join(new_keys, F.col(key) == F.col("__k"), "left_anti")
+    same = F.col(key) == F.col("__k")
+    if parts:
+        new_keys = new_keys.select("__k", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("__p"))
+        same = same & (F.col("part") == F.col("__p"))
+    survivors = old.join(new_keys, same, "left_anti")
     return new.unionByName(survivors.select(*new.columns))
 
 

@@ -44,6 +44,9 @@ NONSYNONYMOUS_CLASSES = [
     "Nonsense_Mutation", "Nonstop_Mutation", "Splice_Site", "Translation_Start_Site",
 ]
 
+# Parts into which a sample's variants are dealt out where whole samples are replaced.
+SAMPLE_PARTS = 128
+
 WHOLE_NUMBERS = {"entrez_gene_id", "start_position", "end_position", "t_depth", "t_alt_count"}
 
 SOMATIC_SUFFIX = ".somatic.maf"
@@ -88,32 +91,41 @@ def valid_maf_rows(lab_files: DataFrame, rows: DataFrame, suffix: str) -> DataFr
     return join_file_rows(rows, good)
 
 
-def dedupe_variants(rows: DataFrame, columns: Sequence[str] = MAF_COLUMNS, keep_source: bool = False) -> DataFrame:
+def dedupe_variants(rows: DataFrame, columns: Sequence[str] = MAF_COLUMNS, keep_source: bool = False,
+                    parts: int | None = None) -> DataFrame:
     """One row per variant and sample (nulls equal): the first by path, then line_no.
 
     With ``keep_source`` the row's ``path`` and ``line_no`` are returned too.
 
+    With ``parts``, rows are dealt out by sample and by ``part``, a number from 0 to below it that
+    follows from the position and is returned too. Joins by both need no further shuffle, and a
+    hypermutated sample is still spread over many tasks.
+
     Only the key, the source and the wanted ``columns`` are read, sorted and shuffled: the
     choice of a row packs all its columns into one value, which Spark can't prune by itself.
     """
     source = ["path", "line_no"]
     wanted = [c for c in rows.columns if c in {*VARIANT_KEY, *columns, *(source if keep_source else [])}]
+    if parts:
+        part = F.pmod(F.xxhash64("start_position"), F.lit(parts)).cast("int")
+        dealt = rows.withColumn("part", part).repartition("tumor_sample_barcode", "part")
+        return first_per_key(dealt, [*VARIANT_KEY, "part"], source, [*wanted, "part"])
     return first_per_key(rows, VARIANT_KEY, source, wanted)
 
 
 def merge_mutations_checked(lab_files: DataFrame, rows: DataFrame,
                             status: str | None = "Somatic", keep_source: bool = False,
-                            columns: Sequence[str] = MAF_COLUMNS) -> DataFrame:
+                            columns: Sequence[str] = MAF_COLUMNS, parts: int | None = None) -> DataFrame:
     """Validated, deduplicated somatic merge; ``status`` overwrites mutation_status.
 
     With ``keep_source`` the kept row's ``path`` and ``line_no`` are returned too. Summaries
-    name the ``columns`` that they use beside the variant's key.
+    name the ``columns`` that they use beside the variant's key. ``parts`` as in ``dedupe_variants``.
     """
-    merged = dedupe_variants(valid_maf_rows(lab_files, rows, SOMATIC_SUFFIX), columns, keep_source)
+    merged = dedupe_variants(valid_maf_rows(lab_files, rows, SOMATIC_SUFFIX), columns, keep_source, parts)
     if status is not None:
         merged = merged.withColumn("mutation_status", F.lit(status))
     kept = [c for c in MAF_COLUMNS if c in {*VARIANT_KEY, *columns}]
-    return merged.select(*kept, *(["path", "line_no"] if keep_source else []))
+    return merged.select(*kept, *(["path", "line_no"] if keep_source else []), *(["part"] if parts else []))
 
 
 def rerun_rows(lines: DataFrame) -> DataFrame:

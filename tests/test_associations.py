@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortkit import jobs
+from cohortkit.operators.rows import upsert
 from cohortkit.plans import associations, germline, mutations, summaries
 from support import assert_same_rows, bag
 
@@ -125,6 +126,33 @@ def test_stored_mutations_change_only_where_delivered(spark, sf001, scratch):
     assert before & set(glob.glob(os.path.join(out, "*", "part-*")))
 
 
+def test_merged_mutations_are_shuffled_once_to_replace_samples(spark):
+    # Mutations made up for the test: one sample has most rows, some have no position or come twice.
+    files = spark.createDataFrame([("/a.somatic.maf", "a.somatic.maf", "maf", mutations.REQUIRED_MAF_COLUMNS)],
+                                  "path string, file_name string, kind string, header array<string>")
+    rows = spark.range(400).selectExpr(
+        "'/a.somatic.maf' AS path", "id AS line_no", "nullif(id % 150, 0) AS start_position", "'A' AS reference_allele",
+        "CASE WHEN id < 300 THEN 'S1' WHEN id < 390 THEN 'S2' END AS tumor_sample_barcode",
+        *[f"CAST(null AS {'bigint' if c in mutations.WHOLE_NUMBERS else 'string'}) AS {c}" for c in mutations.MAF_COLUMNS
+          if c not in {"start_position", "reference_allele", "tumor_sample_barcode"}])
+    merged = mutations.merge_mutations_checked(files, rows)
+    dealt = mutations.merge_mutations_checked(files, rows, parts=8)
+    assert bag(dealt.drop("part").collect()) == bag(merged.collect())
+    assert dealt.where("tumor_sample_barcode = 'S1'").select("part").distinct().count() == 8
+
+    new = merged.where("tumor_sample_barcode = 'S2' AND start_position = 5")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        replaced = upsert(new, dealt, "tumor_sample_barcode", parts=8)
+        plan = replaced._jdf.queryExecution().executedPlan().toString()
+        assert bag(replaced.collect()) == bag(upsert(new, merged, "tumor_sample_barcode").collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    old_side = plan[plan.index("LeftAnti"):].split("hashpartitioning(tumor_sample_barcode")
+    assert len(old_side) == 2 and "Exchange hashpartitioning" not in old_side[0]
+
+
 def test_patient_records(spark):
     # Patients made up for the test.
     exports = spark.createDataFrame([("p", "LIVING", 3.0), ("p", "N/A", float("nan")), ("q", "", None), ("N/A", "LIVING", 1.0)],

@@ -27,3 +27,12 @@ def test_upsert_replaces_whole_rows_and_keeps_null_keys(spark):
     assert got == bag([("S1", "new"), ("S2", "old"), (None, "old")])
     again = bag(upsert(new, upsert(new, old, "sample_id"), "sample_id").collect())
     assert again == got
+
+
+def test_upsert_of_rows_dealt_out_in_parts(spark):
+    new = spark.createDataFrame([("S1", "new"), (None, "new")], "sample_id string, v string")
+    old = spark.createDataFrame([("S1", "old", 0), ("S1", "old", 2), ("S2", "old", 1), (None, "old", 2), (None, "old", 2)],
+                                "sample_id string, v string, part int")
+    got = upsert(new, old, "sample_id", parts=3)
+    assert got.columns == new.columns
+    assert bag(got.collect()) == bag(upsert(new, old.drop("part"), "sample_id").collect())
