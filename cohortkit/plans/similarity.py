@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.ids import strip_numeric_x
 
 # Samples of each side that one task compares at a time.
-BLOCK_SAMPLES = 512
+BLOCK_SAMPLES = 640
 
 # Pairs of samples with fewer genes in common are not compared.
 LEAST_GENES = 50
@@ -19,14 +19,18 @@ DISEASE_NULLS = ("N/A", "unavailable", "")
 
 
 def expression_vectors(cells: DataFrame) -> DataFrame:
-    """Each sample's known expression values: ``sample_id, genes, levels``, genes as 64-bit hashes.
+    """Each sample's genes with known expression: ``sample_id, genes, levels``, genes as 64-bit hashes.
 
-    Several values of a gene in one sample count as their mean; nulls and NaN are ignored.
+    A level is the place of the gene's value among the sample's different values, from 1: only
+    the order counts, and small numbers are cheaper to copy. Several values of a gene in one
+    sample count as their mean; nulls and NaN are ignored.
     """
+    place = F.dense_rank().over(Window.partitionBy("sample_id").orderBy("value"))
     return (cells.where(F.col("value").isNotNull() & ~F.isnan("value") & F.col("gene_name").isNotNull()
                         & F.col("sample_column").isNotNull())
             .groupBy(strip_numeric_x("sample_column").alias("sample_id"), F.xxhash64("gene_name").alias("gene"))
-            .agg(F.avg("value").alias("level"))
+            .agg(F.avg("value").alias("value"))
+            .select("sample_id", "gene", F.when(~F.isnan("value"), place).alias("level"))
             .groupBy("sample_id").agg(F.sort_array(F.collect_list(F.struct("gene", "level"))).alias("known"))
             .select("sample_id", F.col("known.gene").alias("genes"), F.col("known.level").alias("levels")))
 
@@ -41,8 +45,8 @@ def centred_ranks(levels: np.ndarray, shared: np.ndarray) -> np.ndarray:
     ordered = levels[order]
     start = np.searchsorted(ordered, ordered, "left")
     end = np.searchsorted(ordered, ordered, "right")
-    below = np.zeros((len(shared), len(levels) + 1), np.int64)
-    np.cumsum(shared[:, order], axis=1, out=below[:, 1:])
+    below = np.zeros((len(shared), len(levels) + 1), np.int32)
+    np.cumsum(shared[:, order], axis=1, dtype=np.int32, out=below[:, 1:])
     ranks = np.empty(shared.shape)
     ranks[:, order] = below[:, start] + below[:, end] - below[:, -1:]
     return ranks * shared
@@ -59,15 +63,19 @@ def rank_similarities(some: np.ndarray, others: np.ndarray, least_genes: int) ->
     own_genes, owner = np.unique(~np.isnan(some), axis=0, return_inverse=True)
     for k, genes in enumerate(own_genes):
         marks = known & genes
-        ranks = np.concatenate([centred_ranks(row, own[None]) for row, own in zip(others, marks)])
-        spread = np.sqrt((ranks * ranks).sum(1))
+        ranks = np.empty(others.shape)
+        for row, own, to in zip(others, marks, ranks):
+            to[:] = centred_ranks(row, own[None])[0]
+        spread = np.sqrt(np.einsum("ij,ij->i", ranks, ranks))
         kinds, kind = np.unique(marks, axis=0, return_inverse=True)
         members = np.flatnonzero(owner.ravel() == k)
-        # Ranks of so many samples at a time that they stay below 128 MB.
-        step = max(1, 2 ** 24 // kinds.size) if kinds.size else len(members)
+        # Ranks of so many samples at a time that they stay below 64 MB.
+        step = max(1, 2 ** 23 // kinds.size) if kinds.size else len(members)
         for start in range(0, len(members), step):
             rows = members[start:start + step]
-            own = np.stack([centred_ranks(some[row], kinds) for row in rows])
+            own = np.empty((len(rows), *kinds.shape))
+            for row, to in zip(rows, own):
+                to[:] = centred_ranks(some[row], kinds)
             for j in np.flatnonzero(kinds.sum(1) >= least_genes):
                 columns = np.flatnonzero(kind.ravel() == j)
                 product = np.sqrt((own[:, j] * own[:, j]).sum(1))[:, None] * spread[columns]
@@ -97,10 +105,12 @@ def most_similar(queries: DataFrame, candidates: DataFrame, top: int = 10,
     def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(left) and len(right):
-            genes = np.unique(np.concatenate([*left["genes"], *right["genes"]]))
+            lists, genes = [*left["genes"], *right["genes"]], np.empty(0, np.int64)
+            for k in range(0, len(lists), 64):  # samples mostly have the same genes, so few are in memory twice
+                genes = np.unique(np.concatenate([genes, *lists[k:k + 64]]))
 
             def table(frame: pd.DataFrame) -> np.ndarray:
-                levels = np.full((len(frame), len(genes)), np.nan)
+                levels = np.full((len(frame), len(genes)), np.nan, np.float32)  # exact for places up to 2 ** 24
                 for row, own, values in zip(levels, frame["genes"], frame["levels"]):
                     row[np.searchsorted(genes, own)] = values
                 return levels

@@ -109,6 +109,31 @@ def test_most_similar_equals_brute_force(spark):
         assert set(map(tuple, found.collect())) == expected
 
 
+def test_levels_are_places_among_the_values_of_a_sample(spark):
+    inf = float("inf")
+    values = {"a": [2.5], "b": [-0.0], "c": [0.0], "d": [1.0, 4.0], "e": [inf, -inf], "f": [inf], "g": [None, float("nan")]}
+    rows = [(sample, gene, v if v is None else v * scale)
+            for sample, scale in (("X1", 1.0), ("s", 2.0)) for gene, own in values.items() for v in own]
+    frame = spark.createDataFrame(rows, "sample_column string, gene_name string, value double")
+    found = similarity.expression_vectors(frame)
+    assert dict(found.dtypes)["levels"] == "array<int>"
+    # The mean of e is no number; b and c are equal, and so are a and d.
+    names = {r.h: r.g for r in frame.select(F.xxhash64("gene_name").alias("h"), F.col("gene_name").alias("g")).collect()}
+    places = {"a": 2, "b": 1, "c": 1, "d": 2, "e": None, "f": 3}
+    assert {r.sample_id: {names[h]: k for h, k in zip(r.genes, r.levels)} for r in found.collect()} == {"1": places, "s": places}
+
+
+def test_a_gene_without_a_mean_is_not_compared(spark):
+    inf = float("inf")
+    rows = [(side, f"g{g}", float(v)) for side, own in (("q", range(6)), ("c", [0, 1, 2, 3, 5, 4])) for g, v in enumerate(own)]
+    rows += [("q", "odd", inf), ("q", "odd", -inf), ("c", "odd", 9.0)]
+    vectors = similarity.expression_vectors(
+        spark.createDataFrame(rows, "sample_column string, gene_name string, value double"))
+    sides = [vectors.where(F.col("sample_id") == side) for side in "qc"]
+    assert [tuple(r) for r in similarity.most_similar(*sides, least_genes=6).collect()] == [("q", 1, "c", 0.942857)]
+    assert similarity.most_similar(*sides, least_genes=7).count() == 0
+
+
 def test_samples_with_the_same_genes_are_ranked_once(monkeypatch):
     calls, ranks = [], similarity.centred_ranks
     monkeypatch.setattr(similarity, "centred_ranks", lambda *given: calls.append(1) or ranks(*given))
